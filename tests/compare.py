@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from touchline.plans.directory import all_statements
+from touchline.plans.directory import all_statements, expand
 from touchline.sources.tables import SCHEMAS, table_path
 
 STATEMENTS = all_statements()
@@ -25,10 +25,18 @@ def duck(data_dir: str | Path, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def finished_sides(data_dir: str | Path, table: str, columns: str, rest: str = "") -> list[tuple]:
+    """DuckDB's ``SELECT columns FROM`` the sides of a table's finished matches, followed by ``rest``."""
+    return rows_of(duck(data_dir, expand(f"SELECT {columns} FROM {{{table} | staged | finished | sides}} {rest}")))
+
+
+def _arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as plain tuples."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    return list(zip(*(column.to_pylist() for column in _arrow(result).columns), strict=True))
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -50,9 +58,10 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence], tole
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
 
 
-def assert_matches_statement(result: DataFrame, name: str, data_dir: str | Path) -> None:
+def assert_matches_statement(result: DataFrame | pa.Table, name: str, data_dir: str | Path) -> None:
     """Assert that a result has the columns, types and rows of a query's SQL statement."""
-    actual, expected = result.drop("calculated_at").toArrow(), duck(data_dir, STATEMENTS[name])
+    actual, expected = _arrow(result), duck(data_dir, STATEMENTS[name])
+    actual = actual.select([column for column in actual.column_names if column != "calculated_at"])
     types = [[(field.name, str(field.type)) for field in table.schema] for table in (actual, expected)]
     assert types[0] == types[1], f"{types[0]} is not {types[1]}"
     assert_rows(actual, rows_of(expected))

@@ -68,7 +68,8 @@ def similar_teams(profiles: DataFrame, n: int = SIMILAR_TEAMS) -> DataFrame:
 def style_clusters(profiles: DataFrame, k: int = STYLES, seed: int = 0) -> Styles:
     """Group the teams into at most ``k`` styles by k-means on their standardised rates."""
     rates = list(comparison_rates())
-    if profiles.isEmpty():
+    # K-means needs two different points. If all teams are alike, they all lie at the origin.
+    if profiles.where(F.exists("point", lambda score: score != 0)).isEmpty():
         clustered = profiles.withColumn("cluster", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector(F.col("point")))

@@ -21,7 +21,7 @@ def dashboard_default_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the dashboard opens with when it has both its sources, and when it lacks either."""
     snapshot, nowhere = table_path(data_dir, CURRENT), scratch_folder(spark, "missing")
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    publish_marts(warehouse, parquet_relation(snapshot))
+    publish_marts(warehouse, parquet_relation(spark, snapshot))
     sources = {
         "both": (warehouse.root, snapshot),
         "raw_only": (nowhere, snapshot),

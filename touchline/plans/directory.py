@@ -30,19 +30,25 @@ def all_queries() -> dict[str, Query]:
 def all_statements() -> dict[str, str]:
     """The DuckDB statement of each query that has one, over views named like the input tables.
 
-    In the files, ``{raw_matches | staged | sides}`` is a table passed through the files in ``steps``, each of
-    which reads from ``{input}``. The statements leave out ``calculated_at``, which is the time of the run.
+    The statements leave out ``calculated_at``, which is the time of the run.
     """
     files = (path for area in AREAS for path in sorted((_HOME / area).glob("*.sql")))
-    return {path.stem: _expand(path, "") for path in files}
+    return {path.stem: expand(path.read_text(encoding="utf-8")) for path in files}
 
 
-def _expand(path: Path, source: str) -> str:
+def expand(statement: str, source: str = "") -> str:
+    """Write out the shared steps of a statement.
+
+    ``{raw_matches | staged | sides}`` stands for that table passed through two of the files in ``steps``,
+    each of which reads from ``{input}``.
+    """
+
     def chain(match: re.Match) -> str:
         start, *steps = match[1].split(" | ")
         relation = source if start == "input" else start
         for step in steps:
-            relation = f"({_expand(_HOME / 'steps' / f'{step}.sql', relation)})"
+            text = (_HOME / "steps" / f"{step}.sql").read_text(encoding="utf-8")
+            relation = f"({expand(text, relation)})"
         return relation
 
-    return _CHAIN.sub(chain, path.read_text(encoding="utf-8"))
+    return _CHAIN.sub(chain, statement)

@@ -33,7 +33,7 @@ def extract_league_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each run loaded of each league, what failed and what never came."""
     _, files = _logged_files(spark, data_dir)
-    return ingest.ingest_report(files, read_table(spark, data_dir, "leagues"))
+    return ingest.ingest_report(files, read_table(spark, data_dir, "leagues"), distinct_runs(files))
 
 
 def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def last_five_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging view and the three marts, and return the published marts side by side."""
-    raw = parquet_relation(table_path(data_dir, CURRENT))
+    raw = parquet_relation(spark, table_path(data_dir, CURRENT))
     warehouse = mart_jobs.build_marts(spark, raw, scratch_folder(spark, "warehouse"))
     standings = ["league", "team", "matches_played", "points", "goals_for", "rank"]
     others = ["total_goals", "league_rank", "efficiency_rank", "form_last_5", "form_rank"]
