@@ -27,7 +27,9 @@ def duck(data_dir: str | Path, statement: str) -> pa.Table:
 
 def finished_sides(data_dir: str | Path, table: str, columns: str, rest: str = "") -> list[tuple]:
     """DuckDB's ``SELECT columns FROM`` the sides of a table's finished matches, followed by ``rest``."""
-    return rows_of(duck(data_dir, expand(f"SELECT {columns} FROM {{{table} | staged | finished | sides}} {rest}")))
+    return rows_of(
+        duck(data_dir, expand(f"SELECT {columns} FROM {{{table} | staged | finished | sides}} {rest}"))
+    )
 
 
 def _arrow(result: DataFrame | pa.Table) -> pa.Table:

@@ -28,7 +28,9 @@ KICK_OFF = dt.datetime(2024, 8, 1, tzinfo=dt.UTC)
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows as an input table. Columns that a row leaves out are null."""
     fields = (field.split(" ") for field in SCHEMAS[name].split(", "))
-    return pa.Table.from_pylist(list(rows), pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields]))
+    return pa.Table.from_pylist(
+        list(rows), pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
+    )
 
 
 def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
@@ -76,18 +78,113 @@ _LEAGUES = [
     ("", "", "Ostia", None),
     ("IDLE", "Idle", "Ostia", 1),
 ]
-_TEAMS = ["Ash", "Birch", "Cedar", "Elm", "Fir", "Oak", "\N{SOCCER BALL}\N{GRINNING FACE}", "\N{FULLWIDTH LATIN CAPITAL LETTER O}ak"]
-_ODD_TEAMS = [None, "", " ", "ash", "Ash ", "Brch", "Cedars", "Élm", "E\u0301lm", 'Fir, "B"', "Yew" * 90, "a\0b", "a\0c"]
-_ODD_DATES = [None, "", "31/02/25", "2024-08-03", "3/8/24", "03/08/24\n", "01/01/68", "01/01/69", "1/1/70", "01/01/2069"]
-_ODD_DATES += ["1/1/1900", "29/02/1900", "29/02/00", "31/12/2099", "1/1/2100", "1/1/024", "0/1/25", "٣/8/24", "1/1/19"]
-_ODD_GOALS = [None, "", "2.0", "2.5", "3.5", "-0.5", "-1", " 4 ", "1\n", "abd", "999", "999.5", "1000", "1e1", "+1", "1.", "007", "2.51"]
+_TEAMS = [
+    "Ash",
+    "Birch",
+    "Cedar",
+    "Elm",
+    "Fir",
+    "Oak",
+    "\N{SOCCER BALL}\N{GRINNING FACE}",
+    "\N{FULLWIDTH LATIN CAPITAL LETTER O}ak",
+]
+_ODD_TEAMS = [
+    None,
+    "",
+    " ",
+    "ash",
+    "Ash ",
+    "Brch",
+    "Cedars",
+    "Élm",
+    "E\u0301lm",
+    'Fir, "B"',
+    "Yew" * 90,
+    "a\0b",
+    "a\0c",
+]
+_ODD_DATES = [
+    None,
+    "",
+    "31/02/25",
+    "2024-08-03",
+    "3/8/24",
+    "03/08/24\n",
+    "01/01/68",
+    "01/01/69",
+    "1/1/70",
+    "01/01/2069",
+]
+_ODD_DATES += [
+    "1/1/1900",
+    "29/02/1900",
+    "29/02/00",
+    "31/12/2099",
+    "1/1/2100",
+    "1/1/024",
+    "0/1/25",
+    "٣/8/24",
+    "1/1/19",
+]
+_ODD_GOALS = [
+    None,
+    "",
+    "2.0",
+    "2.5",
+    "3.5",
+    "-0.5",
+    "-1",
+    " 4 ",
+    "1\n",
+    "abd",
+    "999",
+    "999.5",
+    "1000",
+    "1e1",
+    "+1",
+    "1.",
+    "007",
+    "2.51",
+]
 _ODD_RESULTS = [None, "", "h", "D ", "P", "H", "D", "A"]
 _ODDS = [1.5, 2.0, 2.0, 3.25, 5.0, 7.5, 9.0]
 _ODD_ODDS = [None, 0.0, 1.0, -3.0, float("nan"), float("inf"), 1e300]
 _ODD_COUNTS = [None, -1, 2**31 - 1, -(2**31)]
 _SEASONS = ["9899", "9900", "0001", "2324", "2425", "", "x/y=%41 é"]
-_EXTRA_HEADERS = ["Div", "Notes", "NOTES", "BK1>2.5", "a`b", "x,y", "", "", "FTR", "date", "league", "run_date", "fields", "Notes.1"]
-_EXTRA_VALUES = ["", "NA", "N/A", "NULL", "NaN", "na", " NA", "7", "-12", "1.50", "1" * 19, 'say "hi", ok', "#c", "a\\", "a\rb", '"']
+_EXTRA_HEADERS = [
+    "Div",
+    "Notes",
+    "NOTES",
+    "BK1>2.5",
+    "a`b",
+    "x,y",
+    "",
+    "",
+    "FTR",
+    "date",
+    "league",
+    "run_date",
+    "fields",
+    "Notes.1",
+]
+_EXTRA_VALUES = [
+    "",
+    "NA",
+    "N/A",
+    "NULL",
+    "NaN",
+    "na",
+    " NA",
+    "7",
+    "-12",
+    "1.50",
+    "1" * 19,
+    'say "hi", ok',
+    "#c",
+    "a\\",
+    "a\rb",
+    '"',
+]
 
 
 class AwkwardData:
@@ -101,10 +198,14 @@ class AwkwardData:
         current = self._with_repeats([self._match() for _ in range(420)])
         return write_tables(
             folder,
-            leagues=[dict(zip(("league_code", "league", "country", "tier"), row, strict=True)) for row in _LEAGUES],
+            leagues=[
+                dict(zip(("league_code", "league", "country", "tier"), row, strict=True)) for row in _LEAGUES
+            ],
             raw_matches=current,
             match_archive=self._with_repeats([self._match() for _ in range(600)]),
-            result_feed=self._with_repeats([self._update(i, current[:130]) for i in self.random.sample(range(999), 450)]),
+            result_feed=self._with_repeats(
+                [self._update(i, current[:130]) for i in self.random.sample(range(999), 450)]
+            ),
             dashboard_requests=[self._request(i) for i in range(40)],
             league_files=[self._download(i) for i in range(70)],
         )
@@ -121,7 +222,9 @@ class AwkwardData:
         code, league, *_ = self._mostly(_LEAGUES[0], _LEAGUES[:-1], 0.7)
         teams = (self._mostly(pick(_TEAMS), _ODD_TEAMS) for _ in range(2))
         date = self._mostly(day_text(pick([0, 170]) + self.random.randrange(24)), _ODD_DATES)
-        row = match(*teams, pick(range(4)), pick(range(3)), date, league, league_code=code, season=pick(_SEASONS))
+        row = match(
+            *teams, pick(range(4)), pick(range(3)), date, league, league_code=code, season=pick(_SEASONS)
+        )
         row |= {column: self._mostly(row[column], _ODD_GOALS) for column in ("fthg", "ftag")}
         row |= {column: self._mostly(pick(range(2)), _ODD_COUNTS) for column in ("hthg", "htag")}
         row |= {column: self._mostly(pick(range(9)), _ODD_COUNTS) for column in ("hsh", "ash", "hst", "ast")}
@@ -135,7 +238,9 @@ class AwkwardData:
         known, other = self.random.choice(matches), self._match()
         score = self._mostly(known, [other, {}], 0.6)
         nudge = dt.timedelta(microseconds=self._mostly(0, [-1, 1], 0.3))
-        published = KICK_OFF + dt.timedelta(hours=self._mostly(6 * self.random.randrange(70), [-500_000], 0.02)) + nudge
+        published = KICK_OFF + dt.timedelta(
+            hours=self._mostly(6 * self.random.randrange(70), [-500_000], 0.02)
+        ) + nudge
         delay = dt.timedelta(seconds=self.random.choice([-5, 0, 0.25, 3600, 3600.000001, 400_000]))
         stamps = {"update_id": update_id, "published_at": published, "received_at": published + delay}
         raw_score = {column: score.get(column) for column in ("fthg", "ftag", "ftr")}
@@ -163,15 +268,29 @@ class AwkwardData:
         }
 
     def _csv(self, may_lack_teams: bool) -> str:
-        fields = {"Date": "date_text", "HomeTeam": "hometeam", "AwayTeam": "awayteam", "FTHG": "fthg", "FTAG": "ftag", "FTR": "ftr"}
-        header = [name for name in fields if self.random.random() > 0.1 or ("Team" in name and not may_lack_teams)]
+        fields = {
+            "Date": "date_text",
+            "HomeTeam": "hometeam",
+            "AwayTeam": "awayteam",
+            "FTHG": "fthg",
+            "FTAG": "ftag",
+            "FTR": "ftr",
+        }
+        header = [
+            name for name in fields if self.random.random() > 0.1 or ("Team" in name and not may_lack_teams)
+        ]
         header += self.random.sample(_EXTRA_HEADERS, self.random.randrange(5))
         self.random.shuffle(header)
         records = [header]
         for _ in range(self.random.randrange(30)):
             home, away = self.random.choices([*_TEAMS[:2], " Ash ", 'Fir, "B"'], k=2)
             row = match(home, away, self.random.randrange(2), 1, self._mostly(day_text(0), ["NA", "1/1/69"]))
-            records.append([row[fields[name]] if name in fields else self.random.choice(_EXTRA_VALUES) for name in header])
+            records.append(
+                [
+                    row[fields[name]] if name in fields else self.random.choice(_EXTRA_VALUES)
+                    for name in header
+                ]
+            )
         lines = [",".join(map(self._field, record)) for record in records]
         lines += self._mostly([], [['x,"cut off'], ["," * len(header)], [lines[-1]] * (len(lines) > 1)], 0.25)
         lines += self._mostly([], [["," * (len(header) - 1)], ["short"], [" "]], may_lack_teams)

@@ -16,7 +16,10 @@ from touchline.sources.tables import table_path
 def split_matches(data_dir):
     """Earlier and later finished matches, each as its fixture, its outcome's index and its goals."""
     columns = "league, match_date, home_team, away_team, strpos('HDA', result) - 1, [home_goals, away_goals]"
-    matches = [(row[:4], *row[4:]) for row in finished_sides(data_dir, "raw_matches", columns, "WHERE venue = 'home'")]
+    matches = [
+        (row[:4], *row[4:])
+        for row in finished_sides(data_dir, "raw_matches", columns, "WHERE venue = 'home'")
+    ]
     return ([each for each in matches if (each[0][1] >= HOLD_OUT_FROM) == later] for later in (False, True))
 
 
@@ -76,8 +79,14 @@ def test_a_score_never_affects_predictions_up_to_its_date(spark, awkward_data, t
 def test_without_training_rows(spark, tmp_path):
     season = [match("A", "B", 1, 0, day_text(200 + day), hsh=3, hst=1) for day in range(10)]
     data_dir = write_tables(tmp_path, raw_matches=season)
-    assert_rows(queries.match_outcome_model(spark, data_dir).select("p_home", "p_draw", "p_away"), [[1 / 3] * 3] * 10)
-    for query in (queries.goal_forecast_model, queries.expected_goals_from_shots, queries.season_points_forecast):
+    assert_rows(
+        queries.match_outcome_model(spark, data_dir).select("p_home", "p_draw", "p_away"), [[1 / 3] * 3] * 10
+    )
+    for query in (
+        queries.goal_forecast_model,
+        queries.expected_goals_from_shots,
+        queries.season_points_forecast,
+    ):
         assert query(spark, data_dir).isEmpty()
 
 
@@ -88,7 +97,9 @@ def test_training_rows_that_are_all_alike(spark, tmp_path):
     assert 0 < home < draw and 0 < away < draw
     assert list(by_fixture(queries.goal_forecast_model(spark, data_dir)).values()) == [(0, 0)]
     assert_rows(queries.expected_goals_from_shots(spark, data_dir), [("L1", "A", 10, 0, 0.0)])
-    assert_rows(queries.season_points_forecast(spark, data_dir), [("L1", team, 1.0, 1.0, 1.0) for team in "AB"])
+    assert_rows(
+        queries.season_points_forecast(spark, data_dir), [("L1", team, 1.0, 1.0, 1.0) for team in "AB"]
+    )
     assert_rows(queries.team_style_clusters(spark, data_dir).select("cluster"), [(0,), (0,)])
 
 
@@ -98,12 +109,17 @@ USABLE = "WHERE if(venue = 'home', hst BETWEEN 0 AND hsh, ast BETWEEN 0 AND ash)
 def test_expected_goals_cover_the_usable_sides(scenario):
     teams = queries.expected_goals_from_shots(*scenario)
     totals = "league, team, count(*), sum(goals_for)::BIGINT"
-    assert_rows(teams.drop("expected_goals"), finished_sides(scenario[1], "raw_matches", totals, f"{USABLE} GROUP BY ALL"))
+    assert_rows(
+        teams.drop("expected_goals"),
+        finished_sides(scenario[1], "raw_matches", totals, f"{USABLE} GROUP BY ALL"),
+    )
     assert all(0 <= row[-1] < np.inf for row in rows_of(teams))
 
 
 def test_expected_goals_are_unbiased_and_informative(spark, sample_data):
-    matches, goals, expected = np.array([row[2:] for row in rows_of(queries.expected_goals_from_shots(spark, sample_data))]).T
+    matches, goals, expected = np.array(
+        [row[2:] for row in rows_of(queries.expected_goals_from_shots(spark, sample_data))]
+    ).T
     ((mean,),) = finished_sides(sample_data, "match_archive", "avg(goals_for)", USABLE)
     assert expected.sum() == pytest.approx(goals.sum(), rel=0.05)
     assert ((goals - expected) ** 2).sum() <= 0.5 * ((goals - matches * mean) ** 2).sum()
@@ -122,6 +138,10 @@ def test_season_forecasts_cover_the_long_enough_seasons(scenario):
 
 
 def test_season_forecast_beats_the_opening_and_the_mean(spark, sample_data):
-    early, later, forecast = np.array([row[2:] for row in rows_of(queries.season_points_forecast(spark, sample_data))]).T
+    early, later, forecast = np.array(
+        [row[2:] for row in rows_of(queries.season_points_forecast(spark, sample_data))]
+    ).T
     mean = np.mean([case[-1] for case in season_cases(sample_data, "match_archive", "season, league, team")])
-    assert ((later - forecast) ** 2).mean() <= 0.9 * min(((later - early) ** 2).mean(), ((later - mean) ** 2).mean())
+    assert ((later - forecast) ** 2).mean() <= 0.9 * min(
+        ((later - early) ** 2).mean(), ((later - mean) ** 2).mean()
+    )

@@ -34,14 +34,25 @@ def test_dates_are_day_first_with_a_century_pivot(spark):
         "01/01/69": (dt.date(2069, 1, 1), dt.date(1969, 1, 1)),
         "01/01/2069": (dt.date(2069, 1, 1),) * 2,
         "01/01/70": (dt.date(1970, 1, 1),) * 2,
-        **dict.fromkeys(["31/02/25", "junk", "2025-03-05", "5/3/25 ", "5/3/25\n", "5/3/2100", "", None], (None, None)),
+        **dict.fromkeys(
+            ["31/02/25", "junk", "2025-03-05", "5/3/25 ", "5/3/25\n", "5/3/2100", "", None], (None, None)
+        ),
     }
     parsed = evaluate(spark, cases, "string", parsing.parse_date("x"), parsing.parse_date_lenient("x"))
     assert parsed == list(cases.values())
 
 
 def test_goals_round_half_to_even(spark):
-    cases = {"2": 2, "2.0": 2, "2.5": 2, "3.5": 4, "2.50000000000000000001": 3, " 12 ": 12, "-1": -1, "999.9": 1000}
+    cases = {
+        "2": 2,
+        "2.0": 2,
+        "2.5": 2,
+        "3.5": 4,
+        "2.50000000000000000001": 3,
+        " 12 ": 12,
+        "-1": -1,
+        "999.9": 1000,
+    }
     cases |= dict.fromkeys(["", "abd", "1000", "1e1", "+1", "1.", ".5", "3*", "1\n", None])
     assert evaluate(spark, cases, "string", parsing.cast_goals("x")) == [(goals,) for goals in cases.values()]
 
@@ -89,9 +100,14 @@ def test_utc_times_ignore_the_session_zone(splitting_spark):
 
 def test_ratios(spark):
     pairs = list(itertools.product(range(-45, 90), [-16, 0, 3, 8, 16, 40]))
-    ratios = literal_table(spark, pairs, "a bigint, b bigint").select(rounded_ratio("a", "b", 2), ratio_or_zero("a", "b"))
+    ratios = literal_table(spark, pairs, "a bigint, b bigint").select(
+        rounded_ratio("a", "b", 2), ratio_or_zero("a", "b")
+    )
     assert rows_of(ratios) == [
-        (float((Decimal(a) / b).quantize(Decimal("0.01"), ROUND_HALF_UP)) if b else None, a / b if b > 0 else 0)
+        (
+            float((Decimal(a) / b).quantize(Decimal("0.01"), ROUND_HALF_UP)) if b else None,
+            a / b if b > 0 else 0,
+        )
         for a, b in pairs
     ]
 

@@ -33,7 +33,9 @@ def solved_schedule_ratings(data_dir):
     for league, teams, met, beat in league_matrices(data_dir, "raw_matches"):
         matches, wins, losses = met.sum(1), beat.sum(1), beat.sum(0)
         ratings = np.linalg.solve(np.diag(2 + matches) - met, 1 + (wins - losses) / 2)
-        yield from zip(itertools.repeat(league), teams, *(column.tolist() for column in (matches, wins, losses, ratings)))
+        yield from zip(
+            itertools.repeat(league), teams, *(column.tolist() for column in (matches, wins, losses, ratings))
+        )
 
 
 def solved_page_ranks(data_dir):
@@ -45,12 +47,16 @@ def solved_page_ranks(data_dir):
 
 def replayed_elo(data_dir):
     located = "JOIN leagues USING (league_code) WHERE country IS NOT NULL ORDER BY match_date"
-    sides = finished_sides(data_dir, "match_archive", "match_date, country, team, opponent, win + draw / 2", located)
+    sides = finished_sides(
+        data_dir, "match_archive", "match_date, country, team, opponent, win + draw / 2", located
+    )
     rating, history, played = defaultdict(lambda: 1500.0), defaultdict(list), Counter()
     for _, today in itertools.groupby(sides, lambda side: side[0]):
         gains = defaultdict(float)
         for _, country, team, opponent, score in today:
-            gains[country, team] += 20 * (score - 1 / (1 + 10 ** ((rating[country, opponent] - rating[country, team]) / 400)))
+            gains[country, team] += 20 * (
+                score - 1 / (1 + 10 ** ((rating[country, opponent] - rating[country, team]) / 400))
+            )
             played[country, team] += 1
         for club, gain in gains.items():
             rating[club] += gain
@@ -58,7 +64,11 @@ def replayed_elo(data_dir):
     return [(*club, played[club], ratings[-1], max(ratings)) for club, ratings in history.items()]
 
 
-RATINGS = [(schedule_adjusted_ratings, solved_schedule_ratings), (win_graph_rank, solved_page_ranks), (elo_ratings, replayed_elo)]
+RATINGS = [
+    (schedule_adjusted_ratings, solved_schedule_ratings),
+    (win_graph_rank, solved_page_ranks),
+    (elo_ratings, replayed_elo),
+]
 
 
 @pytest.mark.parametrize(("query", "solved"), RATINGS)
@@ -71,7 +81,10 @@ def test_a_component_too_large_for_a_task_is_solved_by_joins(spark, tmp_path, qu
     draw = random.Random(1)
     fixtures = [*itertools.permutations("ABCDEF", 2), ("A", "Newcomer"), ("X", "Y"), ("Y", "Z")]
     days = [draw.randrange(6) if i % 2 else 3 for i in range(len(fixtures))]
-    rows = [match(*teams, draw.randrange(3), draw.randrange(3), day_text(day)) for teams, day in zip(fixtures, days, strict=True)]
+    rows = [
+        match(*teams, draw.randrange(3), draw.randrange(3), day_text(day))
+        for teams, day in zip(fixtures, days, strict=True)
+    ]
     rows.append(match("A", "B", 1, 0, league="L2"))
     leagues = [{"league_code": name, "league": name, "country": name} for name in ("L1", "L2")]
     data_dir = write_tables(tmp_path, raw_matches=rows, match_archive=rows, leagues=leagues)
@@ -97,6 +110,8 @@ def test_bundles_never_divide_a_part(monkeypatch, batch_rows):
     monkeypatch.setattr(graph_tasks, "BUNDLE_ROWS", 4)
     sizes = [4, 4, 1, 13, 2, 4]
     links = pa.table({"part": np.repeat(range(len(sizes)), sizes)})
-    bundles = list(graph_tasks.in_bundles(lambda table: table.combine_chunks(), iter(links.to_batches(batch_rows))))
+    bundles = list(
+        graph_tasks.in_bundles(lambda table: table.combine_chunks(), iter(links.to_batches(batch_rows)))
+    )
     assert [size for bundle in bundles for size in Counter(bundle["part"].to_pylist()).values()] == sizes
     assert max(map(len, bundles)) <= 4 + batch_rows + max(sizes)

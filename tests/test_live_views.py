@@ -59,7 +59,9 @@ def test_view_survives_disorder_and_stops(spark, awkward_data, inbox, target, mo
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
             drain(view, read_feed(spark, inbox, files_per_batch=1), target)
-    assert_matches_statement(drain(view, read_feed(spark, inbox, files_per_batch=1), target), name, awkward_data)
+    assert_matches_statement(
+        drain(view, read_feed(spark, inbox, files_per_batch=1), target), name, awkward_data
+    )
     assert Warehouse(spark, target).release == 3
 
 

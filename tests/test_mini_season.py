@@ -37,7 +37,9 @@ def snapshot(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def warehouse(spark, snapshot, tmp_path_factory):
-    return build_marts(spark, parquet_relation(spark, snapshot), tmp_path_factory.mktemp("marts"), "dev", AS_OF)
+    return build_marts(
+        spark, parquet_relation(spark, snapshot), tmp_path_factory.mktemp("marts"), "dev", AS_OF
+    )
 
 
 @pytest.fixture(scope="module")
@@ -89,11 +91,15 @@ def test_form(panels):
 
 def test_form_of_another_length(sides):
     form = marts.team_form(sides, n=2).select("team", "form_last_2", "form_percentage", "form_rank")
-    assert_rows(form, [("B", "DD", 33.3, 1), ("A", "LD", 16.7, 2), ("C", "LD", 16.7, 3), ("E", "LW", 50.0, 1)])
+    assert_rows(
+        form, [("B", "DD", 33.3, 1), ("A", "LD", 16.7, 2), ("C", "LD", 16.7, 3), ("E", "LW", 50.0, 1)]
+    )
 
 
 def test_marts_built_alone_equal_those_built_together(sides, built):
-    for build, together in zip((marts.league_standings, marts.top_scorers, marts.team_form), built, strict=True):
+    for build, together in zip(
+        (marts.league_standings, marts.top_scorers, marts.team_form), built, strict=True
+    ):
         assert_rows(build(sides, as_of=AS_OF), rows_of(together))
 
 
@@ -105,7 +111,9 @@ def test_marts_are_stamped_with_the_time_of_the_run(sides):
 
 def test_zones_and_bands(built, panels):
     assert set(rows_of(panels["table_zones"].select("zone"))) == {("champions_league",)}
-    zones = rows_of(reports.table_zones(built.league_standings, ["L1"], top=1, bottom=1).select("team", "zone"))
+    zones = rows_of(
+        reports.table_zones(built.league_standings, ["L1"], top=1, bottom=1).select("team", "zone")
+    )
     assert zones == [("A", "champions_league"), ("B", "mid_table"), ("D", "mid_table"), ("C", "relegation")]
     assert_rows(reports.points_quartiles(built.league_standings), [("L1", 2.75, 8.0), ("L2", 0.0, 1.5)])
     bands = dict(rows_of(panels["points_bands"].select("team", "band")))
@@ -115,7 +123,11 @@ def test_zones_and_bands(built, panels):
 def test_trends(panels):
     assert rows_of(panels["goals_by_month"]) == [("2024-08", 2.5, 15, 6), ("2024-09", 1.0, 3, 3)]
     weeks = rows_of(panels["goals_by_week"])
-    assert (len(weeks), weeks[0], weeks[-1]) == (8, ("2024-07-29/2024-08-04", 3.5, 7, 2), ("2024-09-23/2024-09-29", None, 0, 0))
+    assert (len(weeks), weeks[0], weeks[-1]) == (
+        8,
+        ("2024-07-29/2024-08-04", 3.5, 7, 2),
+        ("2024-09-23/2024-09-29", None, 0, 0),
+    )
     assert rows_of(panels["home_and_away"]) == [("L1", 1.25, 0.875), ("L2", 1.0, 0.0)]
 
 
@@ -137,7 +149,9 @@ def test_comparison_counts_an_unscored_match_as_a_loss(sides, panels):
 
 
 def test_an_empty_selection_means_all_or_all_shown_or_none(spark, panels):
-    rows = frame(spark, "raw_matches", [match("A", "B", league=name) for name in ("L1", "Championship")]).select("league")
+    rows = frame(
+        spark, "raw_matches", [match("A", "B", league=name) for name in ("L1", "Championship")]
+    ).select("league")
     assert reports.filter_leagues(rows, []).count() == 2
     assert rows_of(reports.shown_leagues(rows, [])) == [("L1",)]
     assert rows_of(reports.shown_leagues(rows, ["Championship"])) == [("Championship",)]
@@ -178,7 +192,9 @@ def test_data_tests_find_the_team_without_known_goals(warehouse, built):
         ("top_scorers", "not_null", "goals_per_match", 1),
         ("top_scorers", "not_null", "total_goals", 1),
     ]
-    assert rows_of(quality.check_not_null(built.top_scorers, "team", "total_goals").select("team")) == [("G",)]
+    assert rows_of(
+        quality.check_not_null(built.top_scorers, "team", "total_goals").select("team")
+    ) == [("G",)]
 
 
 def test_checks_return_the_offenders(built):
@@ -186,4 +202,6 @@ def test_checks_return_the_offenders(built):
     doubled = standings.union(standings.where("rank = 1"))
     assert_rows(quality.check_unique(doubled, "league", "rank"), [("L1", 1, 2), ("L2", 1, 2)])
     assert quality.check_unique(built.top_scorers, "efficiency_rank").isEmpty()
-    assert_rows(quality.check_accepted_range(standings, "goal_difference", -1, 2).select("team"), [("C",), ("D",)])
+    assert_rows(
+        quality.check_accepted_range(standings, "goal_difference", -1, 2).select("team"), [("C",), ("D",)]
+    )

@@ -4,8 +4,10 @@ import itertools
 import unicodedata
 from collections import defaultdict
 
-from tests.compare import assert_rows, duck, rows_of
+from tests.compare import STATEMENTS, assert_rows, duck, rows_of
 from tests.tables import match, write_tables
+from touchline.plans.analysis.queries import club_honours, mended_standings
+from touchline.plans.directory import expand
 from touchline.plans.quality.queries import club_renames, team_name_variants
 
 
@@ -19,7 +21,8 @@ def edit_distance(a, b):
 
 
 def variants_by_comparing_all_pairs(data_dir):
-    counted = "SELECT league, name, count(*) FROM (SELECT league, unnest([hometeam, awayteam]) AS name FROM raw_matches)"
+    named = "SELECT league, unnest([hometeam, awayteam]) AS name FROM raw_matches"
+    counted = f"SELECT league, name, count(*) FROM ({named})"
     leagues = defaultdict(list)
     for league, name, count in rows_of(duck(data_dir, f"{counted} WHERE name IS NOT NULL GROUP BY ALL")):
         leagues[league].append((name, count, unicodedata.normalize("NFKC", name).lower().strip(" ")))
@@ -36,12 +39,30 @@ def test_variants_equal_a_comparison_of_all_pairs(scenario):
 
 
 def test_variants_among_all_short_words(spark, tmp_path):
-    words = ["".join(letters) for length in range(5) for letters in itertools.product("aB\N{GRINNING FACE}", repeat=length)]
-    rows = [match(word, None) for i, word in enumerate([*words, "b", " ａ"]) for _ in range([1, 2, 3, 9, 1][i % 5])]
+    words = [
+        "".join(letters)
+        for length in range(5)
+        for letters in itertools.product("aB\N{GRINNING FACE}", repeat=length)
+    ]
+    rows = [
+        match(word, None) for i, word in enumerate([*words, "b", " ａ"]) for _ in range([1, 2, 3, 9, 1][i % 5])
+    ]
     data_dir = write_tables(tmp_path, raw_matches=rows)
     assert_rows(team_name_variants(spark, data_dir), variants_by_comparing_all_pairs(data_dir))
 
 
+def test_mended_standings_equal_the_table_of_matches_mended_one_by_one(scenario, tmp_path):
+    usual = {
+        (league, name): spelling
+        for league, name, _, spelling, *_ in variants_by_comparing_all_pairs(scenario[1])
+    }
+    rows = duck(scenario[1], "FROM raw_matches").to_pylist()
+    for row, column in itertools.product(rows, ("hometeam", "awayteam")):
+        row[column] = usual.get((row["league"], row[column]), row[column])
+    table = f"WITH clean AS ({STATEMENTS['dedupe_matches']}) FROM {expand('{clean | sides | standings}')}"
+    assert_rows(mended_standings(*scenario), rows_of(duck(write_tables(tmp_path, match_archive=rows), table)))
+
+
 def season_in_order(season, league, *teams):
     """A double round robin that the teams finish in the given order."""
     for (i, home), (j, away) in itertools.permutations(enumerate(teams), 2):
@@ -59,13 +80,17 @@ HISTORY = [
     *season_in_order("0001", "T2", "Pine", "Hazel", "Rowan", "Larch Reformed"),
     match("Cedr", "Ash", 0, 0, "2/9/99", "T1", season="9900"),
 ]
-TIERS = [{"league_code": f"T{tier}", "league": f"T{tier}", "country": "Woodland", "tier": tier} for tier in (1, 2)]
+TIERS = [
+    {"league_code": f"T{tier}", "league": f"T{tier}", "country": "Woodland", "tier": tier} for tier in (1, 2)
+]
 
 
 def test_renames_are_told_from_clubs_that_drop_out(spark, tmp_path):
     renames = club_renames(spark, write_tables(tmp_path, match_archive=HISTORY, leagues=TIERS))
     assert_rows(
-        renames.select("old_name", "new_name", "last_season", "first_season", "evidence", "confidence", "current_name"),
+        renames.select(
+            "old_name", "new_name", "last_season", "first_season", "evidence", "confidence", "current_name"
+        ),
         [
             ("Birch", "Oak", "9899", "9900", "same_place", 0.5, "Yew"),
             ("Fir", "Pine", "9899", "9900", "same_place", 0.5, "Pine"),
@@ -75,7 +100,22 @@ def test_renames_are_told_from_clubs_that_drop_out(spark, tmp_path):
     )
 
 
+def test_titles_follow_a_club_through_its_names(spark, tmp_path):
+    honours = club_honours(spark, write_tables(tmp_path, match_archive=HISTORY, leagues=TIERS))
+    assert_rows(
+        honours.where("names > 1 OR titles > 0").drop("country"),
+        [
+            ("Ash", 1, 3, 3, 1, "9899", "0001"),
+            ("Yew", 3, 3, 3, 2, "9899", "0001"),
+            ("Pine", 2, 3, 1, 0, "9899", "0001"),
+            ("Larch Reformed", 2, 3, 0, 0, "9899", "0001"),
+        ],
+    )
+
+
 def test_a_name_has_at_most_one_successor_and_one_predecessor(scenario):
     renames = club_renames(*scenario).collect()
-    assert len({(r.country, r.old_name) for r in renames}) == len({(r.country, r.new_name) for r in renames}) == len(renames)
+    assert len({(r.country, r.old_name) for r in renames}) == len(
+        {(r.country, r.new_name) for r in renames}
+    ) == len(renames)
     assert all(rename.last_season[2:] == rename.first_season[:2] for rename in renames)

@@ -21,14 +21,20 @@ def test_distinct_counts(scenario):
     assert estimates.keys() == pairs.keys()
     for season, (n_rows, teams, pairings) in estimates.items():
         assert n_rows == len(pairs[season])
-        assert teams == pytest.approx(len({name for pair in pairs[season] for name in pair} - {None}), rel=0.05, abs=2)
-        assert pairings == pytest.approx(len({pair for pair in pairs[season] if None not in pair}), rel=0.05, abs=2)
+        assert teams == pytest.approx(
+            len({name for pair in pairs[season] for name in pair} - {None}), rel=0.05, abs=2
+        )
+        assert pairings == pytest.approx(
+            len({pair for pair in pairs[season] if None not in pair}), rel=0.05, abs=2
+        )
 
 
 def test_stored_sketches_stay_small_and_merge_for_any_seasons(spark, target):
     for season, first in (("2122", 0), ("2223", 100_000), ("2324", 999), ("2324", 150_000)):
         team = F.col("id").cast("string")
-        rows = spark.range(first, first + 200_000).withColumns({"season": F.lit(season), "hometeam": team, "awayteam": team})
+        rows = spark.range(first, first + 200_000).withColumns(
+            {"season": F.lit(season), "hometeam": team, "awayteam": team}
+        )
         sketches = sketch_seasons(rows, target).read(SKETCH_TABLE)
     assert sketches.agg(F.max(F.length("teams"))).first()[0] < 17_000
     later = distinct_estimates(sketches.where("season > '2122'")).where("season IS NULL").first()

@@ -68,11 +68,15 @@ def test_neighbours_reach_across_slices(rows, offset):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(rows, how):
-    lookup = literal_table(rows.sparkSession, [("hot", 1), ("hot", 2), ("small 3", 3), ("none", 4)], "key string, tag int")
+    lookup = literal_table(
+        rows.sparkSession, [("hot", 1), ("hot", 2), ("small 3", 3), ("none", 4)], "key string, tag int"
+    )
     assert_rows(skew.salted_join(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how)))
 
 
 def test_group_totals_leave_a_hot_group_spread_out(rows):
     result = skew.with_group_totals(rows, ["key"], F.count("*").alias("size"))
-    assert_rows(result, [(*row, len(group)) for group in groups_in_order(lambda row: row[2]) for row in group])
+    assert_rows(
+        result, [(*row, len(group)) for group in groups_in_order(lambda row: row[2]) for row in group]
+    )
     assert largest_share_of_one_task(result) < 0.4

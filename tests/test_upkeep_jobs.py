@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_statement, assert_rows, rows_of
 from tests.tables import frame, match, update
 from touchline.jobs import archive, corrections
+from touchline.operators.feed import MATCH_KEY, RAW_SCORE
 from touchline.sources.tables import read_table
 from touchline.sources.warehouse import Warehouse
 
 
 def files_by_season(warehouse, table):
-    return {Path(name).parent.name.removeprefix("season="): name for name in warehouse.read(table).inputFiles()}
+    return {
+        Path(name).parent.name.removeprefix("season="): name for name in warehouse.read(table).inputFiles()
+    }
 
 
 @pytest.fixture
@@ -54,7 +57,9 @@ def test_backfill_resumes_and_rebuilds_single_seasons(spark, target, stop_at_rel
 def test_rollover_replaces_only_the_closing_season_of_the_snapshots_leagues(spark, target, stop_at_release):
     past = [match("Old", "B", season="2324"), match("Outdated", "B"), match("Other", "B", league="L2")]
     snapshot = frame(spark, "raw_matches", [match("New", "B", notes="kept")] * 2)
-    before = files_by_season(archive.import_archive(frame(spark, "match_archive", past), target), archive.ARCHIVE_TABLE)
+    before = files_by_season(
+        archive.import_archive(frame(spark, "match_archive", past), target), archive.ARCHIVE_TABLE
+    )
     stop_at_release(2)
     with pytest.raises(InterruptedError):
         archive.roll_over(snapshot, target, dt.date(2025, 7, 31))
@@ -79,13 +84,20 @@ def test_every_archived_row_is_kept_or_quarantined(spark, awkward_data, target):
     assert kept + sum(reasons.values()) == past.count()
 
 
-def test_overlapping_batches_in_any_order_equal_one_merge(spark, awkward_data, target):
-    feed = read_table(spark, awkward_data, "result_feed")
-    corrections.import_results(read_table(spark, awkward_data, "raw_matches"), target, with_standings=True)
+def test_overlapping_batches_in_any_order_equal_one_merge(splitting_spark, awkward_data, target):
+    raw, feed = (read_table(splitting_spark, awkward_data, name) for name in ("raw_matches", "result_feed"))
+    corrections.import_results(raw, target, with_standings=True)
     for batch in ("update_id > 600", "update_id < 300", "update_id BETWEEN 200 AND 700", "update_id < 300"):
         warehouse = corrections.merge_updates(feed.where(batch), target)
-    assert_matches_statement(warehouse.read(corrections.RESULTS_TABLE), "merge_result_feed", awkward_data)
-    assert_matches_statement(warehouse.read(corrections.STANDINGS_TABLE), "incremental_standings", awkward_data)
+    merged = warehouse.read(corrections.RESULTS_TABLE)
+    assert merged.columns == [*raw.columns, "update_id"]
+    assert merged.where("league_code IS NULL OR extracted_at IS NULL").isEmpty()
+    assert_matches_statement(
+        merged.select(*MATCH_KEY, *RAW_SCORE, "update_id"), "merge_result_feed", awkward_data
+    )
+    assert_matches_statement(
+        warehouse.read(corrections.STANDINGS_TABLE), "incremental_standings", awkward_data
+    )
     unmatched = feed.where("date_text IS NULL OR hometeam IS NULL OR awayteam IS NULL").distinct()
     assert_rows(warehouse.read(corrections.QUARANTINE_TABLE), rows_of(unmatched))
 

@@ -66,7 +66,13 @@ def test_partitions_keep_their_text_and_their_files(spark, table, target):
 
 def test_replaced_keys_survive_compaction(spark, table, target, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_LAYERS", 3)
-    steps = [{"a": [1, 1], None: [2], "c": [3]}, {"a": [4]}, {None: [], "d": [5]}, {"a": []}, {"a": [6], None: [7]}]
+    steps = [
+        {"a": [1, 1], None: [2], "c": [3]},
+        {"a": [4]},
+        {None: [], "d": [5]},
+        {"a": []},
+        {"a": [6], None: [7]},
+    ]
     expected = {}
     for step in steps:
         warehouse = Warehouse(spark, target)
@@ -74,7 +80,9 @@ def test_replaced_keys_survive_compaction(spark, table, target, monkeypatch):
         warehouse.replace_keys("t", rows, table(*((key, 0) for key in step)).select("key"))
         warehouse.commit()
         expected |= step
-        assert_rows(warehouse.read("t"), [(key, value) for key, values in expected.items() for value in values])
+        assert_rows(
+            warehouse.read("t"), [(key, value) for key, values in expected.items() for value in values]
+        )
     assert len({Path(name).parent for name in warehouse.read("t").inputFiles()}) == 3
 
 
@@ -84,3 +92,20 @@ def test_spilled_rows_live_in_the_shared_folder_until_the_block_ends(spark, tabl
         stored = Path(rows.inputFiles()[0].removeprefix("file:"))
         assert stored.is_relative_to(shared_folder(spark).removeprefix("file:"))
     assert not stored.exists()
+
+
+def test_appends_are_merged_into_few_folders(spark, table, target, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_LAYERS", 2)
+    for value in range(5):
+        warehouse = Warehouse(spark, target)
+        warehouse.append("t", table(("a", value)))
+        warehouse.commit()
+    assert_rows(warehouse.read("t"), [("a", value) for value in range(5)])
+    assert len({Path(name).parent for name in warehouse.read("t").inputFiles()}) == 2
+
+
+def test_the_newest_of_many_releases_is_found(spark, target):
+    for release in range(20):
+        warehouse = Warehouse(spark, target)
+        assert warehouse.release == release
+        warehouse.commit()

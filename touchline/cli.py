@@ -45,7 +45,11 @@ OPTIONS = {
     "--leagues": {"help": "the leagues to load, in Parquet; by default six European ones"},
     "--run-date": {"type": dt.date.fromisoformat, "default": dt.date.today(), "help": "by default today"},
     "--closing-date": {"type": dt.date.fromisoformat, "required": True, "help": "the season's last day"},
-    "--environment": {"choices": catalog.MART_SCHEMAS, "default": "prod", "help": "decides the marts' schema"},
+    "--environment": {
+        "choices": catalog.MART_SCHEMAS,
+        "default": "prod",
+        "help": "decides the marts' schema",
+    },
     "--every": {"help": "keep running and look this often, like '1 minute'; by default stop when caught up"},
     "--season": {"action": "append", "help": "a season to build, like 2324; by default all"},
     "--rebuild": {"action": "store_true", "help": "build published seasons again"},
@@ -100,7 +104,9 @@ def _ingest_report(spark, args):
 @_command("refresh", "--landing", "--target", "--run-date", "--leagues", "--environment")
 def _refresh(spark, args):
     """Run the daily job for one date: extract, validate, and publish the raw table and the marts."""
-    refresh.refresh_day(spark, args.landing, args.target, args.run_date, _leagues(spark, args), args.environment)
+    refresh.refresh_day(
+        spark, args.landing, args.target, args.run_date, _leagues(spark, args), args.environment
+    )
 
 
 @_command("watch", "--landing", "--target", "--leagues", "--environment", "--every")
@@ -136,7 +142,9 @@ def _load_database(spark, args):
 def _dashboard(spark, args):
     """Print every dashboard panel for a selection."""
     run_date = refresh.published_run(Warehouse(spark, args.target))
-    dashboard = Dashboard.open(spark, args.target, args.snapshot or refresh.snapshot_path(args.target, run_date))
+    dashboard = Dashboard.open(
+        spark, args.target, args.snapshot or refresh.snapshot_path(args.target, run_date)
+    )
     for name, panel in dashboard.panels(args.league, *args.teams).items():
         print(name)
         panel.show(args.rows, truncate=False)

@@ -14,7 +14,7 @@ from touchline.operators import audits, sketches
 from touchline.operators.marts import all_marts
 from touchline.operators.skew import hot_keys, salted_join
 from touchline.operators.staging import stage, team_matches
-from touchline.sources.scratch import checkpointed
+from touchline.sources.scratch import checkpointed, written
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -44,6 +44,7 @@ def backfill_seasons(
     """
     warehouse = Warehouse(archive.sparkSession, target)
     if seasons is None:
+        # There is one season code a year.
         seasons = [row.season for row in archive.select("season").distinct().collect()]
     pending = sorted(set(seasons) - (set() if rebuild else warehouse.partitions(MART_TABLES[0])))
     for start in range(0, len(pending), seasons_per_step):
@@ -55,8 +56,10 @@ def backfill_seasons(
 
 def _publish_seasons(warehouse: Warehouse, archive: DataFrame, seasons: list[str]) -> None:
     marts = all_marts(team_matches(stage(archive.where(F.col("season").isin(seasons)))), SEASON_TABLE)
-    tables = zip(MART_TABLES, marts, strict=True)
-    concurrently(warehouse.spark, lambda table: warehouse.replace_partitions(*table, "season", seasons), tables)
+    tables = zip(MART_TABLES, (mart.hint("rebalance", "season") for mart in marts), strict=True)
+    concurrently(
+        warehouse.spark, lambda table: warehouse.replace_partitions(*table, "season", seasons), tables
+    )
     warehouse.commit()
     log.info("published the marts of seasons %s", seasons)
 
@@ -79,7 +82,7 @@ def roll_over(snapshot: DataFrame, target: str, closing_date: dt.date) -> DataFr
     filed = warehouse.read(ARCHIVE_TABLE).where(F.col("season") == season)
     closing = snapshot.withColumn("season", F.lit(season))
     key = ["season", "league_code"]
-    inserted = checkpointed(closing.groupBy(*key).agg(F.count("*").alias("inserted_rows")))
+    inserted = written(closing.groupBy(*key).agg(F.count("*").alias("inserted_rows")))
     present = checkpointed(filed.groupBy(*key).agg(F.count("*").alias("deleted_rows")))
     kept = salted_join(filed, inserted, key, "left_anti", hot=hot_keys(present, key, weight="deleted_rows"))
     warehouse.replace_partitions(ARCHIVE_TABLE, kept.unionByName(closing, allowMissingColumns=True), "season")
@@ -89,7 +92,10 @@ def roll_over(snapshot: DataFrame, target: str, closing_date: dt.date) -> DataFr
 
 def clean_archive(archive: DataFrame, target: str) -> Warehouse:
     """Publish one row per real match, and beside it the rows that name no match, with the reason."""
-    tables = {CLEAN_TABLE: audits.dedupe_matches(archive), QUARANTINE_TABLE: audits.unidentifiable_rows(archive)}
+    tables = {
+        CLEAN_TABLE: audits.dedupe_matches(archive),
+        QUARANTINE_TABLE: audits.unidentifiable_rows(archive),
+    }
     return Warehouse(archive.sparkSession, target).publish(tables)
 
 

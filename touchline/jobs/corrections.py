@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.concurrency import concurrently
+from touchline.functions.calendar import utc_text
 from touchline.operators import feed
-from touchline.operators.feed import MATCH_KEY, RAW_SCORE, UPDATE_ORDER
+from touchline.operators.feed import MATCH_KEY, UPDATE_ORDER
 from touchline.operators.marts import standings_rank, standings_totals
 from touchline.operators.skew import hot_keys, salted_join
 from touchline.operators.staging import stage, team_matches
-from touchline.sources.scratch import checkpointed
+from touchline.sources.scratch import checkpointed, written
 from touchline.sources.warehouse import Warehouse
 
 RESULTS_TABLE = "results"
@@ -29,7 +30,7 @@ def import_results(raw: DataFrame, target: str, with_standings: bool = False) ->
     warehouse = Warehouse(raw.sparkSession, target)
     if RESULTS_TABLE in warehouse:
         return warehouse
-    tables = {RESULTS_TABLE: raw.select(*MATCH_KEY, *RAW_SCORE, F.lit(None).cast("long").alias("update_id"))}
+    tables = {RESULTS_TABLE: raw.withColumn("update_id", F.lit(None).cast("long"))}
     if with_standings:
         tables[STANDINGS_TABLE] = _standings(raw, rebuilt=False)
     return warehouse.publish(tables)
@@ -39,14 +40,12 @@ def merge_updates(updates: DataFrame, target: str) -> Warehouse:
     """Upsert a batch of updates and rebuild the standings of the leagues that it changes, all at once.
 
     The order of batches, redeliveries and merging a batch twice make no difference. Only changed matches
-    and changed leagues are written.
+    and changed leagues are written. An update states a match's whole content, so columns that the feed
+    lacks become null.
     """
     warehouse = Warehouse(updates.sparkSession, target)
-    latest = feed.latest_updates(updates)
-    applied = warehouse.read(APPLIED_TABLE, like=latest).select(*MATCH_KEY, F.struct(*UPDATE_ORDER).alias("applied"))
-    is_newer = F.col("applied").isNull() | (F.struct(*UPDATE_ORDER) > F.col("applied"))
-    changes = checkpointed(latest.join(applied, MATCH_KEY, "left").where(is_newer).drop("applied"))
-    results = changes.where("NOT withdrawn").select(*MATCH_KEY, *RAW_SCORE, "update_id")
+    changes = checkpointed(_not_yet_applied(warehouse, feed.latest_updates(updates)))
+    results = changes.where("NOT withdrawn").withColumn("extracted_at", utc_text("received_at"))
     unmatched = updates.where(~feed.names_a_match()).distinct()
     writes = [
         (RESULTS_TABLE, results, changes.select(*MATCH_KEY)),
@@ -55,7 +54,7 @@ def merge_updates(updates: DataFrame, target: str) -> Warehouse:
     ]
     concurrently(warehouse.spark, lambda write: warehouse.replace_keys(*write), writes)
     if STANDINGS_TABLE in warehouse:
-        _rebuild_leagues(warehouse, checkpointed(changes.select("league").distinct()))
+        _rebuild_leagues(warehouse, written(changes.select("league").distinct()))
     warehouse.commit()
     return warehouse
 
@@ -65,8 +64,18 @@ def publish_versions(updates: DataFrame, target: str) -> Warehouse:
     return Warehouse(updates.sparkSession, target).publish({VERSIONS_TABLE: feed.result_versions(updates)})
 
 
+def _not_yet_applied(warehouse: Warehouse, latest: DataFrame) -> DataFrame:
+    if APPLIED_TABLE not in warehouse:
+        return latest
+    order = F.struct(*UPDATE_ORDER)
+    applied = warehouse.read(APPLIED_TABLE).select(*MATCH_KEY, order.alias("applied"))
+    is_newer = F.col("applied").isNull() | (order > F.col("applied"))
+    return latest.join(applied, MATCH_KEY, "left").where(is_newer).drop("applied")
+
+
 def _standings(results: DataFrame, rebuilt: bool) -> DataFrame:
-    return standings_rank(standings_totals(team_matches(stage(results)))).withColumn("rebuilt", F.lit(rebuilt))
+    totals = standings_totals(team_matches(stage(results)))
+    return standings_rank(totals).withColumn("rebuilt", F.lit(rebuilt))
 
 
 def _rebuild_leagues(warehouse: Warehouse, leagues: DataFrame) -> None:

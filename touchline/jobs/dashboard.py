@@ -54,7 +54,9 @@ class Dashboard:
         if self.matches is not None:
             return page_views.kpis_from_matches(request, reports.filter_leagues(self.matches, leagues))
         if self.marts is not None:
-            return page_views.kpis_from_marts(request, reports.filter_leagues(self.marts.top_scorers, leagues))
+            return page_views.kpis_from_marts(
+                request, reports.filter_leagues(self.marts.top_scorers, leagues)
+            )
         return None
 
     def default_view(self) -> DataFrame:
@@ -83,9 +85,13 @@ class Dashboard:
         if self.marts is not None:
             standings, scorers, form = (reports.filter_leagues(mart, leagues) for mart in self.marts)
             panels |= {
-                "standings_preview": page_views.standings_preview(request, standings).orderBy("position", "rank"),
+                "standings_preview": page_views.standings_preview(
+                    request, standings
+                ).orderBy("position", "rank"),
                 "table_zones": reports.table_zones(standings, leagues),
-                "points_bands": reports.points_bands(standings, leagues).orderBy("league", F.desc("points"), "team"),
+                "points_bands": reports.points_bands(standings, leagues).orderBy(
+                    "league", F.desc("points"), "team"
+                ),
                 "top_scoring_teams": reports.top_scoring_teams(scorers, leagues),
                 "venue_goal_split": reports.venue_goal_split(scorers, leagues).orderBy("league"),
                 "standings": reports.ordered_mart(standings),

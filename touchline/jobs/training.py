@@ -62,7 +62,9 @@ def train_goal_model(matches: DataFrame, target: str, cutoff: dt.date) -> Wareho
     warehouse.labels[GOAL_MEANS] = [fitted.home_mean, fitted.away_mean]
     model = load_goal_model(warehouse)
     warehouse.replace(GOAL_PREDICTIONS, goals.predict(model, goals.scored_fixtures(matches.where(~earlier))))
-    return _publish_with_report(warehouse, GOAL_REPORT, goals.evaluate(model, warehouse.read(GOAL_PREDICTIONS)))
+    return _publish_with_report(
+        warehouse, GOAL_REPORT, goals.evaluate(model, warehouse.read(GOAL_PREDICTIONS))
+    )
 
 
 def load_goal_model(warehouse: Warehouse) -> goals.GoalModel:

@@ -30,7 +30,9 @@ def elo_ratings(sides: DataFrame, leagues: DataFrame) -> DataFrame:
     day = F.unix_date("match_date").alias("day")
     score = F.sum(F.col("win") + F.col("draw") / 2).alias("score")
     meetings = sides.groupBy("league_code", day, "team", "opponent").agg(F.count("*").alias("matches"), score)
-    located = with_league_details(meetings, leagues).withColumnRenamed("country", "graph").dropna(subset="graph")
+    located = (
+        with_league_details(meetings, leagues).withColumnRenamed("country", "graph").dropna(subset="graph")
+    )
     small, oversized = independent_parts(checkpointed(located.drop("league_code", "tier")))
     ratings = _replay(small.withColumn("start", F.lit(START_RATING)))
     if oversized is not None:
@@ -49,7 +51,9 @@ def _replay_in_periods(games: DataFrame, ratings: DataFrame) -> DataFrame:
     period_of, crowded = _periods(games)
     calendar = literal_table(spark, list(period_of.items()), "day int, period int")
     folder = scratch_folder(spark, "elo-periods")
-    games.join(F.broadcast(calendar), "day").hint("rebalance", "period").write.parquet(folder, partitionBy="period")
+    games.join(F.broadcast(calendar), "day").hint("rebalance", "period").write.parquet(
+        folder, partitionBy="period"
+    )
     for period in sorted(set(period_of.values())):
         current = spark.read.schema(games.schema).parquet(f"{folder}/period={period}")
         started = _with_rating(current, current, ratings, TEAM, "start")
@@ -76,7 +80,9 @@ def _periods(games: DataFrame) -> tuple[dict[int, int], set[int]]:
     return period_of, {day for day, size in sizes if size > limit}
 
 
-def _with_rating(rows: DataFrame, games: DataFrame, ratings: DataFrame, key: list[str], name: str) -> DataFrame:
+def _with_rating(
+    rows: DataFrame, games: DataFrame, ratings: DataFrame, key: list[str], name: str
+) -> DataFrame:
     known = ratings.select(*TEAM, "rating").toDF(*key, name)
     return salted_join(rows, known, key, "left", hot=hot_keys(games, key)).fillna(START_RATING, [name])
 

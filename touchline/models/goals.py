@@ -6,7 +6,7 @@ Both factors are 1 for an average team, so a low ``defence`` is a good one.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.arithmetic import sums
@@ -19,8 +19,8 @@ from touchline.sources.scratch import checkpointed
 # Each factor is pulled towards 1 as if this many goals had fallen exactly as expected.
 PRIOR_GOALS = 12.0
 
-# Teams meet nearly the same opponents, so the factors settle after very few alternating updates.
-SWEEPS = 2
+# Teams meet nearly the same opponents, so correcting each factor once for the other is enough.
+SWEEPS = 1
 
 FORECASTS = ("home_forecast", "away_forecast")
 
@@ -47,18 +47,23 @@ def fit(matches: DataFrame, sweeps: int = SWEEPS) -> GoalModel:
     )
     home_goals, played = F.sum("home_goals"), F.sum("hosted")
     home_mean, away_mean = links.agg(home_goals / played, (F.sum("goals_for") - home_goals) / played).first()
-    hosted, visited = F.col("hosted"), F.col("visited")
-    # Each factor is the goals that fell, over those that were due given the opponents' other factor.
-    updates = [
-        ("attack", "goals_for", "defence", hosted * (home_mean or 0.0) + visited * (away_mean or 0.0)),
-        ("defence", "goals_against", "attack", hosted * (away_mean or 0.0) + visited * (home_mean or 0.0)),
-    ]
-    hubs = hot_keys(links, OPPONENT)
-    teams = links.groupBy(*TEAM).agg(*sums("goals_for", "goals_against"), F.lit(1.0).alias("defence"))
-    for factor, goals, opposing, average_goals in updates * sweeps:
-        due = with_opponent_sum(teams, links, average_goals, opposing, hubs)
-        teams = due.withColumn(factor, (F.col(goals) + PRIOR_GOALS) / (F.col("opponent_sum") + PRIOR_GOALS))
-    return GoalModel(home_mean, away_mean, teams.select(F.col("graph").alias("league"), "team", "attack", "defence"))
+    # What an average team would score and concede in a link's matches against an average opponent.
+    usual_for = F.col("hosted") * (home_mean or 0.0) + F.col("visited") * (away_mean or 0.0)
+    usual_against = F.col("hosted") * (away_mean or 0.0) + F.col("visited") * (home_mean or 0.0)
+    first_attack = _factor(F.sum("goals_for"), F.sum(usual_for)).alias("attack")
+    teams = checkpointed(links.groupBy(*TEAM).agg(*sums("goals_for", "goals_against"), first_attack))
+    hubs, due = hot_keys(links, OPPONENT), F.col("opponent_sum")
+    for _ in range(sweeps):
+        teams = with_opponent_sum(teams, links, usual_against, "attack", hubs)
+        teams = teams.withColumn("defence", _factor(F.col("goals_against"), due))
+        teams = with_opponent_sum(teams, links, usual_for, "defence", hubs)
+        teams = teams.withColumn("attack", _factor(F.col("goals_for"), due))
+    strengths = teams.select(F.col("graph").alias("league"), "team", "attack", "defence")
+    return GoalModel(home_mean, away_mean, strengths)
+
+
+def _factor(goals: Column, due: Column) -> Column:
+    return (goals + PRIOR_GOALS) / (due + PRIOR_GOALS)
 
 
 def scored_fixtures(matches: DataFrame) -> DataFrame:
@@ -77,7 +82,11 @@ def predict(model: GoalModel, fixtures: DataFrame) -> DataFrame:
     rated = with_team_figures(fixtures, model.strengths, ["league"]).fillna(1.0, factors)
     home = F.col("home_attack") * F.col("away_defence") * F.lit(model.home_mean)
     away = F.col("away_attack") * F.col("home_defence") * F.lit(model.away_mean)
-    return rated.withColumns(dict(zip(FORECASTS, (home, away), strict=True))).dropna(subset=FORECASTS).drop(*factors)
+    return (
+        rated.withColumns(dict(zip(FORECASTS, (home, away), strict=True)))
+        .dropna(subset=FORECASTS)
+        .drop(*factors)
+    )
 
 
 def evaluate(model: GoalModel, predictions: DataFrame) -> DataFrame:

@@ -57,7 +57,9 @@ def coordinates(points: pa.Table | pa.RecordBatch) -> np.ndarray:
     return matrix @ np.linalg.qr(np.random.RandomState(0).normal(size=(matrix.shape[1],) * 2))[0]
 
 
-def nearest(queries: np.ndarray, points: np.ndarray, radii: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def nearest(
+    queries: np.ndarray, points: np.ndarray, radii: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Each query's ``k`` nearest points in the blocks within its radius, as distances and indices.
 
     Places that stay empty have an infinite distance.
@@ -67,11 +69,15 @@ def nearest(queries: np.ndarray, points: np.ndarray, radii: np.ndarray, k: int)
     distances, indices = np.full((len(queries), k), np.inf), np.zeros((len(queries), k), int)
     for block, asking in _grouped(*blocks.within(queries, radii)).items():
         held = members.get(block, np.empty(0, int))
-        squares = sum((queries[asking, axis, None] - points[held, axis]) ** 2 for axis in range(points.shape[1]))
+        squares = sum(
+            (queries[asking, axis, None] - points[held, axis]) ** 2 for axis in range(points.shape[1])
+        )
         offered = np.hstack([distances[asking], np.sqrt(squares)])
         sources = np.hstack([indices[asking], np.broadcast_to(held, squares.shape)])
         best = np.argpartition(offered, k - 1, axis=1)[:, :k]
-        distances[asking], indices[asking] = (np.take_along_axis(each, best, 1) for each in (offered, sources))
+        distances[asking], indices[asking] = (
+            np.take_along_axis(each, best, 1) for each in (offered, sources)
+        )
     return distances, indices
 
 

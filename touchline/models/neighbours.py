@@ -26,7 +26,7 @@ def nearest_points(points: DataFrame, k: int, payload: str) -> DataFrame:
     A point is its own nearest. A few rows beyond the ``k`` nearest may come too, for the caller to cut.
     """
     spark = points.sparkSession
-    schema = f"point array<double>, distance double, {payload} {points.schema[payload].dataType.simpleString()}"
+    schema = f"point array<double>, distance double, {points.select(payload).schema.toDDL()}"
     total = points.count()
     if total == 0:
         return points.select("point", F.lit(0.0).alias("distance"), payload)
@@ -53,7 +53,9 @@ def nearest_points(points: DataFrame, k: int, payload: str) -> DataFrame:
             radii = questions["radius"].to_numpy()
             distances, indices = nearest(coordinates(questions), coordinates(residents), radii, k)
         found = distances < radii[:, None]
-        asked, neighbours = questions["point"].take(found.nonzero()[0]), residents[payload].take(indices[found])
+        asked, neighbours = questions["point"].take(
+            found.nonzero()[0]
+        ), residents[payload].take(indices[found])
         return pa.table({"point": asked, "distance": distances[found], payload: neighbours})
 
     def residents() -> DataFrame:
@@ -61,4 +63,9 @@ def nearest_points(points: DataFrame, k: int, payload: str) -> DataFrame:
         return located.repartition(wanted_cells, "cell").groupBy("cell")
 
     questions = residents().applyInArrow(ask, "point array<double>, radius double, cell bigint")
-    return questions.repartition(wanted_cells, "cell").groupBy("cell").cogroup(residents()).applyInArrow(answer, schema)
+    return (
+        questions.repartition(wanted_cells, "cell")
+        .groupBy("cell")
+        .cogroup(residents())
+        .applyInArrow(answer, schema)
+    )

@@ -26,14 +26,18 @@ _FORM = ("margin", "balance", "recent_margin")
 
 def fixtures_with_form(matches: DataFrame) -> DataFrame:
     """Each distinct fixture with its counts of outcomes, and ``features`` from strictly earlier dates."""
-    margin = F.greatest(F.least(F.col("home_goals") - F.col("away_goals"), F.lit(MAX_MARGIN)), F.lit(-MAX_MARGIN))
+    margin = F.greatest(
+        F.least(F.col("home_goals") - F.col("away_goals"), F.lit(MAX_MARGIN)), F.lit(-MAX_MARGIN)
+    )
     fixtures = checkpointed(matches.groupBy(*FIXTURE).agg(*match_counts(), F.avg(margin).alias("margin")))
     balance = (F.col("home_wins") - F.col("away_wins")) / F.col("matches")
     sides = fixtures.withColumn("sign", F.explode(F.lit([1, -1])))
     team = F.when(F.col("sign") == 1, F.col("home_team")).otherwise(F.col("away_team"))
     # With one row per date, a team's window is bounded by the calendar.
     days = sides.groupBy("league", "match_date", team.alias("team")).agg(
-        F.avg(F.col("sign") * F.col("margin")).alias("margin"), F.avg(F.col("sign") * balance).alias("balance")
+        F.avg(
+            F.col("sign") * F.col("margin")
+        ).alias("margin"), F.avg(F.col("sign") * balance).alias("balance")
     )
     in_order = Window.partitionBy("league", "team").orderBy("match_date")
 
@@ -50,7 +54,9 @@ def fixtures_with_form(matches: DataFrame) -> DataFrame:
     )
     features = F.array(*(f"{venue}_{figure}" for venue in ("home", "away") for figure in _FORM))
     described = with_team_figures(fixtures, checkpointed(form), ["league", "match_date"])
-    return checkpointed(described.select(*FIXTURE, *OUTCOME_COUNTS, array_to_vector(features).alias("features")))
+    return checkpointed(
+        described.select(*FIXTURE, *OUTCOME_COUNTS, array_to_vector(features).alias("features"))
+    )
 
 
 def fit(fixtures: DataFrame) -> LogisticRegressionModel:
@@ -74,13 +80,15 @@ def predict(model: LogisticRegressionModel, fixtures: DataFrame) -> DataFrame:
 
 
 def evaluate(training: DataFrame, predictions: DataFrame) -> DataFrame:
-    """One row: the predicted ``matches``, their ``log_loss``, and that of always using the training shares."""
+    """One row: the predicted ``matches``, their ``log_loss``, and that of the training shares."""
     counts = [(count or 0) + 1 for count in training.agg(*map(F.sum, OUTCOME_COUNTS)).first()]
     happened = list(map(F.col, OUTCOME_COUNTS))
     matches = F.sum(sum(happened))
 
     def log_loss(chances):
-        return F.try_divide(-F.sum(sum(n * F.log(p) for n, p in zip(happened, chances, strict=True))), matches)
+        return F.try_divide(
+            -F.sum(sum(n * F.log(p) for n, p in zip(happened, chances, strict=True))), matches
+        )
 
     return predictions.agg(
         matches.alias("matches"),

@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.ordering import first_rows
+from touchline.operators.ordering import first_rows, hash_first
 from touchline.operators.staging import WIN_POINTS
 from touchline.sources.scratch import checkpointed
 
@@ -18,14 +18,19 @@ MIN_SEASON_MATCHES = 10
 def season_cases(sides: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each team with a long enough season: ``early_ppm``, ``later_ppm`` and its opening's ``features``."""
     team, figures = [*by, "team"], ["points", "goals_for", "goals_against"]
-    opening = first_rows(sides, team, ["match_date", *figures], OPENING_MATCHES, "number")
-    early = opening.groupBy(*team).agg(
-        F.sum("points").alias("early_points"), array_to_vector(F.array(*map(F.avg, figures))).alias("features")
+    hashed, group = hash_first(sides, team)
+    opening = first_rows(hashed, group, ["match_date", *figures], OPENING_MATCHES, "number")
+    early = opening.groupBy(*group).agg(
+        F.sum("points").alias("early_points"), array_to_vector(
+            F.array(*map(F.avg, figures))
+        ).alias("features")
     )
     whole = sides.groupBy(*team).agg(F.count("*").alias("matches"), F.sum("points").alias("points"))
     later_ppm = (F.col("points") - F.col("early_points")) / (F.col("matches") - OPENING_MATCHES)
     return early.join(whole.where(F.col("matches") >= MIN_SEASON_MATCHES), team).select(
-        *team, (F.col("early_points") / OPENING_MATCHES).alias("early_ppm"), later_ppm.alias("later_ppm"), "features"
+        *team, (
+            F.col("early_points") / OPENING_MATCHES
+        ).alias("early_ppm"), later_ppm.alias("later_ppm"), "features"
     )
 
 

@@ -35,7 +35,7 @@ def fit(sides: DataFrame) -> LinearRegressionModel | None:
 
 
 def expected_goals(model: LinearRegressionModel | None, sides: DataFrame) -> DataFrame:
-    """Each team's goals and expected goals over its sides with usable shot counts; no rows without a model."""
+    """Each team's goals and expected goals where its shot counts are usable; no rows without a model."""
     usable = _with_features(_shooting(sides))
     scored = model.transform(usable) if model else usable.limit(0).withColumn("prediction", F.lit(0.0))
     return scored.groupBy("league", "team").agg(

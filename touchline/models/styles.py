@@ -47,7 +47,9 @@ def similar_teams(profiles: DataFrame, n: int = SIMILAR_TEAMS) -> DataFrame:
     team = F.struct("league", "team")
     enough = first_rows(profiles, ["point"], ["league", "team"], n + 1, "place")
     points = checkpointed(enough.groupBy("point").agg(F.collect_list(team).alias("teams")))
-    offers = nearest_points(points, n + 1, "teams").select("point", "distance", F.explode("teams").alias("other"))
+    offers = nearest_points(points, n + 1, "teams").select(
+        "point", "distance", F.explode("teams").alias("other")
+    )
     closest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "other"))), 1, n + 1)
     shortlists = offers.groupBy("point").agg(closest.alias("closest"))
     others = F.slice(F.filter("closest", lambda offer: offer["other"] != team), 1, n)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.calendar import season_code
 from touchline.functions.parsing import is_unreadable
+from touchline.operators.ordering import hash_first
 from touchline.operators.staging import AWAY_WIN, DRAW, HOME_WIN, RESULTS, stage
 
 SCORE = ("home_goals", "away_goals", "result")
@@ -32,7 +33,11 @@ def staging_rejects(raw: DataFrame) -> DataFrame:
 def duplicate_match_ids(raw: DataFrame) -> DataFrame:
     """The match keys that occur more than once, with the number of leagues and scores that they mix."""
     per_key = stage(raw).groupBy("match_id")
-    figures = (F.count("*").alias("n_rows"), F.count_distinct("league").alias("n_leagues"), _distinct_scores())
+    figures = (
+        F.count("*").alias("n_rows"),
+        F.count_distinct("league").alias("n_leagues"),
+        _distinct_scores(),
+    )
     return per_key.agg(*figures).where("n_rows > 1")
 
 
@@ -106,12 +111,13 @@ def fixture_coverage(archive: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_matches(archive: DataFrame) -> DataFrame:
+def dedupe_matches(raw: DataFrame) -> DataFrame:
     """One row per real match, from its latest download, whichever way its date was spelled."""
-    preferred = F.max(F.struct("extracted_at", *SCORE, "season")).alias("kept")
-    per_match = stage(archive).dropna(subset=FIXTURE).groupBy(*FIXTURE)
-    kept = (f"kept.{column}" for column in ("season", *SCORE, "extracted_at"))
-    matches = per_match.agg(preferred, F.count("*").alias("n_rows"), _distinct_scores())
+    season = ["season"] if "season" in raw.columns else []
+    preferred = F.max(F.struct("extracted_at", *SCORE, *season)).alias("kept")
+    identified, fixture = hash_first(stage(raw).dropna(subset=FIXTURE), FIXTURE)
+    kept = (f"kept.{column}" for column in (*season, *SCORE, "extracted_at"))
+    matches = identified.groupBy(*fixture).agg(preferred, F.count("*").alias("n_rows"), _distinct_scores())
     return matches.select(*FIXTURE, *kept, "n_rows", "n_scores")
 
 

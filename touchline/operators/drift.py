@@ -22,7 +22,9 @@ def column_profile(lines: DataFrame, files: DataFrame) -> DataFrame:
     A column of integers with gaps counts as ``double``, as it does in readers that have no null integer.
     """
     column = ["run_date", "column_name"]
-    first_places = F.transform("header", lambda name, i: F.when(F.array_position("header", name) == i + 1, name))
+    first_places = F.transform(
+        "header", lambda name, i: F.when(F.array_position("header", name) == i + 1, name)
+    )
     rows = data_rows(lines, files.withColumn("names", first_places))
     value = F.col("value")
     # 0 is an integer, 1 any other number and 2 text, so the greatest of a column is the type that it needs.

@@ -1,10 +1,12 @@
 """The result feed: single updates that list, score, correct or withdraw a match."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import is_unreadable
-from touchline.operators.ordering import with_neighbour
+from touchline.operators.ordering import hash_first, with_neighbour
 from touchline.operators.staging import stage
 
 # The raw text that identifies a match in the feed, and the text of its score.
@@ -23,8 +25,13 @@ def names_a_match() -> Column:
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The latest update of each match, which may be a withdrawal. Works on batches and on streams."""
     latest = F.max(F.struct(*UPDATE_ORDER, "withdrawn", "received_at", "league_code", *RAW_SCORE))
-    per_match = updates.where(names_a_match()).groupBy(*MATCH_KEY).agg(latest.alias("latest"))
-    return per_match.select(*MATCH_KEY, "latest.*")
+    keyed, match = hash_first(updates.where(names_a_match()), MATCH_KEY)
+    return keyed.groupBy(*match).agg(latest.alias("latest")).select(*MATCH_KEY, "latest.*")
+
+
+def results_as_of(updates: DataFrame, moment: dt.datetime) -> DataFrame:
+    """The results that stood at a moment, as raw matches. Later corrections are left out."""
+    return latest_updates(updates.where(F.col("published_at") <= moment)).where("NOT withdrawn")
 
 
 def with_status(updates: DataFrame) -> DataFrame:
@@ -41,7 +48,10 @@ def with_status(updates: DataFrame) -> DataFrame:
 
 def result_versions(updates: DataFrame) -> DataFrame:
     """Every state that each match has been published in, with the interval in which it was valid."""
-    score = [F.when(~F.col("withdrawn"), F.col(part)).alias(part) for part in ("home_goals", "away_goals", "result")]
+    score = [
+        F.when(~F.col("withdrawn"), F.col(part)).alias(part)
+        for part in ("home_goals", "away_goals", "result")
+    ]
     states = stage(updates.where(names_a_match())).select(
         *MATCH_KEY, *UPDATE_ORDER, F.struct("withdrawn", *score).alias("state")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators import graph_tasks
+from touchline.operators.marts import standings_rank, standings_totals
 from touchline.operators.skew import HotKeys, hot_keys, salted_join, with_group_totals
 from touchline.session import shuffle_width, task_rows
 from touchline.sources.scratch import checkpointed
@@ -119,3 +120,9 @@ def competition_groups(sides: DataFrame) -> DataFrame:
     groups = teams.groupBy(*group).agg(F.min("team").alias("group_team"), F.count("*").alias("group_size"))
     counted = with_group_totals(groups, ["league"], F.count("*").alias("league_groups"))
     return salted_join(teams, counted, group).drop("component")
+
+
+def group_standings(sides: DataFrame) -> DataFrame:
+    """A table for each of the ``competition_groups``, since ranks across groups say little."""
+    groups = competition_groups(sides).select("league", "team", "group_team")
+    return standings_rank(groups.join(standings_totals(sides), ["league", "team"]), ["league", "group_team"])

@@ -14,7 +14,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BUNDLE_ROWS = 200_000
 
 
-def in_bundles(work: Callable[[pa.Table], pa.Table], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def in_bundles(
+    work: Callable[[pa.Table], pa.Table], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Apply ``work`` to bundles of batches that are sorted by ``part``, never dividing a part."""
     held: list[pa.RecordBatch] = []
     for batch in batches:

@@ -67,7 +67,9 @@ def pre_match_form(sides: DataFrame, n: int = FORM_LENGTH) -> DataFrame:
     )
     # Only the first row of a date has none of that date's own matches behind it.
     first_of_day = form.where(~F.col("rest_days").eqNullSafe(0))
-    return first_of_day.select(*day, F.length("form_before").alias("prior_matches"), *form.columns[len(day) :])
+    return first_of_day.select(
+        *day, F.length("form_before").alias("prior_matches"), *form.columns[len(day) :]
+    )
 
 
 def team_streaks(sides: DataFrame) -> DataFrame:
@@ -124,7 +126,9 @@ def division_moves(sides: DataFrame, leagues: DataFrame) -> DataFrame:
     A team's tier in a season is the one in which it played most.
     """
     club = ["country", "team"]
-    spells = sides.groupBy("league_code", "season", "team").agg(F.count("*").alias("matches"), *sums("points"))
+    spells = sides.groupBy("league_code", "season", "team").agg(
+        F.count("*").alias("matches"), *sums("points")
+    )
     per_tier = (
         with_league_details(spells, leagues)
         .dropna(subset=["country", "tier"])

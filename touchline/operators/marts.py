@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from touchline.concurrency import concurrently
 from touchline.functions.arithmetic import rounded_ratio
 from touchline.functions.calendar import run_time
-from touchline.operators.ordering import first_rows, ranked
+from touchline.operators.ordering import first_rows, hash_first, ranked
 from touchline.operators.skew import join_on
 from touchline.operators.staging import WIN_POINTS, at_home
 
@@ -131,12 +131,13 @@ def top_scorers(sides: DataFrame, by: Sequence[str] = LEAGUE, as_of: dt.datetime
 def last_n_matches(sides: DataFrame, by: Sequence[str] = LEAGUE, n: int = FORM_LENGTH) -> DataFrame:
     """Each team's latest ``n`` sides, numbered in ``match_number``. Undated ones count as the newest."""
     ties = map(F.asc_nulls_last, ("match_id", "venue", "form_result", "goals_for", "goals_against"))
-    return first_rows(sides, [*by, "team"], [F.desc_nulls_first("match_date"), *ties], n, "match_number")
+    order = [F.desc_nulls_first("match_date"), *ties]
+    return first_rows(*hash_first(sides, [*by, "team"]), order, n, "match_number")
 
 
 def rolling_form(recent: DataFrame, by: Sequence[str] = LEAGUE) -> DataFrame:
     """For each row of ``last_n_matches``, the letters and sums from that match back to the oldest."""
-    newest_first = Window.partitionBy(*by, "team").orderBy("match_number")
+    newest_first = Window.partitionBy("group_hash", *by, "team").orderBy("match_number")
     from_here = newest_first.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     return recent.select(
         *by,
@@ -153,12 +154,13 @@ def rolling_form(recent: DataFrame, by: Sequence[str] = LEAGUE) -> DataFrame:
 def complete_form(recent: DataFrame, by: Sequence[str] = LEAGUE, n: int = FORM_LENGTH) -> DataFrame:
     """One row per team that has all ``n`` rows of ``last_n_matches``. The newest letter is leftmost."""
     letters = F.sort_array(F.collect_list(F.struct("match_number", "form_result")))["form_result"]
-    form = recent.groupBy(*by, "team").agg(
+    form = recent.groupBy("group_hash", *by, "team").agg(
         F.array_join(letters, "").alias(f"form_last_{n}"),
         *(F.sum(figure).alias(f"{figure}_last_{n}") for figure in FORM_SUMS),
     )
     share_of_points = rounded_ratio(f"points_last_{n}", F.lit(WIN_POINTS * n), places=1, scale=100)
-    return form.where(F.length(f"form_last_{n}") == n).withColumn("form_percentage", share_of_points)
+    complete = form.where(F.length(f"form_last_{n}") == n).drop("group_hash")
+    return complete.withColumn("form_percentage", share_of_points)
 
 
 def team_form(

@@ -62,6 +62,15 @@ def with_neighbour(
     return by_window(ordinary).unionByName(join_on(large, shifted, [*by, "position"], "left"))
 
 
+def hash_first(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The rows with a ``group_hash``, and the same grouping as ``by`` with that hash in front.
+
+    Spark's sort looks at eight bytes of the first key before it compares whole rows. Those bytes of a hash
+    tell groups apart, whereas those of a league's name are equal for all of its teams.
+    """
+    return rows.withColumn("group_hash", F.xxhash64(*by)), ["group_hash", *by]
+
+
 def first_rows(rows: DataFrame, by: Sequence[str], order: Order, n: int, name: str) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in the ``int`` column ``name``.
 

@@ -56,7 +56,9 @@ def _request_sums(scopes: DataFrame, per_league: DataFrame, by: Sequence[str] =
     figures = sums(*(column for column in per_league.columns if column not in ("league", *by)))
     in_both_scopes = per_league.withColumn("scope", F.explode(F.array("league", _all_leagues())))
     per_scope = in_both_scopes.groupBy("scope", *by).agg(*figures)
-    matched = salted_join(scopes, per_scope, ["scope", *(column for column in by if column in scopes.columns)])
+    matched = salted_join(
+        scopes, per_scope, ["scope", *(column for column in by if column in scopes.columns)]
+    )
     group = dict.fromkeys(column for column in (*scopes.columns, *by) if column != "scope")
     return matched.groupBy(*group).agg(*figures)
 
@@ -118,7 +120,9 @@ def goals_trend(requests: DataFrame, matches: DataFrame, period: str) -> DataFra
 def team_comparison(requests: DataFrame, sides: DataFrame) -> DataFrame:
     """Both teams' rates within each request's leagues; nothing unless both have played there."""
     pairs = requests.withColumnsRenamed({"team_a": "a", "team_b": "b"})
-    teams = pairs.unpivot(["request_id", "selected_leagues"], ["a", "b"], "side", "team").dropna(subset="team")
+    teams = pairs.unpivot(
+        ["request_id", "selected_leagues"], ["a", "b"], "side", "team"
+    ).dropna(subset="team")
     records = _request_sums(_scopes(teams, "side", "team"), team_stats(sides, ["league"]), ["team"])
     rates, both_sides = comparison_rates(), Window.partitionBy("request_id")
     return (
@@ -159,7 +163,9 @@ def recent_matches(requests: DataFrame, matches: DataFrame, n: int = RECENT_MATC
     per_scope = per_league.withColumn("scope", F.col("league")).union(overall).drop("position")
     scopes = _scopes(requests)
     candidates = salted_join(scopes, per_scope, ["scope"], hot=hot_keys(scopes, ["scope"], weight=F.lit(n)))
-    return first_rows(candidates, ["request_id"], order, n, "position").select("request_id", "position", *columns)
+    return first_rows(candidates, ["request_id"], order, n, "position").select(
+        "request_id", "position", *columns
+    )
 
 
 def standings_preview(
@@ -167,6 +173,8 @@ def standings_preview(
 ) -> DataFrame:
     """The top ``n`` teams of the first leagues that each request lists. An empty list shows nothing."""
     listed = F.posexplode(F.slice("selected_leagues", 1, max_leagues)).alias("place", "league")
-    leaders = salted_join(requests.select("request_id", listed), standings.where(F.col("rank") <= n), ["league"])
+    leaders = salted_join(
+        requests.select("request_id", listed), standings.where(F.col("rank") <= n), ["league"]
+    )
     shown = ["league", "rank", "team", "points", "wins", "draws", "losses", "goals_for", "goals_against"]
     return leaders.select("request_id", (F.col("place") + 1).alias("position"), *shown)

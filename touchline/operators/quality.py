@@ -89,7 +89,7 @@ def check_accepted_range(
 
 
 def check_unique(rows: DataFrame, *columns: str) -> DataFrame:
-    """The repeated keys, with their ``n_rows``. Null is no value of a single column, but is part of a pair."""
+    """The repeated keys, with their ``n_rows``. Nulls count only in a combination of columns."""
     keyed = rows.dropna(subset=columns) if len(columns) == 1 else rows
     return keyed.groupBy(*columns).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
 
@@ -116,7 +116,7 @@ def failing_rows(
     key: Sequence[str] = ("league", "team"),
     tests: Mapping[str, Sequence[DataTest]] = DATA_TESTS,
 ) -> DataFrame:
-    """The ``key`` of every row that breaks a not-null or range test, once per test, with its ``bad_value``."""
+    """The ``key`` and ``bad_value`` of every row, once for each not-null or range test that it breaks."""
 
     def failure(model: str, test: NotNull | AcceptedRange) -> Column:
         value = F.col(test.column) if isinstance(test, AcceptedRange) else F.lit(None)

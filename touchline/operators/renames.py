@@ -4,7 +4,7 @@ The source has no club identifiers, and a new name need not resemble the old one
 is a name that vanishes although its club had earned another season, while an unknown name takes its place.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.arithmetic import sums
@@ -35,7 +35,29 @@ def club_renames(sides: DataFrame, leagues: DataFrame) -> DataFrame:
     Where several vanish and appear there, they are paired by league position, and ``confidence`` is one
     over their number. A club in the relegation places of the lowest tier is taken to have dropped out.
     """
+    return _renames(_club_seasons(sides, leagues))
+
+
+def club_honours(sides: DataFrame, leagues: DataFrame) -> DataFrame:
+    """Each club's seasons and top-tier titles under all its names, listed under the current one."""
     seasons = _club_seasons(sides, leagues)
+    current = _renames(seasons).select("country", F.col("old_name").alias("team"), "current_name")
+    at_the_top = F.col("tier") == 1
+    return (
+        seasons.join(current, _CLUB, "left")
+        .groupBy("country", F.coalesce("current_name", "team").alias("club"))
+        .agg(
+            F.count_distinct("team").alias("names"),
+            F.count("*").alias("seasons"),
+            F.count_if(at_the_top).alias("top_tier_seasons"),
+            F.count_if(at_the_top & (F.col("rank") == 1)).alias("titles"),
+            F.min_by("season", "year").alias("first_season"),
+            F.max_by("season", "year").alias("last_season"),
+        )
+    )
+
+
+def _renames(seasons: DataFrame) -> DataFrame:
     spans = checkpointed(
         seasons.groupBy(*_CLUB).agg(
             F.min_by(F.struct("year", "season", "tier", "rank"), "year").alias("first"),
@@ -43,8 +65,12 @@ def club_renames(sides: DataFrame, leagues: DataFrame) -> DataFrame:
         )
     )
     by_word = checkpointed(_shared_words(spans))
-    old = spans.join(by_word.withColumnRenamed("old_name", "team"), _CLUB, "left_anti").select(*_CLUB, "last.*")
-    new = spans.join(by_word.withColumnRenamed("new_name", "team"), _CLUB, "left_anti").select(*_CLUB, "first.*")
+    old = spans.join(
+        by_word.withColumnRenamed("old_name", "team"), _CLUB, "left_anti"
+    ).select(*_CLUB, "last.*")
+    new = spans.join(
+        by_word.withColumnRenamed("new_name", "team"), _CLUB, "left_anti"
+    ).select(*_CLUB, "first.*")
     renames = checkpointed(by_word.unionByName(_same_places(_with_next_division(old, seasons), new)))
     return _with_current_name(renames).drop("year")
 
@@ -103,9 +129,15 @@ def _with_next_division(leavers: DataFrame, seasons: DataFrame) -> DataFrame:
     following = seasons.select(*_CLUB, (F.col("year") - 1).alias("year"), F.col("tier").alias("next_tier"))
     moves = seasons.join(following, [*_CLUB, "year"], "left")
     step = F.col("next_tier") - F.col("tier")
-    tiers = moves.groupBy(*_DIVISION).agg(F.count_if(step == -1).alias("up"), F.count_if(step == 1).alias("down"))
-    above = tiers.select("country", "year", (F.col("tier") + 1).alias("tier"), F.col("down").alias("from_above"))
-    below = tiers.select("country", "year", (F.col("tier") - 1).alias("tier"), F.col("up").alias("from_below"))
+    tiers = moves.groupBy(*_DIVISION).agg(
+        F.count_if(step == -1).alias("up"), F.count_if(step == 1).alias("down")
+    )
+    above = tiers.select(
+        "country", "year", (F.col("tier") + 1).alias("tier"), F.col("down").alias("from_above")
+    )
+    below = tiers.select(
+        "country", "year", (F.col("tier") - 1).alias("tier"), F.col("up").alias("from_below")
+    )
     exchanges = tiers.join(above, _DIVISION, "left").join(below, _DIVISION, "left")
 
     # As many clubs go up as come down, so the other direction reveals a mover that changed its name.
@@ -130,7 +162,7 @@ def _same_places(leavers: DataFrame, joiners: DataFrame) -> DataFrame:
 
     old = queue(leavers, ["former_tier", "rank"], "old_name", "last_season")
     new = queue(joiners, ["rank"], "new_name", "first_season")
-    confidence: Column = 1 / F.greatest("old_names", "new_names")
+    confidence = 1 / F.greatest("old_names", "new_names")
     return (
         old.join(new, [*_DIVISION, "turn"])
         .where(confidence >= MIN_CONFIDENCE)

@@ -35,7 +35,9 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 def points_per_match_quartiles(sides: DataFrame) -> DataFrame:
     """Estimated quartiles of the teams' points per match in each season, and under a null season in all."""
-    teams = sides.groupBy("season", "league", "team").agg(F.count("*").alias("n"), F.avg("points").alias("ppm"))
+    teams = sides.groupBy("season", "league", "team").agg(
+        F.count("*").alias("n"), F.avg("points").alias("ppm")
+    )
     quartiles = F.percentile_approx("ppm", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return (
         teams.where(F.col("n") >= MIN_MATCHES_FOR_AVERAGE)

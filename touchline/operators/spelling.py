@@ -1,9 +1,14 @@
-"""Finding misspelled team names."""
+"""Finding misspelled team names.
+
+Two names are within one edit exactly if they share a *gap*: the same text before and after a hole of one
+character or none. Only the commonest name of a gap can be anyone's usual spelling, so aggregating by gap
+finds every answer without ever forming pairs of names.
+"""
 
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.skew import salted_join
@@ -13,53 +18,40 @@ from touchline.sources.scratch import checkpointed
 # A spelling is the usual one if it is at least this many times as common as the other.
 USUAL_FACTOR = 3
 
+_FORM = ["league", "folded"]
+
 
 def folded(name: Column | str) -> Column:
     """A name without differences of Unicode form, case or outer spaces. Spark has no NFKC of its own."""
 
     @F.pandas_udf("string")
     def fold(names: pd.Series) -> pd.Series:
-        return names.map(lambda text: unicodedata.normalize("NFKC", text).lower().strip(" "), na_action="ignore")
+        return names.map(lambda text: unicodedata.normalize("NFKC", text).lower().strip(" "), "ignore")
 
     return fold(name)
 
 
 def team_name_variants(sides: DataFrame, factor: int = USUAL_FACTOR) -> DataFrame:
-    """Names within one edit of a much more common name in their league, with that usual spelling.
-
-    Two names are within one edit exactly if they share a *gap*: the same text before and after a hole of
-    one character or none. Only the commonest name of a gap can be anyone's usual spelling, so an
-    aggregation by gap finds every answer without forming pairs of names.
-    """
+    """Names whose folded form is within one edit of a much commoner name's in their league."""
     names = sides.where(F.col("team").isNotNull()).groupBy("league", F.col("team").alias("name"))
-    counted = names.agg(F.count("*").alias("appearances")).repartition(shuffle_width(sides.sparkSession))
-    spellings = checkpointed(counted.withColumn("folded", folded("name")))
+    spellings = checkpointed(
+        names.agg(F.count("*").alias("appearances")).withColumn("folded", folded("name"))
+    )
 
     # Structs sort field by field, so the least of these is the commonest and then the first by name.
     entry = F.struct((-F.col("appearances")).alias("rarity"), "name", "folded")
-    forms = spellings.groupBy("league", "folded").agg(
-        F.min(entry).alias("same"), F.min("appearances").alias("fewest")
-    )
-    gaps = forms.withColumn("gap", F.explode(F.sequence(F.lit(0), 2 * F.length("folded")))).withColumn(
-        "gap", _gap_digest(F.col("folded"), F.col("gap"))
-    )
-    leaders = gaps.groupBy("gap").agg(F.min("same").alias("near"), F.count("*").alias("members"))
-    nearby = (
-        gaps.select("league", "folded", "gap")
-        .join(leaders.where("members > 1"), "gap")
-        .groupBy("league", "folded")
-        .agg(F.min("near").alias("near"))
-    )
-
-    def if_usual(candidate: str, appearances: str) -> Column:
-        return F.when(-F.col(f"{candidate}.rarity") >= factor * F.col(appearances), F.col(candidate))
+    forms = spellings.groupBy(*_FORM).agg(F.min(entry).alias("same"), F.min("appearances").alias("fewest"))
+    forms = checkpointed(forms.repartition(shuffle_width(sides.sparkSession), *_FORM))
 
     def usual(appearances: str) -> Column:
-        return F.coalesce(if_usual("same", appearances), if_usual("near", appearances))
+        needed = factor * F.col(appearances)
+        return F.coalesce(
+            *(F.when(-F.col(f"{best}.rarity") >= needed, F.col(best)) for best in ("same", "near"))
+        )
 
-    doubtful = forms.join(nearby, ["league", "folded"], "left").where(usual("fewest").isNotNull())
+    doubtful = forms.join(_commonest_nearby(forms, factor), _FORM, "left").where(usual("fewest").isNotNull())
     return (
-        salted_join(spellings, doubtful, ["league", "folded"])
+        salted_join(spellings, doubtful, _FORM)
         .withColumn("usual", usual("appearances"))
         .where(F.col("usual").isNotNull())
         .select(
@@ -73,8 +65,34 @@ def team_name_variants(sides: DataFrame, factor: int = USUAL_FACTOR) -> DataFram
     )
 
 
-def _gap_digest(text: Column, gap: Column) -> Column:
-    """128 bits that stand for a gap within its league. Even gaps lie between characters, odd ones on one."""
-    before = F.shiftright(gap, 1)
-    around = F.concat(F.left(text, before), F.substr(text, before + 1 + gap % 2))
-    return F.unhex(F.md5(F.concat_ws(":", before, F.length("league"), "league", around)))
+def _commonest_nearby(forms: DataFrame, factor: int) -> DataFrame:
+    """For each form that may have a much commoner one within an edit, the commonest such, as ``near``.
+
+    Names that share a gap share the first or the second half of the ``kept`` characters around it. So gaps
+    are only spelled out beside those halves that both a rare and a common name have.
+    """
+    text, kept, is_head = F.col("folded"), F.col("kept"), F.col("is_head")
+    middle = F.shiftright(kept, 1)
+    half = F.when(is_head, F.left(text, middle)).otherwise(F.right(text, kept - middle))
+    halves = (
+        forms.withColumn(
+            "kept", F.explode(F.sequence(F.greatest(F.length(text) - 1, F.lit(0)), F.length(text)))
+        )
+        .withColumn("is_head", F.explode(F.lit([True, False])))
+        .withColumn("half", F.xxhash64("league", kept, is_head, half))
+    )
+    mixed = halves.groupBy("half").agg((-F.min("same.rarity") >= factor * F.min("fewest")).alias("is_mixed"))
+    suspects = salted_join(halves, mixed.where("is_mixed"), ["half"], "left_semi")
+
+    before = F.col("before")
+    places = F.when(is_head, F.sequence(middle, kept)).otherwise(F.sequence(F.lit(0), middle))
+    around = F.concat(F.left(text, before), F.right(text, kept - before))
+    gaps = suspects.withColumn("before", F.explode(places)).withColumn("around", F.unhex(F.md5(around)))
+    # The forms of one gap differ in a single character, so the alphabet bounds this window.
+    commonest = F.min("same").over(Window.partitionBy("around", "before", "league"))
+    return (
+        gaps.withColumn("near", commonest)
+        .where("near != same")
+        .groupBy(*_FORM)
+        .agg(F.min("near").alias("near"))
+    )

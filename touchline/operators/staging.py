@@ -65,13 +65,10 @@ def enrich_matches(raw: DataFrame) -> DataFrame:
 
 def finished_matches(raw: DataFrame) -> DataFrame:
     """Staged matches that can be trusted: dated, between two teams, with a full score and a result."""
-    return stage(raw).where(
-        F.col("result").isin(*RESULTS)
-        & (F.col("home_team") != F.col("away_team"))
-        & (F.col("home_goals") >= 0)
-        & (F.col("away_goals") >= 0)
-        & F.col("match_date").isNotNull()
-    )
+    decided = stage(raw).where(F.col("result").isin(*RESULTS) & (F.col("home_team") != F.col("away_team")))
+    readable = (F.col("home_goals") >= 0) & (F.col("away_goals") >= 0) & F.col("match_date").isNotNull()
+    # A filter would be moved below the parsing and repeat it. Exploding one element or none stays in place.
+    return decided.withColumn("_once", F.explode(F.when(readable, F.lit([True])))).drop("_once")
 
 
 def at_home() -> Column:

@@ -1,13 +1,28 @@
 """Queries for further tables of the current season and for records from the archive."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.jobs.archive import SKETCH_TABLE, sketch_seasons
-from touchline.operators import betting, graph, history, league_tables, marts, sketches
-from touchline.plans.inputs import ARCHIVE, all_sides, finished, finished_sides
+from touchline.operators import (
+    betting,
+    feed,
+    graph,
+    history,
+    league_tables,
+    marts,
+    mending,
+    renames,
+    sketches,
+)
+from touchline.operators.staging import stage, team_matches
+from touchline.plans.inputs import ARCHIVE, CURRENT, all_sides, finished, finished_sides
 from touchline.sources.scratch import scratch_folder
 from touchline.sources.tables import read_table
 
+NEW_YEAR = dt.datetime(2025, 1, 1, tzinfo=dt.UTC)
+
 
 def standings_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's table as it stood after every week, with each team's rise or fall."""
@@ -55,6 +70,23 @@ def competition_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.competition_groups(all_sides(spark, data_dir))
 
 
+def group_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of each group of teams that play one another, named by its first team."""
+    return graph.group_standings(all_sides(spark, data_dir))
+
+
+def mended_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each league's table once misspelled names are merged and repeated or unidentifiable rows are gone."""
+    matches = mending.mended_matches(read_table(spark, data_dir, CURRENT))
+    return marts.standings_rank(marts.standings_totals(team_matches(matches)))
+
+
+def standings_as_published(spark: SparkSession, data_dir: str, moment: dt.datetime = NEW_YEAR) -> DataFrame:
+    """Each league's table as the feed had it at a moment, to explain what readers saw then."""
+    results = feed.results_as_of(read_table(spark, data_dir, "result_feed"), moment)
+    return marts.standings_rank(marts.standings_totals(team_matches(stage(results))))
+
+
 def pre_match_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's form and rest on the morning of every archived match day."""
     return history.pre_match_form(finished_sides(spark, data_dir, ARCHIVE))
@@ -75,6 +107,11 @@ def all_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return league_tables.all_time_table(finished_sides(spark, data_dir, ARCHIVE))
 
 
+def club_honours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each club's archived seasons and titles, kept together across its changes of name."""
+    return renames.club_honours(finished_sides(spark, data_dir, ARCHIVE), _leagues(spark, data_dir))
+
+
 def division_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every promotion and relegation, and how the team fared on either side of it."""
     return history.division_moves(finished_sides(spark, data_dir, ARCHIVE), _leagues(spark, data_dir))

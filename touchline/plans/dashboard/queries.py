@@ -47,7 +47,9 @@ def kpis_from_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpis_from_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page view's headline figures, from team totals alone."""
-    return page_views.kpis_from_marts(_requests(spark, data_dir), marts.goal_stats(all_sides(spark, data_dir)))
+    return page_views.kpis_from_marts(
+        _requests(spark, data_dir), marts.goal_stats(all_sides(spark, data_dir))
+    )
 
 
 def standings_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +63,11 @@ def table_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.table_zones(marts.league_standings(all_sides(spark, data_dir)))
 
 
+def points_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that mark off each league's bottom and top quarter."""
+    return reports.points_quartiles(marts.standings_totals(all_sides(spark, data_dir)))
+
+
 def points_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each team's points are in its league's top quarter, bottom quarter or middle."""
     points = marts.standings_totals(all_sides(spark, data_dir)).select("league", "team", "points")
@@ -104,7 +111,9 @@ def team_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches of each page view's first team."""
-    return page_views.team_fixtures(_requests(spark, data_dir), team_matches(dashboard_matches(spark, data_dir)))
+    return page_views.team_fixtures(
+        _requests(spark, data_dir), team_matches(dashboard_matches(spark, data_dir))
+    )
 
 
 def recent_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,9 @@ def extract_league_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the downloads as CSV files, combine each run's into a snapshot, and read all snapshots back."""
     landing, target, runs = _land(spark, data_dir)
     leagues = read_table(spark, data_dir, "leagues")
-    snapshots = concurrently(spark, lambda run: refresh.extract_run(spark, landing, target, run, leagues), runs)
+    snapshots = concurrently(
+        spark, lambda run: refresh.extract_run(spark, landing, target, run, leagues), runs
+    )
     digests = map(ingest.snapshot_digest, [empty_snapshot(spark), *snapshots])
     return reduce(DataFrame.union, map(_of_run, [None, *runs], digests))
 
@@ -60,18 +62,20 @@ def load_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = distinct_runs(files)
 
     def snapshot_of(run: dt.date) -> DataFrame:
-        return ingest.union_leagues(*(rows.where(F.col("run_date") == run) for rows in (lines, files)))
+        of_run = F.col("run_date") == run
+        return checkpointed(ingest.union_leagues(lines.where(of_run), files.where(of_run)))
 
     def state_after(run: dt.date | None, loaded: bool) -> DataFrame:
-        return _of_run(run, refresh.describe_raw(Warehouse(spark, target)).select(F.lit(loaded).alias("loaded"), "*"))
+        state = refresh.describe_raw(Warehouse(spark, target))
+        return _of_run(run, state.select(F.lit(loaded).alias("loaded"), "*"))
 
-    passing = validation.passing_runs(lines, files)
-    snapshots = dict(zip(passing, concurrently(spark, lambda run: checkpointed(snapshot_of(run)), passing), strict=True))
     states = [state_after(None, False).limit(0)]
-    for run in runs:
-        if run in snapshots:
-            refresh.load_raw(spark, snapshots[run], target, run)
-        states.append(state_after(run, run in snapshots))
+    for run, snapshot in zip(runs, concurrently(spark, snapshot_of, runs), strict=True):
+        try:
+            refresh.load_raw(spark, snapshot, target, run)
+            states.append(state_after(run, loaded=True))
+        except validation.ValidationError:
+            states.append(state_after(run, loaded=False))
     return reduce(DataFrame.union, states)
 
 
@@ -101,7 +105,9 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the landing folder's watcher catch up, and return the form table that ends up published."""
     landing, target, _ = _land(spark, data_dir)
-    arrivals.refresh_on_arrival(spark, landing, target, read_table(spark, data_dir, "leagues")).awaitTermination()
+    arrivals.refresh_on_arrival(
+        spark, landing, target, read_table(spark, data_dir, "leagues")
+    ).awaitTermination()
     return _published_marts(Warehouse(spark, target)).team_form
 
 

@@ -44,7 +44,9 @@ def team_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_outcome_model(spark: SparkSession, data_dir: str, cutoff: dt.date = HOLD_OUT_FROM) -> DataFrame:
     """The chances of each outcome of the season's later matches, learned from its earlier ones."""
-    warehouse = training.train_outcome_model(finished(spark, data_dir), scratch_folder(spark, "model"), cutoff)
+    warehouse = training.train_outcome_model(
+        finished(spark, data_dir), scratch_folder(spark, "model"), cutoff
+    )
     return warehouse.read(training.OUTCOME_PREDICTIONS).select(*FIXTURE, *outcomes.PROBABILITIES)
 
 
@@ -56,7 +58,9 @@ def goal_forecast_model(spark: SparkSession, data_dir: str, cutoff: dt.date = HO
 
 def expected_goals_from_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's goals this season against those that its shots were worth in the archive."""
-    warehouse = training.train_shot_model(finished_sides(spark, data_dir, ARCHIVE), scratch_folder(spark, "model"))
+    warehouse = training.train_shot_model(
+        finished_sides(spark, data_dir, ARCHIVE), scratch_folder(spark, "model")
+    )
     model = training.load_model(warehouse, training.SHOT_MODEL, LinearRegressionModel)
     return shots.expected_goals(model, finished_sides(spark, data_dir))
 
@@ -66,4 +70,6 @@ def season_points_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     past = finished_sides(spark, data_dir, ARCHIVE)
     warehouse = training.train_season_points_model(past, scratch_folder(spark, "model"))
     model = training.load_model(warehouse, training.SEASON_POINTS_MODEL, LinearRegressionModel)
-    return season_points.forecast(model, season_points.season_cases(finished_sides(spark, data_dir), ["league"]))
+    return season_points.forecast(
+        model, season_points.season_cases(finished_sides(spark, data_dir), ["league"])
+    )

@@ -52,4 +52,6 @@ def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def club_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that clubs changed between seasons, with the evidence and the name that each has now."""
-    return renames.club_renames(finished_sides(spark, data_dir, ARCHIVE), read_table(spark, data_dir, "leagues"))
+    return renames.club_renames(
+        finished_sides(spark, data_dir, ARCHIVE), read_table(spark, data_dir, "leagues")
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.jobs import archive, corrections
 from touchline.jobs.marts import read_marts
+from touchline.operators.feed import MATCH_KEY, RAW_SCORE
 from touchline.operators.marts import STANDINGS_FIGURES, side_by_side
 from touchline.plans.inputs import ARCHIVE, CURRENT
 from touchline.sources.scratch import scratch_folder
@@ -18,7 +19,9 @@ CLOSING_DATE = dt.date(2025, 7, 31)
 
 def season_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three marts of every archived season, and return them side by side."""
-    warehouse = archive.backfill_seasons(read_table(spark, data_dir, ARCHIVE), scratch_folder(spark, "seasons"))
+    warehouse = archive.backfill_seasons(
+        read_table(spark, data_dir, ARCHIVE), scratch_folder(spark, "seasons")
+    )
     shown = [*archive.SEASON_TABLE, "team", *STANDINGS_FIGURES, "rank", "league_rank", "form_last_5"]
     return side_by_side(read_marts(warehouse), archive.SEASON_TABLE).select(*shown)
 
@@ -43,7 +46,8 @@ def dedupe_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_result_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into a copy of the current season's results, and return the merged table."""
-    return _corrected(spark, data_dir, with_standings=False).read(corrections.RESULTS_TABLE)
+    merged = _corrected(spark, data_dir, with_standings=False).read(corrections.RESULTS_TABLE)
+    return merged.select(*MATCH_KEY, *RAW_SCORE, "update_id")
 
 
 def incremental_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +58,8 @@ def incremental_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 def result_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every version of every result with its period of validity, and return that table."""
     updates = read_table(spark, data_dir, "result_feed")
-    return corrections.publish_versions(updates, scratch_folder(spark, "versions")).read(corrections.VERSIONS_TABLE)
+    warehouse = corrections.publish_versions(updates, scratch_folder(spark, "versions"))
+    return warehouse.read(corrections.VERSIONS_TABLE)
 
 
 def _corrected(spark: SparkSession, data_dir: str, with_standings: bool) -> Warehouse:

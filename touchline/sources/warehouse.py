@@ -7,7 +7,8 @@ table. Creating that file is the only step that readers can observe, whatever th
     <root>/releases/0000000007.json
     <root>/tables/<table>/write_id=<id>/part-*.parquet
 
-Nothing is ever deleted. ``superseded_folders`` lists what a retention policy may remove.
+Nothing is ever deleted. ``superseded_folders`` lists what a retention policy may remove; the release files
+themselves have to stay.
 """
 
 import json
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.concurrency import concurrently
+from touchline.operators.skew import HotKeys, hot_keys
 from touchline.sources.folder import Folder
 
-# A table with this many layers of replaced keys is rewritten as one, which keeps reading it cheap.
+# This many partial writes to a table are merged into one, which keeps reading it cheap.
 MAX_LAYERS = 16
 
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -47,6 +49,23 @@ class _Table:
     partition_by: str | None = None
     key: list[str] = field(default_factory=list)
     replaced_keys: list[str] = field(default_factory=list)
+    hot_keys: list[tuple[int, int]] = field(default_factory=list)
+    appends: int = 0
+
+
+def _release_file(release: int) -> str:
+    return f"{release:010d}.json"
+
+
+def _newest_release(releases: Folder) -> int:
+    """Releases are numbered without gaps, so a few probes find the last of any number of them."""
+    newest, stride = 0, 1
+    while stride:
+        if releases.has(_release_file(newest + stride)):
+            newest, stride = newest + stride, stride * 2
+        else:
+            stride //= 2
+    return newest
 
 
 def _partition_value(folder: str) -> str:
@@ -66,22 +85,16 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root).path
         self._releases = Folder(spark, f"{self.root}/releases")
-        published = self._releases.names()
-        newest = json.loads(self._releases.read_text(published[-1])) if published else {}
-        self.release: int = newest.get("release", 0)
+        self.release = _newest_release(self._releases)
+        newest = json.loads(self._releases.read_text(_release_file(self.release))) if self.release else {}
         self.labels: dict = newest.get("labels", {})
         self._tables = {name: _Table(**table) for name, table in newest.get("tables", {}).items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str, *, like: DataFrame | None = None) -> DataFrame:
-        """A table as it is now; later changes do not affect the returned DataFrame.
-
-        A missing table raises ``MissingTable``, or reads as an empty frame ``like`` the given one.
-        """
-        if name not in self and like is not None:
-            return like.limit(0)
+    def read(self, name: str) -> DataFrame:
+        """A table as it is now, unaffected by later changes. Raises ``MissingTable`` if there is none."""
         table = self._table(name)
         schema = StructType.fromJson(table.schema)
         if not table.replaced_keys:
@@ -93,8 +106,11 @@ class Warehouse:
             return self._scan(name, folders, stored).fillna(0, ["_layer"])
 
         rows, keys = layers(table.folders, schema.names), layers(table.replaced_keys, table.key)
-        same_key = [rows[column].eqNullSafe(keys[column]) for column in table.key]
-        return rows.join(keys, [*same_key, rows["_layer"] < keys["_layer"]], "left_anti").drop("_layer")
+        if hot := HotKeys(tuple(table.key), dict(table.hot_keys)):
+            rows, keys = hot.scatter(rows, "_salt"), hot.replicate(keys, "_salt")
+        same_key = [rows[column].eqNullSafe(keys[column]) for column in keys.columns if column != "_layer"]
+        superseded = [*same_key, rows["_layer"] < keys["_layer"]]
+        return rows.join(keys, superseded, "left_anti").drop("_layer", "_salt")
 
     def location(self, name: str) -> str:
         """The one folder of a table that was written whole, for readers that take a path."""
@@ -122,16 +138,25 @@ class Warehouse:
         self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows)])
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to an append-only table, creating it if need be."""
-        earlier = self._tables[name].folders if name in self else []
-        self._tables[name] = _Table(rows.schema.jsonValue(), [*earlier, self._write(name, rows)])
+        """Add rows to an append-only table, creating it if need be.
+
+        Folders are merged like the digits of a counter, so their number grows only logarithmically.
+        """
+        folder = self._write(name, rows)
+        table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), []))
+        table.folders.append(folder)
+        table.appends = carry = table.appends + 1
+        while carry % MAX_LAYERS == 0:
+            newest = self._scan(name, table.folders[-MAX_LAYERS:], rows.schema)
+            table.folders[-MAX_LAYERS:] = [self._write(name, newest)]
+            carry //= MAX_LAYERS
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Iterable[str] = ()) -> None:
         """Replace the partitions that ``rows`` fill, and those named in ``values`` even if now empty.
 
         The files of all other partitions stay as they are. ``column`` holds non-null text.
         """
-        written = self._write(name, rows.hint("rebalance", column), [column])
+        written = self._write(name, rows, [column])
         new = [f"{written}/{part}" for part in Folder(self.spark, f"{self._base(name)}/{written}").names()]
         replaced = {*values, *map(_partition_value, new)}
         earlier = self._tables[name].folders if name in self else []
@@ -142,6 +167,7 @@ class Warehouse:
         """Put ``rows`` in the place of all stored rows whose key is in ``keys``.
 
         Only the new rows and the keys are written; readers leave out the older rows of those keys.
+        Columns of the table that ``rows`` lack become null.
         """
         if name not in self:
             self.replace(name, rows)
@@ -151,11 +177,14 @@ class Warehouse:
             raise ValueError(f"{name} is not keyed by {keys.columns}")
         layer = len(table.replaced_keys) + 1
         rows = rows.to(StructType.fromJson(table.schema).toNullable())
-        new_rows = self._write(name, rows.withColumn("_layer", F.lit(layer)))
-        new_keys = self._write(name, keys.distinct().withColumn("_layer", F.lit(layer)))
+        parts = (part.withColumn("_layer", F.lit(layer)) for part in (rows, keys.distinct()))
+        new_rows, new_keys = concurrently(self.spark, lambda part: self._write(name, part), parts)
         table.key = keys.columns
         table.folders.append(new_rows)
         table.replaced_keys.append(new_keys)
+        # Hot keys are noted now, so that no reader has to look for them.
+        uncounted = self._scan(name, table.folders if layer == 1 else [new_rows], keys.schema)
+        table.hot_keys += hot_keys(uncounted, table.key).pieces.items()
         if layer >= MAX_LAYERS:
             self.replace(name, self.read(name))
 
@@ -164,7 +193,7 @@ class Warehouse:
         release, labels = self.release + 1, {**self.labels, **labels}
         tables = {name: asdict(table) for name, table in self._tables.items()}
         text = json.dumps({"release": release, "labels": labels, "tables": tables})
-        self._releases.create_text(f"{release:010d}.json", text)
+        self._releases.create_text(_release_file(release), text)
         self.release, self.labels = release, labels
 
     def publish(self, tables: Mapping[str, DataFrame]) -> "Warehouse":

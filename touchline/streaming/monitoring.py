@@ -54,7 +54,9 @@ class FeedLateness(LiveView):
 
     def changes(self, feed: DataFrame) -> DataFrame:
         waited = F.greatest(F.unix_micros("received_at") - F.unix_micros("published_at"), F.lit(0))
-        rows = feed.select("update_id", "league", utc_day("published_at").alias("published_day"), waited.alias("delay"))
+        rows = feed.select(
+            "update_id", "league", utc_day("published_at").alias("published_day"), waited.alias("delay")
+        )
         # Every row is counted once without its delay, and first deliveries a second time with it.
         delay = F.col("delay")
         both = first_deliveries(rows).unionByName(rows.drop("delay"), allowMissingColumns=True)
@@ -103,7 +105,9 @@ class MatchdaySessions(LiveView):
         )
         stored = stored_rows(warehouse, self.TABLE, changes.select("league").distinct(), fresh)
         in_order = Window.partitionBy("league").orderBy("session_start")
-        reached = F.max(F.unix_micros("session_end")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        reached = F.max(F.unix_micros("session_end")).over(
+            in_order.rowsBetween(Window.unboundedPreceding, -1)
+        )
         affected = checkpointed(
             stored.withColumn("is_fresh", F.lit(False))
             .union(fresh.withColumn("is_fresh", F.lit(True)))
@@ -117,7 +121,9 @@ class MatchdaySessions(LiveView):
             F.max("session_end").alias("session_end"),
             *sums("updates", "withdrawals"),
         )
-        warehouse.replace_keys(self.TABLE, sessions.drop("session"), affected.select("league", "session_start"))
+        warehouse.replace_keys(
+            self.TABLE, sessions.drop("session"), affected.select("league", "session_start")
+        )
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         return warehouse.read(self.TABLE)
@@ -144,7 +150,9 @@ class OverdueResults(LiveView):
         updates = changes.where(names_a_match()).withColumn("slot", published - F.pmod(published, self.wait))
         is_answer = F.col("withdrawn") | F.col("ftr").isNotNull()
         answers = updates.where(is_answer).groupBy(*MATCH_KEY, "slot")
-        warehouse.append(self.ANSWERS_TABLE, answers.agg(F.min(published).alias("first"), F.max(published).alias("last")))
+        warehouse.append(
+            self.ANSWERS_TABLE, answers.agg(F.min(published).alias("first"), F.max(published).alias("last"))
+        )
 
         listings = updates.where(~is_answer).select("update_id", *MATCH_KEY, "published_at", "slot")
         if self.TABLE in warehouse:
@@ -153,8 +161,12 @@ class OverdueResults(LiveView):
             listings = listings.union(stored_rows(warehouse, self.TABLE, answered, listings)).union(expired)
         listings = checkpointed(listings.distinct())
         in_time = (F.col("last_in_slot") >= published) | (F.col("first_in_next") <= published + self.wait)
-        checked = salted_join(listings, self._answers_around(warehouse, listings), [*MATCH_KEY, "slot"], "left")
-        unanswered = checked.where(~in_time.eqNullSafe(True)).select(*listings.columns, is_due.alias("overdue"))
+        checked = salted_join(
+            listings, self._answers_around(warehouse, listings), [*MATCH_KEY, "slot"], "left"
+        )
+        unanswered = checked.where(~in_time.eqNullSafe(True)).select(
+            *listings.columns, is_due.alias("overdue")
+        )
         warehouse.replace_keys(self.TABLE, unanswered, listings.select("update_id"))
         warehouse.labels["clock"] = clock
 

@@ -37,7 +37,9 @@ def record_results(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
         # A batch concerns few match dates, so this filter lets the scan skip nearly all stored files.
         days = [row.day for row in dated.select("day").dropna().distinct().collect()]
         nearby = warehouse.read(RESULTS_TABLE).where(F.col("day").isin(days) | F.col("day").isNull())
-        signed = signed.unionByName(nearby.join(changes, MATCH_KEY, "left_semi").withColumn("sign", F.lit(-1)))
+        signed = signed.unionByName(
+            nearby.join(changes, MATCH_KEY, "left_semi").withColumn("sign", F.lit(-1))
+        )
     warehouse.replace_keys(RESULTS_TABLE, standing.sortWithinPartitions("day"), changes.select(*MATCH_KEY))
     return signed
 
@@ -57,7 +59,9 @@ def _signed_count(column: str, name: str) -> Column:
     return _signed_sum(F.col(column).isNotNull().cast("int"), name)
 
 
-def _accumulate(warehouse: Warehouse, table: str, keys: DataFrame, deltas: DataFrame, by: list[str]) -> DataFrame:
+def _accumulate(
+    warehouse: Warehouse, table: str, keys: DataFrame, deltas: DataFrame, by: list[str]
+) -> DataFrame:
     """The stored figures of some keys plus the deltas, added up ``by`` some columns."""
     figures = sums(*(column for column in deltas.columns if column not in by))
     return stored_rows(warehouse, table, keys, deltas).union(deltas).groupBy(*by).agg(*figures)
@@ -76,7 +80,10 @@ class Standings(ResultView):
         deltas = sides.groupBy(*TEAM).agg(
             _signed_sum(1, "matches_played"),
             *(_signed_sum(F.col(source), total) for total, source in marts.STANDINGS_SUMS.items()),
-            *(_signed_count(marts.STANDINGS_SUMS[total], count) for total, count in self.CONTRIBUTIONS.items()),
+            *(
+                _signed_count(marts.STANDINGS_SUMS[total], count)
+                for total, count in self.CONTRIBUTIONS.items()
+            ),
         )
         leagues = changes.select("league").distinct()
         totals = _accumulate(warehouse, self.TABLE, leagues, deltas, TEAM).where("matches_played > 0")
@@ -150,7 +157,7 @@ class TeamForm(ResultView):
 
 
 class Upsets(ResultView):
-    """Wins by outsiders, by the odds in a snapshot of raw matches. The snapshot is read once, at the start."""
+    """Wins by outsiders, by the odds in a snapshot of raw matches that is read once, at the start."""
 
     TABLE = "upsets"
 

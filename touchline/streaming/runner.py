@@ -46,7 +46,9 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """A stream without redelivered updates, however often a single one is repeated."""
     grouped = feed.withColumn("copy_group", F.spark_partition_id() % COPY_GROUPS)
-    return grouped.dropDuplicates(["update_id", "copy_group"]).dropDuplicates(["update_id"]).drop("copy_group")
+    return (
+        grouped.dropDuplicates(["update_id", "copy_group"]).dropDuplicates(["update_id"]).drop("copy_group")
+    )
 
 
 def launch(writer: DataStreamWriter, target: str, every: str | None) -> StreamingQuery:
