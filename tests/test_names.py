@@ -1,8 +1,10 @@
 """Misspelled names and renamed clubs."""
 
 import itertools
+import math
+import random
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from tests.compare import STATEMENTS, assert_rows, duck, rows_of
 from tests.tables import match, write_tables
@@ -113,6 +115,39 @@ def test_titles_follow_a_club_through_its_names(spark, tmp_path):
     )
 
 
+def test_each_regional_group_has_places_of_its_own(spark, tmp_path):
+    seasons = {"2223": "ABCD", "2324": "AXCY"}
+    rows = [
+        row
+        for group, (season, teams) in itertools.product(range(4), seasons.items())
+        for row in season_in_order(season, "T1", *(f"{team}{group}" for team in teams))
+    ]
+    renames = club_renames(spark, write_tables(tmp_path, match_archive=rows, leagues=TIERS))
+    assert_rows(renames.select("old_name", "new_name"), [(f"B{group}", f"X{group}") for group in range(4)])
+
+
+def test_renames_planted_in_the_sample_archive_are_found(spark, sample_data, tmp_path):
+    rows = duck(
+        sample_data, "SELECT *, (season[:2]::INTEGER + 30) % 100 AS year FROM match_archive"
+    ).to_pylist()
+    home_games = Counter((row["hometeam"], row["year"]) for row in rows if row["hometeam"])
+    settled = {spell for spell, games in home_games.items() if games >= 5}
+    candidates = sorted(spell for spell in settled if (spell[0], spell[1] - 1) in settled)
+    # One club a year takes a new name, made up for the test, that shares nothing with its old one.
+    planted = {}
+    for team, year in random.Random(0).sample(candidates, len(candidates)):
+        if team not in planted and year not in planted.values():
+            planted[team] = year
+    for row, column in itertools.product(rows, ("hometeam", "awayteam")):
+        if row["year"] >= planted.get(row[column], math.inf):
+            row[column] = f"FC {planted[row[column]]}"
+    leagues = duck(sample_data, "FROM leagues").to_pylist()
+    renames = club_renames(spark, write_tables(tmp_path, match_archive=rows, leagues=leagues))
+    found = {old: new for old, new in rows_of(renames.select("old_name", "new_name")) if old in planted}
+    correct = sum(new == f"FC {planted[old]}" for old, new in found.items())
+    assert correct >= 0.8 * len(planted)
+
+
 def test_a_name_has_at_most_one_successor_and_one_predecessor(scenario):
     renames = club_renames(*scenario).collect()
     assert len({(r.country, r.old_name) for r in renames}) == len(

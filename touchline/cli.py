@@ -92,6 +92,12 @@ def _land(spark, args):
     landing.land_downloads(spark.read.parquet(args.downloads), args.landing)
 
 
+@_command("mark-complete", "--landing", "--run-date")
+def _mark_complete(spark, args):
+    """Announce that all downloads of a run have ended."""
+    landing.mark_complete(spark, args.landing, args.run_date)
+
+
 @_command("ingest-report", "--landing", "--run-date", "--leagues", "--rows")
 def _ingest_report(spark, args):
     """Print what one run landed for each league, problems first."""

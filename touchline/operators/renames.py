@@ -2,17 +2,23 @@
 
 The source has no club identifiers, and a new name need not resemble the old one. What gives a rename away
 is a name that vanishes although its club had earned another season, while an unknown name takes its place.
+
+Places are judged within a *pyramid*: the teams of a country that any chain of matches connects. That is
+usually all of its tiers, but each regional group of an open league is a pyramid of its own.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.arithmetic import sums
 from touchline.functions.parsing import STAGING_PIVOT
 from touchline.operators.graph import connected_teams
 from touchline.operators.history import with_league_details
+from touchline.operators.league_tables import TABLE_FIGURES
 from touchline.operators.marts import standings_rank, standings_totals
-from touchline.operators.ordering import first_rows, ranked
+from touchline.operators.ordering import first_rows
 from touchline.operators.reports import RELEGATION_PLACES
 from touchline.operators.skew import hot_keys, salted_join, with_group_totals
 from touchline.sources.scratch import checkpointed
@@ -20,26 +26,30 @@ from touchline.sources.scratch import checkpointed
 # A name with fewer matches than this in a season is taken for a misspelling, not for a club.
 MIN_SEASON_MATCHES = 5
 
-# A link is reported if it is at least this likely.
-MIN_CONFIDENCE = 0.5
-
 _CLUB = ["country", "team"]
-_DIVISION = ["country", "year", "tier"]
+_PYRAMID_YEAR = ["country", "pyramid", "year"]
+_DIVISION = [*_PYRAMID_YEAR, "tier"]
 
 
 def club_renames(sides: DataFrame, leagues: DataFrame) -> DataFrame:
     """One row per rename in the sides of finished, archived matches, with the club's ``current_name``.
 
-    The ``evidence`` is ``shared_word`` if the two names share a word that no other club of the country
-    has used, or ``same_place`` if the new name appeared in the tier that the old one was due to play in.
-    Where several vanish and appear there, they are paired by league position, and ``confidence`` is one
-    over their number. A club in the relegation places of the lowest tier is taken to have dropped out.
+    The ``evidence`` is the first of these that applies:
+
+    - ``shared_word``: the two names share a word that no other club has used.
+    - ``same_place``: the new name appeared in the tier that the old one was due to play in.
+    - ``last_vacancy``: the new name appeared above the lowest tier, where no new club starts, and the old
+      one is what remains to explain it.
+
+    A club in the relegation places of the lowest tier is taken to have dropped out. Where two clubs fit,
+    they are paired by league position and ``confidence`` is one half. Where more fit, any link would more
+    likely be wrong than right, so none is made.
     """
     return _renames(_club_seasons(sides, leagues))
 
 
 def club_honours(sides: DataFrame, leagues: DataFrame) -> DataFrame:
-    """Each club's seasons and top-tier titles under all its names, listed under the current one."""
+    """Each club's seasons and its pyramid's titles under all its names, listed under the current one."""
     seasons = _club_seasons(sides, leagues)
     current = _renames(seasons).select("country", F.col("old_name").alias("team"), "current_name")
     at_the_top = F.col("tier") == 1
@@ -57,124 +67,126 @@ def club_honours(sides: DataFrame, leagues: DataFrame) -> DataFrame:
     )
 
 
-def _renames(seasons: DataFrame) -> DataFrame:
-    spans = checkpointed(
-        seasons.groupBy(*_CLUB).agg(
-            F.min_by(F.struct("year", "season", "tier", "rank"), "year").alias("first"),
-            F.max_by(F.struct("year", "season", "tier", "rank", "teams"), "year").alias("last"),
-        )
-    )
-    by_word = checkpointed(_shared_words(spans))
-    old = spans.join(
-        by_word.withColumnRenamed("old_name", "team"), _CLUB, "left_anti"
-    ).select(*_CLUB, "last.*")
-    new = spans.join(
-        by_word.withColumnRenamed("new_name", "team"), _CLUB, "left_anti"
-    ).select(*_CLUB, "first.*")
-    renames = checkpointed(by_word.unionByName(_same_places(_with_next_division(old, seasons), new)))
-    return _with_current_name(renames).drop("year")
-
-
 def _club_seasons(sides: DataFrame, leagues: DataFrame) -> DataFrame:
-    """Each club's ``tier`` and ``rank`` among the tier's ``teams``, by the ``year`` that a season began."""
+    """Each club's division and ``rank`` among its ``teams``, by the ``year`` in which a season began."""
     start = F.left("season", F.lit(2)).try_cast("int")
-    spells = with_league_details(standings_totals(sides, ["league_code", "season"]), leagues).withColumns(
-        {
-            # A league of unknown standing is a country of its own, with one tier.
-            "country": F.coalesce(F.when(F.col("tier").isNotNull(), F.col("country")), "league_code"),
-            "tier": F.coalesce("tier", F.lit(1)).cast("long"),
-            "year": start + F.when(start < STAGING_PIVOT, 2000).otherwise(1900),
-        }
-    )
-    totals = sums("matches_played", "points", "goal_difference", "goals_for")
+    placing = {
+        # A league of unknown standing is a country of its own, with one tier.
+        "country": F.coalesce(F.when(F.col("tier").isNotNull(), F.col("country")), "league_code"),
+        "tier": F.coalesce("tier", F.lit(1)).cast("long"),
+        "year": start + F.when(start < STAGING_PIVOT, 2000).otherwise(1900),
+    }
+    spells = with_league_details(standings_totals(sides, ["league_code", "season"]), leagues)
     regulars = (
-        spells.groupBy(*_DIVISION, "team")
-        .agg(F.min("season").alias("season"), *totals)
+        spells.withColumns(placing)
+        .groupBy(*_CLUB, "year", "tier")
+        .agg(F.min("season").alias("season"), *sums(*TABLE_FIGURES))
         .where(F.col("year").isNotNull() & (F.col("matches_played") >= MIN_SEASON_MATCHES))
     )
     main_tier = first_rows(regulars, [*_CLUB, "year"], [F.desc("matches_played"), "tier"], 1, "choice")
-    placed = standings_rank(main_tier, _DIVISION).select(*_DIVISION, "season", "team", "rank")
+    meetings = with_league_details(sides.select("league_code", "team", "opponent").distinct(), leagues)
+    links = checkpointed(meetings.select(placing["country"].alias("graph"), "team", "opponent"))
+    in_pyramids = main_tier.join(connected_teams(links).toDF(*_CLUB, "pyramid"), _CLUB)
+    placed = standings_rank(in_pyramids, _DIVISION).select(*_DIVISION, "season", "team", "rank")
     return checkpointed(with_group_totals(placed, _DIVISION, F.count("*").alias("teams")))
 
 
-def _shared_words(spans: DataFrame) -> DataFrame:
-    words = F.array_distinct(F.regexp_extract_all(F.lower("team"), F.lit(r"\p{L}{4,}"), 0))
-    club = F.struct("first", "last", "team")
-    users = spans.withColumn("word", F.explode(words)).groupBy("word")
-    # A word like "United" may be rare in a small country, so it has to be rare in all of them together.
-    pairs = users.agg(
-        F.count("*").alias("clubs"),
-        F.when(F.min("country") == F.max("country"), F.min("country")).alias("country"),
-        F.min(club).alias("old"),
-        F.max(club).alias("new"),
-    ).where("clubs = 2 AND country IS NOT NULL AND new.first.year = old.last.year + 1")
-    links = pairs.select(
+def _renames(seasons: DataFrame) -> DataFrame:
+    finish = F.struct("year", "pyramid", "season", "tier", "rank", "teams", "team")
+    spans = checkpointed(seasons.groupBy(*_CLUB).agg(F.min(finish).alias("new"), F.max(finish).alias("old")))
+    links = checkpointed(_shared_words(spans))
+    leavers = checkpointed(_due_to_continue(spans.select("country", "old.*"), seasons))
+    joiners = spans.select("country", "new.*", F.col("new.tier").alias("played_tier"))
+    lowest = seasons.groupBy(*_PYRAMID_YEAR).agg(F.max("tier").alias("lowest_tier"))
+    upper_joiners = salted_join(joiners, lowest, _PYRAMID_YEAR).where("tier < lowest_tier")
+    stages = [("same_place", joiners, _DIVISION), ("last_vacancy", upper_joiners, _PYRAMID_YEAR)]
+    for evidence, candidates, within in stages:
+        old = leavers.join(links.withColumnRenamed("old_name", "team"), _CLUB, "left_anti")
+        new = candidates.join(links.withColumnRenamed("new_name", "team"), _CLUB, "left_anti")
+        links = checkpointed(links.union(_pair_off(old, new, within, evidence)))
+    return _with_current_name(links).drop("year")
+
+
+def _links(pairs: DataFrame, evidence: str, confidence: Column) -> DataFrame:
+    """Links from rows that hold a club's last finish as ``old`` and another's first as ``new``."""
+    return pairs.select(
         "country",
         F.col("old.team").alias("old_name"),
         F.col("new.team").alias("new_name"),
-        F.col("old.last.season").alias("last_season"),
-        F.col("new.first.season").alias("first_season"),
-        F.col("new.first.year").alias("year"),
-        F.lit("shared_word").alias("evidence"),
-        F.lit(1.0).alias("confidence"),
+        F.col("old.season").alias("last_season"),
+        F.col("new.season").alias("first_season"),
+        "new.year",
+        F.lit(evidence).alias("evidence"),
+        confidence.alias("confidence"),
+    )
+
+
+def _shared_words(spans: DataFrame) -> DataFrame:
+    words = F.array_distinct(F.regexp_extract_all(F.lower("team"), F.lit(r"\p{L}{4,}"), 0))
+    # A word like "United" may be rare in a small country, so it has to be rare in all of them together.
+    pairs = (
+        spans.withColumn("word", F.explode(words))
+        .groupBy("word")
+        .agg(
+            F.count("*").alias("clubs"),
+            F.when(F.min("country") == F.max("country"), F.min("country")).alias("country"),
+            F.min("old").alias("old"),
+            F.max("new").alias("new"),
+        )
+        .where("clubs = 2 AND country IS NOT NULL AND new.year = old.year + 1")
     )
+    links = _links(pairs, "shared_word", F.lit(1.0))
     # Mergers and splits would give a name two partners; one of them carries on the history.
     for name, partner in (("old_name", "new_name"), ("new_name", "old_name")):
         links = first_rows(links, ["country", name], [partner], 1, "choice").drop("choice")
     return links
 
 
-def _with_next_division(leavers: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Move each vanished name on to the year and tier that its last finish had earned it."""
-    following = seasons.select(*_CLUB, (F.col("year") - 1).alias("year"), F.col("tier").alias("next_tier"))
-    moves = seasons.join(following, [*_CLUB, "year"], "left")
-    step = F.col("next_tier") - F.col("tier")
-    tiers = moves.groupBy(*_DIVISION).agg(
-        F.count_if(step == -1).alias("up"), F.count_if(step == 1).alias("down")
-    )
-    above = tiers.select(
-        "country", "year", (F.col("tier") + 1).alias("tier"), F.col("down").alias("from_above")
-    )
-    below = tiers.select(
-        "country", "year", (F.col("tier") - 1).alias("tier"), F.col("up").alias("from_below")
+def _due_to_continue(leavers: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Move each vanished name on to the year and tier that its last finish had earned it, if any."""
+    tier = F.col("tier")
+    following = seasons.select(*_CLUB, (F.col("year") - 1).alias("year"), tier.alias("next_tier"))
+    step = F.col("next_tier") - tier
+    movers = (
+        seasons.join(following, [*_CLUB, "year"], "left")
+        .groupBy(*_DIVISION)
+        .agg(F.count_if(step == -1).alias("up"), F.count_if(step == 1).alias("down"))
     )
-    exchanges = tiers.join(above, _DIVISION, "left").join(below, _DIVISION, "left")
+    above = movers.select(*_PYRAMID_YEAR, (tier + 1).alias("tier"), F.col("down").alias("from_above"))
+    below = movers.select(*_PYRAMID_YEAR, (tier - 1).alias("tier"), F.col("up").alias("from_below"))
+    exchanges = movers.join(above, _DIVISION, "left").join(below, _DIVISION, "left")
 
     # As many clubs go up as come down, so the other direction reveals a mover that changed its name.
     from_bottom = F.col("teams") - F.col("rank") + 1
     exit_places = F.least(F.lit(RELEGATION_PLACES), F.ceil(F.col("teams") / 4))
-    tier = F.col("tier")
     due = (
         F.when(F.col("rank") <= F.greatest("up", "from_above"), tier - 1)
         .when(from_bottom <= F.greatest("down", "from_below"), tier + 1)
         .when(F.col("from_below").isNotNull() | (from_bottom > exit_places), tier)
     )
     placed = salted_join(leavers, exchanges, _DIVISION, hot=hot_keys(seasons, _DIVISION))
-    moved = placed.withColumns({"former_tier": tier, "tier": due, "year": F.col("year") + 1})
+    moved = placed.withColumns({"played_tier": tier, "tier": due, "year": F.col("year") + 1})
     return moved.where(tier.isNotNull())
 
 
-def _same_places(leavers: DataFrame, joiners: DataFrame) -> DataFrame:
-    def queue(clubs: DataFrame, order: list[str], name: str, season: str) -> DataFrame:
-        numbered = ranked(clubs, _DIVISION, turn=order).select(*_DIVISION, "turn", "team", "season")
-        sized = with_group_totals(numbered, _DIVISION, F.count("*").alias(f"{name}s"))
-        return sized.withColumnsRenamed({"team": name, "season": season})
+def _pair_off(leavers: DataFrame, joiners: DataFrame, within: Sequence[str], evidence: str) -> DataFrame:
+    def best_and_worst(clubs: DataFrame, name: str) -> DataFrame:
+        club = F.struct("played_tier", "rank", "team", "season", "year")
+        both = F.array_distinct(F.array(F.min(club), F.max(club)))
+        return clubs.groupBy(*within).agg(both.alias(name), F.count("*").alias(f"{name}_clubs"))
 
-    old = queue(leavers, ["former_tier", "rank"], "old_name", "last_season")
-    new = queue(joiners, ["rank"], "new_name", "first_season")
-    confidence = 1 / F.greatest("old_names", "new_names")
-    return (
-        old.join(new, [*_DIVISION, "turn"])
-        .where(confidence >= MIN_CONFIDENCE)
-        .withColumns({"evidence": F.lit("same_place"), "confidence": confidence})
-        .drop("tier", "turn", "old_names", "new_names")
+    contenders = F.greatest("old_clubs", "new_clubs")
+    places = best_and_worst(leavers, "old").join(best_and_worst(joiners, "new"), list(within))
+    pairs = places.where(contenders <= 2).select(
+        "country", "old_clubs", "new_clubs", F.inline(F.arrays_zip("old", "new"))
     )
+    return _links(pairs.dropna(), evidence, 1 / contenders)
 
 
-def _with_current_name(renames: DataFrame) -> DataFrame:
+def _with_current_name(links: DataFrame) -> DataFrame:
     """Follow chains of renames to their last name."""
-    forwards = renames.select("country", "old_name", "new_name").toDF("graph", "team", "opponent")
+    forwards = links.select("country", "old_name", "new_name").toDF("graph", "team", "opponent")
     clubs = connected_teams(forwards.union(forwards.select("graph", "opponent", "team")))
-    chains = checkpointed(renames.join(clubs.toDF("country", "old_name", "club"), ["country", "old_name"]))
+    chains = checkpointed(links.join(clubs.toDF("country", "old_name", "club"), ["country", "old_name"]))
     latest = F.max_by("new_name", "year").alias("current_name")
     return with_group_totals(chains, ["country", "club"], latest).drop("club")
