@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.tables import AwkwardData, write_tables
-from touchline.session import HOT_KEY_ROWS, build_session
+from touchline.session import BROADCAST_BYTES, HOT_KEY_ROWS, build_session
 
 
 @pytest.fixture(scope="session")
@@ -25,9 +25,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def splitting_spark(spark):
-    """A session in which nearly every key counts as hot, and whose time zone is far from UTC."""
+    """A session in which nearly every key is hot, no lookup is broadcast, and the time zone is not UTC."""
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS, "4")
+    session.conf.set(BROADCAST_BYTES, "0")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     return session
 

@@ -238,9 +238,8 @@ class AwkwardData:
         known, other = self.random.choice(matches), self._match()
         score = self._mostly(known, [other, {}], 0.6)
         nudge = dt.timedelta(microseconds=self._mostly(0, [-1, 1], 0.3))
-        published = KICK_OFF + dt.timedelta(
-            hours=self._mostly(6 * self.random.randrange(70), [-500_000], 0.02)
-        ) + nudge
+        hours = self._mostly(6 * self.random.randrange(70), [-500_000], 0.02)
+        published = KICK_OFF + dt.timedelta(hours=hours) + nudge
         delay = dt.timedelta(seconds=self.random.choice([-5, 0, 0.25, 3600, 3600.000001, 400_000]))
         stamps = {"update_id": update_id, "published_at": published, "received_at": published + delay}
         raw_score = {column: score.get(column) for column in ("fthg", "ftag", "ftr")}

@@ -117,9 +117,8 @@ def test_expected_goals_cover_the_usable_sides(scenario):
 
 
 def test_expected_goals_are_unbiased_and_informative(spark, sample_data):
-    matches, goals, expected = np.array(
-        [row[2:] for row in rows_of(queries.expected_goals_from_shots(spark, sample_data))]
-    ).T
+    teams = rows_of(queries.expected_goals_from_shots(spark, sample_data))
+    matches, goals, expected = np.array([row[2:] for row in teams]).T
     ((mean,),) = finished_sides(sample_data, "match_archive", "avg(goals_for)", USABLE)
     assert expected.sum() == pytest.approx(goals.sum(), rel=0.05)
     assert ((goals - expected) ** 2).sum() <= 0.5 * ((goals - matches * mean) ** 2).sum()
@@ -138,9 +137,8 @@ def test_season_forecasts_cover_the_long_enough_seasons(scenario):
 
 
 def test_season_forecast_beats_the_opening_and_the_mean(spark, sample_data):
-    early, later, forecast = np.array(
-        [row[2:] for row in rows_of(queries.season_points_forecast(spark, sample_data))]
-    ).T
+    teams = rows_of(queries.season_points_forecast(spark, sample_data))
+    early, later, forecast = np.array([row[2:] for row in teams]).T
     mean = np.mean([case[-1] for case in season_cases(sample_data, "match_archive", "season, league, team")])
     assert ((later - forecast) ** 2).mean() <= 0.9 * min(
         ((later - early) ** 2).mean(), ((later - mean) ** 2).mean()

@@ -149,9 +149,8 @@ def test_comparison_counts_an_unscored_match_as_a_loss(sides, panels):
 
 
 def test_an_empty_selection_means_all_or_all_shown_or_none(spark, panels):
-    rows = frame(
-        spark, "raw_matches", [match("A", "B", league=name) for name in ("L1", "Championship")]
-    ).select("league")
+    both = [match("A", "B", league=name) for name in ("L1", "Championship")]
+    rows = frame(spark, "raw_matches", both).select("league")
     assert reports.filter_leagues(rows, []).count() == 2
     assert rows_of(reports.shown_leagues(rows, [])) == [("L1",)]
     assert rows_of(reports.shown_leagues(rows, ["Championship"])) == [("Championship",)]
@@ -192,9 +191,8 @@ def test_data_tests_find_the_team_without_known_goals(warehouse, built):
         ("top_scorers", "not_null", "goals_per_match", 1),
         ("top_scorers", "not_null", "total_goals", 1),
     ]
-    assert rows_of(
-        quality.check_not_null(built.top_scorers, "team", "total_goals").select("team")
-    ) == [("G",)]
+    offenders = quality.check_not_null(built.top_scorers, "team", "total_goals")
+    assert rows_of(offenders.select("team")) == [("G",)]
 
 
 def test_checks_return_the_offenders(built):

@@ -127,9 +127,8 @@ def test_each_regional_group_has_places_of_its_own(spark, tmp_path):
 
 
 def test_renames_planted_in_the_sample_archive_are_found(spark, sample_data, tmp_path):
-    rows = duck(
-        sample_data, "SELECT *, (season[:2]::INTEGER + 30) % 100 AS year FROM match_archive"
-    ).to_pylist()
+    with_years = "SELECT *, (season[:2]::INTEGER + 30) % 100 AS year FROM match_archive"
+    rows = duck(sample_data, with_years).to_pylist()
     home_games = Counter((row["hometeam"], row["year"]) for row in rows if row["hometeam"])
     settled = {spell for spell, games in home_games.items() if games >= 5}
     candidates = sorted(spell for spell in settled if (spell[0], spell[1] - 1) in settled)
@@ -150,7 +149,6 @@ def test_renames_planted_in_the_sample_archive_are_found(spark, sample_data, tmp
 
 def test_a_name_has_at_most_one_successor_and_one_predecessor(scenario):
     renames = club_renames(*scenario).collect()
-    assert len({(r.country, r.old_name) for r in renames}) == len(
-        {(r.country, r.new_name) for r in renames}
-    ) == len(renames)
+    for name in ("old_name", "new_name"):
+        assert len({(rename.country, rename[name]) for rename in renames}) == len(renames)
     assert all(rename.last_season[2:] == rename.first_season[:2] for rename in renames)

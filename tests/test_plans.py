@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from touchline.operators import marts, page_views, reports
+from touchline.operators.skew import lookup_join
 from touchline.plans import inputs
 from touchline.sources.tables import literal_table, read_table
 from touchline.sources.warehouse import Warehouse
@@ -46,9 +48,8 @@ def test_finished_matches_parse_each_date_once(spark, sample_data, plan):
 
 
 def test_all_page_views_share_one_scan_of_the_matches(spark, sample_data, plan):
-    requests, matches = read_table(
-        spark, sample_data, "dashboard_requests"
-    ), inputs.dashboard_matches(spark, sample_data)
+    requests = read_table(spark, sample_data, "dashboard_requests")
+    matches = inputs.dashboard_matches(spark, sample_data)
     text = plan(page_views.goals_trend(requests, matches, "week"))
     assert text.count("raw_matches.parquet") == 1
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition", text)
@@ -60,3 +61,12 @@ def test_a_season_filter_prunes_published_partitions(spark, target, plan):
         "t", literal_table(spark, [("9900", 1), ("0001", 2)], "season string, n int"), "season"
     )
     assert re.search(r"PartitionFilters: .*0001", plan(warehouse.read("t").where("season = '0001'")))
+
+
+def test_a_lookup_is_broadcast_by_its_real_size_and_not_its_compressed_one(spark, tmp_path, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    session.range(20_000).withColumn("note", F.lit("x" * 1000)).write.parquet(str(tmp_path / "notes"))
+    rows, notes = session.range(10), session.read.parquet(str(tmp_path / "notes"))
+    assert "Broadcast" not in plan(lookup_join(rows, notes, ["id"]))
+    assert "BroadcastHashJoin" in plan(lookup_join(rows, notes.where("id < 100"), ["id"]))

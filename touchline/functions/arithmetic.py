@@ -32,3 +32,8 @@ def rounded_ratio(part: Column | str, whole: Column | str, places: int, scale: i
     exact = "decimal(19, 0)"
     ratio = F.try_divide((_column(part) * scale).cast(exact), _column(whole).cast(exact))
     return F.round(ratio, places).cast("double")
+
+
+def clamp(value: Column | str, low: float, high: float) -> Column:
+    """A non-null value, or the nearer bound if it lies outside them."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -12,9 +12,9 @@ from touchline.functions.calendar import season_of
 from touchline.jobs.marts import MART_TABLES
 from touchline.operators import audits, sketches
 from touchline.operators.marts import all_marts
-from touchline.operators.skew import hot_keys, salted_join
+from touchline.operators.skew import lookup_join
 from touchline.operators.staging import stage, team_matches
-from touchline.sources.scratch import checkpointed, written
+from touchline.sources.scratch import checkpointed
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -82,9 +82,9 @@ def roll_over(snapshot: DataFrame, target: str, closing_date: dt.date) -> DataFr
     filed = warehouse.read(ARCHIVE_TABLE).where(F.col("season") == season)
     closing = snapshot.withColumn("season", F.lit(season))
     key = ["season", "league_code"]
-    inserted = written(closing.groupBy(*key).agg(F.count("*").alias("inserted_rows")))
-    present = checkpointed(filed.groupBy(*key).agg(F.count("*").alias("deleted_rows")))
-    kept = salted_join(filed, inserted, key, "left_anti", hot=hot_keys(present, key, weight="deleted_rows"))
+    inserted = checkpointed(closing.groupBy(*key).agg(F.count("*").alias("inserted_rows")))
+    present = filed.groupBy(*key).agg(F.count("*").alias("deleted_rows"))
+    kept = lookup_join(filed, inserted, key, "left_anti")
     warehouse.replace_partitions(ARCHIVE_TABLE, kept.unionByName(closing, allowMissingColumns=True), "season")
     warehouse.commit()
     return inserted.join(present, key, "left").fillna(0)

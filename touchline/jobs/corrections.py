@@ -8,9 +8,9 @@ from touchline.functions.calendar import utc_text
 from touchline.operators import feed
 from touchline.operators.feed import MATCH_KEY, UPDATE_ORDER
 from touchline.operators.marts import standings_rank, standings_totals
-from touchline.operators.skew import hot_keys, salted_join
+from touchline.operators.skew import lookup_join
 from touchline.operators.staging import stage, team_matches
-from touchline.sources.scratch import checkpointed, written
+from touchline.sources.scratch import checkpointed
 from touchline.sources.warehouse import Warehouse
 
 RESULTS_TABLE = "results"
@@ -54,7 +54,7 @@ def merge_updates(updates: DataFrame, target: str) -> Warehouse:
     ]
     concurrently(warehouse.spark, lambda write: warehouse.replace_keys(*write), writes)
     if STANDINGS_TABLE in warehouse:
-        _rebuild_leagues(warehouse, written(changes.select("league").distinct()))
+        _rebuild_leagues(warehouse, checkpointed(changes.select("league").distinct()))
     warehouse.commit()
     return warehouse
 
@@ -79,6 +79,5 @@ def _standings(results: DataFrame, rebuilt: bool) -> DataFrame:
 
 
 def _rebuild_leagues(warehouse: Warehouse, leagues: DataFrame) -> None:
-    large = hot_keys(warehouse.read(STANDINGS_TABLE), ["league"], weight=F.col("matches_played") / 2)
-    results = salted_join(warehouse.read(RESULTS_TABLE), leagues, ["league"], "left_semi", hot=large)
+    results = lookup_join(warehouse.read(RESULTS_TABLE), leagues, ["league"], "left_semi")
     warehouse.replace_keys(STANDINGS_TABLE, _standings(results, rebuilt=True), leagues)

@@ -84,14 +84,12 @@ class Dashboard:
         panels = {"overview": self.overview(leagues)}
         if self.marts is not None:
             standings, scorers, form = (reports.filter_leagues(mart, leagues) for mart in self.marts)
+            preview = page_views.standings_preview(request, standings)
+            bands = reports.points_bands(standings, leagues)
             panels |= {
-                "standings_preview": page_views.standings_preview(
-                    request, standings
-                ).orderBy("position", "rank"),
+                "standings_preview": preview.orderBy("position", "rank"),
                 "table_zones": reports.table_zones(standings, leagues),
-                "points_bands": reports.points_bands(standings, leagues).orderBy(
-                    "league", F.desc("points"), "team"
-                ),
+                "points_bands": bands.orderBy("league", F.desc("points"), "team"),
                 "top_scoring_teams": reports.top_scoring_teams(scorers, leagues),
                 "venue_goal_split": reports.venue_goal_split(scorers, leagues).orderBy("league"),
                 "standings": reports.ordered_mart(standings),

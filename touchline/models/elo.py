@@ -9,7 +9,7 @@ from touchline.functions.arithmetic import sums
 from touchline.models import rating_tasks
 from touchline.operators.graph import OPPONENT, TEAM, independent_parts, map_parts
 from touchline.operators.history import with_league_details
-from touchline.operators.skew import hot_keys, salted_join
+from touchline.operators.skew import hot_keys, lookup_join, salted_join
 from touchline.session import task_rows
 from touchline.sources.scratch import checkpointed, scratch_folder
 from touchline.sources.tables import literal_table
@@ -30,10 +30,8 @@ def elo_ratings(sides: DataFrame, leagues: DataFrame) -> DataFrame:
     day = F.unix_date("match_date").alias("day")
     score = F.sum(F.col("win") + F.col("draw") / 2).alias("score")
     meetings = sides.groupBy("league_code", day, "team", "opponent").agg(F.count("*").alias("matches"), score)
-    located = (
-        with_league_details(meetings, leagues).withColumnRenamed("country", "graph").dropna(subset="graph")
-    )
-    small, oversized = independent_parts(checkpointed(located.drop("league_code", "tier")))
+    located = with_league_details(meetings, leagues).dropna(subset="country").drop("league_code", "tier")
+    small, oversized = independent_parts(checkpointed(located.withColumnRenamed("country", "graph")))
     ratings = _replay(small.withColumn("start", F.lit(START_RATING)))
     if oversized is not None:
         ratings = ratings.union(_replay_in_periods(oversized, ratings.limit(0)))
@@ -51,9 +49,8 @@ def _replay_in_periods(games: DataFrame, ratings: DataFrame) -> DataFrame:
     period_of, crowded = _periods(games)
     calendar = literal_table(spark, list(period_of.items()), "day int, period int")
     folder = scratch_folder(spark, "elo-periods")
-    games.join(F.broadcast(calendar), "day").hint("rebalance", "period").write.parquet(
-        folder, partitionBy="period"
-    )
+    in_periods = lookup_join(games, calendar, ["day"])
+    in_periods.hint("rebalance", "period").write.parquet(folder, partitionBy="period")
     for period in sorted(set(period_of.values())):
         current = spark.read.schema(games.schema).parquet(f"{folder}/period={period}")
         started = _with_rating(current, current, ratings, TEAM, "start")

@@ -92,7 +92,7 @@ def predict(model: GoalModel, fixtures: DataFrame) -> DataFrame:
 def evaluate(model: GoalModel, predictions: DataFrame) -> DataFrame:
     """One row for predicted ``scored_fixtures``: the squared error per side, and that of the venue means."""
 
-    def error(home_forecast, away_forecast):
+    def error(home_forecast: Column, away_forecast: Column) -> Column:
         misses = (F.col("home_goals") - home_forecast) ** 2 + (F.col("away_goals") - away_forecast) ** 2
         squares = F.col("matches") * (misses + F.col("home_variance") + F.col("away_variance"))
         return F.try_divide(F.sum(squares), 2 * F.sum("matches"))

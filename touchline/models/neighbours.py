@@ -1,6 +1,6 @@
 """Exact nearest neighbours among distinct points of few dimensions.
 
-A sample divides space into cells of about equal population. Each point finds its nearest neighbours in its
+A sample divides space into cells of about equal population. Each point finds some near neighbours in its
 own cell, which bounds how far the true ones can be, and then asks only the cells within that bound.
 """
 
@@ -53,9 +53,8 @@ def nearest_points(points: DataFrame, k: int, payload: str) -> DataFrame:
             radii = questions["radius"].to_numpy()
             distances, indices = nearest(coordinates(questions), coordinates(residents), radii, k)
         found = distances < radii[:, None]
-        asked, neighbours = questions["point"].take(
-            found.nonzero()[0]
-        ), residents[payload].take(indices[found])
+        asked = questions["point"].take(found.nonzero()[0])
+        neighbours = residents[payload].take(indices[found])
         return pa.table({"point": asked, "distance": distances[found], payload: neighbours})
 
     def residents() -> DataFrame:

@@ -1,10 +1,13 @@
 """Home, draw and away probabilities from both teams' earlier form, by multinomial logistic regression."""
 
+from collections.abc import Iterable
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.arithmetic import clamp
 from touchline.operators.history import FIXTURE, OUTCOME_COUNTS, match_counts, with_team_figures
 from touchline.operators.marts import FORM_LENGTH
 from touchline.sources.scratch import checkpointed
@@ -26,22 +29,19 @@ _FORM = ("margin", "balance", "recent_margin")
 
 def fixtures_with_form(matches: DataFrame) -> DataFrame:
     """Each distinct fixture with its counts of outcomes, and ``features`` from strictly earlier dates."""
-    margin = F.greatest(
-        F.least(F.col("home_goals") - F.col("away_goals"), F.lit(MAX_MARGIN)), F.lit(-MAX_MARGIN)
-    )
+    margin = clamp(F.col("home_goals") - F.col("away_goals"), -MAX_MARGIN, MAX_MARGIN)
     fixtures = checkpointed(matches.groupBy(*FIXTURE).agg(*match_counts(), F.avg(margin).alias("margin")))
     balance = (F.col("home_wins") - F.col("away_wins")) / F.col("matches")
     sides = fixtures.withColumn("sign", F.explode(F.lit([1, -1])))
     team = F.when(F.col("sign") == 1, F.col("home_team")).otherwise(F.col("away_team"))
     # With one row per date, a team's window is bounded by the calendar.
     days = sides.groupBy("league", "match_date", team.alias("team")).agg(
-        F.avg(
-            F.col("sign") * F.col("margin")
-        ).alias("margin"), F.avg(F.col("sign") * balance).alias("balance")
+        F.avg(F.col("sign") * F.col("margin")).alias("margin"),
+        F.avg(F.col("sign") * balance).alias("balance"),
     )
     in_order = Window.partitionBy("league", "team").orderBy("match_date")
 
-    def mean_before(figure: str, since: int):
+    def mean_before(figure: str, since: int) -> Column:
         frame = in_order.rowsBetween(since, -1)
         return F.coalesce(F.sum(figure).over(frame), F.lit(0.0)) / (F.count("*").over(frame) + PRIOR_MATCHES)
 
@@ -85,7 +85,7 @@ def evaluate(training: DataFrame, predictions: DataFrame) -> DataFrame:
     happened = list(map(F.col, OUTCOME_COUNTS))
     matches = F.sum(sum(happened))
 
-    def log_loss(chances):
+    def log_loss(chances: Iterable[Column | str]) -> Column:
         return F.try_divide(
             -F.sum(sum(n * F.log(p) for n, p in zip(happened, chances, strict=True))), matches
         )

@@ -7,6 +7,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.arithmetic import clamp
 from touchline.operators.ordering import first_rows, hash_first
 from touchline.operators.staging import WIN_POINTS
 from touchline.sources.scratch import checkpointed
@@ -21,17 +22,14 @@ def season_cases(sides: DataFrame, by: Sequence[str]) -> DataFrame:
     hashed, group = hash_first(sides, team)
     opening = first_rows(hashed, group, ["match_date", *figures], OPENING_MATCHES, "number")
     early = opening.groupBy(*group).agg(
-        F.sum("points").alias("early_points"), array_to_vector(
-            F.array(*map(F.avg, figures))
-        ).alias("features")
+        F.sum("points").alias("early_points"),
+        array_to_vector(F.array(*map(F.avg, figures))).alias("features"),
     )
     whole = sides.groupBy(*team).agg(F.count("*").alias("matches"), F.sum("points").alias("points"))
+    early_ppm = F.col("early_points") / OPENING_MATCHES
     later_ppm = (F.col("points") - F.col("early_points")) / (F.col("matches") - OPENING_MATCHES)
-    return early.join(whole.where(F.col("matches") >= MIN_SEASON_MATCHES), team).select(
-        *team, (
-            F.col("early_points") / OPENING_MATCHES
-        ).alias("early_ppm"), later_ppm.alias("later_ppm"), "features"
-    )
+    cases = early.join(whole.where(F.col("matches") >= MIN_SEASON_MATCHES), team)
+    return cases.select(*team, early_ppm.alias("early_ppm"), later_ppm.alias("later_ppm"), "features")
 
 
 def fit(cases: DataFrame) -> LinearRegressionModel | None:
@@ -45,5 +43,5 @@ def fit(cases: DataFrame) -> LinearRegressionModel | None:
 def forecast(model: LinearRegressionModel | None, cases: DataFrame) -> DataFrame:
     """The cases with a ``forecast_ppm`` in place of their features; no rows without a model."""
     scored = model.transform(cases) if model else cases.limit(0).withColumn("prediction", F.lit(0.0))
-    possible = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(float(WIN_POINTS)))
+    possible = clamp("prediction", 0, WIN_POINTS)
     return scored.withColumn("forecast_ppm", possible).drop("features", "prediction")

@@ -1,11 +1,12 @@
 """Results set against the bookmakers' odds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.arithmetic import sum_or_zero, sums
 from touchline.functions.odds import BOOKMAKERS, is_price, overround, prices, probability
 from touchline.operators.feed import MATCH_KEY
+from touchline.operators.skew import lookup_join
 from touchline.operators.staging import AWAY_WIN, DRAW, HOME_WIN, RESULTS, WIN_POINTS, by_venue
 
 UPSET_ODDS = 5.0
@@ -52,7 +53,7 @@ def odds_comparison(matches: DataFrame) -> DataFrame:
 def long_odds(raw: DataFrame, threshold: float = UPSET_ODDS) -> DataFrame:
     """The wins that would be upsets: each match and ``ftr`` whose lowest price is at least ``threshold``."""
 
-    def lowest(outcome: str):
+    def lowest(outcome: str) -> Column:
         offered = (F.col(f"{bookmaker}{outcome.lower()}") for bookmaker in BOOKMAKERS)
         return F.min(F.least(*(F.when(is_price(odds), odds) for odds in offered))).alias(outcome)
 
@@ -62,9 +63,9 @@ def long_odds(raw: DataFrame, threshold: float = UPSET_ODDS) -> DataFrame:
 
 
 def upsets(results: DataFrame, outsiders: DataFrame) -> DataFrame:
-    """Those of ``results``, one per match, that are among the wins listed by ``long_odds``."""
+    """Those of the stored ``results``, one per match, that are among the wins listed by ``long_odds``."""
     home_won = F.col("ftr") == HOME_WIN
-    return results.join(outsiders, [*MATCH_KEY, "ftr"]).select(
+    return lookup_join(outsiders, results, [*MATCH_KEY, "ftr"]).select(
         "update_id",
         *MATCH_KEY,
         F.when(home_won, F.col("hometeam")).otherwise(F.col("awayteam")).alias("winner"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from touchline.functions.arithmetic import sums
 from touchline.operators.marts import FORM_LENGTH
 from touchline.operators.ordering import first_rows
-from touchline.operators.skew import hot_keys, salted_join
+from touchline.operators.skew import hot_keys, lookup_join, salted_join
 from touchline.operators.staging import AWAY_WIN, DRAW, HOME_WIN
 from touchline.sources.scratch import checkpointed
 
@@ -46,7 +46,7 @@ def with_team_figures(fixtures: DataFrame, figures: DataFrame, on: Sequence[str]
 def with_league_details(totals: DataFrame, leagues: DataFrame) -> DataFrame:
     """Add ``country`` and ``tier`` to figures that were aggregated by ``league_code``; null if unlisted."""
     details = leagues.select("league_code", "country", "tier")
-    return salted_join(checkpointed(totals), details, ["league_code"], "left")
+    return lookup_join(totals, details, ["league_code"], "left")
 
 
 def pre_match_form(sides: DataFrame, n: int = FORM_LENGTH) -> DataFrame:
@@ -135,7 +135,7 @@ def division_moves(sides: DataFrame, leagues: DataFrame) -> DataFrame:
         .groupBy(*club, "season", "tier")
         .agg(*sums("matches"), (F.sum("points") / F.sum("matches")).alias("ppm"))
     )
-    seasons = first_rows(per_tier, [*club, "season"], [F.desc("matches"), "tier"], 1, "choice")
+    seasons = checkpointed(first_rows(per_tier, [*club, "season"], [F.desc("matches"), "tier"], 1, "choice"))
     before = seasons.select(*club, F.substring("season", -2, 2), "season", "tier", "ppm").toDF(
         *club, "summer", "from_season", "from_tier", "ppm_before"
     )

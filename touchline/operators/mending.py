@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.audits import dedupe_matches
-from touchline.operators.history import with_team_figures
+from touchline.operators.skew import lookup_join
 from touchline.operators.spelling import team_name_variants
 from touchline.operators.staging import stage, team_matches
-from touchline.sources.scratch import written
+from touchline.sources.scratch import checkpointed
 
 
 def rename_teams(raw: DataFrame, names: DataFrame, on: Sequence[str]) -> DataFrame:
     """Raw matches in which each ``team`` of ``names``, within the columns ``on``, has its ``new_name``."""
-    renamed = with_team_figures(stage(raw), written(names.select(*on, "team", "new_name")), on)
-    teams = {f"{venue}team": F.coalesce(f"{venue}_new_name", f"{venue}team") for venue in ("home", "away")}
-    return renamed.withColumns(teams).select(*raw.columns)
+    names = checkpointed(names.select(*on, "team", "new_name"))
+    for team in ("hometeam", "awayteam"):
+        named = lookup_join(raw, names.withColumnRenamed("team", team), [*on, team], "left")
+        raw = named.withColumn(team, F.coalesce("new_name", team)).drop("new_name")
+    return raw
 
 
 def mended_matches(raw: DataFrame) -> DataFrame:

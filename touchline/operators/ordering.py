@@ -92,5 +92,5 @@ def _number_in_slices(rows: DataFrame, hot: HotKeys, order: Order, name: str) ->
     up_to_here = F.sum("size").over(Window.partitionBy(*by).orderBy("_slice"))
     shifts = sizes.select(*by, "_slice", (up_to_here - F.col("last")).alias("_shift"))
     # Groups are contiguous, so there are no more shifts than hot keys plus slices.
-    shifted = join_on(sliced, F.broadcast(shifts), [*by, "_slice"])
+    shifted = join_on(sliced, shifts, [*by, "_slice"], broadcast=True)
     return shifted.withColumn(name, F.col("_serial") + F.col("_shift")).drop("_slice", "_serial", "_shift")

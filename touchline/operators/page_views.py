@@ -120,10 +120,9 @@ def goals_trend(requests: DataFrame, matches: DataFrame, period: str) -> DataFra
 def team_comparison(requests: DataFrame, sides: DataFrame) -> DataFrame:
     """Both teams' rates within each request's leagues; nothing unless both have played there."""
     pairs = requests.withColumnsRenamed({"team_a": "a", "team_b": "b"})
-    teams = pairs.unpivot(
-        ["request_id", "selected_leagues"], ["a", "b"], "side", "team"
-    ).dropna(subset="team")
-    records = _request_sums(_scopes(teams, "side", "team"), team_stats(sides, ["league"]), ["team"])
+    teams = pairs.unpivot(["request_id", "selected_leagues"], ["a", "b"], "side", "team")
+    scopes = _scopes(teams.dropna(subset="team"), "side", "team")
+    records = _request_sums(scopes, team_stats(sides, ["league"]), ["team"])
     rates, both_sides = comparison_rates(), Window.partitionBy("request_id")
     return (
         records.withColumns(rates)

@@ -7,14 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.arithmetic import sum_or_zero
 from touchline.functions.identifiers import quoted
-from touchline.session import hot_key_rows, shuffle_width
+from touchline.session import broadcast_bytes, hot_key_rows, shuffle_width
 from touchline.sources.tables import literal_table
 
 # Only this many of the largest keys are split. Each further key holds under 1/10,000 of the rows, and
 # takes the ordinary path, which gives the same result.
 MAX_HOT_KEYS = 10_000
 
+# What a field takes in a broadcast table besides its text.
+_FIELD_BYTES = 24
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -68,11 +72,24 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], weight: Column | str | Non
     return HotKeys(tuple(columns), {key: min(math.ceil(size / limit), 4 * width) for key, size in largest})
 
 
-def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equally named columns, null matching null. The result has the left side's key columns."""
+def size_in_memory(rows: DataFrame) -> int:
+    """About how many bytes ``rows`` take uncompressed, measured in one job."""
+    text = F.concat_ws("", *(F.col(quoted(column)).cast("string") for column in rows.columns))
+    return rows.agg(sum_or_zero(F.octet_length(text) + _FIELD_BYTES * len(rows.columns))).first()[0]
+
+
+def join_on(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", broadcast: bool = False
+) -> DataFrame:
+    """Join on equally named columns, null matching null. The result has the left side's key columns.
+
+    It is a sort-merge join unless the caller knows that it can ``broadcast`` the right side. Left to itself,
+    Spark goes by the compressed size of the source files, which can be a hundredth of the real one.
+    """
     others = {column: f"_right_{column}" for column in on}
     same = [F.col(column).eqNullSafe(F.col(other)) for column, other in others.items()]
-    return left.join(right.withColumnsRenamed(others), same, how).drop(*others.values())
+    hinted = right.withColumnsRenamed(others).hint("broadcast" if broadcast else "merge")
+    return left.join(hinted, same, how).drop(*others.values())
 
 
 def salted_join(
@@ -90,6 +107,13 @@ def salted_join(
     return joined.drop("_salt")
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """``salted_join`` for a stored ``lookup`` that is often small. If it measures so, it is broadcast."""
+    if size_in_memory(lookup) <= broadcast_bytes(rows.sparkSession):
+        return join_on(rows, lookup, on, how, broadcast=True)
+    return salted_join(rows, lookup, on, how)
+
+
 def with_group_totals(
     rows: DataFrame, by: Sequence[str], *totals: Column, hot: HotKeys | None = None
 ) -> DataFrame:

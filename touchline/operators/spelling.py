@@ -74,10 +74,9 @@ def _commonest_nearby(forms: DataFrame, factor: int) -> DataFrame:
     text, kept, is_head = F.col("folded"), F.col("kept"), F.col("is_head")
     middle = F.shiftright(kept, 1)
     half = F.when(is_head, F.left(text, middle)).otherwise(F.right(text, kept - middle))
+    all_or_all_but_one = F.sequence(F.greatest(F.length(text) - 1, F.lit(0)), F.length(text))
     halves = (
-        forms.withColumn(
-            "kept", F.explode(F.sequence(F.greatest(F.length(text) - 1, F.lit(0)), F.length(text)))
-        )
+        forms.withColumn("kept", F.explode(all_or_all_but_one))
         .withColumn("is_head", F.explode(F.lit([True, False])))
         .withColumn("half", F.xxhash64("league", kept, is_head, half))
     )

@@ -105,9 +105,8 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the landing folder's watcher catch up, and return the form table that ends up published."""
     landing, target, _ = _land(spark, data_dir)
-    arrivals.refresh_on_arrival(
-        spark, landing, target, read_table(spark, data_dir, "leagues")
-    ).awaitTermination()
+    leagues = read_table(spark, data_dir, "leagues")
+    arrivals.refresh_on_arrival(spark, landing, target, leagues).awaitTermination()
     return _published_marts(Warehouse(spark, target)).team_form
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.touchline.hotKeyRows"
 TASK_ROWS = "spark.touchline.taskRows"
+BROADCAST_BYTES = "spark.touchline.broadcastBytes"
 DATABASE_URL = "spark.touchline.databaseUrl"
 
 # Preferred settings. Results do not depend on them, so the library also runs in any other session.
@@ -14,6 +15,9 @@ PREFERRED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark broadcast by sizes that it has measured, never by estimates.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Join by hashing instead of sorting wherever the measured partitions of one side are small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A landing folder holds very many small files; the default cost packs only 32 into a task.
@@ -56,6 +60,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """A lookup table is broadcast only if it measures no more than this, uncompressed."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(8 * 2**20)))
+
+
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one indivisible piece of work that a task may hold in memory."""
     return int(spark.conf.get(TASK_ROWS, "1000000"))

@@ -36,18 +36,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as a table. Spark then knows its true size and broadcasts it if small."""
-    return _through_table(rows, scratch_folder(rows.sparkSession, "table"), rows.sparkSession)
-
-
 @contextmanager
 def spilled(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like ``written``, but read through the session ``spark`` and removed when the block ends."""
+    """``rows`` as a table that is read through the session ``spark`` and removed when the block ends."""
     with Folder(spark, shared_folder(spark)).temporary() as folder:
-        yield _through_table(rows, f"{folder}/rows", spark)
-
-
-def _through_table(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")

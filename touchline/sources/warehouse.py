@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.concurrency import concurrently
-from touchline.operators.skew import HotKeys, hot_keys
+from touchline.operators.skew import HotKeys, hot_keys, size_in_memory
+from touchline.session import broadcast_bytes
 from touchline.sources.folder import Folder
 
 # This many partial writes to a table are merged into one, which keeps reading it cheap.
@@ -49,6 +50,7 @@ class _Table:
     partition_by: str | None = None
     key: list[str] = field(default_factory=list)
     replaced_keys: list[str] = field(default_factory=list)
+    key_bytes: int = 0
     hot_keys: list[tuple[int, int]] = field(default_factory=list)
     appends: int = 0
 
@@ -106,8 +108,11 @@ class Warehouse:
             return self._scan(name, folders, stored).fillna(0, ["_layer"])
 
         rows, keys = layers(table.folders, schema.names), layers(table.replaced_keys, table.key)
-        if hot := HotKeys(tuple(table.key), dict(table.hot_keys)):
-            rows, keys = hot.scatter(rows, "_salt"), hot.replicate(keys, "_salt")
+        if table.key_bytes <= broadcast_bytes(self.spark):
+            keys = F.broadcast(keys)
+        else:
+            hot = HotKeys(tuple(table.key), dict(table.hot_keys))
+            rows, keys = hot.scatter(rows, "_salt"), hot.replicate(keys, "_salt").hint("merge")
         same_key = [rows[column].eqNullSafe(keys[column]) for column in keys.columns if column != "_layer"]
         superseded = [*same_key, rows["_layer"] < keys["_layer"]]
         return rows.join(keys, superseded, "left_anti").drop("_layer", "_salt")
@@ -182,7 +187,8 @@ class Warehouse:
         table.key = keys.columns
         table.folders.append(new_rows)
         table.replaced_keys.append(new_keys)
-        # Hot keys are noted now, so that no reader has to look for them.
+        # What decides how to join with the keys is measured now, so that no reader has to.
+        table.key_bytes += size_in_memory(self._scan(name, [new_keys], keys.schema))
         uncounted = self._scan(name, table.folders if layer == 1 else [new_rows], keys.schema)
         table.hot_keys += hot_keys(uncounted, table.key).pieces.items()
         if layer >= MAX_LAYERS:

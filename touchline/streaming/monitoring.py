@@ -105,9 +105,8 @@ class MatchdaySessions(LiveView):
         )
         stored = stored_rows(warehouse, self.TABLE, changes.select("league").distinct(), fresh)
         in_order = Window.partitionBy("league").orderBy("session_start")
-        reached = F.max(F.unix_micros("session_end")).over(
-            in_order.rowsBetween(Window.unboundedPreceding, -1)
-        )
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        reached = F.max(F.unix_micros("session_end")).over(earlier)
         affected = checkpointed(
             stored.withColumn("is_fresh", F.lit(False))
             .union(fresh.withColumn("is_fresh", F.lit(True)))
@@ -161,12 +160,9 @@ class OverdueResults(LiveView):
             listings = listings.union(stored_rows(warehouse, self.TABLE, answered, listings)).union(expired)
         listings = checkpointed(listings.distinct())
         in_time = (F.col("last_in_slot") >= published) | (F.col("first_in_next") <= published + self.wait)
-        checked = salted_join(
-            listings, self._answers_around(warehouse, listings), [*MATCH_KEY, "slot"], "left"
-        )
-        unanswered = checked.where(~in_time.eqNullSafe(True)).select(
-            *listings.columns, is_due.alias("overdue")
-        )
+        nearby = self._answers_around(warehouse, listings)
+        checked = salted_join(listings, nearby, [*MATCH_KEY, "slot"], "left").withColumn("overdue", is_due)
+        unanswered = checked.where(~in_time.eqNullSafe(True)).select(*listings.columns, "overdue")
         warehouse.replace_keys(self.TABLE, unanswered, listings.select("update_id"))
         warehouse.labels["clock"] = clock
 
@@ -175,9 +171,14 @@ class OverdueResults(LiveView):
         return overdue.select("update_id", *MATCH_KEY, F.col("published_at").alias("listed_at"))
 
     def _answers_around(self, warehouse: Warehouse, listings: DataFrame) -> DataFrame:
-        """By match and slot, from the listings' earliest slot on: ``last_in_slot`` and ``first_in_next``."""
-        earliest = listings.agg(F.min("slot")).first()[0]
-        answers = warehouse.read(self.ANSWERS_TABLE).where(F.col("slot") >= F.lit(earliest))
+        """By match and slot, for the listings' slots: ``last_in_slot`` and ``first_in_next``."""
+        # A season has some seventy slots.
+        slots = {
+            row.slot + shift
+            for row in listings.select("slot").distinct().collect()
+            for shift in (0, self.wait)
+        }
+        answers = warehouse.read(self.ANSWERS_TABLE).where(F.col("slot").isin(slots))
         is_own = F.col("is_own")
         served = F.when(is_own, F.col("slot")).otherwise(F.col("slot") - self.wait)
         return (

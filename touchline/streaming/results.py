@@ -11,7 +11,7 @@ from touchline.functions.arithmetic import sum_or_zero, sums
 from touchline.functions.parsing import parse_date
 from touchline.operators import betting, marts
 from touchline.operators.feed import MATCH_KEY, RAW_SCORE, latest_updates
-from touchline.operators.skew import salted_join
+from touchline.operators.skew import join_on, lookup_join
 from touchline.operators.staging import enrich_matches, stage, team_matches
 from touchline.sources.scratch import checkpointed
 from touchline.sources.warehouse import Warehouse
@@ -37,9 +37,8 @@ def record_results(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
         # A batch concerns few match dates, so this filter lets the scan skip nearly all stored files.
         days = [row.day for row in dated.select("day").dropna().distinct().collect()]
         nearby = warehouse.read(RESULTS_TABLE).where(F.col("day").isin(days) | F.col("day").isNull())
-        signed = signed.unionByName(
-            nearby.join(changes, MATCH_KEY, "left_semi").withColumn("sign", F.lit(-1))
-        )
+        replaced = lookup_join(nearby, changes.select(*MATCH_KEY), MATCH_KEY, "left_semi")
+        signed = signed.unionByName(replaced.withColumn("sign", F.lit(-1)))
     warehouse.replace_keys(RESULTS_TABLE, standing.sortWithinPartitions("day"), changes.select(*MATCH_KEY))
     return signed
 
@@ -48,7 +47,7 @@ def stored_rows(warehouse: Warehouse, table: str, keys: DataFrame, like: DataFra
     """The rows that a table holds for some distinct keys, in the columns of ``like``."""
     if table not in warehouse:
         return like.limit(0)
-    return salted_join(warehouse.read(table), keys, keys.columns, "left_semi").select(*like.columns)
+    return lookup_join(warehouse.read(table), keys, keys.columns, "left_semi").select(*like.columns)
 
 
 def _signed_sum(value: Column | int, name: str) -> Column:
@@ -134,10 +133,10 @@ class TeamForm(ResultView):
         candidates = self._sides(changes.where("NOT withdrawn"))
         if self.LATEST_TABLE in warehouse:
             held = stored_rows(warehouse, self.LATEST_TABLE, teams, candidates)
-            candidates = candidates.unionByName(held.join(changes, MATCH_KEY, "left_anti"))
+            candidates = candidates.unionByName(join_on(held, changes, MATCH_KEY, "left_anti"))
             bereft = self._teams(changes.where("withdrawn"))
             if not bereft.isEmpty():
-                history = salted_join(self._sides(warehouse.read(RESULTS_TABLE)), bereft, TEAM, "left_semi")
+                history = lookup_join(self._sides(warehouse.read(RESULTS_TABLE)), bereft, TEAM, "left_semi")
                 candidates = candidates.unionByName(history).distinct()
         latest = checkpointed(marts.last_n_matches(candidates))
         warehouse.replace_keys(self.LATEST_TABLE, latest, teams)
