@@ -66,4 +66,8 @@ def assert_matches_statement(result: DataFrame | pa.Table, name: str, data_dir:
     actual = actual.select([column for column in actual.column_names if column != "calculated_at"])
     types = [[(field.name, str(field.type)) for field in table.schema] for table in (actual, expected)]
     assert types[0] == types[1], f"{types[0]} is not {types[1]}"
-    assert_rows(actual, rows_of(expected))
+    try:
+        assert_rows(actual, rows_of(expected))
+    except AssertionError as error:
+        error.add_note(f"in {name}")
+        raise

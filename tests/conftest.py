@@ -1,10 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.tables import AwkwardData, write_tables
 from touchline.session import BROADCAST_BYTES, HOT_KEY_ROWS, build_session
+from touchline.sources.scratch import checkpointed
 
 
 @pytest.fixture(scope="session")
@@ -60,6 +62,27 @@ def scenario(request, spark, splitting_spark):
     return session, request.getfixturevalue(f"{request.param}_data")
 
 
+@pytest.fixture(scope="session")
+def pending_results(request, scenario):
+    """The selected tests' queries, run side by side, because one alone leaves most cores idle."""
+    tests = (test for test in request.session.items if "result" in test.fixturenames)
+    queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    pool = ThreadPoolExecutor(6)
+    yield {query: pool.submit(lambda run: checkpointed(run(*scenario)), query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(query, pending_results):
+    """What the test's ``query`` parameter returns in the current scenario."""
+    return pending_results[query].result()
+
+
+@pytest.fixture
+def data_dir(scenario):
+    return scenario[1]
+
+
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "target")

@@ -29,9 +29,10 @@ def by_fixture(predictions):
     return {row[:4]: row[4:] for row in rows}
 
 
-def test_every_later_fixture_gets_proper_probabilities(scenario):
-    _, later = split_matches(scenario[1])
-    chances = by_fixture(queries.match_outcome_model(*scenario))
+@pytest.mark.parametrize("query", [queries.match_outcome_model])
+def test_every_later_fixture_gets_proper_probabilities(result, data_dir):
+    _, later = split_matches(data_dir)
+    chances = by_fixture(result)
     assert chances.keys() == {fixture for fixture, *_ in later}
     assert all(0 < min(three) and sum(three) == pytest.approx(1) for three in chances.values())
 
@@ -47,9 +48,10 @@ def test_outcome_model_beats_the_training_shares(spark, sample_data, target):
     assert_rows(warehouse.read(training.OUTCOME_REPORT), [(len(later), loss, baseline)], tolerance=1e-4)
 
 
-def test_every_later_fixture_gets_finite_goal_forecasts(scenario):
-    _, later = split_matches(scenario[1])
-    forecasts = by_fixture(queries.goal_forecast_model(*scenario))
+@pytest.mark.parametrize("query", [queries.goal_forecast_model])
+def test_every_later_fixture_gets_finite_goal_forecasts(result, data_dir):
+    _, later = split_matches(data_dir)
+    forecasts = by_fixture(result)
     assert forecasts.keys() == {fixture for fixture, *_ in later}
     assert all(0 <= goals < np.inf for both in forecasts.values() for goals in both)
 
@@ -106,14 +108,14 @@ def test_training_rows_that_are_all_alike(spark, tmp_path):
 USABLE = "WHERE if(venue = 'home', hst BETWEEN 0 AND hsh, ast BETWEEN 0 AND ash)"
 
 
-def test_expected_goals_cover_the_usable_sides(scenario):
-    teams = queries.expected_goals_from_shots(*scenario)
+@pytest.mark.parametrize("query", [queries.expected_goals_from_shots])
+def test_expected_goals_cover_the_usable_sides(result, data_dir):
     totals = "league, team, count(*), sum(goals_for)::BIGINT"
     assert_rows(
-        teams.drop("expected_goals"),
-        finished_sides(scenario[1], "raw_matches", totals, f"{USABLE} GROUP BY ALL"),
+        result.drop("expected_goals"),
+        finished_sides(data_dir, "raw_matches", totals, f"{USABLE} GROUP BY ALL"),
     )
-    assert all(0 <= row[-1] < np.inf for row in rows_of(teams))
+    assert all(0 <= row[-1] < np.inf for row in rows_of(result))
 
 
 def test_expected_goals_are_unbiased_and_informative(spark, sample_data):
@@ -130,10 +132,10 @@ def season_cases(data_dir, table, key):
     return finished_sides(data_dir, table, columns, f"GROUP BY {key} HAVING count(*) >= 10")
 
 
-def test_season_forecasts_cover_the_long_enough_seasons(scenario):
-    teams = queries.season_points_forecast(*scenario)
-    assert_rows(teams.drop("forecast_ppm"), season_cases(scenario[1], "raw_matches", "league, team"))
-    assert all(0 <= row[-1] <= 3 for row in rows_of(teams))
+@pytest.mark.parametrize("query", [queries.season_points_forecast])
+def test_season_forecasts_cover_the_long_enough_seasons(result, data_dir):
+    assert_rows(result.drop("forecast_ppm"), season_cases(data_dir, "raw_matches", "league, team"))
+    assert all(0 <= row[-1] <= 3 for row in rows_of(result))
 
 
 def test_season_forecast_beats_the_opening_and_the_mean(spark, sample_data):

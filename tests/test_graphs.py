@@ -10,6 +10,7 @@ import pytest
 
 from tests.compare import assert_matches_statement, assert_rows, finished_sides
 from tests.tables import day_text, match, write_tables
+from touchline.concurrency import concurrently
 from touchline.operators import graph_tasks
 from touchline.plans.analysis.queries import competition_groups
 from touchline.plans.modelling.queries import elo_ratings, schedule_adjusted_ratings, win_graph_rank
@@ -72,12 +73,11 @@ RATINGS = [
 
 
 @pytest.mark.parametrize(("query", "solved"), RATINGS)
-def test_ratings_equal_a_direct_solution(scenario, query, solved):
-    assert_rows(query(*scenario), solved(scenario[1]), tolerance=1e-8)
+def test_ratings_equal_a_direct_solution(result, data_dir, query, solved):
+    assert_rows(result, solved(data_dir), tolerance=1e-8)
 
 
-@pytest.mark.parametrize(("query", "solved"), RATINGS)
-def test_a_component_too_large_for_a_task_is_solved_by_joins(spark, tmp_path, query, solved):
+def test_a_component_too_large_for_a_task_is_solved_by_joins(spark, tmp_path):
     draw = random.Random(1)
     fixtures = [*itertools.permutations("ABCDEF", 2), ("A", "Newcomer"), ("X", "Y"), ("Y", "Z")]
     days = [draw.randrange(6) if i % 2 else 3 for i in range(len(fixtures))]
@@ -91,7 +91,9 @@ def test_a_component_too_large_for_a_task_is_solved_by_joins(spark, tmp_path, qu
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS, "5")
     session.conf.set(TASK_ROWS, "20")
-    assert_rows(query(session, data_dir), solved(data_dir), tolerance=1e-8)
+    results = concurrently(session, lambda query: query(session, data_dir), [query for query, _ in RATINGS])
+    for result, (_, solved) in zip(results, RATINGS, strict=True):
+        assert_rows(result, solved(data_dir), tolerance=1e-8)
 
 
 @pytest.mark.parametrize("hot_key_rows", [20, 10_000])

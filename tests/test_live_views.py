@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_statement, rows_of
 from tests.tables import arrow_table, update
+from touchline.concurrency import concurrently
 from touchline.sources.tables import read_table, table_path
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import monitoring, results
@@ -38,31 +39,33 @@ def deliver(inbox: Path, updates) -> None:
     (inbox / f".{number}").rename(inbox / f"{number}.parquet")
 
 
-@pytest.mark.parametrize("name", VIEWS)
-def test_view_survives_disorder_and_stops(spark, awkward_data, inbox, target, monkeypatch, name):
-    odds = [read_table(spark, awkward_data, "raw_matches")] if name == "stream_upsets" else []
-    view, shuffled = VIEWS[name](*odds), pq.read_table(table_path(awkward_data, "result_feed"))
+def test_views_survive_disorder_and_stops(spark, awkward_data, inbox, tmp_path, monkeypatch):
+    shuffled = pq.read_table(table_path(awkward_data, "result_feed"))
     for start, length in ((0, 300), (300, 150), (450, None)):
         deliver(inbox, shuffled.slice(start, length))
 
-    # The second batch stops once before it is published, and once before Spark learns that it was.
-    commit, publishes_before_stopping = Warehouse.commit, [False, True]
+    # Each second batch stops once before it is published, and once before Spark learns that it was.
+    commit, publishes_before_stopping = Warehouse.commit, {name: [False, True] for name in VIEWS}
 
     def unreliable_commit(warehouse, **labels):
-        stopping = labels["batch_id"] == 1 and bool(publishes_before_stopping)
-        if not stopping or publishes_before_stopping.pop(0):
+        stops = publishes_before_stopping[Path(warehouse.root).name]
+        stopping = labels["batch_id"] == 1 and bool(stops)
+        if not stopping or stops.pop(0):
             commit(warehouse, **labels)
         if stopping:
             raise InterruptedError
 
+    def check(name):
+        odds = [read_table(spark, awkward_data, "raw_matches")] if name == "stream_upsets" else []
+        view, feed = VIEWS[name](*odds), read_feed(spark, inbox, files_per_batch=1)
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException, match="InterruptedError"):
+                drain(view, feed, tmp_path / name)
+        assert_matches_statement(drain(view, feed, tmp_path / name), name, awkward_data)
+        assert Warehouse(spark, tmp_path / name).release == 3
+
     monkeypatch.setattr(Warehouse, "commit", unreliable_commit)
-    for _ in range(2):
-        with pytest.raises(StreamingQueryException, match="InterruptedError"):
-            drain(view, read_feed(spark, inbox, files_per_batch=1), target)
-    assert_matches_statement(
-        drain(view, read_feed(spark, inbox, files_per_batch=1), target), name, awkward_data
-    )
-    assert Warehouse(spark, target).release == 3
+    concurrently(spark, check, VIEWS)
 
 
 @pytest.fixture

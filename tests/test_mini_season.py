@@ -11,6 +11,7 @@ from touchline.jobs.marts import MART_TABLES, build_marts, check_marts, read_mar
 from touchline.operators import marts, quality, reports
 from touchline.operators.staging import stage, team_matches
 from touchline.sources.catalog import parquet_relation
+from touchline.sources.database import Database
 from touchline.sources.tables import table_path
 from touchline.sources.warehouse import Warehouse
 
@@ -169,6 +170,15 @@ def test_both_sources_give_the_same_lists(spark, warehouse, snapshot, target):
     assert_rows(from_marts.where("is_default").select("name"), [("L1",), ("L2",), ("A",), ("B",)])
 
 
+def test_marts_can_be_served_from_a_database(spark, built, target):
+    database = Database(spark, "jdbc:derby:memory:mini_season;create=true")
+    assert Dashboard.open(spark, database, target).marts is None
+    for table, mart in zip(MART_TABLES, built, strict=True):
+        database.full_refresh(mart, table)
+    for served, mart in zip(Dashboard.open(spark, database, target).marts, built, strict=True):
+        assert_rows(served, rows_of(mart))
+
+
 def test_dashboard_without_sources_shows_nothing(spark, target):
     dashboard = Dashboard.open(spark, target, target)
     assert dashboard.default_view().isEmpty()

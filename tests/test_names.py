@@ -6,6 +6,8 @@ import random
 import unicodedata
 from collections import Counter, defaultdict
 
+import pytest
+
 from tests.compare import STATEMENTS, assert_rows, duck, rows_of
 from tests.tables import match, write_tables
 from touchline.plans.analysis.queries import club_honours, mended_standings
@@ -36,8 +38,9 @@ def variants_by_comparing_all_pairs(data_dir):
                 yield league, name, count, usual, -rarity, distance
 
 
-def test_variants_equal_a_comparison_of_all_pairs(scenario):
-    assert_rows(team_name_variants(*scenario), variants_by_comparing_all_pairs(scenario[1]))
+@pytest.mark.parametrize("query", [team_name_variants])
+def test_variants_equal_a_comparison_of_all_pairs(result, data_dir):
+    assert_rows(result, variants_by_comparing_all_pairs(data_dir))
 
 
 def test_variants_among_all_short_words(spark, tmp_path):
@@ -53,16 +56,17 @@ def test_variants_among_all_short_words(spark, tmp_path):
     assert_rows(team_name_variants(spark, data_dir), variants_by_comparing_all_pairs(data_dir))
 
 
-def test_mended_standings_equal_the_table_of_matches_mended_one_by_one(scenario, tmp_path):
+@pytest.mark.parametrize("query", [mended_standings])
+def test_mended_standings_equal_the_table_of_matches_mended_one_by_one(result, data_dir, tmp_path):
     usual = {
         (league, name): spelling
-        for league, name, _, spelling, *_ in variants_by_comparing_all_pairs(scenario[1])
+        for league, name, _, spelling, *_ in variants_by_comparing_all_pairs(data_dir)
     }
-    rows = duck(scenario[1], "FROM raw_matches").to_pylist()
+    rows = duck(data_dir, "FROM raw_matches").to_pylist()
     for row, column in itertools.product(rows, ("hometeam", "awayteam")):
         row[column] = usual.get((row["league"], row[column]), row[column])
     table = f"WITH clean AS ({STATEMENTS['dedupe_matches']}) FROM {expand('{clean | sides | standings}')}"
-    assert_rows(mended_standings(*scenario), rows_of(duck(write_tables(tmp_path, match_archive=rows), table)))
+    assert_rows(result, rows_of(duck(write_tables(tmp_path, match_archive=rows), table)))
 
 
 def season_in_order(season, league, *teams):
@@ -147,8 +151,9 @@ def test_renames_planted_in_the_sample_archive_are_found(spark, sample_data, tmp
     assert correct >= 0.8 * len(planted)
 
 
-def test_a_name_has_at_most_one_successor_and_one_predecessor(scenario):
-    renames = club_renames(*scenario).collect()
+@pytest.mark.parametrize("query", [club_renames])
+def test_a_name_has_at_most_one_successor_and_one_predecessor(result):
+    renames = result.collect()
     for name in ("old_name", "new_name"):
         assert len({(rename.country, rename[name]) for rename in renames}) == len(renames)
     assert all(rename.last_season[2:] == rename.first_season[:2] for rename in renames)

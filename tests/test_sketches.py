@@ -12,12 +12,13 @@ from touchline.operators.sketches import distinct_estimates
 from touchline.plans.analysis.queries import approx_distinct_teams, approx_points_quartiles
 
 
-def test_distinct_counts(scenario):
+@pytest.mark.parametrize("query", [approx_distinct_teams])
+def test_distinct_counts(result, data_dir):
     pairs = defaultdict(list)
-    for season, *pair in rows_of(duck(scenario[1], "SELECT season, hometeam, awayteam FROM match_archive")):
+    for season, *pair in rows_of(duck(data_dir, "SELECT season, hometeam, awayteam FROM match_archive")):
         pairs[season].append(tuple(pair))
         pairs[None].append(tuple(pair))
-    estimates = {season: figures for season, *figures in rows_of(approx_distinct_teams(*scenario))}
+    estimates = {season: figures for season, *figures in rows_of(result)}
     assert estimates.keys() == pairs.keys()
     for season, (n_rows, teams, pairings) in estimates.items():
         assert n_rows == len(pairs[season])
@@ -41,13 +42,14 @@ def test_stored_sketches_stay_small_and_merge_for_any_seasons(spark, target):
     assert (later.n_rows, later.teams) == (400_000, pytest.approx(250_000, rel=0.05))
 
 
-def test_quartiles(scenario):
+@pytest.mark.parametrize("query", [approx_points_quartiles])
+def test_quartiles(result, data_dir):
     values = defaultdict(list)
     teams = "GROUP BY season, league, team HAVING count(*) >= 5 ORDER BY avg(points)"
-    for season, value in finished_sides(scenario[1], "match_archive", "season, avg(points)", teams):
+    for season, value in finished_sides(data_dir, "match_archive", "season, avg(points)", teams):
         values[season].append(value)
         values[None].append(value)
-    estimates = {season: figures for season, *figures in rows_of(approx_points_quartiles(*scenario))}
+    estimates = {season: figures for season, *figures in rows_of(result)}
     assert estimates.keys() == values.keys()
     for season, (n, *quartiles) in estimates.items():
         assert n == len(values[season])

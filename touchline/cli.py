@@ -52,6 +52,8 @@ OPTIONS = {
     },
     "--every": {"help": "keep running and look this often, like '1 minute'; by default stop when caught up"},
     "--season": {"action": "append", "help": "a season to build, like 2324; by default all"},
+    "--test": {"action": "store_true", "help": "run the data tests after publishing"},
+    "--database": {"action": "store_true", "help": "read the marts that load-database has copied"},
     "--rebuild": {"action": "store_true", "help": "build published seasons again"},
     "--league": {"action": "append", "help": "a league to select; by default all"},
     "--teams": {"nargs": 2, "default": (None, None), "metavar": "TEAM", "help": "two teams to compare"},
@@ -107,12 +109,12 @@ def _ingest_report(spark, args):
     report.orderBy(report.status == "loaded", "league_code").show(args.rows, truncate=False)
 
 
-@_command("refresh", "--landing", "--target", "--run-date", "--leagues", "--environment")
+@_command("refresh", "--landing", "--target", "--run-date", "--leagues", "--environment", "--test")
 def _refresh(spark, args):
     """Run the daily job for one date: extract, validate, and publish the raw table and the marts."""
-    refresh.refresh_day(
-        spark, args.landing, args.target, args.run_date, _leagues(spark, args), args.environment
-    )
+    options = _leagues(spark, args), args.environment
+    refresh.refresh_day(spark, args.landing, args.target, args.run_date, *options)
+    return _test_marts(spark, args) if args.test else 0
 
 
 @_command("watch", "--landing", "--target", "--leagues", "--environment", "--every")
@@ -144,13 +146,12 @@ def _load_database(spark, args):
     print(f"{args.table}: {rows} rows")
 
 
-@_command("dashboard", "--target", "--snapshot", "--league", "--teams", "--rows")
+@_command("dashboard", "--target", "--snapshot", "--database", "--league", "--teams", "--rows")
 def _dashboard(spark, args):
     """Print every dashboard panel for a selection."""
     run_date = refresh.published_run(Warehouse(spark, args.target))
-    dashboard = Dashboard.open(
-        spark, args.target, args.snapshot or refresh.snapshot_path(args.target, run_date)
-    )
+    snapshot = args.snapshot or refresh.snapshot_path(args.target, run_date)
+    dashboard = Dashboard.open(spark, Database.of_session(spark) if args.database else args.target, snapshot)
     for name, panel in dashboard.panels(args.league, *args.teams).items():
         print(name)
         panel.show(args.rows, truncate=False)

@@ -68,7 +68,7 @@ def import_archive(archive: DataFrame, target: str) -> Warehouse:
     """Publish an archive, partitioned by season, unless the target has one already."""
     warehouse = Warehouse(archive.sparkSession, target)
     if ARCHIVE_TABLE not in warehouse:
-        warehouse.replace_partitions(ARCHIVE_TABLE, archive, "season")
+        warehouse.replace_partitions(ARCHIVE_TABLE, archive.hint("rebalance", "season"), "season")
         warehouse.commit()
     return warehouse
 

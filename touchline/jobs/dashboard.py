@@ -8,10 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.jobs.marts import read_marts
+from touchline.jobs.marts import MART_TABLES
 from touchline.operators import ingest, page_views, reports
 from touchline.operators.marts import Marts
 from touchline.operators.staging import enrich_matches, team_matches
+from touchline.sources.database import Database
 from touchline.sources.folder import Folder
 from touchline.sources.snapshots import has_raw_snapshot, read_raw_snapshot
 from touchline.sources.tables import literal_table
@@ -39,9 +40,9 @@ class Dashboard:
     matches: DataFrame | None
 
     @classmethod
-    def open(cls, spark: SparkSession, warehouse: str, snapshot: str) -> "Dashboard":
-        """Read a warehouse and a snapshot, which is the daily job's CSV or raw matches in Parquet."""
-        return cls(spark, _open_marts(spark, warehouse), _open_matches(spark, snapshot))
+    def open(cls, spark: SparkSession, marts: str | Database, snapshot: str) -> "Dashboard":
+        """Read the marts of a warehouse or a database, and a snapshot: the daily job's CSV, or Parquet."""
+        return cls(spark, _open_marts(spark, marts), _open_matches(spark, snapshot))
 
     def selection_lists(self) -> DataFrame | None:
         """The sidebar's leagues and teams."""
@@ -112,9 +113,10 @@ class Dashboard:
         return None if self.matches is None else team_matches(self.matches)
 
 
-def _open_marts(spark: SparkSession, warehouse: str) -> Marts | None:
+def _open_marts(spark: SparkSession, source: str | Database) -> Marts | None:
     try:
-        marts = read_marts(Warehouse(spark, warehouse))
+        read = source.scan_table if isinstance(source, Database) else Warehouse(spark, source).read
+        marts = Marts(*map(read, MART_TABLES))
         standings, *_ = [mart.take(1) for mart in marts]
     except _READ_ERRORS as error:
         log.warning("the marts cannot be read: %s", error)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.arithmetic import sums
 from touchline.models import rating_tasks
 from touchline.operators.graph import OPPONENT, TEAM, independent_parts, map_parts, with_opponent_sum
-from touchline.operators.skew import hot_keys, with_group_totals
+from touchline.operators.skew import hot_keys, join_on, with_group_totals
 from touchline.sources.scratch import checkpointed
 
 DAMPING = 0.85
@@ -36,7 +36,7 @@ def schedule_adjusted_ratings(sides: DataFrame, tolerance: float = TOLERANCE) ->
     ratings = map_parts(small, partial(rating_tasks.solve_schedule, tolerance=tolerance), "rating double")
     if oversized is not None:
         ratings = ratings.union(_solve_schedule_by_joins(oversized, tolerance))
-    return _records(links).join(ratings, TEAM).withColumnRenamed("graph", "league")
+    return join_on(_records(links), ratings, TEAM).withColumnRenamed("graph", "league")
 
 
 def _solve_schedule_by_joins(links: DataFrame, tolerance: float) -> DataFrame:
@@ -71,7 +71,7 @@ def win_graph_rank(sides: DataFrame, damping: float = DAMPING, tolerance: float
     prestige = map_parts(small, solve, "prestige double")
     if oversized is not None:
         prestige = prestige.union(_solve_prestige_by_joins(oversized, damping, tolerance))
-    teams = checkpointed(_records(links).join(prestige, TEAM).withColumnRenamed("graph", "league"))
+    teams = checkpointed(join_on(_records(links), prestige, TEAM).withColumnRenamed("graph", "league"))
     with_mean = with_group_totals(teams, ["league"], F.avg("prestige").alias("mean"))
     return with_mean.select("league", "team", "wins", (F.col("prestige") / F.col("mean")).alias("score"))
 

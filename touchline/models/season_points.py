@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.arithmetic import clamp
 from touchline.operators.ordering import first_rows, hash_first
+from touchline.operators.skew import join_on
 from touchline.operators.staging import WIN_POINTS
 from touchline.sources.scratch import checkpointed
 
@@ -28,7 +29,7 @@ def season_cases(sides: DataFrame, by: Sequence[str]) -> DataFrame:
     whole = sides.groupBy(*team).agg(F.count("*").alias("matches"), F.sum("points").alias("points"))
     early_ppm = F.col("early_points") / OPENING_MATCHES
     later_ppm = (F.col("points") - F.col("early_points")) / (F.col("matches") - OPENING_MATCHES)
-    cases = early.join(whole.where(F.col("matches") >= MIN_SEASON_MATCHES), team)
+    cases = join_on(early, whole.where(F.col("matches") >= MIN_SEASON_MATCHES), team)
     return cases.select(*team, early_ppm.alias("early_ppm"), later_ppm.alias("later_ppm"), "features")
 
 

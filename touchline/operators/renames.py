@@ -20,7 +20,7 @@ from touchline.operators.league_tables import TABLE_FIGURES
 from touchline.operators.marts import standings_rank, standings_totals
 from touchline.operators.ordering import first_rows
 from touchline.operators.reports import RELEGATION_PLACES
-from touchline.operators.skew import hot_keys, salted_join, with_group_totals
+from touchline.operators.skew import hot_keys, join_on, salted_join, with_group_totals
 from touchline.sources.scratch import checkpointed
 
 # A name with fewer matches than this in a season is taken for a misspelling, not for a club.
@@ -86,7 +86,7 @@ def _club_seasons(sides: DataFrame, leagues: DataFrame) -> DataFrame:
     main_tier = first_rows(regulars, [*_CLUB, "year"], [F.desc("matches_played"), "tier"], 1, "choice")
     meetings = with_league_details(sides.select("league_code", "team", "opponent").distinct(), leagues)
     links = checkpointed(meetings.select(placing["country"].alias("graph"), "team", "opponent"))
-    in_pyramids = main_tier.join(connected_teams(links).toDF(*_CLUB, "pyramid"), _CLUB)
+    in_pyramids = join_on(main_tier, connected_teams(links).toDF(*_CLUB, "pyramid"), _CLUB)
     placed = standings_rank(in_pyramids, _DIVISION).select(*_DIVISION, "season", "team", "rank")
     return checkpointed(with_group_totals(placed, _DIVISION, F.count("*").alias("teams")))
 
@@ -148,7 +148,7 @@ def _due_to_continue(leavers: DataFrame, seasons: DataFrame) -> DataFrame:
     following = seasons.select(*_CLUB, (F.col("year") - 1).alias("year"), tier.alias("next_tier"))
     step = F.col("next_tier") - tier
     movers = (
-        seasons.join(following, [*_CLUB, "year"], "left")
+        join_on(seasons, following, [*_CLUB, "year"], "left")
         .groupBy(*_DIVISION)
         .agg(F.count_if(step == -1).alias("up"), F.count_if(step == 1).alias("down"))
     )

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.touchline.hotKeyRows"
@@ -10,9 +9,16 @@ TASK_ROWS = "spark.touchline.taskRows"
 BROADCAST_BYTES = "spark.touchline.broadcastBytes"
 DATABASE_URL = "spark.touchline.databaseUrl"
 
-# Preferred settings. Results do not depend on them, so the library also runs in any other session.
-PREFERRED_SETTINGS = {
+# Results depend on none of the settings below, so the library also runs in any other session.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Streams and iterations run the same few hundred stages again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark broadcast by sizes that it has measured, never by estimates.
@@ -27,21 +33,18 @@ PREFERRED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Streams and iterations run the same few hundred stages again and again; keep their compiled code.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the preferred settings, overridden by ``settings``."""
-    conf = SparkConf().setAppName("touchline")
-    conf.setAll(list({**PREFERRED_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session. Preferred settings yield to ``settings`` and to those given to ``spark-submit``."""
+    builder = SparkSession.builder.appName("touchline").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in PREFERRED_SETTINGS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
