@@ -56,6 +56,12 @@ def test_a_hot_group_is_ranked_by_many_tasks(rows):
     assert largest_share_of_one_task(ranked(rows, ["key"], place=["score", "id"])) < 0.4
 
 
+def test_no_key_counts_as_small_when_too_many_are_hot_to_list(rows, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    small, others = skew.hot_keys(rows, ["key"]).separate(rows)
+    assert (small.count(), others.count()) == (0, len(ROWS))
+
+
 @pytest.mark.parametrize("offset", [-1, 1])
 def test_neighbours_reach_across_slices(rows, offset):
     expected = [

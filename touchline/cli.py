@@ -15,7 +15,7 @@ from touchline.plans.directory import all_queries
 from touchline.session import build_session
 from touchline.sources import catalog, landing
 from touchline.sources.database import Database
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import MissingTable, Warehouse
 from touchline.streaming import arrivals, monitoring, results, runner
 
 log = logging.getLogger(__name__)
@@ -218,6 +218,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
-    except ValidationError as error:
+    except (ValidationError, MissingTable) as error:
         log.error("%s", error)
         return 1

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.arithmetic import sums
 from touchline.operators.graph import OPPONENT, TEAM, with_opponent_sum
-from touchline.operators.history import FIXTURE, with_team_figures
+from touchline.operators.history import with_team_figures
 from touchline.operators.skew import hot_keys
-from touchline.operators.staging import at_home, team_matches
+from touchline.operators.staging import FIXTURE, at_home, team_matches
 from touchline.sources.scratch import checkpointed
 
 # Each factor is pulled towards 1 as if this many goals had fallen exactly as expected.

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.arithmetic import clamp
-from touchline.operators.history import FIXTURE, OUTCOME_COUNTS, match_counts, with_team_figures
+from touchline.operators.history import OUTCOME_COUNTS, match_counts, with_team_figures
 from touchline.operators.marts import FORM_LENGTH
+from touchline.operators.staging import FIXTURE
 from touchline.sources.scratch import checkpointed
 from touchline.sources.tables import literal_table
 

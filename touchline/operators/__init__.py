@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored."""
+"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored.
+
+Where an operator asks for *stored* rows, it reads them more than once: pass a table or a checkpoint.
+"""

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from touchline.functions.calendar import season_code
 from touchline.functions.parsing import is_unreadable
 from touchline.operators.ordering import hash_first
-from touchline.operators.staging import AWAY_WIN, DRAW, HOME_WIN, RESULTS, stage
+from touchline.operators.staging import AWAY_WIN, DRAW, FIXTURE, HOME_WIN, RESULTS, stage
 
 SCORE = ("home_goals", "away_goals", "result")
-FIXTURE = ("league", "match_date", "home_team", "away_team")
 
 
 def _distinct_scores() -> Column:

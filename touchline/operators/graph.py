@@ -20,6 +20,7 @@ from touchline.operators.skew import HotKeys, hot_keys, salted_join, with_group_
 from touchline.session import shuffle_width, task_rows
 from touchline.sources.scratch import checkpointed
 
+# The columns that identify either end of a link.
 TEAM = ["graph", "team"]
 OPPONENT = ["graph", "opponent"]
 

@@ -13,11 +13,9 @@ from touchline.functions.arithmetic import sums
 from touchline.operators.marts import FORM_LENGTH
 from touchline.operators.ordering import first_rows
 from touchline.operators.skew import hot_keys, lookup_join, salted_join
-from touchline.operators.staging import AWAY_WIN, DRAW, HOME_WIN
+from touchline.operators.staging import AWAY_WIN, DRAW, FIXTURE, HOME_WIN, TEAM
 from touchline.sources.scratch import checkpointed
 
-TEAM = ["league", "team"]
-FIXTURE = ["league", "match_date", "home_team", "away_team"]
 OUTCOME_COUNTS = {"home_wins": HOME_WIN, "draws": DRAW, "away_wins": AWAY_WIN}
 MATCH_COUNTS = ("matches", *OUTCOME_COUNTS, "goals")
 

@@ -91,6 +91,6 @@ def _number_in_slices(rows: DataFrame, hot: HotKeys, order: Order, name: str) ->
     sizes = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
     up_to_here = F.sum("size").over(Window.partitionBy(*by).orderBy("_slice"))
     shifts = sizes.select(*by, "_slice", (up_to_here - F.col("last")).alias("_shift"))
-    # Groups are contiguous, so there are no more shifts than hot keys plus slices.
-    shifted = join_on(sliced, shifts, [*by, "_slice"], broadcast=True)
+    # Groups are contiguous, so there are no more shifts than groups plus slices.
+    shifted = join_on(sliced, shifts, [*by, "_slice"], broadcast=hot.is_complete)
     return shifted.withColumn(name, F.col("_serial") + F.col("_shift")).drop("_slice", "_serial", "_shift")

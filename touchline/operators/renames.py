@@ -3,7 +3,7 @@
 The source has no club identifiers, and a new name need not resemble the old one. What gives a rename away
 is a name that vanishes although its club had earned another season, while an unknown name takes its place.
 
-Places are judged within a *pyramid*: the teams of a country that any chain of matches connects. That is
+Places are compared within a *pyramid*: the teams of a country that any chain of matches connects. That is
 usually all of its tiers, but each regional group of an open league is a pyramid of its own.
 """
 

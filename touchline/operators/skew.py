@@ -12,8 +12,8 @@ from touchline.functions.identifiers import quoted
 from touchline.session import broadcast_bytes, hot_key_rows, shuffle_width
 from touchline.sources.tables import literal_table
 
-# Only this many of the largest keys are split. Each further key holds under 1/10,000 of the rows, and
-# takes the ordinary path, which gives the same result.
+# Only this many of the largest keys are listed. Each further one holds under 1/10,000 of the rows, so joins
+# leave it unsalted, which gives the same result.
 MAX_HOT_KEYS = 10_000
 
 # What a field takes in a broadcast table besides its text.
@@ -33,8 +33,15 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
+    @property
+    def is_complete(self) -> bool:
+        """Whether every key that is not listed is known to be small."""
+        return len(self.pieces) < MAX_HOT_KEYS
+
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of ordinary keys, and those of hot keys."""
+        """The rows of keys that are known to be small, and all others."""
+        if not self.is_complete:
+            return rows.limit(0), rows
         marked = self._with_pieces(rows)
         return marked.where("_pieces = 1").drop("_pieces"), marked.where("_pieces > 1").drop("_pieces")
 

@@ -11,6 +11,10 @@ from touchline.functions.identifiers import surrogate_key_sql
 HOME_WIN, DRAW, AWAY_WIN = RESULTS = ("H", "D", "A")
 WIN_POINTS, DRAW_POINTS = 3, 1
 
+# The columns that identify a team, and a match however its date was spelled.
+TEAM = ["league", "team"]
+FIXTURE = ["league", "match_date", "home_team", "away_team"]
+
 # Each staged column as SQL over the raw columns. The key is taken from the date's text, not its value.
 STAGED_COLUMNS = {
     "match_id": surrogate_key_sql("date_text", "hometeam", "awayteam"),

@@ -1,6 +1,7 @@
 SELECT *,
     CASE WHEN matches_played >= 5 THEN
-        row_number() OVER (PARTITION BY league, matches_played >= 5 ORDER BY conceded_per_match, clean_sheets DESC, team)
+        row_number() OVER (PARTITION BY league, matches_played >= 5
+            ORDER BY conceded_per_match, clean_sheets DESC, team)
     END AS defence_rank
 FROM (
     SELECT league, team, count(*) AS matches_played, sum(s.goals_against)::BIGINT AS goals_against,

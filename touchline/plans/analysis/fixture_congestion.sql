@@ -3,7 +3,8 @@ days AS (SELECT DISTINCT league, match_date, unnest([home_team, away_team]) AS t
 loads AS (
     SELECT *, (
         SELECT count(*) FROM days AS earlier
-        WHERE earlier.league = days.league AND earlier.team = days.team AND days.match_date - earlier.match_date BETWEEN 1 AND 14
+        WHERE earlier.league = days.league AND earlier.team = days.team
+            AND days.match_date - earlier.match_date BETWEEN 1 AND 14
     )::INTEGER AS n
     FROM days
 )
@@ -11,6 +12,8 @@ SELECT league, home_load, away_load, count(*) AS matches, count(*) FILTER (resul
     count(*) FILTER (result = 'D') AS draws, count(*) FILTER (result = 'A') AS away_wins,
     avg(home_goals + away_goals) AS avg_goals
 FROM games
-JOIN (SELECT league, match_date, team AS home_team, n AS home_load FROM loads) USING (league, match_date, home_team)
-JOIN (SELECT league, match_date, team AS away_team, n AS away_load FROM loads) USING (league, match_date, away_team)
+JOIN (SELECT league, match_date, team AS home_team, n AS home_load FROM loads)
+    USING (league, match_date, home_team)
+JOIN (SELECT league, match_date, team AS away_team, n AS away_load FROM loads)
+    USING (league, match_date, away_team)
 GROUP BY ALL

@@ -6,7 +6,8 @@ WITH priced AS (
     FROM {raw_matches | staged | finished | sides}
 )
 SELECT league, team, count(*) AS matches, sum(priced.points)::BIGINT AS points,
-    sum((3 / odds[if(venue = 'home', 1, 3)] + 1 / odds[2]) / (1 / odds[1] + 1 / odds[2] + 1 / odds[3])) AS expected_points,
+    sum((3 / odds[if(venue = 'home', 1, 3)] + 1 / odds[2]) / (1 / odds[1] + 1 / odds[2] + 1 / odds[3]))
+        AS expected_points,
     sum(priced.points) / expected_points AS luck_ratio
 FROM priced
 WHERE odds IS NOT NULL

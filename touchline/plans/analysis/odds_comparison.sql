@@ -4,7 +4,8 @@ WITH offers AS (
     FROM {match_archive | staged | finished}
 ),
 priced AS (
-    SELECT *, 1 / h + 1 / d + 1 / a AS book, CASE least(h, d, a) WHEN h THEN 'H' WHEN d THEN 'D' ELSE 'A' END AS favourite
+    SELECT *, 1 / h + 1 / d + 1 / a AS book, CASE least(h, d, a) WHEN h THEN 'H' WHEN d THEN 'D'
+        ELSE 'A' END AS favourite
     FROM offers
     WHERE h > 1 AND d > 1 AND a > 1 AND isfinite(h) AND isfinite(d) AND isfinite(a)
 )

@@ -12,6 +12,7 @@ mutual AS (
 SELECT *,
     row_number() OVER (
         PARTITION BY league
-        ORDER BY points DESC, h2h_points DESC, h2h_goal_difference DESC, goal_difference DESC, goals_for DESC, team
+        ORDER BY points DESC, h2h_points DESC, h2h_goal_difference DESC, goal_difference DESC, goals_for DESC,
+            team
     ) AS rank
 FROM mutual

@@ -6,7 +6,8 @@ WITH teams AS (
     GROUP BY league, team
 )
 SELECT *, max(points) OVER (PARTITION BY league) - points AS points_behind,
-    1 + (SELECT count(*) FROM teams AS rival WHERE rival.league = own.league AND rival.points > own.max_points) AS best_rank,
+    1 + (SELECT count(*) FROM teams AS rival WHERE rival.league = own.league
+        AND rival.points > own.max_points) AS best_rank,
     1 + (
         SELECT count(*) FROM teams AS rival
         WHERE rival.league = own.league AND rival.team <> own.team AND rival.max_points >= own.points

@@ -1,4 +1,5 @@
-WITH first_leagues AS (SELECT DISTINCT league FROM raw_matches WHERE league <> 'Championship' ORDER BY league LIMIT 3),
+WITH first_leagues AS (SELECT DISTINCT league FROM raw_matches WHERE league <> 'Championship'
+    ORDER BY league LIMIT 3),
 teams AS (SELECT list_sort(list_distinct(list(hometeam) || list(awayteam))) AS names FROM raw_matches),
 figures AS (
     SELECT count(*) AS total_matches, avg(home_goals + away_goals) AS from_raw,

@@ -1,6 +1,7 @@
 SELECT DISTINCT update_id, league, date_text, hometeam, awayteam, published_at AS listed_at
 FROM result_feed AS listing
-WHERE NOT withdrawn AND ftr IS NULL AND date_text IS NOT NULL AND hometeam IS NOT NULL AND awayteam IS NOT NULL
+WHERE NOT withdrawn AND ftr IS NULL AND date_text IS NOT NULL AND hometeam IS NOT NULL
+    AND awayteam IS NOT NULL
     AND published_at + INTERVAL 120 HOUR < (SELECT max(published_at) FROM result_feed)
     AND NOT EXISTS (
         FROM result_feed AS answer

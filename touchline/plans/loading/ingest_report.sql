@@ -1,8 +1,10 @@
 WITH expected AS (
-    SELECT league_code, league, unnest((SELECT list(DISTINCT run_date) FROM league_files)) AS run_date FROM leagues
+    SELECT league_code, league, unnest((SELECT list(DISTINCT run_date) FROM league_files)) AS run_date
+    FROM leagues
 ),
 counted AS (
-    SELECT run_date, league_code, league, count(file_id) AS n_files, count(*) FILTER (NOT readable) AS n_unreadable,
+    SELECT run_date, league_code, league, count(file_id) AS n_files,
+        count(*) FILTER (NOT readable) AS n_unreadable,
         coalesce(sum(len(data)) FILTER (readable), 0)::BIGINT AS n_rows
     FROM expected LEFT JOIN {league_files | parsed_files} USING (run_date, league_code, league)
     GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH runs AS (
-    SELECT *, max(run_date) FILTER (run_passed) OVER (ORDER BY run_date) AS published_run FROM {league_files | run_checks}
+    SELECT *, max(run_date) FILTER (run_passed) OVER (ORDER BY run_date) AS published_run
+    FROM {league_files | run_checks}
 ),
 sizes AS (
     SELECT run_date, count(*) AS n_rows, count(DISTINCT league_code) AS n_leagues

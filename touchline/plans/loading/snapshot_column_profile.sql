@@ -10,12 +10,14 @@ filled AS (
 ),
 offered AS (
     SELECT run_date, column_name, count(*) AS n_files
-    FROM (SELECT run_date, unnest(list_distinct(header)) AS column_name FROM {league_files | parsed_files} WHERE readable)
+    FROM (SELECT run_date, unnest(list_distinct(header)) AS column_name FROM {league_files | parsed_files}
+        WHERE readable)
     GROUP BY ALL
 )
 SELECT run_date, column_name, lower(column_name) AS stored_name, n_files,
     coalesce(filled.n_values, 0) AS n_values, coalesce(n_rows, 0) - coalesce(filled.n_values, 0) AS n_nulls,
-    CASE WHEN NOT numbers THEN 'string' WHEN integers AND n_nulls = 0 THEN 'bigint' ELSE 'double' END AS inferred_type
+    CASE WHEN NOT numbers THEN 'string' WHEN integers AND n_nulls = 0 THEN 'bigint'
+        ELSE 'double' END AS inferred_type
 FROM offered
 LEFT JOIN filled USING (run_date, column_name)
 LEFT JOIN (SELECT run_date, count(*) AS n_rows FROM lines GROUP BY run_date) USING (run_date)

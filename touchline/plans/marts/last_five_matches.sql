@@ -7,5 +7,6 @@ SELECT here.league, here.team, here.match_number, here.match_date, here.venue, h
     sum(older.goal_diff)::BIGINT AS goal_diff_from_here
 FROM kept AS here
 JOIN kept AS older
-    ON older.league = here.league AND older.team IS NOT DISTINCT FROM here.team AND older.match_number >= here.match_number
+    ON older.league = here.league AND older.team IS NOT DISTINCT FROM here.team
+        AND older.match_number >= here.match_number
 GROUP BY ALL

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.jobs import training
 from touchline.models import elo, goals, outcomes, ratings, season_points, shots, styles
-from touchline.operators.history import FIXTURE
+from touchline.operators.staging import FIXTURE
 from touchline.plans.inputs import ARCHIVE, finished, finished_sides
 from touchline.sources.scratch import scratch_folder
 from touchline.sources.tables import read_table

@@ -1,5 +1,6 @@
 WITH pairings AS (
-    SELECT season, league, hometeam, awayteam, count(*) AS n FROM match_archive WHERE hometeam <> awayteam GROUP BY ALL
+    SELECT season, league, hometeam, awayteam, count(*) AS n FROM match_archive WHERE hometeam <> awayteam
+    GROUP BY ALL
 )
 SELECT p.season, p.league,
     list_unique(list(p.hometeam) || list(p.awayteam))::BIGINT AS teams,
@@ -11,5 +12,6 @@ SELECT p.season, p.league,
     missing_pairings = 0 AND repeated_pairings = 0 AS complete
 FROM pairings AS p
 LEFT JOIN pairings AS back
-    ON back.season = p.season AND back.league = p.league AND back.hometeam = p.awayteam AND back.awayteam = p.hometeam
+    ON back.season = p.season AND back.league = p.league AND back.hometeam = p.awayteam
+        AND back.awayteam = p.hometeam
 GROUP BY p.season, p.league

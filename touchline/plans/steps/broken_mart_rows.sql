@@ -8,7 +8,8 @@ cells AS (
     FROM {tested | standings}
     UNION ALL
     SELECT 'team_form', league, team,
-        MAP {'team': team IS NULL, 'form_last_5': form_last_5 IS NULL, 'points_last_5': points_last_5 IS NULL},
+        MAP {'team': team IS NULL, 'form_last_5': form_last_5 IS NULL,
+            'points_last_5': points_last_5 IS NULL},
         'points_last_5', if(points_last_5 NOT BETWEEN 0 AND 15, points_last_5, NULL)
     FROM {tested | form}
     UNION ALL
@@ -18,7 +19,8 @@ cells AS (
         'total_goals', if(total_goals < 0, total_goals, NULL)
     FROM {tested | scorers}
 )
-SELECT model, 'not_null' AS test, unnest([cell.key FOR cell IN map_entries(missing) IF cell.value]) AS column_name,
+SELECT model, 'not_null' AS test,
+    unnest([cell.key FOR cell IN map_entries(missing) IF cell.value]) AS column_name,
     league, team, NULL::BIGINT AS bad_value
 FROM cells
 UNION ALL

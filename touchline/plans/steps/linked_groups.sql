@@ -1,6 +1,7 @@
 -- Each named team of some raw matches, with the group of teams that it is linked with.
 WITH RECURSIVE links AS (
-    SELECT DISTINCT league, unnest([hometeam, awayteam]) AS team, unnest([awayteam, hometeam]) AS opponent FROM {input}
+    SELECT DISTINCT league, unnest([hometeam, awayteam]) AS team, unnest([awayteam, hometeam]) AS opponent
+    FROM {input}
 ),
 reach AS (
     SELECT league, team, team AS reached FROM links WHERE team IS NOT NULL

@@ -2,7 +2,8 @@
 WITH wanted AS (
     SELECT file_id, run_date, league_code, league,
         strftime(fetched_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') AS extracted_at,
-        [line FOR line IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', '') || chr(10), '\r?\n') IF line <> ''] AS lines
+        [line FOR line IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', '') || chr(10), '\r?\n')
+            IF line <> ''] AS lines
     FROM {input} JOIN leagues USING (league_code)
     WHERE season = strftime(run_date - INTERVAL 7 MONTH, '%y') || strftime(run_date + INTERVAL 5 MONTH, '%y')
 ),

@@ -2,8 +2,10 @@
 SELECT league, team, matches_played, total AS total_goals,
     sign(total) * ((200 * abs(total) + known) // (2 * known)) / 100 AS goals_per_match,
     home AS home_goals, away AS away_goals,
-    sign(home * total) * ((2000 * abs(home) + abs(total)) // nullif(2 * abs(total), 0)) / 10 AS home_goals_pct,
-    sign(away * total) * ((2000 * abs(away) + abs(total)) // nullif(2 * abs(total), 0)) / 10 AS away_goals_pct,
+    sign(home * total) * ((2000 * abs(home) + abs(total)) // nullif(2 * abs(total), 0)) / 10
+        AS home_goals_pct,
+    sign(away * total) * ((2000 * abs(away) + abs(total)) // nullif(2 * abs(total), 0)) / 10
+        AS away_goals_pct,
     max_goals_in_match, high_scoring_matches,
     row_number() OVER (
         PARTITION BY league ORDER BY total DESC NULLS FIRST, total / known DESC NULLS FIRST, team NULLS LAST

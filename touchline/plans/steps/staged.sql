@@ -1,7 +1,8 @@
 -- Raw rows with the staged columns added.
 WITH parts AS (
     SELECT *,
-        regexp_extract(date_text, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|19[0-9]{2}|20[0-9]{2})$', ['d', 'm', 'y']) AS dmy,
+        regexp_extract(date_text, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|19[0-9]{2}|20[0-9]{2})$',
+            ['d', 'm', 'y']) AS dmy,
         try_cast(dmy['y'] AS INTEGER) AS written_year
     FROM {input}
 )
@@ -16,7 +17,9 @@ SELECT * EXCLUDE (dmy, written_year),
     )) AS match_date,
     hometeam AS home_team,
     awayteam AS away_team,
-    round_even(try_cast(regexp_extract(fthg, '^ *(-?[0-9]{1,3}(\.[0-9]+)?) *$', 1) AS DOUBLE), 0)::INTEGER AS home_goals,
-    round_even(try_cast(regexp_extract(ftag, '^ *(-?[0-9]{1,3}(\.[0-9]+)?) *$', 1) AS DOUBLE), 0)::INTEGER AS away_goals,
+    round_even(try_cast(regexp_extract(fthg, '^ *(-?[0-9]{1,3}(\.[0-9]+)?) *$', 1) AS DOUBLE), 0)::INTEGER
+        AS home_goals,
+    round_even(try_cast(regexp_extract(ftag, '^ *(-?[0-9]{1,3}(\.[0-9]+)?) *$', 1) AS DOUBLE), 0)::INTEGER
+        AS away_goals,
     ftr AS result
 FROM parts

@@ -5,5 +5,6 @@ FROM {match_archive | staged}
 WHERE match_date IS NOT NULL AND home_team IS NOT NULL AND away_team IS NOT NULL
 WINDOW fixture AS (PARTITION BY league, match_date, home_team, away_team)
 QUALIFY row_number() OVER (
-    fixture ORDER BY extracted_at DESC, home_goals DESC NULLS LAST, away_goals DESC NULLS LAST, result DESC NULLS LAST, season DESC
+    fixture ORDER BY extracted_at DESC, home_goals DESC NULLS LAST, away_goals DESC NULLS LAST,
+    result DESC NULLS LAST, season DESC
 ) = 1

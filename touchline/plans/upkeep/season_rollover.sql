@@ -3,7 +3,8 @@ SELECT season, league_code, count(*) FILTER (fate <> 'deleted') AS n_rows,
     max(extracted_at) FILTER (fate <> 'deleted') AS last_extracted_at
 FROM (
     SELECT season, league_code, extracted_at,
-        if(season = '2425' AND league_code IN (SELECT league_code FROM raw_matches), 'deleted', 'kept') AS fate
+        if(season = '2425' AND league_code IN (SELECT league_code FROM raw_matches), 'deleted', 'kept')
+            AS fate
     FROM match_archive
     UNION ALL
     SELECT '2425', league_code, extracted_at, 'inserted' FROM raw_matches

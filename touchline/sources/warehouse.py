@@ -188,9 +188,11 @@ class Warehouse:
         table.folders.append(new_rows)
         table.replaced_keys.append(new_keys)
         # What decides how to join with the keys is measured now, so that no reader has to.
+        limit = broadcast_bytes(self.spark)
+        uncounted = table.folders if table.key_bytes <= limit else [new_rows]
         table.key_bytes += size_in_memory(self._scan(name, [new_keys], keys.schema))
-        uncounted = self._scan(name, table.folders if layer == 1 else [new_rows], keys.schema)
-        table.hot_keys += hot_keys(uncounted, table.key).pieces.items()
+        if table.key_bytes > limit:
+            table.hot_keys += hot_keys(self._scan(name, uncounted, keys.schema), table.key).pieces.items()
         if layer >= MAX_LAYERS:
             self.replace(name, self.read(name))
 

@@ -12,13 +12,12 @@ from touchline.functions.parsing import parse_date
 from touchline.operators import betting, marts
 from touchline.operators.feed import MATCH_KEY, RAW_SCORE, latest_updates
 from touchline.operators.skew import join_on, lookup_join
-from touchline.operators.staging import enrich_matches, stage, team_matches
+from touchline.operators.staging import TEAM, enrich_matches, stage, team_matches
 from touchline.sources.scratch import checkpointed
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.runner import LiveView
 
 RESULTS_TABLE = "standing_results"
-TEAM = ["league", "team"]
 
 
 class ResultView(LiveView):
