@@ -16,7 +16,7 @@ STATEMENTS = all_statements()
 
 def duck(data_dir: str | Path, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             path = Path(table_path(data_dir, name))

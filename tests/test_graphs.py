@@ -96,6 +96,23 @@ def test_a_component_too_large_for_a_task_is_solved_by_joins(spark, tmp_path):
         assert_rows(result, solved(data_dir), tolerance=1e-8)
 
 
+def test_elo_is_carried_between_seasons_whose_groups_are_redrawn(spark, tmp_path):
+    draw = random.Random(2)
+    groups = {"01": ["AB"], "02": ["BI"], "03": ["ABC", "DEF", "GHI"], "04": ["ADG", "BEH", "CFI"]}
+    rows = [
+        match(*teams, draw.randrange(3), draw.randrange(3), f"{day}/9/{year}")
+        for year, season in groups.items()
+        for group in season
+        for day, teams in enumerate(itertools.permutations(group, 2), 1)
+    ]
+    leagues = [{"league_code": "L1", "league": "L1", "country": "Woodland"}]
+    data_dir = write_tables(tmp_path, match_archive=rows, leagues=leagues)
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS, "15")
+    session.conf.set(TASK_ROWS, "20")
+    assert_rows(elo_ratings(session, data_dir), replayed_elo(data_dir), tolerance=1e-8)
+
+
 @pytest.mark.parametrize("hot_key_rows", [20, 10_000])
 def test_groups_follow_long_chains_and_hubs(spark, tmp_path, hot_key_rows):
     chain = [match(f"Link {i:03d}", f"Link {i + 1:03d}") for i in range(150) if i != 100]

@@ -1,4 +1,9 @@
-"""Elo ratings through each club's whole history."""
+"""Elo ratings through each club's whole history.
+
+Dates have to be taken in order, so the work is spread over groups of clubs that do not meet. A group whose
+history is too long for a task is cut in time, and the ratings are handed from one period to the next. Within
+one season it usually falls apart into divisions and regions; within one date, order does not matter at all.
+"""
 
 from functools import partial
 
@@ -6,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.arithmetic import sums
+from touchline.functions.calendar import season_start_year
 from touchline.models import rating_tasks
 from touchline.operators.graph import OPPONENT, TEAM, independent_parts, map_parts
 from touchline.operators.history import with_league_details
-from touchline.operators.skew import hot_keys, lookup_join, salted_join
+from touchline.operators.skew import lookup_join
 from touchline.session import task_rows
 from touchline.sources.scratch import checkpointed, scratch_folder
 from touchline.sources.tables import literal_table
@@ -24,17 +30,17 @@ SCALE = 400.0
 def elo_ratings(sides: DataFrame, leagues: DataFrame) -> DataFrame:
     """Each club's final and peak rating within its country, carried across seasons and divisions.
 
-    All matches of a date use the ratings from before that date. Dates have to be taken in order, so the
-    work is spread over the groups of clubs that never meet one another.
+    All matches of a date use the ratings from before that date.
     """
-    day = F.unix_date("match_date").alias("day")
-    score = F.sum(F.col("win") + F.col("draw") / 2).alias("score")
-    meetings = sides.groupBy("league_code", day, "team", "opponent").agg(F.count("*").alias("matches"), score)
+    dated = sides.withColumns({"day": F.unix_date("match_date"), "season": season_start_year("match_date")})
+    meetings = dated.groupBy("league_code", "season", "day", "team", "opponent").agg(
+        F.count("*").alias("matches"), F.sum(F.col("win") + F.col("draw") / 2).alias("score")
+    )
     located = with_league_details(meetings, leagues).dropna(subset="country").drop("league_code", "tier")
     small, oversized = independent_parts(checkpointed(located.withColumnRenamed("country", "graph")))
     ratings = _replay(small.withColumn("start", F.lit(START_RATING)))
     if oversized is not None:
-        ratings = ratings.union(_replay_in_periods(oversized, ratings.limit(0)))
+        ratings = ratings.union(_replay_in_periods(oversized, ratings.limit(0), "season"))
     return ratings.withColumnRenamed("graph", "country")
 
 
@@ -43,49 +49,58 @@ def _replay(games: DataFrame) -> DataFrame:
     return map_parts(games, replay, "matches bigint, rating double, peak_rating double")
 
 
-def _replay_in_periods(games: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Replay histories that are too long for a task in periods that fit, handing on the ratings."""
+def _replay_in_periods(games: DataFrame, ratings: DataFrame, unit: str) -> DataFrame:
+    """Advance ``ratings`` through oversized parts, in periods of whole values of ``season`` or ``day``."""
     spark = games.sparkSession
-    period_of, crowded = _periods(games)
-    calendar = literal_table(spark, list(period_of.items()), "day int, period int")
+    period_of, crowded = _periods(games, unit)
+    calendar = literal_table(spark, list(period_of.items()), f"{unit} int, period int")
     folder = scratch_folder(spark, "elo-periods")
-    in_periods = lookup_join(games, calendar, ["day"])
+    in_periods = lookup_join(games, calendar, [unit])
     in_periods.hint("rebalance", "period").write.parquet(folder, partitionBy="period")
     for period in sorted(set(period_of.values())):
         current = spark.read.schema(games.schema).parquet(f"{folder}/period={period}")
-        started = _with_rating(current, current, ratings, TEAM, "start")
-        if period in crowded:
-            played = _play_one_day(_with_rating(started, current, ratings, OPPONENT, "opponent_start"))
+        if period not in crowded:
+            ratings = _followed_by(ratings, _replay(_with_rating(current, ratings, TEAM, "start")))
+        elif unit == "season":
+            ratings = _play_one_season(current, ratings)
         else:
-            played = _replay(started)
-        both = ratings.withColumn("is_new", F.lit(False)).union(played.withColumn("is_new", F.lit(True)))
-        latest, peak = F.max_by("rating", "is_new").alias("rating"), F.max("peak_rating").alias("peak_rating")
-        ratings = checkpointed(both.groupBy(*TEAM).agg(*sums("matches"), latest, peak))
+            ratings = _play_one_day(current, ratings)
     return ratings
 
 
-def _periods(games: DataFrame) -> tuple[dict[int, int], set[int]]:
-    """Each day's period, named by its first day, and the days that are too large for a task on their own."""
+def _periods(games: DataFrame, unit: str) -> tuple[dict[int, int], set[int]]:
+    """The period of each season or day, named by its first, and those that are too large even alone."""
     limit = task_rows(games.sparkSession)
     # One row per date between 1900 and 2099 at most.
-    sizes = games.groupBy("day", "part").count().groupBy("day").agg(F.max("count")).collect()
+    sizes = games.groupBy(unit, "part").count().groupBy(unit).agg(F.max("count")).collect()
     period_of, period, filled = {}, None, limit
-    for day, size in sorted(sizes):
+    for time, size in sorted(sizes):
         if filled + size > limit:
-            period, filled = day, 0
-        period_of[day], filled = period, filled + size
-    return period_of, {day for day, size in sizes if size > limit}
+            period, filled = time, 0
+        period_of[time], filled = period, filled + size
+    return period_of, {time for time, size in sizes if size > limit}
 
 
-def _with_rating(
-    rows: DataFrame, games: DataFrame, ratings: DataFrame, key: list[str], name: str
-) -> DataFrame:
-    known = ratings.select(*TEAM, "rating").toDF(*key, name)
-    return salted_join(rows, known, key, "left", hot=hot_keys(games, key)).fillna(START_RATING, [name])
+def _play_one_season(games: DataFrame, ratings: DataFrame) -> DataFrame:
+    small, oversized = independent_parts(games.drop("part"))
+    ratings = _followed_by(ratings, _replay(_with_rating(small, ratings, TEAM, "start")))
+    return ratings if oversized is None else _replay_in_periods(oversized, ratings, "day")
 
 
-def _play_one_day(games: DataFrame) -> DataFrame:
-    """A single date has no order within it, so it is a plain aggregation."""
+def _play_one_day(games: DataFrame, ratings: DataFrame) -> DataFrame:
+    rated = _with_rating(_with_rating(games, ratings, TEAM, "start"), ratings, OPPONENT, "opponent_start")
     expected = 1 / (1 + F.pow(10.0, (F.col("opponent_start") - F.col("start")) / SCALE))
     rating = F.max("start") + F.sum(K_FACTOR * (F.col("score") - F.col("matches") * expected))
-    return games.groupBy(*TEAM).agg(*sums("matches"), rating.alias("rating"), rating.alias("peak_rating"))
+    played = rated.groupBy(*TEAM).agg(*sums("matches"), rating.alias("rating"), rating.alias("peak_rating"))
+    return _followed_by(ratings, played)
+
+
+def _with_rating(games: DataFrame, ratings: DataFrame, key: list[str], name: str) -> DataFrame:
+    known = ratings.select(*TEAM, "rating").toDF(*key, name)
+    return lookup_join(games, known, key, "left").fillna(START_RATING, [name])
+
+
+def _followed_by(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    both = earlier.withColumn("is_later", F.lit(False)).union(later.withColumn("is_later", F.lit(True)))
+    latest, peak = F.max_by("rating", "is_later").alias("rating"), F.max("peak_rating").alias("peak_rating")
+    return checkpointed(both.groupBy(*TEAM).agg(*sums("matches"), latest, peak))

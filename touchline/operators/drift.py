@@ -7,7 +7,6 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.csv_text import field_value
 from touchline.operators.ingest import data_rows
 from touchline.operators.staging import stage
 from touchline.sources.tables import literal_table
@@ -31,7 +30,7 @@ def column_profile(lines: DataFrame, files: DataFrame) -> DataFrame:
     width = F.when(value.rlike(_INTEGER), 0).when(value.rlike(_NUMBER), 1).otherwise(2)
     values = (
         rows.select("run_date", "names", F.posexplode("fields").alias("place", "value"))
-        .where(field_value(value).isNotNull())
+        .where(value.isNotNull())
         .groupBy("run_date", F.get("names", "place").alias("column_name"))
         .agg(F.count("*").alias("n_values"), F.max(width).alias("width"))
     )

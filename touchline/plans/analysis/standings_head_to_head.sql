@@ -5,8 +5,8 @@ mutual AS (
         sum(if(rival.points = own.points, games.points, 0))::BIGINT AS h2h_points,
         sum(if(rival.points = own.points, games.goal_diff, 0))::BIGINT AS h2h_goal_difference
     FROM games
-    JOIN totals AS own ON own.league = games.league AND own.team = games.team
-    JOIN totals AS rival ON rival.league = games.league AND rival.team = games.opponent
+    JOIN totals AS own ON [own.league, own.team] = [games.league, games.team]
+    JOIN totals AS rival ON [rival.league, rival.team] = [games.league, games.opponent]
     GROUP BY ALL
 )
 SELECT *,

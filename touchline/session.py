@@ -26,6 +26,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Join by hashing instead of sorting wherever the measured partitions of one side are small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Results compress very well, so even a small shuffle partition is worth a task of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A landing folder holds very many small files; the default cost packs only 32 into a task.
     "spark.sql.files.openCostInBytes": "256k",
     # No update is ever too late to count, so stream state never expires and has to live off the heap.
