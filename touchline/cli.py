@@ -51,6 +51,7 @@ OPTIONS = {
         "help": "decides the marts' schema",
     },
     "--every": {"help": "keep running and look this often, like '1 minute'; by default stop when caught up"},
+    "--batch-files": {"type": int, "help": "the most feed files to take into one micro-batch"},
     "--season": {"action": "append", "help": "a season to build, like 2324; by default all"},
     "--test": {"action": "store_true", "help": "run the data tests after publishing"},
     "--database": {"action": "store_true", "help": "read the marts that load-database has copied"},
@@ -177,18 +178,19 @@ def _merge_feed(spark, args):
     corrections.merge_updates(spark.read.parquet(args.feed), args.target)
 
 
-@_command("follow", "view", "--feed", "--target", "--every")
+@_command("follow", "view", "--feed", "--target", "--every", "--batch-files")
 def _follow(spark, args):
     """Keep a live view of the feed current."""
-    feed = runner.read_feed(spark, args.feed)
+    feed = runner.read_feed(spark, args.feed, args.batch_files)
     runner.follow(LIVE_VIEWS[args.view](), feed, args.target, args.every).awaitTermination()
 
 
-@_command("follow-upsets", "--raw", "--feed", "--target", "--every")
+@_command("follow-upsets", "--raw", "--feed", "--target", "--every", "--batch-files")
 def _follow_upsets(spark, args):
     """Keep the list of upsets current, by the odds of some raw matches."""
     view = results.Upsets(spark.read.parquet(args.raw))
-    runner.follow(view, runner.read_feed(spark, args.feed), args.target, args.every).awaitTermination()
+    feed = runner.read_feed(spark, args.feed, args.batch_files)
+    runner.follow(view, feed, args.target, args.every).awaitTermination()
 
 
 @_command("show", "table", "--target", "--rows")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.concurrency import concurrently
 from touchline.jobs.dashboard import Dashboard
-from touchline.jobs.marts import publish_marts
+from touchline.jobs.marts import publish_marts, stage_from
 from touchline.operators import marts, page_views, reports
 from touchline.operators.staging import team_matches
 from touchline.plans.inputs import CURRENT, all_sides, dashboard_matches
@@ -21,7 +21,8 @@ def dashboard_default_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the dashboard opens with when it has both its sources, and when it lacks either."""
     snapshot, nowhere = table_path(data_dir, CURRENT), scratch_folder(spark, "missing")
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    publish_marts(warehouse, parquet_relation(spark, snapshot))
+    stage_from(warehouse, parquet_relation(spark, snapshot))
+    publish_marts(warehouse)
     sources = {
         "both": (warehouse.root, snapshot),
         "raw_only": (nowhere, snapshot),
