@@ -78,6 +78,12 @@ def league_standings(
     return standings_rank(standings_totals(sides, by), by).withColumn("calculated_at", run_time(as_of))
 
 
+def leading_teams(sides: DataFrame, n: int, by: Sequence[str] = LEAGUE) -> DataFrame:
+    """The first ``n`` rows of each table, without ranking the rest."""
+    leaders = first_rows(standings_totals(sides, by), by, table_order(), n, "rank")
+    return leaders.withColumn("rank", F.col("rank").cast("long"))
+
+
 def _scoring(high: int = HIGH_SCORING_GOALS) -> list[Column]:
     goals = F.col("goals_for")
     return [
@@ -100,6 +106,10 @@ def _scoring_orders() -> dict[str, list[Column]]:
     return {"league_rank": best_first("total_goals", mean), "efficiency_rank": best_first(mean)}
 
 
+def _goals_per_match() -> Column:
+    return rounded_ratio("total_goals", "scored_matches", places=2)
+
+
 def _scoring_profile(places: DataFrame, by: Sequence[str], as_of: dt.datetime | None) -> DataFrame:
     has_average = F.col("matches_played") >= MIN_MATCHES_FOR_AVERAGE
     return places.select(
@@ -107,7 +117,7 @@ def _scoring_profile(places: DataFrame, by: Sequence[str], as_of: dt.datetime |
         "team",
         "matches_played",
         "total_goals",
-        rounded_ratio("total_goals", "scored_matches", places=2).alias("goals_per_match"),
+        _goals_per_match().alias("goals_per_match"),
         "home_goals",
         "away_goals",
         rounded_ratio("home_goals", "total_goals", places=1, scale=100).alias("home_goals_pct"),
@@ -128,6 +138,13 @@ def top_scorers(sides: DataFrame, by: Sequence[str] = LEAGUE, as_of: dt.datetime
     return _scoring_profile(ranked(goal_stats(sides, by), by, **_scoring_orders()), by, as_of)
 
 
+def leading_scorers(sides: DataFrame, n: int, by: Sequence[str] = LEAGUE) -> DataFrame:
+    """The ``goal_stats`` of the first ``n`` teams by ``league_rank``, without ranking the rest."""
+    leaders = first_rows(goal_stats(sides, by), by, _scoring_orders()["league_rank"], n, "league_rank")
+    rank = F.col("league_rank").cast("long")
+    return leaders.withColumns({"league_rank": rank, "goals_per_match": _goals_per_match()})
+
+
 def last_n_matches(sides: DataFrame, by: Sequence[str] = LEAGUE, n: int = FORM_LENGTH) -> DataFrame:
     """Each team's latest ``n`` sides, numbered in ``match_number``. Undated ones count as the newest."""
     ties = map(F.asc_nulls_last, ("match_id", "venue", "form_result", "goals_for", "goals_against"))

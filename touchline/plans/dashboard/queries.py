@@ -55,8 +55,8 @@ def kpis_from_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standings_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaders of the first three leagues of each page view."""
-    standings = marts.league_standings(all_sides(spark, data_dir))
-    return page_views.standings_preview(_requests(spark, data_dir), standings)
+    leaders = marts.leading_teams(all_sides(spark, data_dir), page_views.PREVIEW_TEAMS)
+    return page_views.standings_preview(_requests(spark, data_dir), leaders)
 
 
 def table_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +77,12 @@ def points_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_scoring_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorers page: each league's fifteen highest-scoring teams."""
-    return reports.top_scoring_teams(marts.top_scorers(all_sides(spark, data_dir)))
+    return reports.top_scoring_teams(_leading_scorers(spark, data_dir))
 
 
 def venue_goal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each league's fifteen highest-scoring teams score: at home or away."""
-    return reports.venue_goal_split(marts.top_scorers(all_sides(spark, data_dir)))
+    return reports.venue_goal_split(_leading_scorers(spark, data_dir))
 
 
 def goals_trend_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +124,7 @@ def recent_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "dashboard_requests")
+
+
+def _leading_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.leading_scorers(all_sides(spark, data_dir), reports.TOP_SCORING_TEAMS)
