@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import os
 import random
 import unicodedata
 from collections import Counter, defaultdict
@@ -10,12 +11,17 @@ import pytest
 
 from tests.compare import STATEMENTS, assert_rows, duck, rows_of
 from tests.tables import match, write_tables
+from touchline.operators.spelling import LONG_NAME
 from touchline.plans.analysis.queries import club_honours, mended_standings
 from touchline.plans.directory import expand
 from touchline.plans.quality.queries import club_renames, team_name_variants
 
 
 def edit_distance(a, b):
+    for _ in ("start", "end"):
+        # Neither a shared start nor reversing both texts changes the distance.
+        shared = len(os.path.commonprefix([a, b]))
+        a, b = a[shared:][::-1], b[shared:][::-1]
     row = list(range(len(b) + 1))
     for i, left in enumerate(a, 1):
         above, row = row, [i]
@@ -56,6 +62,20 @@ def test_variants_among_all_short_words(spark, tmp_path):
     assert_rows(team_name_variants(spark, data_dir), variants_by_comparing_all_pairs(data_dir))
 
 
+@pytest.mark.parametrize("before, after", [(LONG_NAME - 2, 0), (0, LONG_NAME - 2), (5_000, 5_000)])
+def test_variants_among_long_names(splitting_spark, tmp_path, before, after):
+    names = [
+        "x" * before + "".join(letters) + "y" * after
+        for length in range(4)
+        for letters in itertools.product("aB\N{GRINNING FACE}", repeat=length)
+    ]
+    rows = [match(name, None) for i, name in enumerate(names) for _ in range([1, 2, 3, 9, 1][i % 5])]
+    data_dir = write_tables(tmp_path, raw_matches=rows)
+    expected = list(variants_by_comparing_all_pairs(data_dir))
+    assert expected
+    assert_rows(team_name_variants(splitting_spark, data_dir), expected)
+
+
 @pytest.mark.parametrize("query", [mended_standings])
 def test_mended_standings_equal_the_table_of_matches_mended_one_by_one(result, data_dir, tmp_path):
     usual = {

@@ -5,19 +5,26 @@ character or none. Only the commonest name of a gap can be anyone's usual spelli
 finds every answer without ever forming pairs of names.
 """
 
+import hashlib
 import unicodedata
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import salted_join
+from touchline.operators.ordering import ranked
+from touchline.operators.skew import join_on, salted_join
 from touchline.session import shuffle_width
 from touchline.sources.scratch import checkpointed
 
 # A spelling is the usual one if it is at least this many times as common as the other.
 USUAL_FACTOR = 3
 
+# Spelling out a name's gaps costs the square of its length, so from this length on they are hashed instead.
+LONG_NAME = 500
+
 _FORM = ["league", "folded"]
 
 
@@ -49,7 +56,14 @@ def team_name_variants(sides: DataFrame, factor: int = USUAL_FACTOR) -> DataFram
             *(F.when(-F.col(f"{best}.rarity") >= needed, F.col(best)) for best in ("same", "near"))
         )
 
-    doubtful = forms.join(_commonest_nearby(forms, factor), _FORM, "left").where(usual("fewest").isNotNull())
+    # The two ranges of length overlap, so two names within an edit are always in one of them together.
+    nearby = _commonest_nearby(forms.where(F.length("folded") <= LONG_NAME), factor)
+    long_forms = forms.where(F.length("folded") >= LONG_NAME)
+    if not long_forms.isEmpty():
+        both = nearby.union(_commonest_nearby_long(long_forms))
+        nearby = both.groupBy(*_FORM).agg(F.min("near").alias("near"))
+
+    doubtful = forms.join(nearby, _FORM, "left").where(usual("fewest").isNotNull())
     return (
         salted_join(spellings, doubtful, _FORM)
         .withColumn("usual", usual("appearances"))
@@ -95,3 +109,35 @@ def _commonest_nearby(forms: DataFrame, factor: int) -> DataFrame:
         .groupBy(*_FORM)
         .agg(F.min("near").alias("near"))
     )
+
+
+def _commonest_nearby_long(forms: DataFrame) -> DataFrame:
+    """``_commonest_nearby`` in time and space that are linear in the names' length.
+
+    A form travels as its ``place`` in its league's order of commonness, and a gap as the digests of the
+    text on either side of it, each of which extends the previous digest by one character.
+    """
+
+    def gaps_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def extend(digest: bytes, character: str) -> bytes:
+            return hashlib.blake2b(digest + character.encode(), digest_size=16).digest()
+
+        for batch in batches:
+            for league, place, text in batch.itertuples(index=False):
+                heads = list(accumulate(text, extend, initial=bytes(16)))
+                tails = list(accumulate(reversed(text), extend, initial=bytes(16)))[::-1]
+                gaps = [head + tail for hole in (0, 1) for head, tail in zip(heads, tails[hole:])]
+                yield pd.DataFrame({"league": league, "place": place, "gap": gaps})
+
+    placed = ranked(forms, ["league"], place=["same"])
+    spread = placed.select("league", "place", "folded").repartition(shuffle_width(forms.sparkSession), *_FORM)
+    nearest = checkpointed(
+        spread.mapInPandas(gaps_of, "league string, place bigint, gap binary")
+        .withColumn("best", F.min("place").over(Window.partitionBy("gap", "league")))
+        .where("best < place")
+        .groupBy("league", "place")
+        .agg(F.min("best").alias("best"))
+    )
+    entries = placed.select("league", F.col("place").alias("best"), F.col("same").alias("near"))
+    named = salted_join(nearest, entries, ["league", "best"])
+    return join_on(named, placed, ["league", "place"]).select(*_FORM, "near")
