@@ -171,14 +171,9 @@ class OverdueResults(LiveView):
         return overdue.select("update_id", *MATCH_KEY, F.col("published_at").alias("listed_at"))
 
     def _answers_around(self, warehouse: Warehouse, listings: DataFrame) -> DataFrame:
-        """By match and slot, for the listings' slots: ``last_in_slot`` and ``first_in_next``."""
-        # A season has some seventy slots.
-        slots = {
-            row.slot + shift
-            for row in listings.select("slot").distinct().collect()
-            for shift in (0, self.wait)
-        }
-        answers = warehouse.read(self.ANSWERS_TABLE).where(F.col("slot").isin(slots))
+        """By match and slot, for the listings' span of time: ``last_in_slot`` and ``first_in_next``."""
+        first, last = listings.agg(F.min("slot"), F.max("slot") + self.wait).first()
+        answers = warehouse.read(self.ANSWERS_TABLE).where(F.col("slot").between(first, last))
         is_own = F.col("is_own")
         served = F.when(is_own, F.col("slot")).otherwise(F.col("slot") - self.wait)
         return (
