@@ -1,13 +1,15 @@
 """The shape of the physical plans: what is scanned, what is shuffled and what is never done."""
 
+import datetime as dt
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.operators import marts, page_views, reports
+from touchline.operators import drift, ingest, marts, page_views, reports, validation
 from touchline.operators.skew import lookup_join
 from touchline.plans import inputs
+from touchline.sources.landing import download_lines
 from touchline.sources.tables import literal_table, read_table
 from touchline.sources.warehouse import Warehouse
 
@@ -55,6 +57,20 @@ def test_all_page_views_share_one_scan_of_the_matches(spark, sample_data, plan):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition", text)
 
 
+def test_validation_never_shuffles_the_text_of_lines(spark, sample_data, plan):
+    lines = download_lines(read_table(spark, sample_data, "league_files"))
+    files = ingest.describe_files(lines, read_table(spark, sample_data, "leagues"))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan(validation.validate_runs(lines, files)))
+    assert shuffled
+    assert not re.search(r"\b(line|content)#", "".join(shuffled))
+
+
+def test_runs_are_compared_without_gathering_the_rows_of_each(spark, sample_data, plan):
+    rows = read_table(spark, sample_data, "raw_matches").withColumn("run_date", F.to_date("extracted_at"))
+    text = plan(drift.snapshot_changes(rows, [dt.date(2025, 4, 13), dt.date(2025, 4, 14)]))
+    assert "hashpartitioning(source_run" not in text
+
+
 def test_a_season_filter_prunes_published_partitions(spark, target, plan):
     warehouse = Warehouse(spark, target)
     warehouse.replace_partitions(

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.calendar import season_code
 from touchline.functions.parsing import is_unreadable
+from touchline.operators.feed import MATCH_KEY, latest_updates
 from touchline.operators.ordering import hash_first
+from touchline.operators.skew import join_on
 from touchline.operators.staging import AWAY_WIN, DRAW, FIXTURE, HOME_WIN, RESULTS, stage
 
 SCORE = ("home_goals", "away_goals", "result")
@@ -59,6 +61,35 @@ def result_consistency(raw: DataFrame) -> DataFrame:
     return found.groupBy(*found.columns).agg(F.count("*").alias("n_rows"))
 
 
+def feed_disagreements(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """The matches whose latest update the snapshot does not reflect, with that update and a ``finding``.
+
+    A match is ``withdrawn`` in the feed but still listed, ``missing`` from the snapshot, ``unscored`` in all
+    of its rows there, or has a row whose score ``differs``. Both sources are cut to one row per match before
+    they meet: all rows of a match have a given score exactly if the least and the greatest have.
+    """
+    score = F.struct(*SCORE)
+    listed = stage(raw).groupBy(*MATCH_KEY)
+    per_match = listed.agg(
+        F.count("*").alias("snapshot_rows"), F.min(score).alias("least"), F.max(score).alias("greatest")
+    )
+    is_listed = F.col("snapshot_rows") > 0
+    no_score = F.struct(*(F.lit(None).alias(part) for part in SCORE))
+    finding = (
+        F.when(F.col("withdrawn"), F.when(is_listed, "withdrawn"))
+        .when(~is_listed, "missing")
+        .when((F.col("least") == score) & (F.col("greatest") == score), None)
+        .when(F.col("greatest") == no_score, "unscored")
+        .otherwise("differs")
+    )
+    return (
+        join_on(stage(latest_updates(updates)), per_match, MATCH_KEY, "left")
+        .fillna(0, ["snapshot_rows"])
+        .select("update_id", *MATCH_KEY, *SCORE, "snapshot_rows", finding.alias("finding"))
+        .dropna(subset="finding")
+    )
+
+
 def season_dates(archive: DataFrame) -> DataFrame:
     """Archived rows counted by the season that they were filed under and the one that their date is in."""
     derived = F.col("date_season")

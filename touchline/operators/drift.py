@@ -64,7 +64,9 @@ def snapshot_changes(rows: DataFrame, runs: Sequence[dt.date]) -> DataFrame:
     """
     roles = [(run, later, earlier) for earlier, later in pairwise(sorted(runs)) for run in (earlier, later)]
     comparisons = literal_table(rows.sparkSession, roles, "source_run date, run_date date, previous_run date")
-    compared = stage(rows).withColumnRenamed("run_date", "source_run").join(comparisons, "source_run")
+    # A run has two roles at most. A shuffled join would send all rows of a run to one task.
+    staged = stage(rows).withColumnRenamed("run_date", "source_run")
+    compared = staged.join(F.broadcast(comparisons), "source_run")
     match = ["run_date", "previous_run", "league_code", "date_text", "hometeam", "awayteam"]
     is_after = F.col("source_run") == F.col("run_date")
     before, after = F.col("rows_before"), F.col("rows_after")

@@ -43,6 +43,18 @@ def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate_runs(*_logged_files(spark, data_dir))
 
 
+def blocking_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads whose rows without a team keep their whole run from being published."""
+    return validation.blocking_files(*_logged_files(spark, data_dir))
+
+
+def league_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which leagues the published tables have lost, and which they show in an outdated state."""
+    lines, files = _logged_files(spark, data_dir)
+    leagues = read_table(spark, data_dir, "leagues")
+    return validation.league_freshness(files, leagues, validation.passing_runs(lines, files))
+
+
 def snapshot_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's source columns, how full they are and which type they fit, to spot header drift."""
     return drift.column_profile(*_logged_files(spark, data_dir))

@@ -35,6 +35,12 @@ def result_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.result_consistency(read_table(spark, data_dir, CURRENT))
 
 
+def feed_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches on which the snapshot and the result feed disagree, to be looked over before a merge."""
+    updates = read_table(spark, data_dir, "result_feed")
+    return audits.feed_disagreements(read_table(spark, data_dir, CURRENT), updates)
+
+
 def season_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether archived matches are filed under the season of their date."""
     return audits.season_dates(read_table(spark, data_dir, ARCHIVE))
