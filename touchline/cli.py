@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.jobs import archive, corrections, marts, refresh
 from touchline.jobs.dashboard import Dashboard
 from touchline.operators import ingest
-from touchline.operators.validation import ValidationError
+from touchline.operators.validation import ValidationError, blocking_files
 from touchline.plans.directory import all_queries
-from touchline.session import build_session
+from touchline.session import DATABASE_URL, build_session
 from touchline.sources import catalog, landing
-from touchline.sources.database import Database
+from touchline.sources.database import EMBEDDED_URL, Database
 from touchline.sources.warehouse import MissingTable, Warehouse
 from touchline.streaming import arrivals, monitoring, results, runner
 
@@ -110,6 +110,15 @@ def _ingest_report(spark, args):
     report.orderBy(report.status == "loaded", "league_code").show(args.rows, truncate=False)
 
 
+@_command("blocking-files", "--landing", "--run-date", "--leagues", "--rows")
+def _blocking_files(spark, args):
+    """Print the files of one run whose rows without a team fail its validation, the worst first."""
+    lines = landing.landed_lines(spark, args.landing, args.run_date)
+    files = ingest.describe_files(lines, refresh.leagues_or_default(spark, _leagues(spark, args)))
+    report = blocking_files(lines, files)
+    report.orderBy(report.null_team_rows.desc(), "file_id").show(args.rows, truncate=False)
+
+
 @_command("refresh", "--landing", "--target", "--run-date", "--leagues", "--environment", "--test")
 def _refresh(spark, args):
     """Run the daily job for one date: extract, validate, and publish the raw table and the marts."""
@@ -143,7 +152,10 @@ def _test_marts(spark, args):
 @_command("load-database", "table", "--target")
 def _load_database(spark, args):
     """Copy a published table into the database that spark.touchline.databaseUrl names."""
-    rows = Database.of_session(spark).full_refresh(Warehouse(spark, args.target).read(args.table), args.table)
+    database = Database.of_session(spark)
+    if database.url == EMBEDDED_URL:
+        log.warning("%s is not set, so the copy will end with this process", DATABASE_URL)
+    rows = database.full_refresh(Warehouse(spark, args.target).read(args.table), args.table)
     print(f"{args.table}: {rows} rows")
 
 
