@@ -6,9 +6,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.operators import drift, ingest, marts, page_views, reports, validation
+from touchline.operators import drift, ingest, marts, ordering, page_views, reports, validation
 from touchline.operators.skew import lookup_join
 from touchline.plans import inputs
+from touchline.plans.dashboard import queries as dashboard
 from touchline.sources.landing import download_lines
 from touchline.sources.tables import literal_table, read_table
 from touchline.sources.warehouse import Warehouse
@@ -86,3 +87,17 @@ def test_a_lookup_is_broadcast_by_its_real_size_and_not_its_compressed_one(spark
     rows, notes = session.range(10), session.read.parquet(str(tmp_path / "notes"))
     assert "Broadcast" not in plan(lookup_join(rows, notes, ["id"]))
     assert "BroadcastHashJoin" in plan(lookup_join(rows, notes.where("id < 100"), ["id"]))
+
+
+@pytest.mark.parametrize("query", [dashboard.kpis_from_matches, dashboard.team_comparison])
+def test_a_join_on_scopes_goes_on_with_the_partitioning_of_their_sums(spark, sample_data, plan, query):
+    text = plan(query(spark, sample_data))
+    assert "isnull(scope" not in text
+    assert text.count("hashpartitioning(scope") == 2
+
+
+def test_the_standings_page_reads_only_the_selected_leagues(spark, sample_data, plan, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ordering, "checkpointed", lambda rows: stored.append(rows) or rows)
+    dashboard.table_zones(spark, sample_data, ["A", "B"])
+    assert "PushedFilters: [In(league, [A,B])]" in plan(stored[0])

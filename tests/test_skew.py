@@ -86,3 +86,11 @@ def test_group_totals_leave_a_hot_group_spread_out(rows):
         result, [(*row, len(group)) for group in groups_in_order(lambda row: row[2]) for row in group]
     )
     assert largest_share_of_one_task(result) < 0.4
+
+
+def test_a_hot_key_that_is_not_listed_is_split_too(rows, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    more = rows.union(rows.where("key IS NULL"))
+    result = skew.with_group_totals(more, ["key"], F.count("*").alias("size"))
+    assert result.count() == more.count()
+    assert largest_share_of_one_task(result) < 0.4

@@ -1,9 +1,9 @@
 """Dashboard panels for a whole table of page views at once.
 
 A request has a ``request_id``, its ``selected_leagues``, ``team_a`` and ``team_b``. It is broken into
-*scopes*: one per selected league, or the null scope, which stands for all leagues, if it selects none.
+*scopes*: one per selected league, or a single one that stands for all leagues if it selects none.
 Matches are summarised per scope first, so no request ever meets the matches one by one. Popular scopes
-and the null scope are hot keys, which the joins spread out.
+are hot keys, which the joins spread out.
 """
 
 from collections.abc import Sequence
@@ -38,14 +38,22 @@ def page_view(
 
 
 def _all_leagues() -> Column:
-    return F.lit(None).cast("string")
+    return F.lit("*")
 
 
-def _scopes(requests: DataFrame, *columns: Column | str) -> DataFrame:
+def _scope_of(league: Column | str) -> Column:
+    return F.concat(F.lit("="), league)
+
+
+def _selection() -> Column:
+    """A request's scopes, in an order that makes equal selections equal."""
     selected = F.col("selected_leagues")
-    named = F.array_distinct(F.array_compact(selected))
-    scopes = F.when(F.size(selected) > 0, named).otherwise(F.array(_all_leagues()))
-    return requests.select("request_id", *columns, F.explode(scopes).alias("scope"))
+    named = F.transform(F.sort_array(F.array_distinct(F.array_compact(selected))), _scope_of)
+    return F.when(F.size(selected) > 0, named).otherwise(F.array(_all_leagues()))
+
+
+def _scopes(requests: DataFrame, *columns: Column | str) -> DataFrame:
+    return requests.select("request_id", *columns, F.explode(_selection()).alias("scope"))
 
 
 def _request_sums(scopes: DataFrame, per_league: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -54,11 +62,10 @@ def _request_sums(scopes: DataFrame, per_league: DataFrame, by: Sequence[str] =
     A column of ``by`` that the scopes have too is something that the request asks for, and must match.
     """
     figures = sums(*(column for column in per_league.columns if column not in ("league", *by)))
-    in_both_scopes = per_league.withColumn("scope", F.explode(F.array("league", _all_leagues())))
+    in_both_scopes = per_league.withColumn("scope", F.explode(F.array(_scope_of("league"), _all_leagues())))
     per_scope = in_both_scopes.groupBy("scope", *by).agg(*figures)
-    matched = salted_join(
-        scopes, per_scope, ["scope", *(column for column in by if column in scopes.columns)]
-    )
+    asked = ["scope", *(column for column in by if column in scopes.columns)]
+    matched = salted_join(scopes, per_scope, asked, null_safe=False)
     group = dict.fromkeys(column for column in (*scopes.columns, *by) if column != "scope")
     return matched.groupBy(*group).agg(*figures)
 
@@ -139,8 +146,9 @@ def team_fixtures(requests: DataFrame, sides: DataFrame) -> DataFrame:
     shown = ["match_date", "venue", "opponent", "goals_for", "goals_against", "result"]
     scopes = _scopes(requests, F.col("team_a").alias("team")).dropna(subset="team")
     squads = checkpointed(sides.groupBy(*key).count())
-    named = scopes.where(F.col("scope").isNotNull()).withColumnRenamed("scope", "league")
-    anywhere = salted_join(scopes.where(F.col("scope").isNull()), squads, ["team"]).select(*named.columns)
+    everywhere = F.col("scope") == _all_leagues()
+    named = scopes.where(~everywhere).withColumn("league", F.substr("scope", F.lit(2))).drop("scope")
+    anywhere = salted_join(scopes.where(everywhere), squads, ["team"], null_safe=False).select(*named.columns)
     wanted = checkpointed(named.union(anywhere))
 
     # A team can be both much asked for and very busy, so each side is split and copied for the other.
@@ -159,12 +167,19 @@ def recent_matches(requests: DataFrame, matches: DataFrame, n: int = RECENT_MATC
     columns = ["match_date", *ties, "total_goals"]
     per_league = checkpointed(first_rows(matches.select(*columns), ["league"], order, n, "position"))
     overall = per_league.orderBy(*order).limit(n).withColumn("scope", _all_leagues())
-    per_scope = per_league.withColumn("scope", F.col("league")).union(overall).drop("position")
-    scopes = _scopes(requests)
-    candidates = salted_join(scopes, per_scope, ["scope"], hot=hot_keys(scopes, ["scope"], weight=F.lit(n)))
-    return first_rows(candidates, ["request_id"], order, n, "position").select(
-        "request_id", "position", *columns
-    )
+    per_scope = per_league.withColumn("scope", _scope_of("league")).union(overall).drop("position")
+
+    # Many requests select the same leagues, so each distinct selection is cut only once.
+    asking = requests.select("request_id", _selection().alias("scopes"))
+    asking = asking.withColumn("selection", F.unhex(F.sha2(F.to_json("scopes"), 256)))
+    scopes = asking.drop("request_id").distinct().select("selection", F.explode("scopes").alias("scope"))
+
+    def with_n_rows_each(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+        return salted_join(rows, lookup, [key], hot=hot_keys(rows, [key], F.lit(n)), null_safe=False)
+
+    latest = first_rows(with_n_rows_each(scopes, per_scope, "scope"), ["selection"], order, n, "position")
+    answers = with_n_rows_each(asking.drop("scopes"), latest, "selection")
+    return answers.select("request_id", "position", *columns)
 
 
 def standings_preview(
@@ -173,7 +188,7 @@ def standings_preview(
     """The top ``n`` teams of the first leagues that each request lists. An empty list shows nothing."""
     listed = F.posexplode(F.slice("selected_leagues", 1, max_leagues)).alias("place", "league")
     leaders = salted_join(
-        requests.select("request_id", listed), standings.where(F.col("rank") <= n), ["league"]
+        requests.select("request_id", listed), standings.where(F.col("rank") <= n), ["league"], null_safe=False
     )
     shown = ["league", "rank", "team", "points", "wins", "draws", "losses", "goals_for", "goals_against"]
     return leaders.select("request_id", (F.col("place") + 1).alias("position"), *shown)

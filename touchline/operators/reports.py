@@ -136,7 +136,8 @@ def table_zones(
     bottom: int = RELEGATION_PLACES,
 ) -> DataFrame:
     """The standings page, in reading order. In a small league the qualifying zone takes precedence."""
-    sized = with_group_totals(shown_leagues(standings, leagues), ["league"], F.count("*").alias("teams"))
+    shown = shown_leagues(standings, leagues)
+    sized = with_group_totals(shown, ["league"], F.count("*").alias("teams"), null_safe=False)
     zone = (
         F.when(F.col("rank") <= top, "champions_league")
         .when(F.col("rank") > F.col("teams") - bottom, "relegation")
@@ -160,7 +161,7 @@ def points_bands(standings: DataFrame, leagues: Selection = None) -> DataFrame:
     teams = shown_leagues(standings, leagues).select("league", "team", "points")
     points = F.col("points")
     band = F.when(points >= F.col("q75"), "top").when(points <= F.col("q25"), "bottom").otherwise("middle")
-    return salted_join(teams, points_quartiles(teams), ["league"]).withColumn("band", band)
+    return salted_join(teams, points_quartiles(teams), ["league"], null_safe=False).withColumn("band", band)
 
 
 def _highest_scoring(scorers: DataFrame, leagues: Selection, n: int) -> DataFrame:

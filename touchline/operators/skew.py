@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.arithmetic import sum_or_zero
 from touchline.functions.identifiers import quoted
-from touchline.session import broadcast_bytes, hot_key_rows, shuffle_width
+from touchline.session import broadcast_bytes, broadcasts_by_estimate, hot_key_rows, shuffle_width
 from touchline.sources.tables import literal_table
 
-# Only this many of the largest keys are listed. Each further one holds under 1/10,000 of the rows, so joins
-# leave it unsalted, which gives the same result.
+# Only this many of the largest keys are listed. If there are more, all others are cut like the last of them.
 MAX_HOT_KEYS = 10_000
 
 # What a field takes in a broadcast table besides its text.
@@ -64,7 +63,8 @@ class HotKeys:
             return rows.withColumn("_pieces", F.lit(1))
         table = literal_table(rows.sparkSession, list(self.pieces.items()), "_hash bigint, _pieces int")
         marked = rows.join(F.broadcast(table), F.xxhash64(*self.columns) == F.col("_hash"), "left")
-        return marked.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_hash")
+        unlisted = 1 if self.is_complete else min(self.pieces.values())
+        return marked.withColumn("_pieces", F.coalesce("_pieces", F.lit(unlisted))).drop("_hash")
 
 
 def hot_keys(rows: DataFrame, columns: Sequence[str], weight: Column | str | None = None) -> HotKeys:
@@ -86,43 +86,62 @@ def size_in_memory(rows: DataFrame) -> int:
 
 
 def join_on(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", broadcast: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    broadcast: bool = False,
+    null_safe: bool = True,
 ) -> DataFrame:
-    """Join on equally named columns, null matching null. The result has the left side's key columns.
+    """Join on equally named columns. The result has the left side's key columns.
 
-    It is a sort-merge join unless the caller knows that it can ``broadcast`` the right side. Left to itself,
-    Spark goes by the compressed size of the source files, which can be a hundredth of the real one.
+    Null matches null if ``null_safe``. Turn that off for keys that are never null, so that Spark can go on
+    with a partitioning that either side has already.
+
+    Unless the caller knows that it can ``broadcast`` the right side, adaptive execution picks the strategy
+    from measured sizes. Only a session that would broadcast by the compressed size of source files, which
+    can be a hundredth of the real one, is held to a sort-merge join.
     """
     others = {column: f"_right_{column}" for column in on}
-    same = [F.col(column).eqNullSafe(F.col(other)) for column, other in others.items()]
-    hinted = right.withColumnsRenamed(others).hint("broadcast" if broadcast else "merge")
-    return left.join(hinted, same, how).drop(*others.values())
+    same = [
+        F.col(column).eqNullSafe(F.col(other)) if null_safe else F.col(column) == F.col(other)
+        for column, other in others.items()
+    ]
+    right = right.withColumnsRenamed(others)
+    if broadcast or broadcasts_by_estimate(right.sparkSession):
+        right = right.hint("broadcast" if broadcast else "merge")
+    return left.join(right, same, how).drop(*others.values())
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    null_safe: bool = True,
 ) -> DataFrame:
     """``join_on`` for ``rows`` that may crowd on a few keys and a ``lookup`` with few rows per key.
 
     The rows of a hot key are scattered over several tasks, and only that key's lookup rows are copied.
     ``how`` is an inner or left join of any kind. Pass ``hot`` if the hot keys are already known.
     """
-    hot = hot_keys(rows, on) if hot is None else hot
-    if not hot:
-        return join_on(rows, lookup, on, how)
-    joined = join_on(hot.scatter(rows, "_salt"), hot.replicate(lookup, "_salt"), [*on, "_salt"], how)
-    return joined.drop("_salt")
+    if hot := hot_keys(rows, on) if hot is None else hot:
+        rows, lookup, on = hot.scatter(rows, "_salt"), hot.replicate(lookup, "_salt"), [*on, "_salt"]
+    return join_on(rows, lookup, on, how, null_safe=null_safe).drop("_salt")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = True
+) -> DataFrame:
     """``salted_join`` for a stored ``lookup`` that is often small. If it measures so, it is broadcast."""
     if size_in_memory(lookup) <= broadcast_bytes(rows.sparkSession):
-        return join_on(rows, lookup, on, how, broadcast=True)
-    return salted_join(rows, lookup, on, how)
+        return join_on(rows, lookup, on, how, broadcast=True, null_safe=null_safe)
+    return salted_join(rows, lookup, on, how, null_safe=null_safe)
 
 
 def with_group_totals(
-    rows: DataFrame, by: Sequence[str], *totals: Column, hot: HotKeys | None = None
+    rows: DataFrame, by: Sequence[str], *totals: Column, hot: HotKeys | None = None, null_safe: bool = True
 ) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this never moves a group into one task."""
-    return salted_join(rows, rows.groupBy(*by).agg(*totals), by, hot=hot)
+    return salted_join(rows, rows.groupBy(*by).agg(*totals), by, hot=hot, null_safe=null_safe)

@@ -59,9 +59,10 @@ def standings_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_views.standings_preview(_requests(spark, data_dir), leaders)
 
 
-def table_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standings page, with each team's qualification or relegation zone."""
-    return reports.table_zones(marts.league_standings(all_sides(spark, data_dir)))
+def table_zones(spark: SparkSession, data_dir: str, leagues: reports.Selection = None) -> DataFrame:
+    """The standings page, with each team's qualification or relegation zone. Only its leagues are read."""
+    shown = reports.shown_leagues(all_sides(spark, data_dir), leagues)
+    return reports.table_zones(marts.league_standings(shown), leagues)
 
 
 def points_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

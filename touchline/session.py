@@ -7,7 +7,12 @@ from pyspark.sql import SparkSession
 HOT_KEY_ROWS = "spark.touchline.hotKeyRows"
 TASK_ROWS = "spark.touchline.taskRows"
 BROADCAST_BYTES = "spark.touchline.broadcastBytes"
+BUCKETS = "spark.touchline.buckets"
 DATABASE_URL = "spark.touchline.databaseUrl"
+DATABASE_CONNECTIONS = "spark.touchline.databaseConnections"
+
+# Followed by the name of a JDBC connection property, such as "user" or "password".
+DATABASE_PROPERTY = "spark.touchline.database."
 
 # Results depend on none of the settings below, so the library also runs in any other session.
 STARTUP_SETTINGS = {
@@ -70,6 +75,16 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(8 * 2**20)))
 
 
+def broadcasts_by_estimate(spark: SparkSession) -> bool:
+    """Whether Spark may broadcast a table before it has measured it."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """About how many buckets a table gets whose rows are replaced by key."""
+    return int(spark.conf.get(BUCKETS, str(max(shuffle_width(spark), 16))))
+
+
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one indivisible piece of work that a task may hold in memory."""
     return int(spark.conf.get(TASK_ROWS, "1000000"))
