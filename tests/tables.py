@@ -64,6 +64,12 @@ def update(update_id: int, hours: float, *fixture, withdrawn: bool = False, **ot
     return stamps | match(*fixture, **others)
 
 
+def download(file_id: int, run_date: dt.date, league_code: str, content: str | None) -> dict:
+    """An entry of the download log for the season 2425."""
+    names = {"file_id": file_id, "run_date": run_date, "season": "2425", "league_code": league_code}
+    return names | {"fetched_at": KICK_OFF, "content": content}
+
+
 def day_text(offset: int) -> str:
     """The date some days into the season, as the source writes it."""
     return f"{KICK_OFF + dt.timedelta(days=offset):%d/%m/%Y}"

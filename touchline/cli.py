@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.jobs import archive, corrections, marts, refresh
+from touchline.jobs import archive, corrections, marts, refresh, relational
 from touchline.jobs.dashboard import Dashboard
 from touchline.operators import ingest
 from touchline.operators.validation import ValidationError, blocking_files
@@ -54,7 +54,8 @@ OPTIONS = {
     "--batch-files": {"type": int, "help": "the most feed files to take into one micro-batch"},
     "--season": {"action": "append", "help": "a season to build, like 2324; by default all"},
     "--test": {"action": "store_true", "help": "run the data tests after publishing"},
-    "--database": {"action": "store_true", "help": "read the marts that load-database has copied"},
+    "--database": {"action": "store_true", "help": "use the database that the session's settings name"},
+    "--schema": {"help": "the database's schema for the marts; by default its own"},
     "--rebuild": {"action": "store_true", "help": "build published seasons again"},
     "--league": {"action": "append", "help": "a league to select; by default all"},
     "--teams": {"nargs": 2, "default": (None, None), "metavar": "TEAM", "help": "two teams to compare"},
@@ -62,6 +63,8 @@ OPTIONS = {
     "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
 }
 
+_DATABASE = ("--database", "--schema")
+
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -79,6 +82,13 @@ def _leagues(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return spark.read.parquet(args.leagues) if args.leagues else None
 
 
+def _database(spark: SparkSession) -> Database:
+    database = Database.of_session(spark)
+    if database.url == EMBEDDED_URL:
+        log.warning("%s is not set, so the database will end with this process", DATABASE_URL)
+    return database
+
+
 @_command("query", "query", "--data", "--output", "--rows")
 def _query(spark, args):
     """Run a named query on a folder of input tables."""
@@ -119,14 +129,23 @@ def _blocking_files(spark, args):
     report.orderBy(report.null_team_rows.desc(), "file_id").show(args.rows, truncate=False)
 
 
-@_command("refresh", "--landing", "--target", "--run-date", "--leagues", "--environment", "--test")
+@_command("refresh", "--landing", "--target", "--run-date", "--leagues", "--environment", "--test", *_DATABASE)
 def _refresh(spark, args):
     """Run the daily job for one date: extract, validate, and publish the raw table and the marts."""
-    options = _leagues(spark, args), args.environment
-    refresh.refresh_day(spark, args.landing, args.target, args.run_date, *options)
+    snapshot = refresh.extract_run(spark, args.landing, args.target, args.run_date, _leagues(spark, args))
+    refresh.publish_run(snapshot, args.run_date, args.target, args.environment)
+    if args.database:
+        relational.publish_snapshot(snapshot, _database(spark), args.schema)
     return _test_marts(spark, args) if args.test else 0
 
 
+@_command("refresh-database", "--landing", "--target", "--run-date", "--leagues", "--schema")
+def _refresh_database(spark, args):
+    """Run the daily job for one date into the database alone. The target only keeps the snapshot."""
+    options = _leagues(spark, args), args.schema
+    relational.refresh_day(_database(spark), args.landing, args.target, args.run_date, *options)
+
+
 @_command("watch", "--landing", "--target", "--leagues", "--environment", "--every")
 def _watch(spark, args):
     """Run the daily job whenever a run is marked complete."""
@@ -152,19 +171,16 @@ def _test_marts(spark, args):
 @_command("load-database", "table", "--target")
 def _load_database(spark, args):
     """Copy a published table into the database that spark.touchline.databaseUrl names."""
-    database = Database.of_session(spark)
-    if database.url == EMBEDDED_URL:
-        log.warning("%s is not set, so the copy will end with this process", DATABASE_URL)
-    rows = database.full_refresh(Warehouse(spark, args.target).read(args.table), args.table)
+    rows = _database(spark).full_refresh(Warehouse(spark, args.target).read(args.table), args.table)
     print(f"{args.table}: {rows} rows")
 
 
-@_command("dashboard", "--target", "--snapshot", "--database", "--league", "--teams", "--rows")
+@_command("dashboard", "--target", "--snapshot", *_DATABASE, "--league", "--teams", "--rows")
 def _dashboard(spark, args):
     """Print every dashboard panel for a selection."""
     run_date = refresh.published_run(Warehouse(spark, args.target))
     snapshot = args.snapshot or refresh.snapshot_path(args.target, run_date)
-    dashboard = Dashboard.open(spark, Database.of_session(spark) if args.database else args.target, snapshot)
+    dashboard = Dashboard.open(spark, _database(spark) if args.database else args.target, snapshot, args.schema)
     for name, panel in dashboard.panels(args.league, *args.teams).items():
         print(name)
         panel.show(args.rows, truncate=False)

@@ -8,7 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.jobs.marts import MART_TABLES
+from touchline.jobs import relational
+from touchline.jobs.marts import read_marts
 from touchline.operators import ingest, page_views, reports
 from touchline.operators.marts import Marts
 from touchline.operators.staging import enrich_matches, team_matches
@@ -40,9 +41,11 @@ class Dashboard:
     matches: DataFrame | None
 
     @classmethod
-    def open(cls, spark: SparkSession, marts: str | Database, snapshot: str) -> "Dashboard":
-        """Read the marts of a warehouse or a database, and a snapshot: the daily job's CSV, or Parquet."""
-        return cls(spark, _open_marts(spark, marts), _open_matches(spark, snapshot))
+    def open(
+        cls, spark: SparkSession, marts: str | Database, snapshot: str, schema: str | None = None
+    ) -> "Dashboard":
+        """Read the marts of a warehouse or of a database's ``schema``, and a snapshot in CSV or Parquet."""
+        return cls(spark, _open_marts(spark, marts, schema), _open_matches(spark, snapshot))
 
     def selection_lists(self) -> DataFrame | None:
         """The sidebar's leagues and teams."""
@@ -113,10 +116,12 @@ class Dashboard:
         return None if self.matches is None else team_matches(self.matches)
 
 
-def _open_marts(spark: SparkSession, source: str | Database) -> Marts | None:
+def _open_marts(spark: SparkSession, source: str | Database, schema: str | None) -> Marts | None:
     try:
-        read = source.scan_table if isinstance(source, Database) else Warehouse(spark, source).read
-        marts = Marts(*map(read, MART_TABLES))
+        if isinstance(source, Database):
+            marts = relational.read_marts(source, schema)
+        else:
+            marts = read_marts(Warehouse(spark, source))
         standings, *_ = [mart.take(1) for mart in marts]
     except _READ_ERRORS as error:
         log.warning("the marts cannot be read: %s", error)

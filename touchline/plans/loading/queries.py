@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.concurrency import concurrently
-from touchline.jobs import refresh
+from touchline.jobs import refresh, relational
 from touchline.jobs.marts import read_marts
 from touchline.operators import drift, ingest, validation
-from touchline.operators.marts import Marts, all_marts
+from touchline.operators.marts import Marts, all_marts, side_by_side
+from touchline.operators.skew import lookup_join
 from touchline.operators.staging import stage, team_matches
 from touchline.sources.database import Database
 from touchline.sources.landing import distinct_runs, download_lines, land_downloads
@@ -91,11 +92,11 @@ def load_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, states)
 
 
-def load_database_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_database_table(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Replace a database table with the raw matches, and summarise by league what is read back from it."""
-    database = Database.of_session(spark)
-    database.full_refresh(read_table(spark, data_dir, "raw_matches"), refresh.RAW_TABLE)
-    per_league = database.scan_table(refresh.RAW_TABLE).groupBy("league_code")
+    database, table = database or Database.of_session(spark), "raw_matches"
+    database.full_refresh(read_table(spark, data_dir, table), table)
+    per_league = database.scan_table(table).groupBy("league_code")
     # Stored at once, because the next load changes the table.
     return checkpointed(
         per_league.agg(
@@ -108,10 +109,31 @@ def load_database_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily job on the landed downloads, and return the standings that end up published."""
+    """Run the daily job for every run of the downloads, and return the standings that end up published."""
     landing, target, runs = _land(spark, data_dir)
-    warehouse = refresh.catch_up(spark, landing, target, runs, read_table(spark, data_dir, "leagues"))
-    return _published_marts(warehouse).league_standings
+    refresh.refresh_days(spark, landing, target, runs, read_table(spark, data_dir, "leagues"))
+    return _published_marts(Warehouse(spark, target)).league_standings
+
+
+def database_refresh(spark: SparkSession, data_dir: str, schema: str = "marts") -> DataFrame:
+    """Run the daily job into a database for every run, and return the marts that it holds in the end."""
+    landing, target, runs = _land(spark, data_dir)
+    with Database.of_session_or_new(spark) as database:
+        failed = refresh.refresh_days(
+            spark,
+            landing,
+            target,
+            runs,
+            read_table(spark, data_dir, "leagues"),
+            lambda snapshot, _: relational.publish_snapshot(snapshot, database, schema),
+        )
+        run = max((run for run, checks in failed.items() if not checks), default=None)
+        raw = database.scan_table(refresh.RAW_TABLE) if run else empty_snapshot(spark)
+        marts = relational.read_marts(database, schema) if run else _no_marts(spark)
+        sizes = checkpointed(raw.groupBy("league").agg(F.count("*").alias("raw_rows")))
+        rows = lookup_join(checkpointed(side_by_side(marts)), sizes, ["league"], null_safe=False)
+    figures = ["matches_played", "points", "goals_for", "rank", "total_goals", "league_rank", "efficiency_rank"]
+    return _of_run(run, rows.select("league", "team", "raw_rows", *figures, "form_last_5", "form_rank"))
 
 
 def refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,8 +163,9 @@ def _of_run(run: dt.date | None, rows: DataFrame) -> DataFrame:
 def _published_marts(warehouse: Warehouse) -> Marts:
     """The marts labelled with their run; without rows if no run has been published."""
     run = refresh.published_run(warehouse)
-    if run:
-        marts = read_marts(warehouse)
-    else:
-        marts = all_marts(team_matches(stage(ingest.as_raw_matches(empty_snapshot(warehouse.spark)))))
+    marts = read_marts(warehouse) if run else _no_marts(warehouse.spark)
     return Marts(*(_of_run(run, mart).drop("calculated_at") for mart in marts))
+
+
+def _no_marts(spark: SparkSession) -> Marts:
+    return all_marts(team_matches(stage(ingest.as_raw_matches(empty_snapshot(spark)))))
