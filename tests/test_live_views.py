@@ -1,5 +1,6 @@
 """A live view equals its batch statement however the feed is cut, ordered, repeated or interrupted."""
 
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_statement, rows_of
-from tests.tables import arrow_table, update
+from tests.tables import arrow_table, day_text, frame, match, update, write_tables
 from touchline.concurrency import concurrently
 from touchline.sources.tables import read_table, table_path
 from touchline.sources.warehouse import Warehouse
@@ -114,3 +115,46 @@ def test_only_a_timely_answer_clears_an_overdue_flag(running):
     assert after(update(1, 0, "A", "B"), update(2, 0, "C", "D"), update(3, 120, None, None)) == []
     assert after(update(4, 121, "A", "B", 1, 0)) == [(1,), (2,)]
     assert after(update(5, 120, "C", "D", 1, 0)) == [(1,)]
+
+
+def test_a_batch_reads_and_rewrites_only_the_buckets_that_it_touches(spark, tmp_path, monkeypatch):
+    fixtures = [
+        {"home": f"A{league}", "away": f"B{league}", "date": day_text(7 * week), "league": f"L{league}"}
+        for league in range(40)
+        for week in range(7)
+    ]
+    season = [update(number, 0, home_goals=1, away_goals=0, **one) for number, one in enumerate(fixtures)]
+    # One match is corrected, withdrawn and restored, again and again.
+    later = [
+        update(1000 + hour, hour, home_goals=hour % 3, away_goals=1, withdrawn=hour % 4 == 0, **fixtures[5])
+        for hour in range(1, 18)
+    ]
+    raw = [match(bk1h=6.0, **one) for one in fixtures]
+    data_dir = write_tables(tmp_path, result_feed=season + later, raw_matches=raw)
+    read, opened = Warehouse.read, defaultdict(set)
+
+    def recording_read(warehouse, *arguments):
+        rows = read(warehouse, *arguments)
+        opened[warehouse.root].update(rows.inputFiles())
+        return rows
+
+    def check(name):
+        odds = [read_table(spark, data_dir, "raw_matches")] if name == "stream_upsets" else []
+        view, warehouse = VIEWS[name](*odds), Warehouse(spark, tmp_path / name)
+
+        def apply(updates):
+            view.apply(warehouse, frame(spark, "result_feed", updates))
+
+        apply(season)
+        tables = [folder.name for folder in (tmp_path / name / "tables").iterdir()]
+        first = {table: set(read(warehouse, table).inputFiles()) for table in tables}
+        opened[warehouse.root].clear()
+        for one in later:
+            apply([one])
+        for table, files in first.items():
+            untouched = (files - opened[warehouse.root]) & set(read(warehouse, table).inputFiles())
+            assert len(untouched) >= len(files) / 2 > 4
+        assert_matches_statement(view.read(warehouse), name, data_dir)
+
+    monkeypatch.setattr(Warehouse, "read", recording_read)
+    concurrently(spark, check, [name for name, view in VIEWS.items() if issubclass(view, results.ResultView)])

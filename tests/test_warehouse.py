@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from touchline.sources import warehouse as warehouse_module
+from touchline.sources.keyed import KeyedTable
 from touchline.sources.scratch import shared_folder, spilled
 from touchline.sources.tables import literal_table
 from touchline.sources.warehouse import MissingTable, Warehouse
@@ -64,8 +65,7 @@ def test_partitions_keep_their_text_and_their_files(spark, table, target):
     assert untouched and untouched <= set(warehouse.read("t").inputFiles())
 
 
-def test_replaced_keys_survive_compaction(spark, table, target, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_LAYERS", 3)
+def test_rows_are_replaced_by_key(spark, table, target):
     steps = [
         {"a": [1, 1], None: [2], "c": [3]},
         {"a": [4]},
@@ -77,13 +77,13 @@ def test_replaced_keys_survive_compaction(spark, table, target, monkeypatch):
     for step in steps:
         warehouse = Warehouse(spark, target)
         rows = table(*((key, value) for key, values in step.items() for value in values))
-        warehouse.replace_keys("t", rows, table(*((key, 0) for key in step)).select("key"))
+        KeyedTable("t", ["key"]).replace(warehouse, rows, table(*((key, 0) for key in step)).select("key"))
         warehouse.commit()
         expected |= step
         assert_rows(
             warehouse.read("t"), [(key, value) for key, values in expected.items() for value in values]
         )
-    assert len({Path(name).parent for name in warehouse.read("t").inputFiles()}) == 3
+    assert len(warehouse.read("t").inputFiles()) == len(warehouse.partitions("t")) > 1
 
 
 def test_spilled_rows_live_in_the_shared_folder_until_the_block_ends(spark, table):

@@ -14,6 +14,7 @@ from touchline.operators import audits, sketches
 from touchline.operators.marts import all_marts
 from touchline.operators.skew import lookup_join
 from touchline.operators.staging import stage, team_matches
+from touchline.sources.keyed import KeyedTable
 from touchline.sources.scratch import checkpointed
 from touchline.sources.warehouse import Warehouse
 
@@ -103,6 +104,6 @@ def sketch_seasons(archive: DataFrame, target: str) -> Warehouse:
     """Publish distinct-count sketches of the seasons in ``archive``, keeping those of other seasons."""
     warehouse = Warehouse(archive.sparkSession, target)
     fresh = checkpointed(sketches.season_sketches(archive))
-    warehouse.replace_keys(SKETCH_TABLE, fresh, fresh.select("season"))
+    KeyedTable(SKETCH_TABLE, ["season"]).replace(warehouse, fresh, fresh.select("season"))
     warehouse.commit()
     return warehouse

@@ -10,6 +10,7 @@ from touchline.operators.feed import MATCH_KEY, UPDATE_ORDER
 from touchline.operators.marts import standings_rank, standings_totals
 from touchline.operators.skew import lookup_join
 from touchline.operators.staging import stage, team_matches
+from touchline.sources.keyed import KeyedTable
 from touchline.sources.scratch import checkpointed
 from touchline.sources.warehouse import Warehouse
 
@@ -21,6 +22,10 @@ VERSIONS_TABLE = "result_versions"
 # The latest update applied to each match. Withdrawals are included, so an older update cannot undo one.
 APPLIED_TABLE = "applied_updates"
 
+_RESULTS, _APPLIED = map(KeyedTable.of_matches, (RESULTS_TABLE, APPLIED_TABLE))
+_STANDINGS = KeyedTable(STANDINGS_TABLE, ["league"])
+_QUARANTINE = KeyedTable(QUARANTINE_TABLE, ["update_id"])
+
 
 def import_results(raw: DataFrame, target: str, with_standings: bool = False) -> Warehouse:
     """Publish the results that the feed will correct, unless the target has them already.
@@ -30,29 +35,31 @@ def import_results(raw: DataFrame, target: str, with_standings: bool = False) ->
     warehouse = Warehouse(raw.sparkSession, target)
     if RESULTS_TABLE in warehouse:
         return warehouse
-    tables = {RESULTS_TABLE: raw.withColumn("update_id", F.lit(None).cast("long"))}
+    tables = [(_RESULTS, raw.withColumn("update_id", F.lit(None).cast("long")))]
     if with_standings:
-        tables[STANDINGS_TABLE] = _standings(raw, rebuilt=False)
-    return warehouse.publish(tables)
+        tables.append((_STANDINGS, _standings(raw, rebuilt=False)))
+    concurrently(warehouse.spark, lambda table: table[0].create(warehouse, table[1]), tables)
+    warehouse.commit()
+    return warehouse
 
 
 def merge_updates(updates: DataFrame, target: str) -> Warehouse:
     """Upsert a batch of updates and rebuild the standings of the leagues that it changes, all at once.
 
-    The order of batches, redeliveries and merging a batch twice make no difference. Only changed matches
-    and changed leagues are written. An update states a match's whole content, so columns that the feed
-    lacks become null.
+    The order of batches, redeliveries and merging a batch twice make no difference. Only the buckets of
+    changed matches and leagues are written. An update states a match's whole content, so columns that the
+    feed lacks become null.
     """
     warehouse = Warehouse(updates.sparkSession, target)
     changes = checkpointed(_not_yet_applied(warehouse, feed.latest_updates(updates)))
     results = changes.where("NOT withdrawn").withColumn("extracted_at", utc_text("received_at"))
     unmatched = updates.where(~feed.names_a_match()).distinct()
     writes = [
-        (RESULTS_TABLE, results, changes.select(*MATCH_KEY)),
-        (APPLIED_TABLE, changes.select(*MATCH_KEY, *UPDATE_ORDER), changes.select(*MATCH_KEY)),
-        (QUARANTINE_TABLE, unmatched, unmatched.select("update_id")),
+        (_RESULTS, results, changes.select(*MATCH_KEY)),
+        (_APPLIED, changes.select(*MATCH_KEY, *UPDATE_ORDER), changes.select(*MATCH_KEY)),
+        (_QUARANTINE, unmatched, unmatched.select("update_id")),
     ]
-    concurrently(warehouse.spark, lambda write: warehouse.replace_keys(*write), writes)
+    concurrently(warehouse.spark, lambda write: write[0].replace(warehouse, *write[1:]), writes)
     if STANDINGS_TABLE in warehouse:
         _rebuild_leagues(warehouse, checkpointed(changes.select("league").distinct()))
     warehouse.commit()
@@ -67,8 +74,8 @@ def publish_versions(updates: DataFrame, target: str) -> Warehouse:
 def _not_yet_applied(warehouse: Warehouse, latest: DataFrame) -> DataFrame:
     if APPLIED_TABLE not in warehouse:
         return latest
-    order = F.struct(*UPDATE_ORDER)
-    applied = warehouse.read(APPLIED_TABLE).select(*MATCH_KEY, order.alias("applied"))
+    latest, order = checkpointed(latest), F.struct(*UPDATE_ORDER)
+    applied = _APPLIED.near(warehouse, latest).select(*MATCH_KEY, order.alias("applied"))
     is_newer = F.col("applied").isNull() | (order > F.col("applied"))
     return latest.join(applied, MATCH_KEY, "left").where(is_newer).drop("applied")
 
@@ -80,4 +87,4 @@ def _standings(results: DataFrame, rebuilt: bool) -> DataFrame:
 
 def _rebuild_leagues(warehouse: Warehouse, leagues: DataFrame) -> None:
     results = lookup_join(warehouse.read(RESULTS_TABLE), leagues, ["league"], "left_semi")
-    warehouse.replace_keys(STANDINGS_TABLE, _standings(results, rebuilt=True), leagues)
+    _STANDINGS.replace(warehouse, _standings(results, rebuilt=True), leagues)

@@ -13,22 +13,22 @@ themselves have to stay.
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Container, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.concurrency import concurrently
-from touchline.operators.skew import HotKeys, hot_keys, size_in_memory
-from touchline.session import broadcast_bytes
 from touchline.sources.folder import Folder
 
-# This many partial writes to a table are merged into one, which keeps reading it cheap.
+# This many appends to a table are merged into one, which keeps reading it cheap.
 MAX_LAYERS = 16
 
+# A partition column of this name only arranges the files, and readers do not see it.
+BUCKET = "key_bucket"
+
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -48,10 +48,6 @@ class _Table:
     schema: dict
     folders: list[str]
     partition_by: str | None = None
-    key: list[str] = field(default_factory=list)
-    replaced_keys: list[str] = field(default_factory=list)
-    key_bytes: int = 0
-    hot_keys: list[tuple[int, int]] = field(default_factory=list)
     appends: int = 0
 
 
@@ -95,27 +91,15 @@ class Warehouse:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it is now, unaffected by later changes. Raises ``MissingTable`` if there is none."""
+    def read(self, name: str, partitions: Container[str] | None = None) -> DataFrame:
+        """A table as it is now, unaffected by later changes. Raises ``MissingTable`` if there is none.
+
+        With ``partitions``, the files of all other partition values are not even listed.
+        """
         table = self._table(name)
-        schema = StructType.fromJson(table.schema)
-        if not table.replaced_keys:
-            rows = self._scan(name, table.folders, schema)
-            return rows.fillna("", [table.partition_by]) if table.partition_by else rows
-
-        def layers(folders: list[str], columns: list[str]) -> DataFrame:
-            stored = StructType([schema[column] for column in columns]).add("_layer", "integer")
-            return self._scan(name, folders, stored).fillna(0, ["_layer"])
-
-        rows, keys = layers(table.folders, schema.names), layers(table.replaced_keys, table.key)
-        if table.key_bytes <= broadcast_bytes(self.spark):
-            keys = F.broadcast(keys)
-        else:
-            hot = HotKeys(tuple(table.key), dict(table.hot_keys))
-            rows, keys = hot.scatter(rows, "_salt"), hot.replicate(keys, "_salt").hint("merge")
-        same_key = [rows[column].eqNullSafe(keys[column]) for column in keys.columns if column != "_layer"]
-        superseded = [*same_key, rows["_layer"] < keys["_layer"]]
-        return rows.join(keys, superseded, "left_anti").drop("_layer", "_salt")
+        folders = [one for one in table.folders if partitions is None or _partition_value(one) in partitions]
+        rows = self._scan(name, folders, StructType.fromJson(table.schema))
+        return rows.fillna("", [table.partition_by]).drop(BUCKET) if table.partition_by else rows
 
     def location(self, name: str) -> str:
         """The one folder of a table that was written whole, for readers that take a path."""
@@ -133,7 +117,7 @@ class Warehouse:
         unused = []
         for name in Folder(self.spark, f"{self.root}/tables").names():
             table = self._tables.get(name, _Table({}, []))
-            used = {folder.partition("/")[0] for folder in table.folders + table.replaced_keys}
+            used = {folder.partition("/")[0] for folder in table.folders}
             stored = Folder(self.spark, self._base(name))
             unused += [f"{stored.path}/{folder}" for folder in stored.names() if folder not in used]
         return unused
@@ -168,34 +152,6 @@ class Warehouse:
         kept = [folder for folder in earlier if _partition_value(folder) not in replaced]
         self._tables[name] = _Table(rows.schema.jsonValue(), kept + new, partition_by=column)
 
-    def replace_keys(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
-        """Put ``rows`` in the place of all stored rows whose key is in ``keys``.
-
-        Only the new rows and the keys are written; readers leave out the older rows of those keys.
-        Columns of the table that ``rows`` lack become null.
-        """
-        if name not in self:
-            self.replace(name, rows)
-            return
-        table = self._tables[name]
-        if table.partition_by or table.key not in ([], keys.columns):
-            raise ValueError(f"{name} is not keyed by {keys.columns}")
-        layer = len(table.replaced_keys) + 1
-        rows = rows.to(StructType.fromJson(table.schema).toNullable())
-        parts = (part.withColumn("_layer", F.lit(layer)) for part in (rows, keys.distinct()))
-        new_rows, new_keys = concurrently(self.spark, lambda part: self._write(name, part), parts)
-        table.key = keys.columns
-        table.folders.append(new_rows)
-        table.replaced_keys.append(new_keys)
-        # What decides how to join with the keys is measured now, so that no reader has to.
-        limit = broadcast_bytes(self.spark)
-        uncounted = table.folders if table.key_bytes <= limit else [new_rows]
-        table.key_bytes += size_in_memory(self._scan(name, [new_keys], keys.schema))
-        if table.key_bytes > limit:
-            table.hot_keys += hot_keys(self._scan(name, uncounted, keys.schema), table.key).pieces.items()
-        if layer >= MAX_LAYERS:
-            self.replace(name, self.read(name))
-
     def commit(self, **labels) -> None:
         """Publish all changes as the next release. ``labels`` are kept with it and carried forward."""
         release, labels = self.release + 1, {**self.labels, **labels}

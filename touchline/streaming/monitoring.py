@@ -7,12 +7,17 @@ from touchline.functions.arithmetic import sums
 from touchline.functions.calendar import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_day
 from touchline.operators.feed import MATCH_KEY, names_a_match, with_status
 from touchline.operators.skew import salted_join
+from touchline.sources.keyed import KeyedTable
 from touchline.sources.scratch import checkpointed
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming.results import stored_rows
 from touchline.streaming.runner import LiveView, first_deliveries
 
 
+def _day_of(moment: str) -> str:
+    """SQL for the day of a timestamp, whatever the session's time zone."""
+    return f"date_from_unix_date(CAST(unix_seconds({moment}) DIV 86400 AS INT))"
+
+
 class StagedUpdates(LiveView):
     """Every update once: typed in a staged table, or with its raw values in a quarantine."""
 
@@ -47,7 +52,7 @@ class StagedUpdates(LiveView):
 class FeedLateness(LiveView):
     """Updates, redeliveries and delays by league and UTC day of publication."""
 
-    TABLE = "feed_lateness"
+    TABLE = KeyedTable("feed_lateness", ["league"], day="published_day")
 
     def __init__(self, late_after_seconds: int = 3600):
         self.late_after = late_after_seconds * MICROS_PER_SECOND
@@ -69,10 +74,10 @@ class FeedLateness(LiveView):
         )
 
     def apply(self, warehouse: Warehouse, changes: DataFrame) -> None:
-        warehouse.replace_keys(self.TABLE, changes, changes.select("league", "published_day"))
+        self.TABLE.replace(warehouse, changes, changes.select("league", "published_day"))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        return warehouse.read(self.TABLE)
+        return self.TABLE.read(warehouse)
 
 
 class MatchdaySessions(LiveView):
@@ -82,7 +87,7 @@ class MatchdaySessions(LiveView):
     can no longer join two of them. So new updates are merged with the published sessions instead.
     """
 
-    TABLE = "matchday_sessions"
+    TABLE = KeyedTable("matchday_sessions", ["league"], day=_day_of("session_start"))
 
     def __init__(self, gap_hours: int = 6):
         self.gap = gap_hours * MICROS_PER_HOUR
@@ -103,7 +108,7 @@ class MatchdaySessions(LiveView):
             )
             .drop("slot")
         )
-        stored = stored_rows(warehouse, self.TABLE, changes.select("league").distinct(), fresh)
+        stored = self.TABLE.lookup(warehouse, changes.select("league").distinct(), fresh, any_day=True)
         in_order = Window.partitionBy("league").orderBy("session_start")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         reached = F.max(F.unix_micros("session_end")).over(earlier)
@@ -120,12 +125,10 @@ class MatchdaySessions(LiveView):
             F.max("session_end").alias("session_end"),
             *sums("updates", "withdrawals"),
         )
-        warehouse.replace_keys(
-            self.TABLE, sessions.drop("session"), affected.select("league", "session_start")
-        )
+        self.TABLE.replace(warehouse, sessions.drop("session"), affected.select("league", "session_start"))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        return warehouse.read(self.TABLE)
+        return self.TABLE.read(warehouse)
 
 
 class OverdueResults(LiveView):
@@ -136,7 +139,7 @@ class OverdueResults(LiveView):
     That turns a range join into a lookup of one row. The clock is the latest publication seen so far.
     """
 
-    TABLE = "unanswered_listings"
+    TABLE = KeyedTable.of_matches("unanswered_listings")
     ANSWERS_TABLE = "answer_slots"
 
     def __init__(self, wait_hours: int = 120):
@@ -154,20 +157,20 @@ class OverdueResults(LiveView):
         )
 
         listings = updates.where(~is_answer).select("update_id", *MATCH_KEY, "published_at", "slot")
-        if self.TABLE in warehouse:
+        if self.TABLE.name in warehouse:
             answered = updates.where(is_answer).select(*MATCH_KEY).distinct()
-            expired = warehouse.read(self.TABLE).where(is_due & ~F.col("overdue")).select(*listings.columns)
-            listings = listings.union(stored_rows(warehouse, self.TABLE, answered, listings)).union(expired)
+            expired = self.TABLE.read(warehouse).where(is_due & ~F.col("overdue")).select(*listings.columns)
+            listings = listings.union(self.TABLE.lookup(warehouse, answered, listings)).union(expired)
         listings = checkpointed(listings.distinct())
         in_time = (F.col("last_in_slot") >= published) | (F.col("first_in_next") <= published + self.wait)
         nearby = self._answers_around(warehouse, listings)
         checked = salted_join(listings, nearby, [*MATCH_KEY, "slot"], "left").withColumn("overdue", is_due)
         unanswered = checked.where(~in_time.eqNullSafe(True)).select(*listings.columns, "overdue")
-        warehouse.replace_keys(self.TABLE, unanswered, listings.select("update_id"))
+        self.TABLE.replace(warehouse, unanswered, listings.select("update_id", *MATCH_KEY))
         warehouse.labels["clock"] = clock
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        overdue = warehouse.read(self.TABLE).where("overdue")
+        overdue = self.TABLE.read(warehouse).where("overdue")
         return overdue.select("update_id", *MATCH_KEY, F.col("published_at").alias("listed_at"))
 
     def _answers_around(self, warehouse: Warehouse, listings: DataFrame) -> DataFrame:

@@ -1,23 +1,25 @@
 """Live views of the results that currently stand.
 
 Spark's state store keeps the latest update of every match, and hands each micro-batch only the matches
-that it touched. The views then rewrite only the teams, weeks or leagues that those matches belong to.
+that it touched. The views then read and rewrite only the buckets of those matches' teams, weeks or leagues.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.arithmetic import sum_or_zero, sums
-from touchline.functions.parsing import parse_date
 from touchline.operators import betting, marts
 from touchline.operators.feed import MATCH_KEY, RAW_SCORE, latest_updates
-from touchline.operators.skew import join_on, lookup_join
+from touchline.operators.skew import join_on
 from touchline.operators.staging import TEAM, enrich_matches, stage, team_matches
+from touchline.sources.keyed import KeyedTable
 from touchline.sources.scratch import checkpointed
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.runner import LiveView
 
-RESULTS_TABLE = "standing_results"
+RESULTS = KeyedTable.of_matches("standing_results")
 
 
 class ResultView(LiveView):
@@ -29,24 +31,11 @@ class ResultView(LiveView):
 
 def record_results(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Store the results that now stand. Returns them with ``sign`` 1, and those they replace with -1."""
-    dated = changes.withColumn("day", parse_date("date_text"))
-    standing = dated.where("NOT withdrawn").select(*MATCH_KEY, *RAW_SCORE, "day")
-    signed = standing.withColumn("sign", F.lit(1))
-    if RESULTS_TABLE in warehouse:
-        # A batch concerns few match dates, so this filter lets the scan skip nearly all stored files.
-        days = [row.day for row in dated.select("day").dropna().distinct().collect()]
-        nearby = warehouse.read(RESULTS_TABLE).where(F.col("day").isin(days) | F.col("day").isNull())
-        replaced = lookup_join(nearby, changes.select(*MATCH_KEY), MATCH_KEY, "left_semi")
-        signed = signed.unionByName(replaced.withColumn("sign", F.lit(-1)))
-    warehouse.replace_keys(RESULTS_TABLE, standing.sortWithinPartitions("day"), changes.select(*MATCH_KEY))
-    return signed
-
-
-def stored_rows(warehouse: Warehouse, table: str, keys: DataFrame, like: DataFrame) -> DataFrame:
-    """The rows that a table holds for some distinct keys, in the columns of ``like``."""
-    if table not in warehouse:
-        return like.limit(0)
-    return lookup_join(warehouse.read(table), keys, keys.columns, "left_semi").select(*like.columns)
+    matches = changes.select(*MATCH_KEY)
+    standing = changes.where("NOT withdrawn").select(*MATCH_KEY, *RAW_SCORE)
+    replaced = RESULTS.lookup(warehouse, matches, standing)
+    RESULTS.replace(warehouse, standing, matches)
+    return standing.withColumn("sign", F.lit(1)).union(replaced.withColumn("sign", F.lit(-1)))
 
 
 def _signed_sum(value: Column | int, name: str) -> Column:
@@ -58,17 +47,17 @@ def _signed_count(column: str, name: str) -> Column:
 
 
 def _accumulate(
-    warehouse: Warehouse, table: str, keys: DataFrame, deltas: DataFrame, by: list[str]
+    warehouse: Warehouse, table: KeyedTable, keys: DataFrame, deltas: DataFrame, by: list[str]
 ) -> DataFrame:
     """The stored figures of some keys plus the deltas, added up ``by`` some columns."""
     figures = sums(*(column for column in deltas.columns if column not in by))
-    return stored_rows(warehouse, table, keys, deltas).union(deltas).groupBy(*by).agg(*figures)
+    return table.lookup(warehouse, keys, deltas).union(deltas).groupBy(*by).agg(*figures)
 
 
 class Standings(ResultView):
     """League tables. A correction subtracts the old result and adds the new; its league is ranked again."""
 
-    TABLE = "standings"
+    TABLE = KeyedTable("standings", ["league"])
 
     # A goal total is null until a match contributes to it, so the table also counts the contributions.
     CONTRIBUTIONS = {total: f"{total}_matches" for total in ("goals_for", "goals_against", "goal_difference")}
@@ -86,16 +75,16 @@ class Standings(ResultView):
         leagues = changes.select("league").distinct()
         totals = _accumulate(warehouse, self.TABLE, leagues, deltas, TEAM).where("matches_played > 0")
         known = {total: F.when(F.col(count) > 0, F.col(total)) for total, count in self.CONTRIBUTIONS.items()}
-        warehouse.replace_keys(self.TABLE, marts.standings_rank(totals.withColumns(known)), leagues)
+        self.TABLE.replace(warehouse, marts.standings_rank(totals.withColumns(known)), leagues)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        return warehouse.read(self.TABLE).drop(*self.CONTRIBUTIONS.values())
+        return self.TABLE.read(warehouse).drop(*self.CONTRIBUTIONS.values())
 
 
 class GoalsTrend(ResultView):
     """Each league's goals by match week, past weeks included."""
 
-    TABLE = "goals_trend"
+    TABLE = KeyedTable("goals_trend", ["league"], day="try_cast(left(week, 10) AS DATE)")
 
     def apply(self, warehouse: Warehouse, changes: DataFrame) -> None:
         key = ["league", "week"]
@@ -110,10 +99,10 @@ class GoalsTrend(ResultView):
         )
         weeks = _accumulate(warehouse, self.TABLE, deltas.select(*key), deltas, key).where("fixtures > 0")
         trend = weeks.withColumn("avg_goals", F.try_divide("total_goals", "matches"))
-        warehouse.replace_keys(self.TABLE, trend, deltas.select(*key))
+        self.TABLE.replace(warehouse, trend, deltas.select(*key))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        return warehouse.read(self.TABLE).select("league", "week", "avg_goals", "total_goals", "matches")
+        return self.TABLE.read(warehouse).select("league", "week", "avg_goals", "total_goals", "matches")
 
 
 class TeamForm(ResultView):
@@ -123,48 +112,50 @@ class TeamForm(ResultView):
     its next five. Only a withdrawal makes it necessary to look further back.
     """
 
-    TABLE = "team_form"
-    LATEST_TABLE = "latest_matches"
+    TABLE = KeyedTable("team_form", TEAM)
+    LATEST = KeyedTable("latest_matches", TEAM)
+    HISTORY = KeyedTable.of_matches("team_history", hashed=TEAM)
 
     def apply(self, warehouse: Warehouse, changes: DataFrame) -> None:
-        record_results(warehouse, changes)
-        teams = self._teams(changes)
-        candidates = self._sides(changes.where("NOT withdrawn"))
-        if self.LATEST_TABLE in warehouse:
-            held = stored_rows(warehouse, self.LATEST_TABLE, teams, candidates)
+        changed = changes.withColumn("team", F.explode(F.array_distinct(F.array("hometeam", "awayteam"))))
+        teams, candidates = changed.select(*TEAM).distinct(), self._sides(changes.where("NOT withdrawn"))
+        self.HISTORY.replace(warehouse, candidates, changed.select(*MATCH_KEY, "team"))
+        if self.LATEST.name in warehouse:
+            held = self.LATEST.lookup(warehouse, teams, candidates)
             candidates = candidates.unionByName(join_on(held, changes, MATCH_KEY, "left_anti"))
-            bereft = self._teams(changes.where("withdrawn"))
+            bereft = changed.where("withdrawn").select(*TEAM).distinct()
             if not bereft.isEmpty():
-                history = lookup_join(self._sides(warehouse.read(RESULTS_TABLE)), bereft, TEAM, "left_semi")
+                history = self.HISTORY.lookup(warehouse, bereft, candidates, any_day=True)
                 candidates = candidates.unionByName(history).distinct()
         latest = checkpointed(marts.last_n_matches(candidates))
-        warehouse.replace_keys(self.LATEST_TABLE, latest, teams)
-        warehouse.replace_keys(self.TABLE, marts.complete_form(latest), teams)
+        self.LATEST.replace(warehouse, latest, teams)
+        self.TABLE.replace(warehouse, marts.complete_form(latest), teams)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        return warehouse.read(self.TABLE)
+        return self.TABLE.read(warehouse)
 
     @staticmethod
     def _sides(results: DataFrame) -> DataFrame:
         shown = ["team", "match_id", "match_date", "venue", "form_result", *marts.FORM_SUMS]
         return team_matches(stage(results)).select(*MATCH_KEY, *shown)
 
-    @staticmethod
-    def _teams(results: DataFrame) -> DataFrame:
-        return results.select("league", F.explode(F.array("hometeam", "awayteam")).alias("team")).distinct()
-
 
 class Upsets(ResultView):
     """Wins by outsiders, by the odds in a snapshot of raw matches that is read once, at the start."""
 
-    TABLE = "upsets"
+    TABLE = KeyedTable.of_matches("upsets")
+    OUTSIDERS = KeyedTable.of_matches("outsiders")
 
     def __init__(self, raw: DataFrame, threshold: float = betting.UPSET_ODDS):
-        self.outsiders = checkpointed(betting.long_odds(raw, threshold))
+        self.outsiders, self.odds_version = betting.long_odds(raw, threshold), uuid.uuid4().hex
 
     def apply(self, warehouse: Warehouse, changes: DataFrame) -> None:
-        upsets = betting.upsets(changes.where("NOT withdrawn"), self.outsiders)
-        warehouse.replace_keys(self.TABLE, upsets, changes.select(*MATCH_KEY))
+        if warehouse.labels.get("odds_version") != self.odds_version:
+            self.OUTSIDERS.create(warehouse, self.outsiders)
+            warehouse.labels["odds_version"] = self.odds_version
+        standing = changes.where("NOT withdrawn")
+        upsets = betting.upsets(standing, self.OUTSIDERS.near(warehouse, standing))
+        self.TABLE.replace(warehouse, upsets, changes.select(*MATCH_KEY))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        return warehouse.read(self.TABLE).drop("hometeam", "awayteam")
+        return self.TABLE.read(warehouse).drop("hometeam", "awayteam")
