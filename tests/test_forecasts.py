@@ -5,11 +5,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_rows, finished_sides, rows_of
-from tests.tables import day_text, match, write_tables
+from tests.tables import day_text, frame, match, write_tables
 from touchline.jobs import training
+from touchline.models import goals as goal_model
+from touchline.operators.staging import finished_matches
 from touchline.plans import inputs
 from touchline.plans.modelling import queries
 from touchline.plans.modelling.queries import HOLD_OUT_FROM
+from touchline.session import HOT_KEY_ROWS, TASK_ROWS
 from touchline.sources.tables import table_path
 
 
@@ -145,3 +148,23 @@ def test_season_forecast_beats_the_opening_and_the_mean(spark, sample_data):
     assert ((later - forecast) ** 2).mean() <= 0.9 * min(
         ((later - early) ** 2).mean(), ((later - mean) ** 2).mean()
     )
+
+
+@pytest.mark.parametrize("task_rows", [4, 1000])
+def test_goal_strengths_settle_where_they_explain_each_teams_goals(spark, task_rows):
+    session = spark.newSession()
+    for setting in (HOT_KEY_ROWS, TASK_ROWS):
+        session.conf.set(setting, task_rows)
+    scores = [("A", "B", 5, 0), ("B", "C", 1, 1), ("C", "D", 0, 4), ("A", "C", 3, 1), ("A", "B", 2, 2)]
+    raw = frame(session, "raw_matches", [match(*score) for score in scores])
+    model = goal_model.fit(finished_matches(raw))
+    teams = {row.team: row for row in model.strengths.collect()}
+    for name, team in teams.items():
+        surplus = goal_model.PRIOR_GOALS * np.array([1 - team.attack, 1 - team.defence])
+        for home, away, *goals in (score for score in scores if name in score):
+            expected = (
+                model.home_mean * teams[home].attack * teams[away].defence,
+                model.away_mean * teams[away].attack * teams[home].defence,
+            )
+            surplus += np.subtract(goals, expected)[:: 1 if name == home else -1]
+        assert surplus == pytest.approx(0, abs=20 * goal_model.TOLERANCE)

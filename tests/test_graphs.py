@@ -7,10 +7,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_statement, assert_rows, finished_sides
 from tests.tables import day_text, match, write_tables
 from touchline.concurrency import concurrently
+from touchline.models import elo
 from touchline.operators import graph_tasks
 from touchline.plans.analysis.queries import competition_groups
 from touchline.plans.modelling.queries import elo_ratings, schedule_adjusted_ratings, win_graph_rank
@@ -113,6 +115,27 @@ def test_elo_is_carried_between_seasons_whose_groups_are_redrawn(spark, tmp_path
     assert_rows(elo_ratings(session, data_dir), replayed_elo(data_dir), tolerance=1e-8)
 
 
+def test_a_connected_season_is_spread_over_tasks_week_by_week(spark, tmp_path, monkeypatch):
+    draw, rows = random.Random(3), []
+    for week in range(3):
+        for home in range(0, 24, 2):
+            teams = f"T{home}", f"T{(home + 2 * week + 1) % 24}"
+            rows.append(match(*teams, draw.randrange(3), draw.randrange(3), day_text(7 * week + home % 3)))
+    leagues = [{"league_code": "L1", "league": "L1", "country": "Woodland"}]
+    data_dir = write_tables(tmp_path, match_archive=rows, leagues=leagues)
+    session, replay, tasks = spark.newSession(), elo._replay, []
+    session.conf.set(HOT_KEY_ROWS, "20")
+    session.conf.set(TASK_ROWS, "20")
+
+    def counting_replay(games):
+        tasks.append(replay(games).select(F.spark_partition_id()).distinct().count())
+        return replay(games)
+
+    monkeypatch.setattr(elo, "_replay", counting_replay)
+    assert_rows(elo_ratings(session, data_dir), replayed_elo(data_dir), tolerance=1e-8)
+    assert [count > 3 for count in tasks if count] == [True] * 3
+
+
 @pytest.mark.parametrize("hot_key_rows", [20, 10_000])
 def test_groups_follow_long_chains_and_hubs(spark, tmp_path, hot_key_rows):
     chain = [match(f"Link {i:03d}", f"Link {i + 1:03d}") for i in range(150) if i != 100]

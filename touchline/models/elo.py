@@ -2,7 +2,8 @@
 
 Dates have to be taken in order, so the work is spread over groups of clubs that do not meet. A group whose
 history is too long for a task is cut in time, and the ratings are handed from one period to the next. Within
-one season it usually falls apart into divisions and regions; within one date, order does not matter at all.
+one season it usually falls apart into divisions and regions, and within one week into single fixtures. Within
+one date, order does not matter at all.
 """
 
 from functools import partial
@@ -15,8 +16,8 @@ from touchline.functions.calendar import season_start_year
 from touchline.models import rating_tasks
 from touchline.operators.graph import OPPONENT, TEAM, independent_parts, map_parts
 from touchline.operators.history import with_league_details
-from touchline.operators.skew import lookup_join
-from touchline.session import task_rows
+from touchline.operators.skew import join_on, lookup_join
+from touchline.session import hot_key_rows, task_rows
 from touchline.sources.scratch import checkpointed, scratch_folder
 from touchline.sources.tables import literal_table
 
@@ -26,6 +27,9 @@ START_RATING = 1500.0
 K_FACTOR = 20.0
 SCALE = 400.0
 
+# The next shorter unit of time, for a group that is still too large within one.
+_FINER = {"season": "week", "week": "day"}
+
 
 def elo_ratings(sides: DataFrame, leagues: DataFrame) -> DataFrame:
     """Each club's final and peak rating within its country, carried across seasons and divisions.
@@ -37,7 +41,8 @@ def elo_ratings(sides: DataFrame, leagues: DataFrame) -> DataFrame:
         F.count("*").alias("matches"), F.sum(F.col("win") + F.col("draw") / 2).alias("score")
     )
     located = with_league_details(meetings, leagues).dropna(subset="country").drop("league_code", "tier")
-    small, oversized = independent_parts(checkpointed(located.withColumnRenamed("country", "graph")))
+    games = located.withColumnRenamed("country", "graph").withColumn("week", (F.col("day") / 7).cast("int"))
+    small, oversized = independent_parts(checkpointed(games))
     ratings = _replay(small.withColumn("start", F.lit(START_RATING)))
     if oversized is not None:
         ratings = ratings.union(_replay_in_periods(oversized, ratings.limit(0), "season"))
@@ -50,7 +55,7 @@ def _replay(games: DataFrame) -> DataFrame:
 
 
 def _replay_in_periods(games: DataFrame, ratings: DataFrame, unit: str) -> DataFrame:
-    """Advance ``ratings`` through oversized parts, in periods of whole values of ``season`` or ``day``."""
+    """Advance ``ratings`` through oversized parts, in periods of whole values of a unit of time."""
     spark = games.sparkSession
     period_of, crowded = _periods(games, unit)
     calendar = literal_table(spark, list(period_of.items()), f"{unit} int, period int")
@@ -59,20 +64,19 @@ def _replay_in_periods(games: DataFrame, ratings: DataFrame, unit: str) -> DataF
     in_periods.hint("rebalance", "period").write.parquet(folder, partitionBy="period")
     for period in sorted(set(period_of.values())):
         current = spark.read.schema(games.schema).parquet(f"{folder}/period={period}")
-        if period not in crowded:
-            ratings = _followed_by(ratings, _replay(_with_rating(current, ratings, TEAM, "start")))
-        elif unit == "season":
-            ratings = _play_one_season(current, ratings)
-        else:
-            ratings = _play_one_day(current, ratings)
+        play = _play_one_day if period in crowded and unit == "day" else partial(_play_groups, unit=unit)
+        ratings = _followed_by(ratings, play(current, ratings))
     return ratings
 
 
 def _periods(games: DataFrame, unit: str) -> tuple[dict[int, int], set[int]]:
-    """The period of each season or day, named by its first, and those that are too large even alone."""
-    limit = task_rows(games.sparkSession)
+    """The period of each unit of time, named by its first, and those that are too large even alone.
+
+    Units share a period only while there are too few games to be worth spreading.
+    """
+    limit = min(task_rows(games.sparkSession), hot_key_rows(games.sparkSession))
     # One row per date between 1900 and 2099 at most.
-    sizes = games.groupBy(unit, "part").count().groupBy(unit).agg(F.max("count")).collect()
+    sizes = games.groupBy(unit, "graph").count().groupBy(unit).agg(F.max("count")).collect()
     period_of, period, filled = {}, None, limit
     for time, size in sorted(sizes):
         if filled + size > limit:
@@ -81,18 +85,25 @@ def _periods(games: DataFrame, unit: str) -> tuple[dict[int, int], set[int]]:
     return period_of, {time for time, size in sizes if size > limit}
 
 
-def _play_one_season(games: DataFrame, ratings: DataFrame) -> DataFrame:
+def _play_groups(games: DataFrame, ratings: DataFrame, unit: str) -> DataFrame:
+    """The ratings of the teams that play in one period, with groups that do not meet side by side.
+
+    A group that is still too large goes on in shorter periods, and takes only its own ratings along.
+    """
     small, oversized = independent_parts(games.drop("part"))
-    ratings = _followed_by(ratings, _replay(_with_rating(small, ratings, TEAM, "start")))
-    return ratings if oversized is None else _replay_in_periods(oversized, ratings, "day")
+    played = _replay(_with_rating(small, ratings, TEAM, "start"))
+    if oversized is None:
+        return played
+    own = join_on(ratings, oversized.select(*TEAM).distinct(), TEAM, "left_semi", null_safe=False)
+    start = checkpointed(own.withColumn("matches", F.lit(0).cast("long")))
+    return played.union(_replay_in_periods(oversized, start, _FINER[unit]))
 
 
 def _play_one_day(games: DataFrame, ratings: DataFrame) -> DataFrame:
     rated = _with_rating(_with_rating(games, ratings, TEAM, "start"), ratings, OPPONENT, "opponent_start")
     expected = 1 / (1 + F.pow(10.0, (F.col("opponent_start") - F.col("start")) / SCALE))
     rating = F.max("start") + F.sum(K_FACTOR * (F.col("score") - F.col("matches") * expected))
-    played = rated.groupBy(*TEAM).agg(*sums("matches"), rating.alias("rating"), rating.alias("peak_rating"))
-    return _followed_by(ratings, played)
+    return rated.groupBy(*TEAM).agg(*sums("matches"), rating.alias("rating"), rating.alias("peak_rating"))
 
 
 def _with_rating(games: DataFrame, ratings: DataFrame, key: list[str], name: str) -> DataFrame:

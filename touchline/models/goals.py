@@ -5,12 +5,14 @@ Both factors are 1 for an average team, so a low ``defence`` is a good one.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.arithmetic import sums
-from touchline.operators.graph import OPPONENT, TEAM, with_opponent_sum
+from touchline.models import rating_tasks
+from touchline.operators.graph import OPPONENT, TEAM, independent_parts, map_parts, with_opponent_sum
 from touchline.operators.history import with_team_figures
 from touchline.operators.skew import hot_keys
 from touchline.operators.staging import FIXTURE, at_home, team_matches
@@ -19,8 +21,8 @@ from touchline.sources.scratch import checkpointed
 # Each factor is pulled towards 1 as if this many goals had fallen exactly as expected.
 PRIOR_GOALS = 12.0
 
-# Teams meet nearly the same opponents, so correcting each factor once for the other is enough.
-SWEEPS = 1
+# The factors are corrected for one another until no attack changes by more than this share.
+TOLERANCE = 1e-4
 
 FORECASTS = ("home_forecast", "away_forecast")
 
@@ -34,7 +36,7 @@ class GoalModel:
     strengths: DataFrame
 
 
-def fit(matches: DataFrame, sweeps: int = SWEEPS) -> GoalModel:
+def fit(matches: DataFrame, tolerance: float = TOLERANCE) -> GoalModel:
     """Learn the model from finished matches. Without any, the means are ``None``."""
     pairs = team_matches(matches).groupBy(F.col("league").alias("graph"), "team", "opponent")
     links = checkpointed(
@@ -50,16 +52,28 @@ def fit(matches: DataFrame, sweeps: int = SWEEPS) -> GoalModel:
     # What an average team would score and concede in a link's matches against an average opponent.
     usual_for = F.col("hosted") * (home_mean or 0.0) + F.col("visited") * (away_mean or 0.0)
     usual_against = F.col("hosted") * (away_mean or 0.0) + F.col("visited") * (home_mean or 0.0)
-    first_attack = _factor(F.sum("goals_for"), F.sum(usual_for)).alias("attack")
-    teams = checkpointed(links.groupBy(*TEAM).agg(*sums("goals_for", "goals_against"), first_attack))
+    usual = links.withColumns({"usual_for": usual_for, "usual_against": usual_against})
+    small, oversized = independent_parts(usual.drop("hosted", "visited", "home_goals"))
+    solve = partial(rating_tasks.solve_strengths, prior=PRIOR_GOALS, tolerance=tolerance)
+    strengths = map_parts(small, solve, "attack double, defence double")
+    if oversized is not None:
+        strengths = strengths.union(_solve_by_joins(oversized, tolerance))
+    return GoalModel(home_mean, away_mean, strengths.withColumnRenamed("graph", "league"))
+
+
+def _solve_by_joins(links: DataFrame, tolerance: float) -> DataFrame:
+    totals = checkpointed(links.groupBy(*TEAM).agg(*sums("goals_for", "goals_against")))
+    teams = totals.withColumn("attack", F.lit(1.0))
     hubs, due = hot_keys(links, OPPONENT), F.col("opponent_sum")
-    for _ in range(sweeps):
-        teams = with_opponent_sum(teams, links, usual_against, "attack", hubs)
+    attack = _factor(F.col("goals_for"), due)
+    while True:
+        teams = with_opponent_sum(teams, links, "usual_against", "attack", hubs)
         teams = teams.withColumn("defence", _factor(F.col("goals_against"), due))
-        teams = with_opponent_sum(teams, links, usual_for, "defence", hubs)
-        teams = teams.withColumn("attack", _factor(F.col("goals_for"), due))
-    strengths = teams.select(F.col("graph").alias("league"), "team", "attack", "defence")
-    return GoalModel(home_mean, away_mean, strengths)
+        teams = with_opponent_sum(teams, links, "usual_for", "defence", hubs)
+        settled = teams.where(F.abs(attack - F.col("attack")) > tolerance * attack).isEmpty()
+        teams = teams.withColumn("attack", attack)
+        if settled:
+            return teams.select(*TEAM, "attack", "defence")
 
 
 def _factor(goals: Column, due: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The ratings of graphs that fit in a task, on Arrow tables of links. ``ratings`` and ``elo`` define them."""
+"""The ratings of graphs that fit in a task, on Arrow tables of links. Their own modules define them."""
 
 import sys
 
@@ -41,6 +41,18 @@ def solve_prestige(links: pa.Table, damping: float, tolerance: float) -> pa.Tabl
     return teams.append_column("prestige", pa.array(prestige))
 
 
+def solve_strengths(links: pa.Table, prior: float, tolerance: float) -> pa.Table:
+    """Each team's attack and defence, by correcting each in turn for the other of its opponents."""
+    teams, team, opponent = number_teams(links)
+    scored, conceded = (np.bincount(team, links[goals].to_numpy()) for goals in ("goals_for", "goals_against"))
+    usual_for, usual_against = links["usual_for"].to_numpy(), links["usual_against"].to_numpy()
+    attack, defence, previous = np.ones(len(teams)), np.ones(len(teams)), np.zeros(len(teams))
+    while (np.abs(attack - previous) > tolerance * attack).any():
+        defence = (conceded + prior) / (np.bincount(team, usual_against * attack[opponent]) + prior)
+        attack, previous = (scored + prior) / (np.bincount(team, usual_for * defence[opponent]) + prior), attack
+    return teams.append_column("attack", pa.array(attack)).append_column("defence", pa.array(defence))
+
+
 def replay_elo(games: pa.Table, k: float, scale: float) -> pa.Table:
     """Each team's final and peak rating, from its ``start`` rating through its games, a date at a time."""
     games = games.sort_by("day")
