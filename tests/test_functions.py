@@ -49,6 +49,8 @@ def test_goals_round_half_to_even(spark):
         "2.5": 2,
         "3.5": 4,
         "2.50000000000000000001": 3,
+        f"2.5{'0' * 40}1": 3,
+        f"3.4{'9' * 40}": 3,
         " 12 ": 12,
         "-1": -1,
         "999.9": 1000,

@@ -9,9 +9,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.compare import STATEMENTS, assert_rows, duck, rows_of
-from tests.tables import match, write_tables
+from tests.compare import assert_rows, duck, rows_of
+from tests.tables import frame, match, write_tables
+from touchline.operators import renames
 from touchline.operators.spelling import LONG_NAME
+from touchline.plans import inputs
 from touchline.plans.analysis.queries import club_honours, mended_standings
 from touchline.plans.directory import expand
 from touchline.plans.quality.queries import club_renames, team_name_variants
@@ -77,16 +79,34 @@ def test_variants_among_long_names(splitting_spark, tmp_path, before, after):
 
 
 @pytest.mark.parametrize("query", [mended_standings])
-def test_mended_standings_equal_the_table_of_matches_mended_one_by_one(result, data_dir, tmp_path):
-    usual = {
-        (league, name): spelling
-        for league, name, _, spelling, *_ in variants_by_comparing_all_pairs(data_dir)
-    }
-    rows = duck(data_dir, "FROM raw_matches").to_pylist()
-    for row, column in itertools.product(rows, ("hometeam", "awayteam")):
-        row[column] = usual.get((row["league"], row[column]), row[column])
-    table = f"WITH clean AS ({STATEMENTS['dedupe_matches']}) FROM {expand('{clean | sides | standings}')}"
-    assert_rows(result, rows_of(duck(write_tables(tmp_path, match_archive=rows), table)))
+def test_mended_standings_lose_only_names_that_resemble_a_commoner_one(result, data_dir):
+    identified = "match_date IS NOT NULL AND team IS NOT NULL AND opponent IS NOT NULL"
+    sides = expand(f"SELECT DISTINCT league, team FROM {{raw_matches | staged | sides}} WHERE {identified}")
+    suspects = {variant[:2] for variant in variants_by_comparing_all_pairs(data_dir)}
+    assert set(rows_of(duck(data_dir, sides))) - set(rows_of(result.select("league", "team"))) <= suspects
+    assert result.groupBy("league").sum("wins", "losses").where("`sum(wins)` != `sum(losses)`").isEmpty()
+
+
+def home_wins(team, count, league):
+    return [match(team, f"{team[::-1]} {n}{n}", 1, 0, league=league) for n in range(count)]
+
+
+def test_chains_are_followed_and_names_that_met_stay_apart(spark, tmp_path):
+    rows = [*home_wins("Alderton", 9, "chain"), *home_wins("Aldertan", 3, "chain")]
+    rows += home_wins("Aldertax", 1, "chain")
+    rows += [*home_wins("Town A", 9, "met"), match("Town A", "Town B", 1, 0, league="met")]
+    rows += [*home_wins("Town B", 2, "met"), *home_wins("Twn B", 1, "met")]
+    # Both resemble a third name, but they cannot both be that club.
+    rows += [*home_wins("City A", 9, "rivals"), *home_wins("City C", 1, "rivals")]
+    rows += [match("City C", "City B", 1, 0, league="rivals")]
+    # A match that is listed again under a misspelling counts once.
+    rows += [*home_wins("Elm", 3, "copy"), home_wins("Elm", 1, "copy")[0] | {"hometeam": "elm "}]
+    table = mended_standings(spark, write_tables(tmp_path, raw_matches=rows))
+    assert_rows(
+        table.where("team NOT RLIKE '[0-9]'").select("team", "wins", "losses"),
+        [("Alderton", 13, 0), ("Town A", 10, 0), ("Town B", 3, 1), ("City A", 11, 0), ("City B", 0, 1)]
+        + [("Elm", 3, 0)],
+    )
 
 
 def season_in_order(season, league, *teams):
@@ -118,25 +138,48 @@ def test_renames_are_told_from_clubs_that_drop_out(spark, tmp_path):
             "old_name", "new_name", "last_season", "first_season", "evidence", "confidence", "current_name"
         ),
         [
-            ("Birch", "Oak", "9899", "9900", "same_place", 0.5, "Yew"),
-            ("Fir", "Pine", "9899", "9900", "same_place", 0.5, "Pine"),
-            ("Oak", "Yew", "9900", "0001", "same_place", 1.0, "Yew"),
+            ("Birch", "Oak", "9899", "9900", "same_place", 0.45, "Yew"),
+            ("Fir", "Pine", "9899", "9900", "same_place", 0.45, "Pine"),
+            ("Oak", "Yew", "9900", "0001", "same_place", 0.9, "Yew"),
             ("Larch", "Larch Reformed", "9900", "0001", "shared_word", 1.0, "Larch Reformed"),
         ],
     )
 
 
-def test_titles_follow_a_club_through_its_names(spark, tmp_path):
-    honours = club_honours(spark, write_tables(tmp_path, match_archive=HISTORY, leagues=TIERS))
+def test_titles_follow_a_club_through_sure_renames_only(spark, tmp_path):
+    data_dir = write_tables(tmp_path, match_archive=HISTORY, leagues=TIERS)
+    honours = club_honours(spark, data_dir)
     assert_rows(
-        honours.where("names > 1 OR titles > 0").drop("country"),
+        honours.where("names > 1 OR titles > 0 OR club LIKE 'Ced%' OR club = 'Birch'").drop("country"),
         [
-            ("Ash", 1, 3, 3, 1, "9899", "0001"),
-            ("Yew", 3, 3, 3, 2, "9899", "0001"),
-            ("Pine", 2, 3, 1, 0, "9899", "0001"),
-            ("Larch Reformed", 2, 3, 0, 0, "9899", "0001"),
+            ("Ash", 1, 3, 3, 1, 0, "9899", "0001", 1.0),
+            ("Birch", 1, 1, 1, 0, 0, "9899", "9899", 1.0),
+            ("Cedar", 1, 3, 3, 0, 0, "9899", "0001", 1.0),
+            ("Yew", 2, 2, 2, 2, 0, "9900", "0001", 0.9),
+            ("Larch Reformed", 2, 3, 0, 0, 0, "9899", "0001", 1.0),
         ],
     )
+    tables = inputs.finished_sides(spark, data_dir, inputs.ARCHIVE), frame(spark, "leagues", TIERS)
+    trusting = renames.club_honours(*tables, min_confidence=0).where("confidence < 0.9")
+    assert_rows(trusting.select("club", "names", "seasons", "titles"), [("Yew", 3, 3, 2), ("Pine", 2, 3, 0)])
+
+
+def test_small_leagues_count_but_unfinished_seasons_and_unknown_tiers_give_no_title(spark, tmp_path):
+    rows = [*season_in_order("2324", "T1", "Ash", "Birch", "Cedar"), *season_in_order("2324", "X", "Elm", "Fir")]
+    rows += list(season_in_order("2425", "T1", "Birch", "Ash", "Cedar"))[:-1]
+    leagues = [*TIERS, {"league_code": "X", "league": "X", "country": "Woodland"}]
+    honours = club_honours(spark, write_tables(tmp_path, match_archive=rows, leagues=leagues))
+    assert_rows(
+        honours.select("club", "seasons", "top_tier_seasons", "titles", "current_leads"),
+        [("Ash", 2, 2, 1, 0), ("Birch", 2, 2, 0, 1), ("Cedar", 2, 2, 0, 0)]
+        + [("Elm", 1, 0, 0, 0), ("Fir", 1, 0, 0, 0)],
+    )
+
+
+def test_many_vacancies_are_paired_off_by_position_with_little_confidence(spark, tmp_path):
+    rows = [*season_in_order("2223", "T1", *"ABCDEFGH"), *season_in_order("2324", "T1", *"AXYZEFGH")]
+    found = club_renames(spark, write_tables(tmp_path, match_archive=rows, leagues=TIERS))
+    assert_rows(found.select("old_name", "new_name", "confidence"), zip("BCD", "XYZ", [0.3] * 3, strict=True))
 
 
 def test_each_regional_group_has_places_of_its_own(spark, tmp_path):
@@ -165,10 +208,15 @@ def test_renames_planted_in_the_sample_archive_are_found(spark, sample_data, tmp
         if row["year"] >= planted.get(row[column], math.inf):
             row[column] = f"FC {planted[row[column]]}"
     leagues = duck(sample_data, "FROM leagues").to_pylist()
-    renames = club_renames(spark, write_tables(tmp_path, match_archive=rows, leagues=leagues))
-    found = {old: new for old, new in rows_of(renames.select("old_name", "new_name")) if old in planted}
+    links = club_renames(spark, write_tables(tmp_path, match_archive=rows, leagues=leagues)).collect()
+    found = {row.old_name: row.new_name for row in links if row.old_name in planted}
     correct = sum(new == f"FC {planted[old]}" for old, new in found.items())
     assert correct >= 0.8 * len(planted)
+    # A sure link that the untouched archive does not have must be a planted one.
+    before = {old for (old,) in rows_of(club_renames(spark, sample_data).select("old_name"))}
+    sure = [row for row in links if row.confidence >= renames.SURE and row.old_name not in before]
+    false = [row for row in sure if row.new_name != f"FC {planted.get(row.old_name)}"]
+    assert len([row for row in false if not row.old_name.startswith("FC ")]) <= 0.1 * len(sure)
 
 
 @pytest.mark.parametrize("query", [club_renames])

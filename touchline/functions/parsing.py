@@ -15,6 +15,9 @@ DASHBOARD_PIVOT = 69
 _DAY_MONTH_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/(?:19|20)?[0-9]{2}\z"
 _GOAL_COUNT = r"^ *-?[0-9]{1,3}(?:\.[0-9]+)? *\z"
 
+# Rounding depends only on the first decimal and on whether any later one is not zero.
+_DECIMALS = r"(\.[0-9])0*([1-9]?)[0-9]*"
+
 
 def date_sql(column: str, pivot: int = STAGING_PIVOT) -> str:
     """``parse_date`` as SQL text."""
@@ -32,11 +35,12 @@ def date_sql(column: str, pivot: int = STAGING_PIVOT) -> str:
 def goals_sql(column: str) -> str:
     """``cast_goals`` as SQL text. Single digits, which nearly all values are, skip the pattern."""
     text = quoted(column)
+    short = f"regexp_replace({text}, r'{_DECIMALS}', '$1$2')"
     return (
         f"CASE WHEN ascii({text}) BETWEEN 48 AND 57 AND substring({text}, 2) IN ('', '.0') "
         f"THEN ascii({text}) - 48 "
         f"WHEN {text} RLIKE r'{_GOAL_COUNT}' "
-        f"THEN CAST(bround(try_cast({text} AS DECIMAL(38, 34))) AS INT) END"
+        f"THEN CAST(bround(try_cast({short} AS DECIMAL(5, 2))) AS INT) END"
     )
 
 

@@ -30,8 +30,9 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 
 def results_as_of(updates: DataFrame, moment: dt.datetime) -> DataFrame:
-    """The results that stood at a moment, as raw matches. Later corrections are left out."""
-    return latest_updates(updates.where(F.col("published_at") <= moment)).where("NOT withdrawn")
+    """The results that stood at a moment, as raw matches: by the updates published and received by then."""
+    known = updates.where((F.col("published_at") <= moment) & (F.col("received_at") <= moment))
+    return latest_updates(known).where("NOT withdrawn")
 
 
 def with_status(updates: DataFrame) -> DataFrame:

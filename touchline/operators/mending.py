@@ -8,21 +8,54 @@ from pyspark.sql import functions as F
 from touchline.operators.audits import dedupe_matches
 from touchline.operators.skew import lookup_join
 from touchline.operators.spelling import team_name_variants
-from touchline.operators.staging import stage, team_matches
+from touchline.operators.staging import TEAM, stage, team_matches
 from touchline.sources.scratch import checkpointed
 
 
-def rename_teams(raw: DataFrame, names: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Raw matches in which each ``team`` of ``names``, within the columns ``on``, has its ``new_name``."""
-    names = checkpointed(names.select(*on, "team", "new_name"))
-    for team in ("hometeam", "awayteam"):
-        named = lookup_join(raw, names.withColumnRenamed("team", team), [*on, team], "left")
-        raw = named.withColumn(team, F.coalesce("new_name", team)).drop("new_name")
-    return raw
+def usual_names(sides: DataFrame) -> DataFrame:
+    """The ``new_name`` of each misspelled ``team`` of a ``league``.
+
+    A chain of misspellings is followed to its end. Two names that have played each other are two clubs
+    however alike they look, so if both would end in one name, the rarer keeps its own.
+    """
+    variants = team_name_variants(sides).withColumnsRenamed({"name": "team", "usual_name": "new_name"})
+    proposals = checkpointed(variants.select(*TEAM, "new_name", "appearances"))
+    pairs = sides.where("team != opponent").select(*TEAM, "opponent")
+    meetings = checkpointed(lookup_join(pairs, proposals, TEAM, "left_semi").distinct())
+    refused = meetings.withColumnRenamed("opponent", "new_name")
+    while True:
+        proposals = checkpointed(lookup_join(proposals, refused, refused.columns, "left_anti"))
+        names = _ends_of_chains(proposals)
+        others = names.toDF("league", "opponent", "other_name", "other_appearances")
+        met = lookup_join(lookup_join(meetings, names, TEAM), others, ["league", "opponent"], "left")
+        is_rarer = F.struct("appearances", "opponent") < F.struct("other_appearances", "team")
+        united = met.where(F.col("new_name") == F.coalesce("other_name", "opponent"))
+        refused = checkpointed(united.where(F.col("other_name").isNull() | is_rarer).select(*TEAM).distinct())
+        if refused.isEmpty():
+            return names.drop("appearances")
+
+
+def rename_teams(
+    rows: DataFrame, names: DataFrame, columns: Sequence[str] = ("hometeam", "awayteam")
+) -> DataFrame:
+    """The rows with the teams in ``columns`` under the ``new_name`` that stored ``names`` give them."""
+    for team in columns:
+        named = lookup_join(rows, names.withColumnRenamed("team", team), ["league", team], "left")
+        rows = named.withColumn(team, F.coalesce("new_name", team)).drop("new_name")
+    return rows
 
 
 def mended_matches(raw: DataFrame) -> DataFrame:
     """One staged row per real match of a season, with every team under its usual spelling."""
-    variants = team_name_variants(team_matches(stage(raw)))
-    names = variants.withColumnsRenamed({"name": "team", "usual_name": "new_name"})
-    return dedupe_matches(rename_teams(raw, names, ["league"]))
+    return dedupe_matches(rename_teams(raw, usual_names(team_matches(stage(raw)))))
+
+
+def _ends_of_chains(names: DataFrame) -> DataFrame:
+    """Each step of a chain leads to a much commoner name, so chains are short and never circular."""
+    while True:
+        onward = names.select(*TEAM, "new_name").toDF("league", "new_name", "next_name")
+        stepped = lookup_join(names, onward, ["league", "new_name"], "left")
+        if stepped.where(F.col("next_name").isNotNull()).isEmpty():
+            return names
+        followed = stepped.withColumn("new_name", F.coalesce("next_name", "new_name"))
+        names = checkpointed(followed.drop("next_name"))

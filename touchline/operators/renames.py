@@ -16,15 +16,18 @@ from touchline.functions.arithmetic import sums
 from touchline.functions.parsing import STAGING_PIVOT
 from touchline.operators.graph import connected_teams
 from touchline.operators.history import with_league_details
-from touchline.operators.league_tables import TABLE_FIGURES
-from touchline.operators.marts import standings_rank, standings_totals
-from touchline.operators.ordering import first_rows
+from touchline.operators.marts import standings_totals, table_order
+from touchline.operators.mending import rename_teams, usual_names
+from touchline.operators.ordering import first_rows, ranked
 from touchline.operators.reports import RELEGATION_PLACES
 from touchline.operators.skew import hot_keys, join_on, salted_join, with_group_totals
 from touchline.sources.scratch import checkpointed
 
-# A name with fewer matches than this in a season is taken for a misspelling, not for a club.
-MIN_SEASON_MATCHES = 5
+# The confidence in a link without rivals, by its evidence.
+CONFIDENCE = {"shared_word": 1.0, "same_place": 0.9, "last_vacancy": 0.6}
+
+# Careers are merged only through links of at least this confidence.
+SURE = 0.9
 
 _CLUB = ["country", "team"]
 _PYRAMID_YEAR = ["country", "pyramid", "year"]
@@ -41,57 +44,83 @@ def club_renames(sides: DataFrame, leagues: DataFrame) -> DataFrame:
     - ``last_vacancy``: the new name appeared above the lowest tier, where no new club starts, and the old
       one is what remains to explain it.
 
-    A club in the relegation places of the lowest tier is taken to have dropped out. Where two clubs fit,
-    they are paired by league position and ``confidence`` is one half. Where more fit, any link would more
-    likely be wrong than right, so none is made.
+    A club in the relegation places of the lowest tier is taken to have dropped out. Where several clubs fit,
+    they are paired off in order of league position, and ``confidence`` is divided by their number.
+    Misspellings are merged first. A name that only stands in, with under a third of its division's usual
+    number of matches, neither leaves a place nor takes one.
     """
-    return _renames(_club_seasons(sides, leagues))
+    return _with_current_name(_renames(_club_seasons(sides, leagues))).drop("year")
+
 
+def club_honours(sides: DataFrame, leagues: DataFrame, min_confidence: float = SURE) -> DataFrame:
+    """Each club's seasons and its pyramid's titles under all its names, listed under the current one.
 
-def club_honours(sides: DataFrame, leagues: DataFrame) -> DataFrame:
-    """Each club's seasons and its pyramid's titles under all its names, listed under the current one."""
+    Names are united by renames of at least ``min_confidence``, the lowest of which is the club's
+    ``confidence``. First place in a known top tier is one of its ``titles`` if that season was completed,
+    and otherwise one of its ``current_leads``.
+    """
     seasons = _club_seasons(sides, leagues)
-    current = _renames(seasons).select("country", F.col("old_name").alias("team"), "current_name")
-    at_the_top = F.col("tier") == 1
+    links = _with_current_name(_renames(seasons).where(F.col("confidence") >= min_confidence))
+    current = links.select("country", F.col("old_name").alias("team"), "current_name", "confidence")
+    first = F.col("top_tier") & (F.col("rank") == 1)
     return (
-        seasons.join(current, _CLUB, "left")
+        salted_join(seasons, current, _CLUB, "left")
         .groupBy("country", F.coalesce("current_name", "team").alias("club"))
         .agg(
             F.count_distinct("team").alias("names"),
             F.count("*").alias("seasons"),
-            F.count_if(at_the_top).alias("top_tier_seasons"),
-            F.count_if(at_the_top & (F.col("rank") == 1)).alias("titles"),
+            F.count_if("top_tier").alias("top_tier_seasons"),
+            F.count_if(first & F.col("completed")).alias("titles"),
+            F.count_if(first & ~F.col("completed")).alias("current_leads"),
             F.min_by("season", "year").alias("first_season"),
             F.max_by("season", "year").alias("last_season"),
+            F.coalesce(F.min("confidence"), F.lit(1.0)).alias("confidence"),
         )
     )
 
 
 def _club_seasons(sides: DataFrame, leagues: DataFrame) -> DataFrame:
-    """Each club's division and ``rank`` among its ``teams``, by the ``year`` in which a season began."""
+    """Each club's division and ``rank`` among its ``teams``, by the ``year`` in which a season began.
+
+    A season is ``completed`` if every pairing has been played at both grounds. Archives have gaps, so half
+    of that is enough once a later season has begun.
+    """
     start = F.left("season", F.lit(2)).try_cast("int")
     placing = {
         # A league of unknown standing is a country of its own, with one tier.
         "country": F.coalesce(F.when(F.col("tier").isNotNull(), F.col("country")), "league_code"),
         "tier": F.coalesce("tier", F.lit(1)).cast("long"),
+        "top_tier": F.col("tier").eqNullSafe(1),
         "year": start + F.when(start < STAGING_PIVOT, 2000).otherwise(1900),
     }
-    spells = with_league_details(standings_totals(sides, ["league_code", "season"]), leagues)
-    regulars = (
-        spells.withColumns(placing)
-        .groupBy(*_CLUB, "year", "tier")
-        .agg(F.min("season").alias("season"), *sums(*TABLE_FIGURES))
-        .where(F.col("year").isNotNull() & (F.col("matches_played") >= MIN_SEASON_MATCHES))
+    by_table = sides.withColumn("league", F.to_json(F.array("league_code", "season")))
+    pairing = ["league", "league_code", "season", "opponent", "venue"]
+    pairings = checkpointed(standings_totals(by_table, pairing))
+    respelled = rename_teams(pairings, usual_names(by_table), ["team", "opponent"])
+    located = checkpointed(with_league_details(respelled, leagues).withColumns(placing).dropna(subset="year"))
+    spells = located.groupBy(*_CLUB, "year", "tier").agg(
+        F.min("season").alias("season"),
+        F.bool_or("top_tier").alias("top_tier"),
+        F.count_distinct("opponent", "venue").alias("pairings"),
+        *sums("points", "goal_difference", "goals_for"),
     )
-    main_tier = first_rows(regulars, [*_CLUB, "year"], [F.desc("matches_played"), "tier"], 1, "choice")
-    meetings = with_league_details(sides.select("league_code", "team", "opponent").distinct(), leagues)
-    links = checkpointed(meetings.select(placing["country"].alias("graph"), "team", "opponent"))
-    in_pyramids = join_on(main_tier, connected_teams(links).toDF(*_CLUB, "pyramid"), _CLUB)
-    placed = standings_rank(in_pyramids, _DIVISION).select(*_DIVISION, "season", "team", "rank")
-    return checkpointed(with_group_totals(placed, _DIVISION, F.count("*").alias("teams")))
+    main_tier = first_rows(spells, [*_CLUB, "year"], [F.desc("pairings"), "tier"], 1, "choice")
+    links = checkpointed(located.select(F.col("country").alias("graph"), "team", "opponent").distinct())
+    in_pyramids = checkpointed(join_on(main_tier, connected_teams(links).toDF(*_CLUB, "pyramid"), _CLUB))
+    sized = with_group_totals(in_pyramids, _DIVISION, F.median("pairings").alias("usual"))
+    marked = sized.withColumn("stands_in", 3 * F.col("pairings") < F.col("usual"))
+    placed = ranked(marked, _DIVISION, rank=["stands_in", *table_order()])
+    members = F.when(~F.col("stands_in"), F.col("pairings"))
+    totals = F.count(members).alias("teams"), F.min(members).alias("fewest")
+    counted = with_group_totals(placed, _DIVISION, *totals)
+    opponents, is_past = F.col("teams") - 1, F.col("year") < in_pyramids.agg(F.max("year")).first()[0]
+    completed = F.when(is_past, F.col("usual") >= opponents).otherwise(F.col("fewest") >= 2 * opponents)
+    shown = ["season", "team", "rank", "teams", "top_tier", "stands_in", completed.alias("completed")]
+    return checkpointed(counted.select(*_DIVISION, *shown))
 
 
 def _renames(seasons: DataFrame) -> DataFrame:
+    seasons = seasons.where("NOT stands_in")
     finish = F.struct("year", "pyramid", "season", "tier", "rank", "teams", "team")
     spans = checkpointed(seasons.groupBy(*_CLUB).agg(F.min(finish).alias("new"), F.max(finish).alias("old")))
     links = checkpointed(_shared_words(spans))
@@ -104,10 +133,10 @@ def _renames(seasons: DataFrame) -> DataFrame:
         old = leavers.join(links.withColumnRenamed("old_name", "team"), _CLUB, "left_anti")
         new = candidates.join(links.withColumnRenamed("new_name", "team"), _CLUB, "left_anti")
         links = checkpointed(links.union(_pair_off(old, new, within, evidence)))
-    return _with_current_name(links).drop("year")
+    return links
 
 
-def _links(pairs: DataFrame, evidence: str, confidence: Column) -> DataFrame:
+def _links(pairs: DataFrame, evidence: str, contenders: Column) -> DataFrame:
     """Links from rows that hold a club's last finish as ``old`` and another's first as ``new``."""
     return pairs.select(
         "country",
@@ -117,7 +146,7 @@ def _links(pairs: DataFrame, evidence: str, confidence: Column) -> DataFrame:
         F.col("new.season").alias("first_season"),
         "new.year",
         F.lit(evidence).alias("evidence"),
-        confidence.alias("confidence"),
+        (CONFIDENCE[evidence] / contenders).alias("confidence"),
     )
 
 
@@ -135,7 +164,7 @@ def _shared_words(spans: DataFrame) -> DataFrame:
         )
         .where("clubs = 2 AND country IS NOT NULL AND new.year = old.year + 1")
     )
-    links = _links(pairs, "shared_word", F.lit(1.0))
+    links = _links(pairs, "shared_word", F.lit(1))
     # Mergers and splits would give a name two partners; one of them carries on the history.
     for name, partner in (("old_name", "new_name"), ("new_name", "old_name")):
         links = first_rows(links, ["country", name], [partner], 1, "choice").drop("choice")
@@ -170,17 +199,13 @@ def _due_to_continue(leavers: DataFrame, seasons: DataFrame) -> DataFrame:
 
 
 def _pair_off(leavers: DataFrame, joiners: DataFrame, within: Sequence[str], evidence: str) -> DataFrame:
-    def best_and_worst(clubs: DataFrame, name: str) -> DataFrame:
-        club = F.struct("played_tier", "rank", "team", "season", "year")
-        both = F.array_distinct(F.array(F.min(club), F.max(club)))
-        return clubs.groupBy(*within).agg(both.alias(name), F.count("*").alias(f"{name}_clubs"))
-
-    contenders = F.greatest("old_clubs", "new_clubs")
-    places = best_and_worst(leavers, "old").join(best_and_worst(joiners, "new"), list(within))
-    pairs = places.where(contenders <= 2).select(
-        "country", "old_clubs", "new_clubs", F.inline(F.arrays_zip("old", "new"))
-    )
-    return _links(pairs.dropna(), evidence, 1 / contenders)
+    def in_order(clubs: DataFrame, name: str) -> DataFrame:
+        placed = ranked(clubs, within, place=["played_tier", "rank", "team"])
+        counted = with_group_totals(placed, within, F.count("*").alias(f"{name}_clubs"))
+        return counted.select(*within, "place", F.struct("team", "season", "year").alias(name), f"{name}_clubs")
+
+    pairs = join_on(in_order(leavers, "old"), in_order(joiners, "new"), [*within, "place"], null_safe=False)
+    return _links(pairs, evidence, F.greatest("old_clubs", "new_clubs"))
 
 
 def _with_current_name(links: DataFrame) -> DataFrame:
