@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.jobs import training
-from touchline.models import elo, goals, outcomes, ratings, season_points, shots, styles
+from touchline.models import chances, elo, goals, outcomes, ratings, season_points, shots, styles
 from touchline.operators.staging import FIXTURE
 from touchline.plans.inputs import ARCHIVE, finished, finished_sides
 from touchline.sources.scratch import scratch_folder
@@ -73,3 +73,8 @@ def season_points_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return season_points.forecast(
         model, season_points.season_cases(finished_sides(spark, data_dir), ["league"])
     )
+
+
+def season_outcome_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's chances of the title, the top four and relegation once the return matches are played."""
+    return chances.season_outcome_chances(finished_sides(spark, data_dir))
