@@ -16,19 +16,20 @@ from touchline.llm.jaccard import near_duplicate_groups
 from touchline.llm.parity import block_signatures, folded_sketches
 
 
-def brute_force(rows, width=5, percent=80):
+def brute_force(rows, width=5, percent=80, count_links=False):
     texts = [words_of((text or "").encode().lower().decode()) for _, text in rows]
     sets = [{tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, bool(w)))} for w in texts]
-    groups, holders = [{number} for number in range(len(rows))], defaultdict(list)
+    groups, holders, links = [{number} for number in range(len(rows))], defaultdict(list), Counter()
     for one, shingles in enumerate(sets):
         for other, common in Counter(other for shingle in shingles for other in holders[shingle]).items():
-            if other not in groups[one] and 100 * common >= percent * len(shingles | sets[other]):
+            if 100 * common >= percent * (len(shingles) + len(sets[other]) - common):
+                links.update([one, other])
                 for member in (merged := groups[one] | groups[other]):
                     groups[member] = merged
         for shingle in shingles:
             holders[shingle].append(one)
     names = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
-    return [(row[0], len(shingles), name) for row, shingles, name in zip(rows, sets, names, strict=True)]
+    return [(row[0], len(sets[n]), names[n], links[n])[: 3 + count_links] for n, row in enumerate(rows)]
 
 
 def families(seed):
@@ -84,8 +85,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
 @pytest.mark.parametrize("width, percent, chunk", [(5, 80, 3000), (2, 60, 2**19)])
 def test_no_link_is_lost_between_tiles(spark, width, percent, chunk):
     rows = families(width)
-    groups = near_duplicate_groups(frame(spark, rows), width, percent, chunk)
-    assert_rows(groups, brute_force(rows, width, percent))
+    groups = near_duplicate_groups(frame(spark, rows), width, percent, chunk, count_links=True)
+    assert_rows(groups, brute_force(rows, width, percent, count_links=True))
 
 
 def test_hot_groups_and_a_common_passage_are_split_over_tasks(spark):

@@ -21,15 +21,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import Batches, pack_bytes, unpack_bytes, whole_groups
-from touchline.llm.parity import block_signatures, shingle_sets, spanning_links
+from touchline.llm.arrays import Batches, bounds_of, pack_bytes, unpack_bytes, whole_groups
+from touchline.llm.parity import Tile, block_signatures, overlaps, shingle_sets, spanning_links
 from touchline.llm.storage import Store, measured, stored, workspace
 from touchline.llm.texts import id_and_text, sliced
 from touchline.operators.graph import connected_teams
 from touchline.operators.ordering import first_rows
 from touchline.operators.skew import hot_keys, lookup_join, salted_join
 
-# Blocks per member in which partners may differ. More blocks see through more shared text, and cost more rows.
+# Blocks per member in which partners may differ. More see through more shared text, and cost more rows.
 _COARSE, _FINE = 1.2, 3.0
 
 _SKETCHES = "key long, band long, needed long, spare long, signatures array<long>"
@@ -42,7 +42,11 @@ _LEAST_WEIGHT = 1024
 
 
 def near_duplicate_groups(
-    documents: DataFrame, width: int = 5, percent: int = 80, chunk_shingles: int = 2**19
+    documents: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    chunk_shingles: int = 2**19,
+    count_links: bool = False,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, and as ``component_id`` the least id that links lead to.
 
@@ -52,6 +56,9 @@ def near_duplicate_groups(
     the whole sets, which hold shingles as 64-bit hashes. A task compares two chunks of about
     ``chunk_shingles`` shingles at a time.
 
+    With ``count_links``, ``n_links`` is the exact number of other documents that each is linked with. That
+    still lists no pairs, but it compares all different texts of a group, at a cost of their number squared.
+
     A null, empty or blank text has an empty set and is linked with nothing. Every row is a document of its
     own, also if its id is repeated or null; a null id never names a component. Other columns are ignored,
     and no documents give no rows. The work is done when this is called.
@@ -75,10 +82,13 @@ def near_duplicate_groups(
 
         labelled = store(_with_component(nodes.select("node", "doc_id", "digest"), components))
         names = store(labelled.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-        named = store(lookup_join(labelled, names, ["component"]).select("digest", "component_id"))
-        grouped = lookup_join(suspects.select("doc_id", "n_shingles", "digest"), named, ["digest"])
-        alone = sets.where(F.col("digest").isNull()).withColumn("component_id", F.col("doc_id"))
-        columns = "doc_id", "n_shingles", "component_id"
+        named, columns = lookup_join(labelled, names, ["component"]), ["doc_id", "n_shingles", "component_id"]
+        if count_links:
+            counts = _link_counts(members, nodes, suspects, percent, chunk_shingles, store)
+            named, columns = named.join(counts.hint("merge"), "node"), [*columns, "n_links"]
+        by_digest = store(named.select("digest", *columns[2:]))
+        grouped = lookup_join(suspects.select("doc_id", "n_shingles", "digest"), by_digest, ["digest"])
+        alone = sets.where("digest IS NULL").selectExpr("*", "doc_id AS component_id", "0 AS n_links")
         return stored(alone.select(*columns).union(grouped.select(*columns)))
 
 
@@ -163,6 +173,30 @@ def _remaining_tiles(
     return paired.where(chunk != F.col("partner")).select(tile.alias("tile"), "node", "component")
 
 
+def _link_counts(
+    members: DataFrame, nodes: DataFrame, suspects: DataFrame, percent: int, chunk_shingles: int, store: Store
+) -> DataFrame:
+    """The ``n_links`` of each ``node``'s documents, from tiles that pair all chunks of a cell.
+
+    Two nodes may share several cells and count in the first, so each brings its ``earlier`` ones along.
+    """
+    copies = suspects.groupBy("digest").agg(F.count("*").alias("copies"))
+    counted = nodes.join(copies.hint("merge"), "digest").select("node", "copies", "shingles")
+    own = members.groupBy("node").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+    visits = own.select("*", F.posexplode("cells").alias("place", "cell"))
+    earlier = F.slice("cells", 1, "place").alias("earlier")
+    visits = store(_with_weight(visits.select("node", "cell", earlier), nodes))
+    cells = store(visits.groupBy("cell").agg(F.ceil(F.sum("weight") / chunk_shingles).alias("chunks")))
+    partner = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("partner")
+    paired = lookup_join(visits, cells, ["cell"]).select("*", _chunk("chunks").alias("chunk"), partner)
+    tile = F.xxhash64("cell", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
+    found = _in_tiles(paired.withColumn("tile", tile), counted).mapInArrow(
+        partial(_count_in_tiles, percent), "node long, n_links long"
+    )
+    with_copies = found.union(counted.select("node", F.col("copies") - 1))
+    return with_copies.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
 def _chunk(chunks: str) -> Column:
     return F.pmod(F.xxhash64("node"), chunks)
 
@@ -179,9 +213,12 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _compare(tiles: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The links that each tile adds to what its nodes' ``component`` already says."""
-    filled = tiles.join(nodes.select("node", "shingles").hint("merge"), "node")
-    in_order = filled.repartition("tile").sortWithinPartitions("tile", "node")
-    return in_order.mapInArrow(partial(_link_tiles, percent), "node long, other long")
+    filled = _in_tiles(tiles, nodes.select("node", "shingles"))
+    return filled.mapInArrow(partial(_link_tiles, percent), "node long, other long")
+
+
+def _in_tiles(tiles: DataFrame, sets: DataFrame) -> DataFrame:
+    return tiles.join(sets.hint("merge"), "node").repartition("tile").sortWithinPartitions("tile", "node")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -230,6 +267,21 @@ def _link_tiles(percent: int, batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": ends[:, 0], "other": ends[:, 1]})
 
 
+def _count_in_tiles(percent: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch, tiles in whole_groups(batches, "tile"):
+        for rows in (batch[start:stop] for start, stop in pairwise(tiles.tolist())):
+            tile, links = Tile(*_unpack_sets(rows), percent), np.zeros(len(rows), np.int64)
+            chunk, partner, copies = (rows[name].to_numpy() for name in ("chunk", "partner", "copies"))
+            cells = rows["earlier"]
+            earlier = cells.flatten().to_numpy(), bounds_of(cells.value_lengths().to_numpy())
+            for one in range(len(rows) - 1):
+                others = one + 1 + np.flatnonzero(chunk[one + 1 :] == partner[one])
+                partners = tile.partners(one, others[overlaps(*earlier, one, others) == 0])
+                links[one] += copies[partners].sum()
+                links[partners] += copies[one]
+            yield pa.record_batch({"node": rows["node"], "n_links": links})
+
+
 def _unpack_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = unpack_bytes(batch["shingles"])
     return data.view(np.uint64), bounds // 8

@@ -25,6 +25,7 @@ from touchline.llm.arrays import (
     owners,
     pack_lists,
     ranges,
+    row_sums,
     run_bounds,
     unpack_bytes,
 )
@@ -115,18 +116,35 @@ def spanning_links(
 
     ``components`` label the sets that are known to be connected already; such pairs are not compared.
     """
-    components, sizes, sketches = components.copy(), np.diff(bounds), folded_sketches(members, bounds)
-    sets = np.split(members, bounds[1:-1])
-    for one in range(len(sets) - 1):
+    components, tile = components.copy(), Tile(members, bounds, percent)
+    for one in range(len(components) - 1):
         others = one + 1 + np.flatnonzero(components[one + 1 :] != components[one])
-        distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
-        close = distances * (100 + percent) <= (sizes[others] + sizes[one]) * (100 - percent)
-        for other in others[close].tolist():
-            if components[other] != components[one] and _similar(sets[one], sets[other], percent):
-                components[components == components[other]] = components[one]
-                yield one, other
-
-
-def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
-    common = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
-    return 100 * common >= percent * (len(one) + len(other) - common)
+        if len(others) and len(partners := tile.partners(one, others)):
+            joined, firsts = np.unique(components[partners], return_index=True)
+            components[np.isin(components, joined)] = components[one]
+            yield from ((one, other) for other in partners[firsts].tolist())
+
+
+class Tile:
+    """Some sets that a task compares with one another."""
+
+    def __init__(self, members: np.ndarray, bounds: np.ndarray, percent: int):
+        self._members, self._bounds, self._percent = members, bounds, percent
+        self._sizes, self._sketches = np.diff(bounds), folded_sketches(members, bounds)
+
+    def partners(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that are similar to a set: first by their sketches, then by their members."""
+        totals = self._sizes[others] + self._sizes[one]
+        distances = np.bitwise_count(self._sketches[others] ^ self._sketches[one]).sum(axis=1, dtype=np.int64)
+        close = distances * (100 + self._percent) <= totals * (100 - self._percent)
+        common = overlaps(self._members, self._bounds, one, others[close])
+        return others[close][100 * common >= self._percent * (totals[close] - common)]
+
+
+def overlaps(members: np.ndarray, bounds: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+    """How many members each of the ``others`` among some sorted sets shares with one of them."""
+    own, sizes = members[bounds[one] : bounds[one + 1]], bounds[others + 1] - bounds[others]
+    if not len(own) or not len(others):
+        return np.zeros(len(others), np.int64)
+    theirs = members[ranges(bounds[others], sizes)]
+    return row_sums(own.take(own.searchsorted(theirs), mode="clip") == theirs, bounds_of(sizes))
