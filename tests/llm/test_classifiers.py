@@ -58,7 +58,8 @@ def test_language_models_from_no_rows_and_from_many_languages(spark):
     rows = [(number, prose(30, number), f"l{number}") for number in range(40)]
     model = train_language_model(frame(spark, [*rows, (40, None, "silent")], LABELLED))
     assert model.log_probs.size <= MAX_CELLS
-    assert_rows(identify_languages(frame(spark, rows, LABELLED), model), [(n, lang, 1.0) for n, _, lang in rows])
+    expected = [(number, lang, 1.0) for number, _, lang in rows]
+    assert_rows(identify_languages(frame(spark, rows, LABELLED), model), expected)
 
 
 def test_held_out_quality_is_predicted_and_calibrated(spark, sample_data):
@@ -72,7 +73,8 @@ def test_held_out_quality_is_predicted_and_calibrated(spark, sample_data):
 
 
 def test_words_in_the_same_company_get_the_same_vector(spark):
-    table = learn_word_vectors(frame(spark, [(1, "red cat sat"), (2, "red dog sat"), (3, "alone"), (4, None)]))
+    rows = [(1, "red cat sat"), (2, "red dog sat"), (3, "alone"), (4, None)]
+    table = learn_word_vectors(frame(spark, rows))
     vectors, counts = np.unique(table[table.any(axis=1)], axis=0, return_counts=True)
     assert counts.tolist() == [2, 2]
     assert np.linalg.norm(vectors, axis=1) == pytest.approx(1)
@@ -93,8 +95,9 @@ def test_the_temperature_undoes_overconfidence():
 
 
 def test_quality_of_odd_rows_with_odd_labels(spark):
-    labels = [(doc_id, number % 2) for number, (doc_id, _) in enumerate(ODD_ROWS)] + [(1, None), (4, 7), (999, 1)]
-    model = train_quality_model(frame(spark, ODD_ROWS), frame(spark, labels, LABELS), max_examples=12, steps=50)
+    marks = [(doc_id, number % 2) for number, (doc_id, _) in enumerate(ODD_ROWS)]
+    labels = frame(spark, [*marks, (1, None), (4, 7), (999, 1)], LABELS)
+    model = train_quality_model(frame(spark, ODD_ROWS), labels, max_examples=12, steps=50)
     rows, texts = score_quality(frame(spark, ODD_ROWS), model).collect(), dict(ODD_ROWS)
     assert Counter(row.doc_id for row in rows) == Counter(doc_id for doc_id, _ in ODD_ROWS)
     assert all(0 < row.score <= 1 if words_of(texts[row.doc_id]) else row.score == 0 for row in rows)

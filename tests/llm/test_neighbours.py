@@ -46,7 +46,8 @@ def test_new_queries_find_their_way_past_a_hub_and_a_crowd_of_copies(spark):
     graph = build_neighbour_graph(frame(session, rows, VECTORS), degree=12)
     assert graph.links.count() == 1501
     assert graph.links.where("size(neighbours) NOT BETWEEN 12 AND 24").isEmpty()
-    assert recall(search_neighbours(graph, frame(session, probes, VECTORS), beam=48), exact(rows, probes)) >= 0.9
+    found = search_neighbours(graph, frame(session, probes, VECTORS), beam=48)
+    assert recall(found, exact(rows, probes)) >= 0.9
 
 
 def test_odd_vectors_ties_and_few_candidates(spark):

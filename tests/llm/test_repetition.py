@@ -20,7 +20,8 @@ def measure(doc_id, text):
         starts = {}
         for start in range(len(words) - n + 1):
             starts.setdefault(tuple(words[start : start + n]), []).append(start)
-        return {start + step for own in starts.values() if own[1:] for start in own[skip:] for step in range(n)}
+        repeated = (own[skip:] for own in starts.values() if len(own) > 1)
+        return {start + step for own in repeated for start in own for step in range(n)}
 
     repeats = len(covered(3, 0))
     failed = len(words) < 50 or 2 * repeats > len(words)
@@ -28,7 +29,8 @@ def measure(doc_id, text):
     shares = {n: sum(len(words[place]) for place in covered(n, 1)) / max(chars, 1) for n in limits}
     kept = not failed and line_share <= 0.2 and all(shares[n] <= limits[n] for n in limits)
     symbols = sum(character in "#*$%&|<>" for character in text or "")
-    return doc_id, len(words), chars, symbols, len(copies), repeats, failed, kept, line_share, *shares.values()
+    counts = len(words), chars, symbols, len(copies), repeats
+    return doc_id, *counts, failed, kept, line_share, *shares.values()
 
 
 def test_every_measure_equals_plain_counting(spark):
@@ -47,8 +49,10 @@ def test_the_limits_are_inclusive(spark):
 
 
 def test_the_sample_equals_the_statement(spark, sample_data):
-    expected = duck(queries.REPETITION_COUNTS_SQL, documents=pq.read_table(table_path(sample_data, "documents")))
-    assert_rows(queries.repetition_report(spark, sample_data).select(expected.column_names), rows_of(expected))
+    documents = pq.read_table(table_path(sample_data, "documents"))
+    expected = duck(queries.REPETITION_COUNTS_SQL, documents=documents)
+    report = queries.repetition_report(spark, sample_data)
+    assert_rows(report.select(expected.column_names), rows_of(expected))
 
 
 def test_no_words_at_all(spark):

@@ -19,9 +19,11 @@ def all_segmentations(text, alpha):
 
     def paths(rest):
         heads = [rest[:size] for size in range(1, len(rest) + 1) if rest[:size] in vocabulary.pieces]
-        return [(vocabulary.pieces[head], *tail) for head in heads for tail in paths(rest[len(head) :])] or [()]
+        found = [(vocabulary.pieces[head], *tail) for head in heads for tail in paths(rest[len(head) :])]
+        return found or [()]
 
-    weights = {ids: math.exp(alpha * vocabulary.log_probs[list(ids)].sum()) for ids in paths(f" {text}".encode())}
+    every_path = paths(f" {text}".encode())
+    weights = {ids: math.exp(alpha * vocabulary.log_probs[list(ids)].sum()) for ids in every_path}
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
 
@@ -71,8 +73,9 @@ def test_draws_depend_on_key_and_seed_but_not_on_partitions(spark):
 
 
 def test_decoding_takes_nulls_and_unknown_ids(spark):
-    rows = frame(spark, [(1, None), (2, []), (3, [1, 272, 2]), (4, [None, -1, 10**6])], "n int, ids array<int>")
-    assert_rows(decode_pieces(rows, into="score").select("n", "score"), enumerate(["", "", "the", "⁇  ⁇  ⁇ "], 1))
+    lists = [None, [], [1, 272, 2], [None, -1, 10**6]]
+    decoded = decode_pieces(frame(spark, list(enumerate(lists)), "n int, ids array<int>"), into="score")
+    assert_rows(decoded.select("n", "score"), enumerate(["", "", "the", "⁇  ⁇  ⁇ "]))
 
 
 def test_no_documents_give_no_samples(spark):

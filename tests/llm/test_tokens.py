@@ -103,7 +103,8 @@ def test_odd_rows_are_packed_and_assembled(spark):
 def test_token_files_hold_the_sample_in_order(spark, sample_data):
     doc_ids, texts = zip(*sorted(table_rows(sample_data, "documents", "doc_id", "text")), strict=True)
     ids = [[*row, 2] for row in token_ids(texts)]
-    expected = zip(doc_ids, accumulate(map(len, ids), initial=0), map(len, ids), map(checksum, ids), strict=False)
+    starts = accumulate(map(len, ids), initial=0)
+    expected = zip(doc_ids, starts, map(len, ids), map(checksum, ids), strict=False)
     assert_rows(queries.token_file_contents(spark, sample_data), expected)
 
 

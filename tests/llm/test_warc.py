@@ -21,7 +21,11 @@ PAGES = "page_id long, url string, html string"
 RECORDS = [
     b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Note: one\r\n two\r\nContent-Length: 4\r\n\r\ninfo\r\n\r\n",
     format_record(
-        [("WARC-Type", "response"), ("WARC-Target-URI", "http://a.test/"), ("Content-Type", "application/http")],
+        [
+            ("WARC-Type", "response"),
+            ("WARC-Target-URI", "http://a.test/"),
+            ("Content-Type", "application/http"),
+        ],
         b"HTTP/1.1 200 OK\r\nServer: s\r\n\r\nbody\r\n\r\nWARC/1.1\r\n" + prose(9000, 0).encode(),
     ),
     format_record([("WARC-Type", "request"), ("WARC-Target-URI", "http://b.test/")], b""),
@@ -30,7 +34,8 @@ RECORDS = [
 
 def assert_round_trip(spark, data_dir):
     pages = pq.read_table(table_path(data_dir, "pages"))
-    assert_rows(queries.archived_pages(spark, data_dir), rows_of(duck(queries.ARCHIVED_PAGES_SQL, pages=pages)))
+    expected = duck(queries.ARCHIVED_PAGES_SQL, pages=pages)
+    assert_rows(queries.archived_pages(spark, data_dir), rows_of(expected))
 
 
 def test_the_sample_equals_the_statement(spark, sample_data):
@@ -38,7 +43,8 @@ def test_the_sample_equals_the_statement(spark, sample_data):
 
 
 def test_odd_pages_and_a_hot_payload_equal_the_statement(splitting_spark, tmp_path):
-    bodies = [None, "", "x" * 99, "é" * 50, "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n" * 9, prose(200_000, 0)]
+    like_a_record = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n" * 9
+    bodies = [None, "", "x" * 99, "é" * 50, like_a_record, prose(200_000, 0)]
     urls = [None, "", "http://a.test/é x\r\nWARC-Type: revisit"]
     rows = [(50 - n, urls[n % 3], body) for n, body in enumerate(bodies * 2 + ["hot " * 30] * 60)]
     frame(splitting_spark, rows, PAGES).write.parquet(table_path(tmp_path, "pages"))
@@ -67,7 +73,8 @@ def test_plain_and_gzipped_files_of_other_writers_are_read(spark, tmp_path):
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(RECORDS)))
     (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, RECORDS)))
     (tmp_path / "_attempt.warc").write_bytes(b"left by a lost task")
-    rows = read_warc(spark, str(tmp_path), ["record_type", "note", "http_head", "payload"], {"note": "X-Note"})
+    columns = ["record_type", "note", "http_head", "payload"]
+    rows = read_warc(spark, str(tmp_path), columns, {"note": "X-Note"})
     body = b"body\r\n\r\nWARC/1.1\r\n" + prose(9000, 0).encode()
     expected = [("warcinfo", "one two", None, b"info"), ("request", None, None, b"")]
     assert_rows(rows, [*expected, ("response", None, "HTTP/1.1 200 OK\r\nServer: s", body)] * 3)
@@ -89,7 +96,8 @@ def test_pushed_filters_agree_with_spark_and_do_not_outlast_their_query(spark, t
         assert_rows(read(where=condition), rows_of(plain.where(condition)))
         assert_rows(records.where(condition), rows_of(plain.where(condition)))
     assert_rows(records.select("*"), rows_of(plain))
-    assert_rows(records.where("content_length = 4").union(records.where("content_length != 4")), rows_of(plain))
+    halves = records.where("content_length = 4").union(records.where("content_length != 4"))
+    assert_rows(halves, rows_of(plain))
 
 
 def test_unwanted_payloads_are_never_inflated(spark, tmp_path):

@@ -99,7 +99,9 @@ def _ngram_matrices(texts: pa.Array, longest: int, bits: int) -> Iterator[tuple[
         fits[np.maximum(bounds[1:] - 1 - step, bounds[:-1])] = False
 
 
-def _count_ngrams(languages: list[str], longest: int, bits: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(
+    languages: list[str], longest: int, bits: int, batches: Batches
+) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(len(languages) << bits, np.int64)
     for batch in sliced(batches):
         rows = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.intp) << bits

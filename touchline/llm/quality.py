@@ -56,7 +56,7 @@ def train_quality_model(
 
 
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
-    """Each row's ``doc_id``, the probability of label 1 as ``score``, and ``predicted``: 1 from ``threshold``.
+    """Each row's ``doc_id``, the chance of label 1 as ``score``, and ``predicted``: 1 from ``threshold`` on.
 
     Only the whole text is looked at. One that is null, empty or blank scores 0. Repeated rows and null ids
     get a row each, other columns are ignored, and no documents give no rows.

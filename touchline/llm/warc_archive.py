@@ -106,7 +106,9 @@ def _members(level: int, batches: Batches) -> Iterator[bytes]:
             yield gzip_member(format_record(present, block), level)
 
 
-def _write_files(folder: OutputFolder, file_bytes: int, level: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    folder: OutputFolder, file_bytes: int, level: int, batches: Batches
+) -> Iterator[pa.RecordBatch]:
     members = _members(level, batches)
     for member in members:
         hidden, stream = folder.create_hidden()

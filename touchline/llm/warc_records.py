@@ -1,4 +1,4 @@
-"""The WARC record format (ISO 28500), plain or gzipped, read so that a record's head comes before its block."""
+"""The WARC record format (ISO 28500), plain or gzipped. A record's head is parsed before its block."""
 
 import io
 import struct

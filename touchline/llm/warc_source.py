@@ -132,7 +132,8 @@ class WarcReader(sources.DataSourceReader):
     def partitions(self) -> Sequence[sources.InputPartition]:
         """Deal whole files, largest first, to the lightest partition; a record's start cannot be guessed."""
         files = [file for file in visible_files(self._path) if file.path.endswith((".warc", ".warc.gz"))]
-        wanted = max(math.ceil(sum(file.size for file in files) / self._partition_bytes), self._min_partitions)
+        by_size = math.ceil(sum(file.size for file in files) / self._partition_bytes)
+        wanted = max(by_size, self._min_partitions)
         loads = [(0, number, []) for number in range(max(min(wanted, len(files)), 1))]
         for file in sorted(files, key=lambda file: -file.size):
             size, number, paths = loads[0]
