@@ -12,7 +12,6 @@ import pytest
 from tests.compare import assert_rows, duck, rows_of
 from tests.tables import frame, match, write_tables
 from touchline.operators import renames
-from touchline.operators.spelling import LONG_NAME
 from touchline.plans import inputs
 from touchline.plans.analysis.queries import club_honours, mended_standings
 from touchline.plans.directory import expand
@@ -64,7 +63,7 @@ def test_variants_among_all_short_words(spark, tmp_path):
     assert_rows(team_name_variants(spark, data_dir), variants_by_comparing_all_pairs(data_dir))
 
 
-@pytest.mark.parametrize("before, after", [(LONG_NAME - 2, 0), (0, LONG_NAME - 2), (5_000, 5_000)])
+@pytest.mark.parametrize("before, after", [(498, 0), (0, 498), (5_000, 5_000)])
 def test_variants_among_long_names(splitting_spark, tmp_path, before, after):
     names = [
         "x" * before + "".join(letters) + "y" * after
@@ -165,7 +164,8 @@ def test_titles_follow_a_club_through_sure_renames_only(spark, tmp_path):
 
 
 def test_small_leagues_count_but_unfinished_seasons_and_unknown_tiers_give_no_title(spark, tmp_path):
-    rows = [*season_in_order("2324", "T1", "Ash", "Birch", "Cedar"), *season_in_order("2324", "X", "Elm", "Fir")]
+    rows = [*season_in_order("2324", "T1", "Ash", "Birch", "Cedar")]
+    rows += season_in_order("2324", "X", "Elm", "Fir")
     rows += list(season_in_order("2425", "T1", "Birch", "Ash", "Cedar"))[:-1]
     leagues = [*TIERS, {"league_code": "X", "league": "X", "country": "Woodland"}]
     honours = club_honours(spark, write_tables(tmp_path, match_archive=rows, leagues=leagues))

@@ -5,10 +5,7 @@ character or none. Only the commonest name of a gap can be anyone's usual spelli
 finds every answer without ever forming pairs of names.
 """
 
-import hashlib
 import unicodedata
-from collections.abc import Iterator
-from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -22,9 +19,6 @@ from touchline.sources.scratch import checkpointed
 # A spelling is the usual one if it is at least this many times as common as the other.
 USUAL_FACTOR = 3
 
-# Spelling out a name's gaps costs the square of its length, so from this length on they are hashed instead.
-LONG_NAME = 500
-
 _FORM = ["league", "folded"]
 
 
@@ -56,13 +50,7 @@ def team_name_variants(sides: DataFrame, factor: int = USUAL_FACTOR) -> DataFram
             *(F.when(-F.col(f"{best}.rarity") >= needed, F.col(best)) for best in ("same", "near"))
         )
 
-    # The two ranges of length overlap, so two names within an edit are always in one of them together.
-    nearby = _commonest_nearby(forms.where(F.length("folded") <= LONG_NAME), factor)
-    long_forms = forms.where(F.length("folded") >= LONG_NAME)
-    if not long_forms.isEmpty():
-        both = nearby.union(_commonest_nearby_long(long_forms))
-        nearby = both.groupBy(*_FORM).agg(F.min("near").alias("near"))
-
+    nearby = _commonest_nearby(_suspects(forms, factor))
     doubtful = forms.join(nearby, _FORM, "left").where(usual("fewest").isNotNull())
     return (
         salted_join(spellings, doubtful, _FORM)
@@ -79,11 +67,11 @@ def team_name_variants(sides: DataFrame, factor: int = USUAL_FACTOR) -> DataFram
     )
 
 
-def _commonest_nearby(forms: DataFrame, factor: int) -> DataFrame:
-    """For each form that may have a much commoner one within an edit, the commonest such, as ``near``.
+def _suspects(forms: DataFrame, factor: int) -> DataFrame:
+    """The forms that may be within an edit of a much commoner or much rarer one.
 
-    Names that share a gap share the first or the second half of the ``kept`` characters around it. So gaps
-    are only spelled out beside those halves that both a rare and a common name have.
+    Names that share a gap share the first or the second half of the ``kept`` characters around it. So only
+    those count that have a half which both a rare and a common name have.
     """
     text, kept, is_head = F.col("folded"), F.col("kept"), F.col("is_head")
     middle = F.shiftright(kept, 1)
@@ -95,45 +83,31 @@ def _commonest_nearby(forms: DataFrame, factor: int) -> DataFrame:
         .withColumn("half", F.xxhash64("league", kept, is_head, half))
     )
     mixed = halves.groupBy("half").agg((-F.min("same.rarity") >= factor * F.min("fewest")).alias("is_mixed"))
-    suspects = salted_join(halves, mixed.where("is_mixed"), ["half"], "left_semi")
-
-    before = F.col("before")
-    places = F.when(is_head, F.sequence(middle, kept)).otherwise(F.sequence(F.lit(0), middle))
-    around = F.concat(F.left(text, before), F.right(text, kept - before))
-    gaps = suspects.withColumn("before", F.explode(places)).withColumn("around", F.unhex(F.md5(around)))
-    # The forms of one gap differ in a single character, so the alphabet bounds this window.
-    commonest = F.min("same").over(Window.partitionBy("around", "before", "league"))
-    return (
-        gaps.withColumn("near", commonest)
-        .where("near != same")
-        .groupBy(*_FORM)
-        .agg(F.min("near").alias("near"))
-    )
+    suspects = salted_join(halves, mixed.where("is_mixed"), ["half"], "left_semi", null_safe=False)
+    return suspects.select(*_FORM, "same").distinct()
 
 
-def _commonest_nearby_long(forms: DataFrame) -> DataFrame:
-    """``_commonest_nearby`` in time and space that are linear in the names' length.
+def _commonest_nearby(forms: DataFrame) -> DataFrame:
+    """For each form that has a commoner one within an edit, the commonest such, as ``near``.
 
-    A form travels as its ``place`` in its league's order of commonness, and a gap as the digests of the
-    text on either side of it, each of which extends the previous digest by one character.
+    A form travels as its ``place`` in its league's order of commonness, and a gap as hashes of the text on
+    either side of it. Those are running XORs over the characters, so the cost is linear in a name's length.
     """
-
-    def gaps_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def extend(digest: bytes, character: str) -> bytes:
-            return hashlib.blake2b(digest + character.encode(), digest_size=16).digest()
-
-        for batch in batches:
-            for league, place, text in batch.itertuples(index=False):
-                heads = list(accumulate(text, extend, initial=bytes(16)))
-                tails = list(accumulate(reversed(text), extend, initial=bytes(16)))[::-1]
-                gaps = [head + tail for hole in (0, 1) for head, tail in zip(heads, tails[hole:])]
-                yield pd.DataFrame({"league": league, "place": place, "gap": gaps})
-
-    placed = ranked(forms, ["league"], place=["same"])
-    spread = placed.select("league", "place", "folded").repartition(shuffle_width(forms.sparkSession), *_FORM)
+    placed = checkpointed(ranked(forms, ["league"], place=["same"]))
+    with_end = F.array_append(F.regexp_extract_all("folded", F.lit("(?s)."), 0), "")
+    characters = placed.select(
+        "league", "place", F.length("folded").alias("size"), F.posexplode(with_end).alias("at", "character")
+    )
+    name = Window.partitionBy("league", "place")
+    so_far = name.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    from_start, from_end = F.xxhash64("at", "character"), F.xxhash64(F.col("size") - F.col("at"), "character")
+    head = F.bit_xor(from_start).over(so_far).bitwiseXOR(from_start)
+    after = F.bit_xor(from_end).over(name).bitwiseXOR(F.bit_xor(from_end).over(so_far))
+    gaps = characters.withColumns({"head": head, "tails": F.array(after, after.bitwiseXOR(from_end))})
+    # The forms of one gap differ in a single character, so the alphabet bounds this window.
     nearest = checkpointed(
-        spread.mapInPandas(gaps_of, "league string, place bigint, gap binary")
-        .withColumn("best", F.min("place").over(Window.partitionBy("gap", "league")))
+        gaps.select("league", "place", "head", F.explode("tails").alias("tail"))
+        .withColumn("best", F.min("place").over(Window.partitionBy("head", "tail", "league")))
         .where("best < place")
         .groupBy("league", "place")
         .agg(F.min("best").alias("best"))
