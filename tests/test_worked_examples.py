@@ -87,7 +87,9 @@ example(
     league_files=[
         download(1, august(5), "L1", _HEADER + ",Same,X,2\nd,Gone,X,1\nd,Scored,X,\nd,Twice,X,1\n"),
         download(2, august(6), "L1", _HEADER + "d,Invalid,,1\n"),
-        download(3, august(7), "L1", _HEADER + ",Same,X,2.0\nd,New,X,1\nd,Scored,X,0\n" + "d,Twice,X,1\n" * 2),
+        download(
+            3, august(7), "L1", _HEADER + ",Same,X,2.0\nd,New,X,1\nd,Scored,X,0\n" + "d,Twice,X,1\n" * 2
+        ),
     ],
 )
 
@@ -181,7 +183,8 @@ example(
         (None, "undated", 2, None, None),
     ],
     match_archive=[
-        match("A", "B", date=date, season="9900") for date in ("1/8/99", "1/8/99", "31/7/00", "1/8/00", "", None)
+        match("A", "B", date=date, season="9900")
+        for date in ("1/8/99", "1/8/99", "31/7/00", "1/8/00", "", None)
     ],
 )
 
@@ -203,9 +206,13 @@ example(
         (2, "L1", august(3), "away", "A", 1, 2),
         (2, "Championship", dt.date(1969, 1, 1), "away", None, None, None),
     ],
-    raw_matches=[match("A", "A", 2, 1), match("a", "B"), match(None, "A", date="1/1/69", league="Championship")],
-    dashboard_requests=[page_view(1, ["L1", "L1"], "A"), page_view(2, [], "A"), page_view(3, [None, "*"], "A")]
-    + [page_view(4, None)],
+    raw_matches=[
+        match("A", "A", 2, 1),
+        match("a", "B"),
+        match(None, "A", date="1/1/69", league="Championship"),
+    ],
+    dashboard_requests=[page_view(1, ["L1", "L1"], "A"), page_view(2, [], "A")]
+    + [page_view(3, [None, "*"], "A"), page_view(4, None)],
 )
 
 example(
@@ -359,7 +366,8 @@ example(
 example(
     "group_standings",
     "group_team team points rank",
-    [("A", "C", 3, 1), ("A", "A", 1, 2), ("A", "B", 1, 3), ("X", "X", 1, 1), ("X", "Y", 1, 2), ("Z", "Z", 3, 1)],
+    [("A", "C", 3, 1), ("A", "A", 1, 2), ("A", "B", 1, 3)]
+    + [("X", "X", 1, 1), ("X", "Y", 1, 2), ("Z", "Z", 3, 1)],
     raw_matches=[match("B", "A", 0, 0), match("C", "B", 1, 0), match("Y", "X", 1, 1), match("Z", None, 1, 0)],
 )
 
@@ -379,7 +387,8 @@ example(
 
 # A's results in order of date are W W L W W, and then a draw and a win on one day.
 RUN = [
-    *(match("A", "B", *score, f"{day}/8/24") for day, score in enumerate([(1, 0), (1, 0), (0, 1), (1, 0)], 1)),
+    *(match("A", "B", 1, 0, f"{day}/8/24") for day in (1, 2, 4)),
+    match("A", "B", 0, 1, "3/8/24"),
     match("B", "A", 0, 1, "5/8/24", season="2526"),
     match("A", "B", 2, 2, "15/8/24"),
     match("A", "B", 3, 0, "15/8/24"),
@@ -395,7 +404,8 @@ example(
 )
 example(
     "team_streaks",
-    "team longest_winning winning_from winning_to longest_unbeaten longest_losing current_result current_length",
+    "team longest_winning winning_from winning_to longest_unbeaten longest_losing "
+    "current_result current_length",
     [("A", 2, august(1), august(2), 4, 1, "W", 1), ("B", 1, august(3), august(3), 1, 2, "L", 1)]
     + [(team, 0, None, None, 2, 0, "D", 2) for team in "XY"],
     match_archive=RUN + [match("X", "Y", 0, 0)] * 2,
@@ -516,7 +526,7 @@ example(
         match("C", "X", bk1h=6.0, bk1a=7.0),
         match("D", "X", bk1h=math.inf),
     ],
-    result_feed=[update(number, 1, team, "X", 1, 0) for number, team in {1: "A", 2: "B", 3: "C", 5: "D"}.items()]
+    result_feed=[update(number, 1, team, "X", 1, 0) for number, team in enumerate("DABC")]
     + [update(4, 1, "C", "X", 0, 1)],
 )
 
@@ -539,7 +549,8 @@ def outcomes(spark, tmp_path_factory):
 
     def run(query, folder):
         tables, where, columns, _ = EXAMPLES[query]
-        return all_queries()[query](spark, write_tables(folder, **tables)).where(where).select(columns).toArrow()
+        rows = all_queries()[query](spark, write_tables(folder, **tables))
+        return rows.where(where).select(columns).toArrow()
 
     with ThreadPoolExecutor(6) as pool:
         yield {query: pool.submit(run, query, tmp_path_factory.mktemp(query)) for query in EXAMPLES}

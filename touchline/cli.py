@@ -129,7 +129,9 @@ def _blocking_files(spark, args):
     report.orderBy(report.null_team_rows.desc(), "file_id").show(args.rows, truncate=False)
 
 
-@_command("refresh", "--landing", "--target", "--run-date", "--leagues", "--environment", "--test", *_DATABASE)
+@_command(
+    "refresh", "--landing", "--target", "--run-date", "--leagues", "--environment", "--test", *_DATABASE
+)
 def _refresh(spark, args):
     """Run the daily job for one date: extract, validate, and publish the raw table and the marts."""
     snapshot = refresh.extract_run(spark, args.landing, args.target, args.run_date, _leagues(spark, args))
@@ -180,7 +182,8 @@ def _dashboard(spark, args):
     """Print every dashboard panel for a selection."""
     run_date = refresh.published_run(Warehouse(spark, args.target))
     snapshot = args.snapshot or refresh.snapshot_path(args.target, run_date)
-    dashboard = Dashboard.open(spark, _database(spark) if args.database else args.target, snapshot, args.schema)
+    source = _database(spark) if args.database else args.target
+    dashboard = Dashboard.open(spark, source, snapshot, args.schema)
     for name, panel in dashboard.panels(args.league, *args.teams).items():
         print(name)
         panel.show(args.rows, truncate=False)

@@ -46,4 +46,5 @@ def _contenders(block: dict, places: np.ndarray, points: np.ndarray) -> Iterator
             trial, counts = np.arange(len(teams), dtype=np.int32) % points.shape[1], np.ones_like(teams)
             final = points[teams, trial]
         names = {"league": pa.repeat(block["league"], len(teams)), "zone": pa.repeat(zone, len(teams))}
-        yield pa.record_batch(names | {"trial": trial, "place": places[teams], "points": final, "trials": counts})
+        figures = {"trial": trial, "place": places[teams], "points": final, "trials": counts}
+        yield pa.record_batch(names | figures)

@@ -53,7 +53,8 @@ def season_outcome_chances(sides: DataFrame, trials: int = 2000, block_teams: in
 
 def _due_matches(played: DataFrame) -> DataFrame:
     """Both sides of each due match, with the side's chance of each outcome and the match's ``seed``."""
-    meetings = played.groupBy(*TEAM, "opponent").agg(F.count("*").alias("grounds"), F.max("at_home").alias("was"))
+    pairs = played.groupBy(*TEAM, "opponent")
+    meetings = pairs.agg(F.count("*").alias("grounds"), F.max("at_home").alias("was"))
     due = meetings.where("grounds = 1").select(*TEAM, "opponent", (~F.col("was")).alias("at_home"))
     records = played.groupBy(*TEAM, "at_home").agg(*sums(*_OUTCOMES))
     mirrored = records.select(*TEAM, ~F.col("at_home"), *reversed(_OUTCOMES))
@@ -77,11 +78,14 @@ def _zone_counts(teams: DataFrame, due: DataFrame, trials: int, block_teams: int
     )
     spread = blocks.repartition(shuffle_width(teams.sparkSession), "league", "block")
     in_order = spread.sortWithinPartitions("league", "block", "place").withColumn("zones", zones)
-    found = checkpointed(in_order.mapInArrow(partial(play_out, trials, (WIN_POINTS, DRAW_POINTS)), CONTENDERS))
+    play = partial(play_out, trials, (WIN_POINTS, DRAW_POINTS))
+    found = checkpointed(in_order.mapInArrow(play, CONTENDERS))
 
     sizes = teams.where(F.col("teams") > block_teams).select("league", "teams").distinct()
-    rivals = lookup_join(found.dropna(subset="trial"), sizes, ["league"]).withColumn("size", zones[F.col("zone")])
+    rivals = lookup_join(found.dropna(subset="trial"), sizes, ["league"])
+    rivals = rivals.withColumn("size", zones[F.col("zone")])
     order = [-F.sign("size") * F.col("points"), F.sign("size") * F.col("place")]
     most = max(QUALIFYING_PLACES, RELEGATION_PLACES)
-    settled = first_rows(rivals, ["league", "zone", "trial"], order, most, "finish").where("finish <= abs(size)")
+    finishes = first_rows(rivals, ["league", "zone", "trial"], order, most, "finish")
+    settled = finishes.where("finish <= abs(size)")
     return found.where("trial IS NULL").unionByName(settled.select(*found.columns))

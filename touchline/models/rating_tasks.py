@@ -44,12 +44,13 @@ def solve_prestige(links: pa.Table, damping: float, tolerance: float) -> pa.Tabl
 def solve_strengths(links: pa.Table, prior: float, tolerance: float) -> pa.Table:
     """Each team's attack and defence, by correcting each in turn for the other of its opponents."""
     teams, team, opponent = number_teams(links)
-    scored, conceded = (np.bincount(team, links[goals].to_numpy()) for goals in ("goals_for", "goals_against"))
+    scored = prior + np.bincount(team, links["goals_for"].to_numpy())
+    conceded = prior + np.bincount(team, links["goals_against"].to_numpy())
     usual_for, usual_against = links["usual_for"].to_numpy(), links["usual_against"].to_numpy()
     attack, defence, previous = np.ones(len(teams)), np.ones(len(teams)), np.zeros(len(teams))
     while (np.abs(attack - previous) > tolerance * attack).any():
-        defence = (conceded + prior) / (np.bincount(team, usual_against * attack[opponent]) + prior)
-        attack, previous = (scored + prior) / (np.bincount(team, usual_for * defence[opponent]) + prior), attack
+        defence = conceded / (np.bincount(team, usual_against * attack[opponent]) + prior)
+        attack, previous = scored / (np.bincount(team, usual_for * defence[opponent]) + prior), attack
     return teams.append_column("attack", pa.array(attack)).append_column("defence", pa.array(defence))
 
 

@@ -187,8 +187,7 @@ def standings_preview(
 ) -> DataFrame:
     """The top ``n`` teams of the first leagues that each request lists. An empty list shows nothing."""
     listed = F.posexplode(F.slice("selected_leagues", 1, max_leagues)).alias("place", "league")
-    leaders = salted_join(
-        requests.select("request_id", listed), standings.where(F.col("rank") <= n), ["league"], null_safe=False
-    )
+    best = standings.where(F.col("rank") <= n)
+    leaders = salted_join(requests.select("request_id", listed), best, ["league"], null_safe=False)
     shown = ["league", "rank", "team", "points", "wins", "draws", "losses", "goals_for", "goals_against"]
     return leaders.select("request_id", (F.col("place") + 1).alias("position"), *shown)

@@ -202,7 +202,8 @@ def _pair_off(leavers: DataFrame, joiners: DataFrame, within: Sequence[str], evi
     def in_order(clubs: DataFrame, name: str) -> DataFrame:
         placed = ranked(clubs, within, place=["played_tier", "rank", "team"])
         counted = with_group_totals(placed, within, F.count("*").alias(f"{name}_clubs"))
-        return counted.select(*within, "place", F.struct("team", "season", "year").alias(name), f"{name}_clubs")
+        club = F.struct("team", "season", "year").alias(name)
+        return counted.select(*within, "place", club, f"{name}_clubs")
 
     pairs = join_on(in_order(leavers, "old"), in_order(joiners, "new"), [*within, "place"], null_safe=False)
     return _links(pairs, evidence, F.greatest("old_clubs", "new_clubs"))

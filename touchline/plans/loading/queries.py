@@ -132,7 +132,8 @@ def database_refresh(spark: SparkSession, data_dir: str, schema: str = "marts")
         marts = relational.read_marts(database, schema) if run else _no_marts(spark)
         sizes = checkpointed(raw.groupBy("league").agg(F.count("*").alias("raw_rows")))
         rows = lookup_join(checkpointed(side_by_side(marts)), sizes, ["league"], null_safe=False)
-    figures = ["matches_played", "points", "goals_for", "rank", "total_goals", "league_rank", "efficiency_rank"]
+    standings = ["matches_played", "points", "goals_for", "rank"]
+    figures = [*standings, "total_goals", "league_rank", "efficiency_rank"]
     return _of_run(run, rows.select("league", "team", "raw_rows", *figures, "form_last_5", "form_rank"))
 
 
