@@ -103,7 +103,7 @@ def _pack(
     vocabulary: Broadcast, end_id: int, capacity: int, open_bins: int, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
     bins = OpenBins(capacity, open_bins)
-    for batch, *encoded in Encoder(vocabulary.value).encode(batches):
+    for batch, *encoded in Encoder.shared(vocabulary).encode(batches):
         ids, bounds = terminated(*encoded, end_id)
         sizes = np.diff(bounds)
         counts = -(-sizes // capacity)

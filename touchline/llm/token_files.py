@@ -163,7 +163,7 @@ class _SequenceWriter:
 def _write_file(
     vocabulary: Broadcast, end_id: int, folder: OutputFolder, new_writer: partial, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
-    encoded = Encoder(vocabulary.value).encode(batches)
+    encoded = Encoder.shared(vocabulary).encode(batches)
     if (first := next(encoded, None)) is None:
         return
     hidden, stream = folder.create_hidden()

@@ -13,12 +13,13 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from touchline.llm.arrays import Batches, bounds_of, pack_bytes, pack_lists, portions, unpack_bytes
-from touchline.llm.texts import SLICE_BYTES, sliced
+from touchline.llm.texts import sliced
 
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
 
-# Each distinct word in this much text is encoded only once.
-_SHARED_BYTES = 2**25
+# Each distinct word in this much text is encoded only once, and the first words met, up to this many bytes of
+# them, are remembered for all later text.
+_SHARED_BYTES, _REMEMBERED_BYTES = 2**25, 2**23
 
 # Words are handed to the tokenizer joined into strings of this size, which spares a call for each.
 _CALL_BYTES = 2**12
@@ -52,6 +53,15 @@ class Encoder:
             self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int32)
             self._token_bytes[list(tokens.values())] = list(map(len, tokens))
             self._starts_word, self._divides = _safe_cuts(list(added))
+            self._known_words = pa.array([], pa.binary())
+            self._known_ids = pa.array([], pa.list_(pa.uint32()))
+
+    @classmethod
+    def shared(cls, vocabulary: Broadcast) -> "Encoder":
+        """One encoder for all tasks of a job that a Python worker runs. It ends with the broadcast."""
+        if not hasattr(vocabulary, "encoder"):
+            vocabulary.encoder = cls(vocabulary.value)
+        return vocabulary.encoder
 
     def encode(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Slices of the batches, each with the ``uint32`` ids of its ``text`` column and their bounds."""
@@ -70,9 +80,11 @@ class Encoder:
     def _encode_by_word(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         parts = list(sliced([batch]))
         words, word_bounds = zip(*(self._cut(part["text"]) for part in parts), strict=True)
-        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        ids_by_word = self._encode_words(coded.dictionary)
-        done = 0
+        coded = pa.chunked_array([self._known_words, *words]).dictionary_encode().combine_chunks()
+        done = len(self._known_words)
+        ids_by_word = pa.concat_arrays([self._known_ids, self._encode_words(coded.dictionary[done:])])
+        remembered = np.searchsorted(unpack_bytes(coded.dictionary)[1][1:], _REMEMBERED_BYTES)
+        self._known_words, self._known_ids = coded.dictionary[:remembered], ids_by_word[:remembered]
         for part, bounds in zip(parts, word_bounds, strict=True):
             ids = ids_by_word.take(coded.indices[done : done + bounds[-1]])
             done += bounds[-1]
@@ -91,12 +103,11 @@ class Encoder:
         data, bounds = unpack_bytes(words)
         first, second = data[bounds[:-1]], data[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)]
         joinable = self._starts_word[first, second]
-        lists = [pa.array([], pa.list_(pa.uint32()))]
         data, bounds = unpack_bytes(words.filter(joinable))
-        for start, stop in portions(bounds, _CALL_BYTES):
-            ids, _ = self._encode_each([data[bounds[start] : bounds[stop]].tobytes().decode()])
-            token_starts = bounds[start] + bounds_of(self._token_bytes[ids])
-            lists.append(pack_lists(ids, np.searchsorted(token_starts, bounds[start : stop + 1])))
+        calls = (data[bounds[start] : bounds[stop]] for start, stop in portions(bounds, _CALL_BYTES))
+        encoded = (self._encode_each([call.tobytes().decode()])[0] for call in calls)
+        ids = np.concatenate([np.zeros(0, np.uint32), *encoded])
+        lists = [pack_lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))]
         for others in sliced([pa.record_batch({"text": words.filter(~joinable).cast(pa.string())})]):
             lists.append(pack_lists(*self._encode_each(others["text"].to_pylist())))
         place = np.where(joinable, np.cumsum(joinable), joinable.sum() + np.cumsum(~joinable)) - 1
