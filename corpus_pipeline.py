@@ -1,10 +1,13 @@
 """From raw documents to packed training sequences: filter by language and quality, deduplicate, pack."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.llm import stages
 from touchline.llm.storage import stored
 from touchline.llm.tables import read_corpus_table
+from touchline.session import build_session
 
 STAGES = [
     ("language_id", stages.keep_known_languages),
@@ -20,3 +23,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         rows = stored(stage(spark, rows, sf_dir))
     return rows
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
