@@ -20,14 +20,15 @@ from touchline.llm.lattice import Lattice, Stretches
 # A branch follows emitted sample ``parent`` for ``step`` edges of total log probability ``before``, which end
 # at byte ``place`` and at ``node``. The bits of ``taken`` are the edges of that node which it excludes.
 _BRANCH = np.dtype(
-    [("score", "f8"), ("before", "f8"), *((name, "i8") for name in ("parent", "step", "place", "node", "taken"))]
+    [(name, "f8") for name in ("score", "before")]
+    + [(name, "i8") for name in ("parent", "step", "place", "node", "taken")]
 )
 
 # No Gumbel variable that is made from 52 random bits is larger.
 _LARGEST_NOISE = 37.0
 
-# The branches along a path are looked at so many at a time.
-_WINDOW = 48
+# The branches along a path are looked at in windows that begin with this size and double.
+_FIRST_WINDOW = 64
 
 
 class Sample(NamedTuple):
@@ -115,7 +116,9 @@ class Search:
         self._push(texts, rest[:, None])
         return first + slot
 
-    def _descend(self, chosen: np.ndarray, nodes: np.ndarray, places: np.ndarray, streams: np.ndarray) -> None:
+    def _descend(
+        self, chosen: np.ndarray, nodes: np.ndarray, places: np.ndarray, streams: np.ndarray
+    ) -> None:
         """Follow the child that inherits the score, from these nodes to the ends of their stretches."""
         lattice = self._lattice
         while len(going := np.flatnonzero(nodes >= lattice.ends)):
@@ -141,30 +144,34 @@ class Search:
         steps: np.ndarray,
     ) -> None:
         """Add the branches that leave the new paths below their forks, as far as any noise could lift one."""
-        lattice, chosen = self._lattice, self._chosen[number]
+        lattice, chosen, width = self._lattice, self._chosen[number], _FIRST_WINDOW
         step, ceiling = steps[texts] + branches["step"] + 1, branches["score"]
         before = branches["before"] + lattice.log_prob[chosen[places[step - 1]]]
         while True:
-            hopeful = before + _LARGEST_NOISE > self._agenda["score"][texts].min(axis=1)
-            going = np.flatnonzero(hopeful & (step < steps[texts + 1]))
+            worst = self._agenda["score"][texts].min(axis=1)
+            going = np.flatnonzero((before + _LARGEST_NOISE > worst) & (step < steps[texts + 1]))
             if not len(going):
                 return
             texts, step, ceiling, before = texts[going], step[going], ceiling[going], before[going]
-            window, last = step[:, None] + np.arange(_WINDOW), steps[texts + 1, None] - 1
-            inside, window = window <= last, np.minimum(window, last)
-            edges = chosen[places[window]].astype(np.int64)
-            log_probs, nodes = lattice.log_prob[edges], np.searchsorted(lattice.edges, edges, "right") - 1
+            window, last = step[:, None] + np.arange(width), steps[texts + 1, None] - 1
+            place = places[np.minimum(window, last)]
+            edges = chosen[place].astype(np.int64)
+            log_probs = lattice.log_prob[edges]
             totals = np.cumsum(np.column_stack([before, log_probs]), axis=1)
             mass = totals[:, :-1] + np.log(np.maximum(-np.expm1(log_probs), np.finfo(float).tiny))
-            scores = _truncated(mass + _gumbel(mix(streams[texts, None] + places[window])), ceiling[:, None])
-            siblings = np.empty(window.shape, _BRANCH)
-            has_sibling = inside & (lattice.edges[nodes + 1] - lattice.edges[nodes] > 1)
-            siblings["score"], siblings["before"] = np.where(has_sibling, scores, -np.inf), totals[:, :-1]
-            siblings["parent"], siblings["step"] = number, window - steps[texts, None]
-            siblings["place"], siblings["node"] = places[window], nodes
-            siblings["taken"] = 1 << edges - lattice.edges[nodes]
-            self._push(texts, siblings)
-            step, before = step + _WINDOW, totals[:, -1]
+            scores = mass + _gumbel(mix(streams[texts, None] + place))
+            scores[(window > last) | ~lattice.has_sibling[edges]] = -np.inf
+
+            rows = np.flatnonzero(scores.max(axis=1) > worst[going])
+            best = rows[:, None], np.argsort(-scores[rows], axis=1)[:, : self._samples + 1]
+            siblings = np.empty(best[1].shape, _BRANCH)
+            siblings["score"] = _truncated(scores[best], ceiling[rows, None])
+            siblings["parent"], siblings["step"] = number, window[best] - steps[texts[rows], None]
+            siblings["place"], siblings["before"] = place[best], totals[best]
+            siblings["node"] = np.searchsorted(lattice.edges, edges[best], "right") - 1
+            siblings["taken"] = 1 << edges[best] - lattice.edges[siblings["node"]]
+            self._push(texts[rows], siblings)
+            step, before, width = step + width, totals[:, -1], 2 * width
 
     def _push(self, texts: np.ndarray, branches: np.ndarray) -> None:
         """Add a row of branches to each text's agenda, which keeps only as many as can still be taken."""

@@ -128,7 +128,7 @@ class Lattice:
         degrees = np.zeros(len(left), np.int8)
         for nodes, _, _ in matches:
             degrees[nodes] += 1
-        self.edges = bounds_of(degrees)
+        self.edges, self.has_sibling = bounds_of(degrees), np.repeat(degrees > 1, degrees)
         self.piece, self.target = np.empty((2, self.edges[-1]), np.int32)
         self.size = np.empty(self.edges[-1], np.uint8)
         for nodes, size, pieces in matches:
