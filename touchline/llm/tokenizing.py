@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -79,17 +79,26 @@ class Encoder:
 
     def _encode_by_word(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         parts = list(sliced([batch]))
-        words, word_bounds = zip(*(self._cut(part["text"]) for part in parts), strict=True)
-        coded = pa.chunked_array([self._known_words, *words]).dictionary_encode().combine_chunks()
-        done = len(self._known_words)
-        ids_by_word = pa.concat_arrays([self._known_ids, self._encode_words(coded.dictionary[done:])])
-        remembered = np.searchsorted(unpack_bytes(coded.dictionary)[1][1:], _REMEMBERED_BYTES)
-        self._known_words, self._known_ids = coded.dictionary[:remembered], ids_by_word[:remembered]
-        for part, bounds in zip(parts, word_bounds, strict=True):
-            ids = ids_by_word.take(coded.indices[done : done + bounds[-1]])
-            done += bounds[-1]
+        distinct, numbers, word_bounds = self._number_words(parts)
+        # Arrow would otherwise hold on to the memory of its hash table, which is most of a worker's.
+        pa.default_memory_pool().release_unused()
+        new_ids = self._encode_words(distinct[len(self._known_words) :])
+        ids_by_word = pa.concat_arrays([self._known_ids, new_ids])
+        remembered = np.searchsorted(unpack_bytes(distinct)[1][1:], _REMEMBERED_BYTES)
+        self._known_words, self._known_ids = distinct[:remembered], ids_by_word[:remembered]
+        for part, words, bounds in zip(parts, numbers, word_bounds, strict=True):
+            ids = ids_by_word.take(words)
             yield part, ids.values.to_numpy(), ids.offsets.to_numpy()[bounds].astype(np.int64)
 
+    def _number_words(self, parts: list[pa.RecordBatch]) -> tuple[pa.Array, list[np.ndarray], tuple]:
+        """The known words followed by the new ones, and for each part its words' numbers and their bounds."""
+        words, bounds = zip(*(self._cut(part["text"]) for part in parts), strict=True)
+        coded = pa.chunked_array([self._known_words, *words]).dictionary_encode()
+        numbers = pa.chunked_array([chunk.indices for chunk in coded.chunks], pa.int32())
+        firsts = len(self._known_words) + bounds_of([len(own) for own in words])
+        distinct = coded.chunk(0).dictionary if coded.num_chunks else self._known_words
+        return distinct, [numbers[start:stop].to_numpy() for start, stop in pairwise(firsts)], bounds
+
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, bounds = unpack_bytes(texts)
         divides = np.zeros(len(data) + 1, bool)
