@@ -6,7 +6,7 @@ No step lists all pairs of a group, so a group of copies may hold any share of t
    has can have no partner. Only the rest, the *suspects*, keep their sets, and equal sets become one *node*.
 2. The nodes are sketched more finely. By the pigeonhole principle, two similar sets meet in the bucket of one
    of their rarest signatures, which leaves out the buckets of common lines and passages.
-3. Each node is compared with those around the first node of its buckets, which connects nearly all groups.
+3. A node's *home* is the first node of its buckets. Comparing those of one home connects most groups.
 4. Only buckets that still span several components are compared further, in tiles of bounded size.
 """
 
@@ -73,9 +73,10 @@ def near_duplicate_groups(
         by_id = [F.asc_nulls_last("doc_id"), "node"]
         nodes = store(first_rows(suspects, ["digest"], by_id, 1, "place").drop("place"))
         members = store(_bucket_members(nodes, percent, store))
-        links = store(_compare(_first_tiles(members, nodes, chunk_shingles, store), nodes, percent))
+        homes = store(_homes(members, nodes))
+        links = store(_compare(_first_tiles(homes, chunk_shingles, store), nodes, percent))
         components = store(_components(links))
-        tiles = _remaining_tiles(members, nodes, components, chunk_shingles, store)
+        tiles = _remaining_tiles(members, _with_component(homes, components), chunk_shingles, store)
         more = store(_compare(tiles, nodes, percent))
         if not more.isEmpty():
             components = store(_components(links.union(more)))
@@ -129,36 +130,51 @@ def _bucket_members(nodes: DataFrame, percent: int, store: Store) -> DataFrame:
     )
     buckets = signatures.groupBy("signature").agg(F.count("*").alias("holders"), F.min("node").alias("cell"))
     buckets = store(buckets.where("holders > 1"))
-    shared = salted_join(signatures, buckets, ["signature"], hot=hot_keys(buckets, ["signature"], "holders"))
+    crowded = hot_keys(buckets, ["signature"], "holders")
+    shared = salted_join(signatures, buckets, ["signature"], hot=crowded, null_safe=False)
     commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("holders"), "signature")
     ranked = shared.withColumn("place", F.row_number().over(commonest_first))
-    return ranked.where("place > spare").select("signature", "cell", "node")
-
-
-def _first_tiles(members: DataFrame, nodes: DataFrame, chunk_shingles: int, store: Store) -> DataFrame:
-    """Put each node in one chunk of its first cell, and the node that names the cell in all of them."""
-    homes = members.where("cell != node").groupBy("node").agg(F.min("cell").alias("cell"))
-    homes = store(_with_weight(homes, nodes))
-    cells = store(homes.groupBy("cell").agg(F.ceil(F.sum("weight") / chunk_shingles).alias("chunks")))
-    followers = lookup_join(homes, cells, ["cell"]).select("cell", _chunk("chunks").alias("chunk"), "node")
-    leaders = cells.select("cell", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)), "cell")
-    return followers.union(leaders).select(
-        F.xxhash64("cell", "chunk").alias("tile"), "node", F.col("node").alias("component")
+    return ranked.where("place > spare").select("signature", "cell", "holders", "node")
+
+
+def _homes(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``home``, its ``weight``, and how much ``company`` it has in its buckets."""
+    homes = members.groupBy("node").agg(F.min("cell").alias("home"), F.sum("holders").alias("company"))
+    return _with_weight(homes, nodes)
+
+
+def _first_tiles(homes: DataFrame, chunk_shingles: int, store: Store) -> DataFrame:
+    """Put each node in one chunk of its home.
+
+    Every chunk also gets the home itself and the node with the most company, which is likely to be the text
+    that the others were copied from.
+    """
+    cells = store(
+        homes.groupBy("home").agg(
+            F.ceil(F.sum("weight") / chunk_shingles).alias("chunks"),
+            F.max(F.struct("company", "node"))["node"].alias("centre"),
+        )
     )
+    followers = lookup_join(homes, cells, ["home"]).where("node NOT IN (home, centre)")
+    chunks = cells.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    leaders = chunks.select("home", "chunk", F.explode(F.array_distinct(F.array("home", "centre"))))
+    dealt = followers.select("home", _chunk("chunks").alias("chunk"), "node").union(leaders)
+    return dealt.select(F.xxhash64("home", "chunk").alias("tile"), "node", F.col("node").alias("component"))
 
 
-def _remaining_tiles(
-    members: DataFrame, nodes: DataFrame, components: DataFrame, chunk_shingles: int, store: Store
-) -> DataFrame:
-    """Tiles in which any two nodes meet that share a bucket but not a component.
+def _remaining_tiles(members: DataFrame, homes: DataFrame, chunk_shingles: int, store: Store) -> DataFrame:
+    """Tiles in which any two nodes meet that share a bucket but not a ``component``.
 
+    Such buckets are pooled in cells by the first home of their nodes, so that a group's sets travel once.
     The nodes of a cell's heaviest component need not meet each other. So they form *inner* chunks, which
     are paired only with the *outer* chunks of the other nodes; those are also paired among themselves.
     """
-    labelled = store(_with_component(members, components))
-    spans = labelled.groupBy("signature").agg((F.min("component") < F.max("component")).alias("divided"))
-    divided = lookup_join(labelled, store(spans.where("divided").select("signature")), ["signature"])
-    involved = store(_with_weight(divided.select("cell", "node", "component").distinct(), nodes))
+    labelled = store(members.select("signature", "node").join(homes.drop("company").hint("merge"), "node"))
+    buckets = labelled.groupBy("signature").agg(
+        (F.min("component") < F.max("component")).alias("divided"), F.min("home").alias("cell")
+    )
+    divided = lookup_join(labelled, store(buckets.where("divided")), ["signature"], null_safe=False)
+    involved = store(divided.select("cell", "node", "component", "weight").distinct())
     weights = involved.groupBy("cell", "component").agg(F.sum("weight").alias("weight"))
     cells = weights.groupBy("cell").agg(
         F.max(F.struct("weight", "component"))["component"].alias("heaviest"),
