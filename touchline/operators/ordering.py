@@ -5,11 +5,12 @@ whose teams grow with the data. These operators look at the group sizes first. O
 window; hot groups are range-partitioned, numbered slice by slice, and shifted by the rows before.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.concurrency import concurrently
 from touchline.operators.skew import HotKeys, hot_keys, join_on
 from touchline.session import shuffle_width
 from touchline.sources.scratch import checkpointed
@@ -34,9 +35,7 @@ def ranked(rows: DataFrame, by: Sequence[str], **orders: Order) -> DataFrame:
     if not hot:
         return by_window(rows)
     ordinary, large = hot.separate(rows)
-    for name, order in orders.items():
-        large = _number_in_slices(large, hot, order, name)
-    return by_window(ordinary).unionByName(large)
+    return by_window(ordinary).unionByName(_number_in_each_order(large, hot, orders))
 
 
 def with_neighbour(
@@ -80,10 +79,26 @@ def first_rows(rows: DataFrame, by: Sequence[str], order: Order, n: int, name: s
     return rows.withColumn(name, number).where(F.col(name) <= n)
 
 
-def _number_in_slices(rows: DataFrame, hot: HotKeys, order: Order, name: str) -> DataFrame:
+def _number_in_each_order(rows: DataFrame, hot: HotKeys, orders: Mapping[str, Order]) -> DataFrame:
+    """Several orders are numbered side by side on narrow rows, so that the whole rows move only once."""
+    if len(orders) == 1:
+        return _number_in_slices(rows, hot, *orders.values(), *orders)
+    rows = checkpointed(rows.withColumn("_row", F.monotonically_increasing_id()))
+
+    def numbers(name: str) -> DataFrame:
+        return _number_in_slices(rows, hot, orders[name], name, [*hot.columns, "_row"]).select("_row", name)
+
+    for numbered in concurrently(rows.sparkSession, numbers, orders):
+        rows = join_on(rows, numbered, ["_row"], null_safe=False)
+    return rows.drop("_row")
+
+
+def _number_in_slices(
+    rows: DataFrame, hot: HotKeys, order: Order, name: str, kept: Sequence[str] = ("*",)
+) -> DataFrame:
     by = hot.columns
     tasks = min(sum(hot.pieces.values()), shuffle_width(rows.sparkSession))
-    in_order = rows.repartitionByRange(tasks, *by, *order).sortWithinPartitions(*by, *order)
+    in_order = rows.repartitionByRange(tasks, *by, *order).sortWithinPartitions(*by, *order).select(*kept)
     # The range bounds come from a sample, so the slices are stored before they are counted.
     sliced = checkpointed(
         in_order.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
