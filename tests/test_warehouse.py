@@ -1,12 +1,15 @@
 """Releases are all or nothing, and partial replacements touch only what they name."""
 
+import errno
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
+from touchline.concurrency import MAX_CONCURRENT_JOBS, concurrently
 from touchline.sources import warehouse as warehouse_module
 from touchline.sources.keyed import KeyedTable
 from touchline.sources.scratch import shared_folder, spilled
@@ -55,6 +58,37 @@ def test_the_second_of_two_writers_is_refused(spark, table, target):
     assert_rows(Warehouse(spark, target).read("one"), [("a", 1)])
 
 
+def test_of_racing_writers_exactly_one_commits(spark, target):
+    together = Barrier(MAX_CONCURRENT_JOBS, timeout=60)
+
+    def commits(writer):
+        warehouse = Warehouse(spark, target)
+        together.wait()
+        try:
+            warehouse.commit(writer=writer)
+        except FileExistsError:
+            return False
+        return True
+
+    for _ in range(25):
+        outcomes = concurrently(spark, commits, range(MAX_CONCURRENT_JOBS))
+        assert sum(outcomes) == 1
+        assert Warehouse(spark, target).labels == {"writer": outcomes.index(True)}
+    assert len(list(Path(target, "releases").iterdir())) == 25
+
+
+def test_a_mount_without_hard_links_still_refuses_a_late_writer(spark, target, monkeypatch):
+    def refuse(*_paths):
+        raise OSError(errno.EOPNOTSUPP, "no links here")
+
+    monkeypatch.setattr("os.link", refuse)
+    first, second = Warehouse(spark, target), Warehouse(spark, target)
+    first.commit(writer=1)
+    with pytest.raises(FileExistsError):
+        second.commit(writer=2)
+    assert Warehouse(spark, target).labels == {"writer": 1}
+
+
 def test_partitions_keep_their_text_and_their_files(spark, table, target):
     warehouse = Warehouse(spark, target)
     warehouse.replace_partitions("t", table(("0001", 1), ("", 2), ("a/b=%41", 3), ("gone", 4)), "key")

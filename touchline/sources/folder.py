@@ -1,11 +1,16 @@
 """Small control files on whichever file system Spark is configured for."""
 
+import errno
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# How a mounted file system says that it has no hard links.
+_NO_LINKS = (errno.EPERM, errno.ENOSYS, errno.EOPNOTSUPP)
+
 
 class Folder:
     """A folder, which need not exist yet, reached through the session's Hadoop configuration."""
@@ -50,6 +55,20 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+        try:
+            self._give_name(hidden, name)
+        finally:
+            self._files.delete(hidden, False)
+
+    def _give_name(self, hidden, name: str) -> None:
+        """HDFS refuses to rename onto a file. A mounted folder does not, but it refuses such a link."""
+        if self.path.startswith("file:"):
+            try:
+                os.link(hidden.toUri().getPath(), self._child(name).toUri().getPath())
+                return
+            except OSError as error:
+                if error.errno not in _NO_LINKS:
+                    raise
         if self.has(name) or not self._files.rename(hidden, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
