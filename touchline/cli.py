@@ -115,8 +115,8 @@ def _mark_complete(spark, args):
 def _ingest_report(spark, args):
     """Print what one run landed for each league, problems first."""
     leagues = refresh.leagues_or_default(spark, _leagues(spark, args))
-    files = ingest.describe_files(landing.landed_lines(spark, args.landing, args.run_date), leagues)
-    report = ingest.ingest_report(files, leagues, [args.run_date])
+    lines = landing.landed_lines(spark, args.landing, args.run_date, with_empty=True)
+    report = ingest.ingest_report(ingest.describe_files(lines, leagues), leagues, [args.run_date])
     report.orderBy(report.status == "loaded", "league_code").show(args.rows, truncate=False)
 
 
