@@ -1,7 +1,7 @@
 """Queries on the download log and the jobs that load it."""
 
 import datetime as dt
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,7 +125,7 @@ def database_refresh(spark: SparkSession, data_dir: str, schema: str = "marts")
             target,
             runs,
             read_table(spark, data_dir, "leagues"),
-            lambda snapshot, _: relational.publish_snapshot(snapshot, database, schema),
+            lambda snapshot, _: partial(relational.publish_snapshot, snapshot, database, schema),
         )
         run = max((run for run, checks in failed.items() if not checks), default=None)
         raw = database.scan_table(refresh.RAW_TABLE) if run else empty_snapshot(spark)

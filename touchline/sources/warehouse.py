@@ -11,6 +11,7 @@ Nothing is ever deleted. ``superseded_folders`` lists what a retention policy ma
 themselves have to stay.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Container, Iterable, Mapping, Sequence
@@ -126,6 +127,10 @@ class Warehouse:
         """Create a table or replace all of it. The columns may differ from the earlier ones."""
         self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows)])
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace some tables, side by side."""
+        concurrently(self.spark, lambda table: self.replace(*table), tables.items())
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to an append-only table, creating it if need be.
 
@@ -161,11 +166,22 @@ class Warehouse:
         self.release, self.labels = release, labels
 
     def publish(self, tables: Mapping[str, DataFrame]) -> "Warehouse":
-        """Replace some tables, side by side, and commit."""
-        concurrently(self.spark, lambda table: self.replace(*table), tables.items())
+        """Replace some tables and commit."""
+        self.replace_all(tables)
         self.commit()
         return self
 
+    def draft(self) -> "Warehouse":
+        """A warehouse in the same place without tables or labels, in which to prepare some for ``adopt``."""
+        draft = copy.copy(self)
+        draft.labels, draft._tables = {}, {}
+        return draft
+
+    def adopt(self, draft: "Warehouse") -> None:
+        """Take over a draft's tables and labels, from the next commit on. No file is moved."""
+        self._tables |= draft._tables
+        self.labels |= draft.labels
+
     @staticmethod
     def new_folder_name() -> str:
         """A name that no other write uses, in the form that lets Spark read several as one table."""
