@@ -36,10 +36,17 @@ EQUIVALENTS = {
 }
 _VARIANT = re.compile("|".join(EQUIVALENTS))
 
-# A line that claims a copyright, as opposed to one of a licence's own that happens to begin with the word.
-_COPYRIGHT_LINE = re.compile(
-    r"^[^\w\n]*?(?:copyright[ :]*(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\) *(?:copyright )?\d{4}).*", re.MULTILINE
+# How a claim to a copyright begins, as opposed to a licence's own words about it.
+_CLAIM = r"(?:copyright[ :]*(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\) *(?:copyright )?\d{4})"
+
+# How licences and notices begin. A claim ends before such words on its line, and else with that line.
+_TERMS = (
+    r"all rights reserved|spdx-license-identifier|permission (?:is hereby|to use)|redistribution and use"
+    r"|this (?:program|work|project|software|file) is"
+    r"|(?<=[.,;|-] )(?:licen[cs]ed|released|distributed|available) under"
 )
+_CLAIM_BEFORE_TERMS = re.compile(rf"{_CLAIM}.{{0,200}}?(?={_TERMS})")
+_COPYRIGHT_LINE = re.compile(rf"^[^\w\n]*?(?:portions )?{_CLAIM}.*", re.MULTILINE)
 _LIST_MARK = re.compile(r"\n[^\w\n]*+(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)] ")
 _PUNCTUATION = re.compile(r"[^\w\n]+")
 _ASCII_PUNCTUATION = bytes(byte for byte in range(128) if not chr(byte).isalnum() and byte != ord("\n"))
@@ -82,7 +89,7 @@ def _bare_lines(text: str) -> list[str]:
     """The letters and digits of each line, in lower case; nothing of a copyright line."""
     text = "\n" + "\n".join(unicodedata.normalize("NFKC", text).casefold().splitlines())
     if "copyright" in text or "©" in text or "(c)" in text:
-        text = _COPYRIGHT_LINE.sub("", text)
+        text = _COPYRIGHT_LINE.sub("", _CLAIM_BEFORE_TERMS.sub("", text))
     text = _LIST_MARK.sub("\n", text).replace(" & ", " and ")
     text = text.encode().translate(None, _ASCII_PUNCTUATION).decode()
     return (text if text.isascii() else _PUNCTUATION.sub("", text)).split("\n")[1:]

@@ -68,14 +68,15 @@ _LONG_TEXTS = {
 def licenses_in(folder: str | Path) -> dict[bytes, str]:
     """The licence of each digest of the files ``<identifier>.txt`` and ``<identifier>.header.txt``.
 
-    A text is also known with the licence's name as a title. The SPDX licence list has this layout.
+    The SPDX licence list has this layout. A text is also known with the licence's name as a title, and run
+    together on one line, where its list marks are no longer told from its words.
     """
     known = {}
     for file in sorted(Path(folder).glob("*.txt")):
         identifier, text = file.stem.removesuffix(".header"), file.read_text(encoding="utf-8")
         titles = product(["", "The"], [identifier, *NAMES.get(identifier, [])], ["", "License"])
-        for title in ["", *map(" ".join, titles)]:
-            known[canonical_digest(f"{title}\n{text}")] = identifier
+        for title, body in product(["", *map(" ".join, titles)], [text, " ".join(text.split())]):
+            known[canonical_digest(f"{title}\n{body}")] = identifier
     return known
 
 
