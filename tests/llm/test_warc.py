@@ -127,3 +127,31 @@ def test_files_roll_over_and_are_dealt_evenly(spark, tmp_path):
     assert [len(partition.value) for partition in reader.partitions()] == [3] * 4
     on_payload = sources.IsNotNull(("payload",))
     assert reader.pushFilters([sources.EqualTo(("record_type",), "resource"), on_payload]) == [on_payload]
+
+
+@pytest.mark.parametrize("partition_bytes", [1500, 7000])
+def test_one_large_archive_is_shared_among_tasks(spark, tmp_path, partition_bytes):
+    # Every block is itself a gzipped record, and is stored uncompressed, so guessing a start would go wrong.
+    blocks = [gzip_member(format_record([], prose(9 * n, n).encode()), 1) for n in range(30)]
+    rows = [([("WARC-Type", "resource")], block) for block in blocks]
+    records = frame(spark, rows, "headers map<string, string>, block binary").coalesce(1)
+    write_warc(records, str(tmp_path), level=0, split_bytes=2000)
+    assert len(list(tmp_path.glob("*.warc.gz"))) == 1
+    read = read_warc(spark, str(tmp_path), ["offset", "payload"], partition_bytes=partition_bytes)
+    found = sorted(read.selectExpr("*", "spark_partition_id() AS task").collect())
+    assert [row.payload for row in found] == blocks
+    assert len({row.task for row in found}) >= 3
+
+
+def test_a_plain_archive_is_split_at_listed_offsets(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(b"".join(RECORDS * 3))
+    whole = rows_of(read_warc(spark, str(tmp_path), ["offset", "payload"]))
+    (tmp_path / "a.warc.offsets").write_text("".join(f"{offset}\n" for offset, _ in sorted(whole)))
+    assert_rows(read_warc(spark, str(tmp_path), ["offset", "payload"], partition_bytes=40_000), whole)
+
+
+def test_files_ruled_out_by_name_are_not_opened(spark, tmp_path):
+    (tmp_path / "good.warc").write_bytes(b"".join(RECORDS))
+    (tmp_path / "bad.warc").write_bytes(b"damaged on purpose")
+    assert read_warc(spark, str(tmp_path), where="file LIKE '%good.warc'").count() == 3
+    assert read_warc(spark, str(tmp_path), where="file = 'another'").count() == 0

@@ -14,7 +14,7 @@ from touchline.llm.arrays import Batches
 from touchline.llm.files import OutputFolder
 from touchline.llm.storage import measured, workspace
 from touchline.llm.texts import sliced
-from touchline.llm.warc_records import format_record, gzip_member
+from touchline.llm.warc_records import OFFSETS_SUFFIX, format_record, gzip_member
 from touchline.operators.skew import lookup_join
 
 # The extension header that carries a page's id.
@@ -26,17 +26,23 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 _CONTROLS = re.compile(r"[\x00-\x1f\x7f]")
 
 
-def write_warc(records: DataFrame, path: str, file_bytes: int = 2**30, level: int = 3) -> None:
+def write_warc(
+    records: DataFrame, path: str, file_bytes: int = 2**30, level: int = 3, split_bytes: int = 2**22
+) -> None:
     """Write rows of ``headers``, a map, and ``block`` as gzipped archives in a new, shared folder.
 
-    Each task writes its own files and starts another after ``file_bytes``. Headers with a null value are
-    left out, control characters in the others are percent-encoded, and a null block is empty.
+    Each task writes its own files and starts another after ``file_bytes``. Beside a file of more than
+    ``split_bytes`` it lists the offsets of records about that far apart, so that readers can share it.
+    Headers with a null value are left out, control characters in the others are percent-encoded, and a null
+    block is empty.
     """
     folder = OutputFolder(path)
     rows = records.select("headers", F.coalesce("block", F.lit(b"")).alias("block"))
-    written = rows.mapInArrow(partial(_write_files, folder, file_bytes, level), "hidden string").collect()
-    names = [f"part-{number:06d}.warc.gz" for number in range(len(written))]
-    folder.publish([file.hidden for file in written], names)
+    write = partial(_write_files, folder, file_bytes, level, split_bytes)
+    written = rows.mapInArrow(write, "archive string, offsets string").collect()
+    names = {file.archive: f"part-{number:06d}.warc.gz" for number, file in enumerate(written)}
+    names |= {file.offsets: names[file.archive] + OFFSETS_SUFFIX for file in written if file.offsets}
+    folder.publish(list(names), list(names.values()))
 
 
 def archive_pages(
@@ -107,13 +113,24 @@ def _members(level: int, batches: Batches) -> Iterator[bytes]:
 
 
 def _write_files(
-    folder: OutputFolder, file_bytes: int, level: int, batches: Batches
+    folder: OutputFolder, file_bytes: int, level: int, split_bytes: int, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
     members = _members(level, batches)
     for member in members:
-        hidden, stream = folder.create_hidden()
+        archive, stream = folder.create_hidden()
+        offsets = [0]
         with stream:
             while member:
+                if stream.tell() >= offsets[-1] + split_bytes:
+                    offsets.append(stream.tell())
                 stream.write(member)
                 member = stream.tell() < file_bytes and next(members, None)
-        yield pa.record_batch({"hidden": [hidden]})
+        listed = _write_offsets(folder, offsets) if len(offsets) > 1 else None
+        yield pa.record_batch({"archive": [archive], "offsets": pa.array([listed], pa.string())})
+
+
+def _write_offsets(folder: OutputFolder, offsets: list[int]) -> str:
+    hidden, stream = folder.create_hidden()
+    with stream:
+        stream.write("".join(f"{offset}\n" for offset in offsets).encode())
+    return hidden

@@ -6,6 +6,9 @@ import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
+# A file of an archive's name with this added lists some offsets at which records begin, ascending, one a line.
+OFFSETS_SUFFIX = ".offsets"
+
 _GZIP_MAGIC = b"\x1f\x8b"
 
 # A gzip header whose extra field "sl" holds the member's size and its size when inflated, as the standard
@@ -65,8 +68,8 @@ class Record:
         return data
 
 
-def scan_records(file: BinaryIO) -> Iterator[Record]:
-    """The records of a seekable file. Each can be read until the next is asked for.
+def scan_records(file: BinaryIO, start: int = 0, stop: int | None = None) -> Iterator[Record]:
+    """The records of a seekable file between two of their offsets. Each can be read until the next is taken.
 
     An unread block is passed by a seek if the file is plain or its gzip member states its size. Only
     otherwise is it inflated, and then thrown away piece by piece.
@@ -74,13 +77,14 @@ def scan_records(file: BinaryIO) -> Iterator[Record]:
     size = file.seek(0, io.SEEK_END)
     file.seek(0)
     compressed = file.read(2) == _GZIP_MAGIC
-    file.seek(0)
+    file.seek(start)
+    stop = size if stop is None else stop
     if compressed:
-        while file.tell() < size:
+        while file.tell() < stop:
             yield from _member_records(file)
     else:
-        while version := _version_line(file):
-            yield (record := Record(file, file.tell() - len(version)))
+        while (version := _version_line(file)) and (offset := file.tell() - len(version)) < stop:
+            yield (record := Record(file, offset))
             file.seek(record.unread, io.SEEK_CUR)
     if file.tell() > size:
         raise ValueError("a record is cut off")

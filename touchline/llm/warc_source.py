@@ -6,9 +6,12 @@ import json
 import math
 import operator
 import zlib
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as sources
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from touchline.llm.files import locate, visible_files
-from touchline.llm.warc_records import Record, scan_records, split_http
+from touchline.llm.warc_records import OFFSETS_SUFFIX, Record, scan_records, split_http
 
 # The columns that hold one standard header each.
 HEADER_COLUMNS = {
@@ -72,6 +75,9 @@ def read_warc(
     which applies them before it reads the block. Spark does not tell a Python source which columns a query
     uses, so name them in ``columns``: without the two of the block, none is decoded. An empty folder gives
     no rows, and a damaged file raises an error that names it.
+
+    Files that ``where`` rules out by name are never opened. One of more than ``partition_bytes`` is shared
+    among tasks if a list of offsets lies beside it, such as ``write_warc`` leaves.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
@@ -106,6 +112,24 @@ class WarcSource(sources.DataSource):
         return HEADER_COLUMNS | json.loads(self.options.get("headers", "{}"))
 
 
+class Stretch(NamedTuple):
+    """The ``size`` bytes from ``start`` on of a file of ``file_size`` bytes."""
+
+    path: str
+    file_size: int
+    start: int
+    size: int
+
+    def record_bounds(self, system: fs.FileSystem) -> list[int]:
+        """Both ends, each moved on to the next offset at which a record is known to begin."""
+        ends = [self.start, self.start + self.size]
+        if self.size == self.file_size:
+            return ends
+        with system.open_input_stream(self.path + OFFSETS_SUFFIX) as listed:
+            offsets = sorted([0, *map(int, listed.read().split()), self.file_size])
+        return [offsets[bisect_left(offsets, end)] for end in ends]
+
+
 class WarcReader(sources.DataSourceReader):
     """One scan of some archives."""
 
@@ -130,16 +154,16 @@ class WarcReader(sources.DataSourceReader):
         return left
 
     def partitions(self) -> Sequence[sources.InputPartition]:
-        """Deal whole files, largest first, to the lightest partition; a record's start cannot be guessed."""
-        files = [file for file in visible_files(self._path) if file.path.endswith((".warc", ".warc.gz"))]
-        by_size = math.ceil(sum(file.size for file in files) / self._partition_bytes)
+        """Deal the stretches of the wanted files, largest first, to the lightest partition."""
+        stretches = sorted(self._stretches(), key=lambda stretch: -stretch.size)
+        by_size = math.ceil(sum(stretch.size for stretch in stretches) / self._partition_bytes)
         wanted = max(by_size, self._min_partitions)
-        loads = [(0, number, []) for number in range(max(min(wanted, len(files)), 1))]
-        for file in sorted(files, key=lambda file: -file.size):
-            size, number, paths = loads[0]
-            paths.append(file.path)
-            heapq.heapreplace(loads, (size + file.size, number, paths))
-        return [sources.InputPartition(paths) for _, _, paths in sorted(loads, reverse=True)]
+        loads = [(0, number, []) for number in range(max(min(wanted, len(stretches)), 1))]
+        for stretch in stretches:
+            size, number, dealt = loads[0]
+            dealt.append(stretch)
+            heapq.heapreplace(loads, (size + stretch.size, number, dealt))
+        return [sources.InputPartition(dealt) for _, _, dealt in sorted(loads, reverse=True)]
 
     def read(self, partition: sources.InputPartition) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
@@ -152,13 +176,24 @@ class WarcReader(sources.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self._schema)
 
-    def _rows(self, paths: list[str]) -> Iterator[dict]:
+    def _stretches(self) -> Iterator[Stretch]:
+        """A file without a list of offsets stays whole, since a payload may look just like a record."""
+        sizes = {file.path: file.size for file in visible_files(self._path)}
+        on_name = [test for column, test in self._tests if column == "file"]
+        for path, size in sizes.items():
+            if size and path.endswith((".warc", ".warc.gz")) and all(test(path) for test in on_name):
+                step = self._partition_bytes if path + OFFSETS_SUFFIX in sizes else size
+                for start in range(0, size, step):
+                    yield Stretch(path, size, start, min(step, size - start))
+
+    def _rows(self, stretches: list[Stretch]) -> Iterator[dict]:
         system, _ = locate(self._path)
         wants_block = not _BLOCK_COLUMNS.isdisjoint(self._schema.names)
-        for path in paths:
+        for stretch in stretches:
+            path = stretch.path
             with io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES) as file:
                 try:
-                    for record in scan_records(file):
+                    for record in scan_records(file, *stretch.record_bounds(system)):
                         row = {column: record.headers.get(header) for column, header in self._headers.items()}
                         row.update(content_length=record.unread, file=path, offset=record.offset)
                         if all(test(row[column]) for column, test in self._tests):
