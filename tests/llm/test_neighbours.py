@@ -64,3 +64,11 @@ def test_odd_vectors_ties_and_few_candidates(spark):
 def test_nothing_is_found_without_other_rows(spark, rows):
     vectors = frame(spark, rows, VECTORS)
     assert rows_of(search_neighbours(build_neighbour_graph(vectors), vectors)) == []
+
+
+def test_vectors_too_large_or_too_small_to_square_take_part(spark):
+    rows = [(1, [3.0, 4.0]), (2, [4e300, 3e300]), (3, [0.0, -1e-300]), (4, [0.0, 0.0])]
+    vectors = frame(spark, rows, "vec_id long, embedding array<double>")
+    found = search_neighbours(build_neighbour_graph(vectors), vectors).orderBy("query_id", "rank").collect()
+    assert [(row.query_id, row.vec_id) for row in found] == [(1, 2), (1, 3), (2, 1), (2, 3), (3, 2), (3, 1)]
+    assert [round(row.score, 12) for row in found] == [0.96, -0.8, 0.96, -0.6, -0.6, -0.8]

@@ -21,6 +21,9 @@ from touchline.operators.skew import hot_keys, salted_join
 # Bounds on any cosine, with room for rounding.
 _LOWEST, _HIGHEST = -2.0, 2.0
 
+# A vector whose largest component lies outside these sizes is rescaled, or its squares would be lost.
+_SQUARABLE = 1e-100, 1e100
+
 # At first each node joins this many random groups, of this many times the degree.
 _RANDOM_GROUPS, _RANDOM_GROUP_DEGREES = 2, 4
 
@@ -120,9 +123,12 @@ def _dot(one: str, other: str) -> Column:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector")
-    ).withColumns({"norm": F.sqrt(_dot("vector", "vector")), "node": F.xxhash64("vector")})
+    given = F.col("embedding").cast("array<double>")
+    largest = F.greatest(F.array_max(given), -F.array_min(given))
+    rescaled = F.transform(given, lambda component: F.try_divide(component, largest))
+    vector = F.when(largest.between(*_SQUARABLE), given).otherwise(rescaled)
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"))
+    rows = rows.withColumns({"norm": F.sqrt(_dot("vector", "vector")), "node": F.xxhash64("vector")})
     complete = F.col("vec_id").isNotNull() & F.forall("vector", lambda component: component.isNotNull())
     return rows.where(complete & (F.col("norm") > 0) & (F.col("norm") < math.inf))
 
