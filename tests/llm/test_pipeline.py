@@ -1,8 +1,9 @@
 """The stages from documents to sequences."""
 
 import corpus_pipeline
-from tests.compare import rows_of
+from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import frame, prose, token_ids, unpacked, words_of
+from touchline.llm.stages import keep_one_of_each_group
 from touchline.llm.storage import stored
 from touchline.sources.tables import table_path
 
@@ -38,5 +39,14 @@ def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path):
     assert unpacked(b"".join(piece.ids for piece in pieces)) == expected
 
 
+def test_one_of_repeated_rows_stays(spark, tmp_path):
+    first, second, third, fourth = (prose(60, seed) for seed in range(4))
+    kept = [(1, first, "aa"), (None, second, None), (3, third, "aa"), (3, fourth, "aa"), (4, None, "aa")]
+    documents = frame(spark, [(1, first, "zz"), (2, first, "aa"), (5, None, "aa"), *kept * 3], DOCUMENTS)
+    rows = keep_one_of_each_group(spark, documents, str(tmp_path))
+    assert rows.dtypes == documents.dtypes
+    assert_rows(rows.select("doc_id", "text", "lang"), [*kept, (5, None, "aa")])
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], []))) == []

@@ -12,7 +12,7 @@ from touchline.llm.jaccard import near_duplicate_groups
 from touchline.llm.language import identify_languages, train_language_model
 from touchline.llm.packing import pack_documents
 from touchline.llm.quality import score_quality, train_quality_model
-from touchline.llm.storage import without
+from touchline.llm.storage import among, stored, without
 from touchline.llm.tables import held_out_of_language_model, held_out_of_quality_model, read_corpus_table
 
 # A document's language must be at least this likely.
@@ -39,8 +39,18 @@ def keep_good_quality(spark: SparkSession, documents: DataFrame, data_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
-    return without(documents, near_duplicate_groups(documents).where("NOT doc_id <=> component_id"))
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Of rows that repeat both an id and its text, the one stays whose JSON form sorts first.
+    """
+    groups = near_duplicate_groups(documents)
+    kept = without(documents, groups.where("NOT doc_id <=> component_id"))
+    repeated = stored(groups.groupBy("doc_id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return kept
+    copies = among(kept, repeated).select(F.struct("*").alias("row")).groupBy("row.doc_id", "row.text")
+    once = copies.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
+    return without(kept, repeated).union(once)
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

@@ -48,5 +48,14 @@ def measured(lookup: DataFrame) -> DataFrame:
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not rejected. Null counts as an id."""
-    ids = measured(stored(rejected.select("doc_id")))
-    return documents.join(ids, documents["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+    return _by_id(documents, rejected, "left_anti")
+
+
+def among(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ``doc_id`` is chosen. Null counts as an id."""
+    return _by_id(documents, chosen, "left_semi")
+
+
+def _by_id(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    ids = measured(stored(listed.select("doc_id")))
+    return documents.join(ids, documents["doc_id"].eqNullSafe(ids["doc_id"]), how)
