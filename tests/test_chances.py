@@ -63,3 +63,13 @@ def test_each_leagues_chances_add_up_to_its_places(result):
     totals = result.groupBy("league").agg(F.count("*"), *map(F.sum, chances.ZONES))
     for _, teams, *places in rows_of(totals):
         assert places == pytest.approx([1, min(teams, 4), min(max(teams - 4, 0), 3)])
+
+
+def test_only_teams_and_due_matches_are_stored(spark, monkeypatch):
+    store, sizes = chances.checkpointed, []
+    monkeypatch.setattr(chances, "checkpointed", lambda rows: sizes.append(rows.count()) or store(rows))
+    rows = [match(home, away, 1, 0) for home, away in itertools.permutations("ABCDEFGHIJKL", 2)][1:]
+    sides = team_matches(finished_matches(frame(spark, "raw_matches", rows)))
+    due = chances.season_outcome_chances(sides).where("matches_due > 0")
+    assert_rows(due.select("team", "matches_due"), [("A", 1), ("B", 1)])
+    assert max(sizes) <= 12 * len(chances.ZONES)

@@ -19,20 +19,23 @@ def play_out(
 ) -> Iterator[pa.RecordBatch]:
     """The teams that end in each zone of their block, from rows sorted by league, block and place.
 
-    A block that is a whole league gives each team's number of such ``trials``. Any other gives a row per
-    ``trial``, to be compared with those of the other blocks.
+    A team's own row, which has no ``seed``, comes before those of its matches. A block that is a whole league
+    gives each team's number of such ``trials``. Any other gives a row per ``trial``, to be compared with
+    those of the other blocks.
     """
     rows = (row for batch in batches for row in batch.to_pylist())
     for _, block in groupby(rows, lambda row: (row["league"], row["block"])):
         totals = {}
         for row in block:
-            points = totals.setdefault(row["place"], np.full(trials, row["points"]))
-            if row["seed"] is not None:
+            if row["seed"] is None:
+                team = row
+                points = totals[team["place"]] = np.full(trials, team["points"])
+            else:
                 # Both teams of a match draw the same numbers, and read them from opposite ends.
                 draws = np.random.default_rng(row["seed"] % 2**64).random(trials)
                 draws = draws if row["at_home"] else 1 - draws
                 points += np.where(draws < row["p_win"], gains[0], gains[1] * (draws < 1 - row["p_loss"]))
-        yield from _contenders(row, np.array(list(totals)), np.array(list(totals.values())))
+        yield from _contenders(team, np.array(list(totals)), np.array(list(totals.values())))
 
 
 def _contenders(block: dict, places: np.ndarray, points: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -4,9 +4,10 @@ A match's random numbers follow from its name, so each team's trials can be play
 Leagues are cut into blocks of teams, and only a block's best and worst of each trial leave its task.
 """
 
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.arithmetic import sum_or_zero, sums
@@ -14,7 +15,7 @@ from touchline.models.chance_tasks import CONTENDERS, play_out
 from touchline.operators.marts import best_first
 from touchline.operators.ordering import first_rows, ranked
 from touchline.operators.reports import QUALIFYING_PLACES, RELEGATION_PLACES
-from touchline.operators.skew import lookup_join, salted_join, with_group_totals
+from touchline.operators.skew import hot_keys, lookup_join, salted_join, with_group_totals
 from touchline.operators.staging import DRAW_POINTS, TEAM, WIN_POINTS, at_home
 from touchline.session import shuffle_width
 from touchline.sources.scratch import checkpointed
@@ -23,6 +24,9 @@ ZONES = ("p_title", "p_top_four", "p_relegation")
 
 _OUTCOMES = ("win", "draw", "loss")
 
+# Within its league, a team travels as its place in the order that settles ties.
+_PLACE = ["league", "place"]
+
 
 def season_outcome_chances(sides: DataFrame, trials: int = 2000, block_teams: int = 512) -> DataFrame:
     """Play out the return matches that are still due, from the sides of finished matches.
@@ -31,40 +35,65 @@ def season_outcome_chances(sides: DataFrame, trials: int = 2000, block_teams: in
     ``expected_points`` is exact. The chances have a standard error of at most ``0.5 / sqrt(trials)`` and
     are the same in every run. Ties on points go by the present goal difference and goals, then by name.
     """
-    figures = [*_OUTCOMES, "points", "goal_diff", "goals_for"]
-    played = checkpointed(sides.groupBy(*TEAM, "opponent", at_home().alias("at_home")).agg(*sums(*figures)))
-    totals = played.groupBy(*TEAM).agg(*sums("points", "goal_diff", "goals_for"))
+    grounds = {"host": at_home(), "visitor": ~at_home()}
+    records = (
+        sum_or_zero(F.when(there, F.col(outcome))).alias(f"{role}_{outcome}")
+        for role, there in grounds.items()
+        for outcome in _OUTCOMES
+    )
+    figures = F.count("*").alias("played"), *sums("points", "goal_diff", "goals_for"), *records
+    totals = sides.groupBy(*TEAM).agg(*figures)
     placed = ranked(totals, ["league"], place=best_first("goal_diff", "goals_for"))
     teams = checkpointed(with_group_totals(placed, ["league"], F.count("*").alias("teams"), null_safe=False))
-    due = checkpointed(_due_matches(played))
+    due = _both_sides(checkpointed(_due_matches(sides, teams)))
+    teams = teams.select(*TEAM, "place", "points", "teams")
 
     gain = WIN_POINTS * F.col("p_win") + DRAW_POINTS * F.col("p_draw")
-    outlook = due.groupBy(*TEAM).agg(F.count("*").alias("matches_due"), F.sum(gain).alias("gain"))
+    outlook = due.groupBy(*_PLACE).agg(F.count("*").alias("matches_due"), F.sum(gain).alias("gain"))
     shares = (sum_or_zero(F.when(F.col("zone") == zone, F.col("trials"))) / trials for zone in ZONES)
-    chances = _zone_counts(teams, due, trials, block_teams).groupBy("league", "place").agg(*shares)
+    chances = _zone_counts(teams, due, trials, block_teams).groupBy(*_PLACE).agg(*shares)
     return (
-        teams.join(outlook, TEAM, "left")
-        .join(chances.toDF("league", "place", *ZONES), ["league", "place"], "left")
+        teams.join(outlook, _PLACE, "left")
+        .join(chances.toDF(*_PLACE, *ZONES), _PLACE, "left")
         .fillna(0)
         .withColumn("expected_points", F.col("points") + F.col("gain"))
         .select(*TEAM, "points", "matches_due", "expected_points", *ZONES)
     )
 
 
-def _due_matches(played: DataFrame) -> DataFrame:
-    """Both sides of each due match, with the side's chance of each outcome and the match's ``seed``."""
-    pairs = played.groupBy(*TEAM, "opponent")
-    meetings = pairs.agg(F.count("*").alias("grounds"), F.max("at_home").alias("was"))
-    due = meetings.where("grounds = 1").select(*TEAM, "opponent", (~F.col("was")).alias("at_home"))
-    records = played.groupBy(*TEAM, "at_home").agg(*sums(*_OUTCOMES))
-    mirrored = records.select(*TEAM, ~F.col("at_home"), *reversed(_OUTCOMES))
-    against = mirrored.toDF("league", "opponent", "at_home", *(f"given_{outcome}" for outcome in _OUTCOMES))
-    for counts in (records, against):
-        due = salted_join(checkpointed(due), counts, counts.columns[:3], "left", null_safe=False).fillna(0)
-    weights = {outcome: 1 + F.col(outcome) + F.col(f"given_{outcome}") for outcome in _OUTCOMES}
-    seed = F.xxhash64("league", F.least("team", "opponent"), F.greatest("team", "opponent"))
-    chances = ((weight / sum(weights.values())).alias(f"p_{outcome}") for outcome, weight in weights.items())
-    return due.select(*TEAM, "at_home", seed.alias("seed"), *chances)
+def _due_matches(sides: DataFrame, teams: DataFrame) -> DataFrame:
+    """One row per due match: its ``seed``, and the place and the record there of its host and its visitor."""
+    first, second = F.least("team", "opponent"), F.greatest("team", "opponent")
+    pairs = sides.where(at_home()).groupBy("league", first.alias("first"), second.alias("second"))
+    hosted = F.col("team") == first
+    grounds = pairs.agg(F.bool_or(hosted).alias("at_first"), F.bool_or(~hosted).alias("at_second"))
+    host, visitor = F.expr("IF(at_first, second, first)"), F.expr("IF(at_first, first, second)")
+    one_way = grounds.where("at_first != at_second")
+    due = one_way.select("league", host.alias("host"), visitor.alias("visitor"))
+    seed = F.xxhash64("league", F.least("host", "visitor"), F.greatest("host", "visitor"))
+    # No team has more matches due than it has played.
+    busy = hot_keys(teams, TEAM, weight="played")
+    for role in ("host", "visitor"):
+        key, record = ("league", role), (f"{role}_{outcome}" for outcome in _OUTCOMES)
+        known = teams.withColumnsRenamed({"team": role, "place": f"{role}_place"})
+        known = known.select(*key, f"{role}_place", *record)
+        due = salted_join(due, known, key, hot=replace(busy, columns=key), null_safe=False)
+    return due.withColumn("seed", seed).drop("host", "visitor")
+
+
+def _both_sides(due: DataFrame) -> DataFrame:
+    """Both sides of each due match, with the side's chance of each outcome."""
+
+    def side(role: str, other: str) -> Column:
+        weights = {
+            outcome: 1 + F.col(f"{role}_{outcome}") + F.col(f"{other}_{opposite}")
+            for outcome, opposite in zip(_OUTCOMES, reversed(_OUTCOMES), strict=True)
+        }
+        chances = ((weight / sum(weights.values())).alias(f"p_{name}") for name, weight in weights.items())
+        place = F.col(f"{role}_place").alias("place")
+        return F.struct(place, F.lit(role == "host").alias("at_home"), *chances)
+
+    return due.select("league", "seed", F.inline(F.array(side("host", "visitor"), side("visitor", "host"))))
 
 
 def _zone_counts(teams: DataFrame, due: DataFrame, trials: int, block_teams: int) -> DataFrame:
@@ -72,12 +101,12 @@ def _zone_counts(teams: DataFrame, due: DataFrame, trials: int, block_teams: int
     # A negative size counts from the bottom. In a small league the top places take precedence.
     relegated = F.least(F.greatest(F.col("teams") - QUALIFYING_PLACES, F.lit(0)), F.lit(RELEGATION_PLACES))
     zones = F.map_from_arrays(F.lit(list(ZONES)), F.array(F.lit(1), F.lit(QUALIFYING_PLACES), -relegated))
-    matches = salted_join(due, teams, TEAM, null_safe=False).unionByName(teams, allowMissingColumns=True)
-    blocks = matches.drop("team").withColumns(
-        {"block": F.ceil(F.col("place") / block_teams), "is_whole": F.col("teams") <= block_teams}
-    )
+    rows = teams.drop("team").unionByName(due.drop("p_draw"), allowMissingColumns=True)
+    blocks = rows.withColumn("block", F.ceil(F.col("place") / block_teams))
     spread = blocks.repartition(shuffle_width(teams.sparkSession), "league", "block")
-    in_order = spread.sortWithinPartitions("league", "block", "place").withColumn("zones", zones)
+    in_order = spread.sortWithinPartitions("league", "block", "place", F.asc_nulls_first("seed")).withColumns(
+        {"zones": F.when(F.col("seed").isNull(), zones), "is_whole": F.col("teams") <= block_teams}
+    )
     play = partial(play_out, trials, (WIN_POINTS, DRAW_POINTS))
     found = checkpointed(in_order.mapInArrow(play, CONTENDERS))
 
