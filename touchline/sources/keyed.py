@@ -8,14 +8,17 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import date_sql
-from touchline.operators.skew import lookup_join
-from touchline.session import bucket_count
+from touchline.operators.skew import hot_keys, join_on, lookup_join, size_in_memory
+from touchline.session import broadcast_bytes, bucket_count
 from touchline.sources.warehouse import BUCKET, Warehouse
 
+# A large change rewrites each bucket in slices of about this many rows.
+SLICE_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -59,13 +62,39 @@ class KeyedTable:
         if self.name not in warehouse:
             self.create(warehouse, rows)
         elif touched := self._touched(warehouse, keys):
-            kept = lookup_join(warehouse.read(self.name, touched), keys, keys.columns, "left_anti")
-            self._write(warehouse, kept.union(rows.to(kept.schema.toNullable())), touched)
+            stored = warehouse.read(self.name, touched)
+            rows = rows.to(stored.schema.toNullable())
+            if size_in_memory(keys) <= broadcast_bytes(warehouse.spark):
+                kept = join_on(stored, keys, keys.columns, "left_anti", broadcast=True)
+                self._write(warehouse, kept.union(rows), touched)
+            else:
+                self._merge(warehouse, stored, rows, keys, touched)
+
+    def _merge(
+        self, warehouse: Warehouse, stored: DataFrame, rows: DataFrame, keys: DataFrame, touched: set[str]
+    ) -> None:
+        """``replace`` for many keys. One shuffle takes each row both to its key and to its bucket."""
+        hot, key = hot_keys(stored, keys.columns), [*keys.columns, "_salt"]
+        slices = math.ceil((stored.count() + keys.count()) / (len(touched) * SLICE_ROWS))
+        entries = (
+            hot.scatter(stored, "_salt")
+            .withColumn("_role", F.lit("old"))
+            .union(hot.scatter(rows, "_salt").withColumn("_role", F.lit("new")))
+            .unionByName(hot.replicate(keys, "_salt").withColumn("_role", F.lit("key")), True)
+        )
+        placed = self._bucketed(warehouse, entries).withColumn("_slice", F.pmod(F.hash(*key), F.lit(slices)))
+        is_replaced = F.bool_or(F.col("_role") == "key").over(Window.partitionBy(BUCKET, "_slice", *key))
+        marked = placed.repartition(BUCKET, "_slice").withColumn("_replaced", is_replaced)
+        merged = marked.where("_role = 'new' OR NOT _replaced").drop("_salt", "_role", "_slice", "_replaced")
+        warehouse.replace_partitions(self.name, merged, BUCKET, touched)
 
     def _write(self, warehouse: Warehouse, rows: DataFrame, replaced: set[str]) -> None:
-        bucketed = rows.withColumn(BUCKET, F.concat_ws("-", *self._parts(warehouse)))
+        bucketed = self._bucketed(warehouse, rows)
         warehouse.replace_partitions(self.name, bucketed.hint("rebalance", BUCKET), BUCKET, replaced)
 
+    def _bucketed(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, F.concat_ws("-", *self._parts(warehouse)))
+
     def _touched(self, warehouse: Warehouse, keys: DataFrame, any_day: bool = False) -> set[str]:
         """The buckets of some keys; never more than the table's fixed number."""
         parts = self._parts(warehouse)[: 1 if any_day else 2]
