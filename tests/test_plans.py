@@ -6,7 +6,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.operators import drift, ingest, marts, ordering, page_views, reports, validation
+from tests.tables import frame, match
+from touchline.operators import drift, ingest, marts, ordering, page_views, reports, staging, validation
 from touchline.operators.skew import lookup_join
 from touchline.plans import inputs
 from touchline.plans.dashboard import queries as dashboard
@@ -101,3 +102,10 @@ def test_the_standings_page_reads_only_the_selected_leagues(spark, sample_data,
     monkeypatch.setattr(ordering, "checkpointed", lambda rows: stored.append(rows) or rows)
     dashboard.table_zones(spark, sample_data, ["A", "B"])
     assert "PushedFilters: [In(league, [A,B])]" in plan(stored[0])
+
+
+def test_recent_matches_are_dealt_anew_between_the_join_and_the_sort(spark, plan):
+    matches = staging.enrich_matches(frame(spark, "raw_matches", [match("A", "B", 1, 0)]))
+    text = plan(page_views.recent_matches(page_views.page_view(spark, ["L1"]), matches))
+    sorted_for_a_cut = re.findall(r"WindowGroupLimit \(\d+\)\n\W*Sort \(\d+\)\n\W*(\w+)", text)
+    assert set(sorted_for_a_cut) == {"Exchange"}

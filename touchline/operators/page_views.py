@@ -177,7 +177,9 @@ def recent_matches(requests: DataFrame, matches: DataFrame, n: int = RECENT_MATC
     def with_n_rows_each(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
         return salted_join(rows, lookup, [key], hot=hot_keys(rows, [key], F.lit(n)), null_safe=False)
 
-    latest = first_rows(with_n_rows_each(scopes, per_scope, "scope"), ["selection"], order, n, "position")
+    # The join's tasks are sized by its input, and it multiplies that. So its rows are dealt anew for sorting.
+    candidates = with_n_rows_each(scopes, per_scope, "scope").hint("rebalance", "selection")
+    latest = first_rows(candidates, ["selection"], order, n, "position")
     answers = with_n_rows_each(asking.drop("scopes"), latest, "selection")
     return answers.select("request_id", "position", *columns)
 
