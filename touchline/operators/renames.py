@@ -16,11 +16,12 @@ from touchline.functions.arithmetic import sums
 from touchline.functions.parsing import STAGING_PIVOT
 from touchline.operators.graph import connected_teams
 from touchline.operators.history import with_league_details
-from touchline.operators.marts import standings_totals, table_order
+from touchline.operators.marts import table_order
 from touchline.operators.mending import rename_teams, usual_names
 from touchline.operators.ordering import first_rows, ranked
 from touchline.operators.reports import RELEGATION_PLACES
 from touchline.operators.skew import hot_keys, join_on, salted_join, with_group_totals
+from touchline.operators.staging import by_venue
 from touchline.sources.scratch import checkpointed
 
 # The confidence in a link without rivals, by its evidence.
@@ -32,6 +33,7 @@ SURE = 0.9
 _CLUB = ["country", "team"]
 _PYRAMID_YEAR = ["country", "pyramid", "year"]
 _DIVISION = [*_PYRAMID_YEAR, "tier"]
+_FIGURES = ["points", "goal_diff", "goals_for"]
 
 
 def club_renames(sides: DataFrame, leagues: DataFrame) -> DataFrame:
@@ -79,12 +81,8 @@ def club_honours(sides: DataFrame, leagues: DataFrame, min_confidence: float = S
     )
 
 
-def _club_seasons(sides: DataFrame, leagues: DataFrame) -> DataFrame:
-    """Each club's division and ``rank`` among its ``teams``, by the ``year`` in which a season began.
-
-    A season is ``completed`` if every pairing has been played at both grounds. Archives have gaps, so half
-    of that is enough once a later season has begun.
-    """
+def _located_sides(sides: DataFrame, leagues: DataFrame) -> DataFrame:
+    """The stored sides under their usual spellings, with their ``country``, ``tier`` and ``year``."""
     start = F.left("season", F.lit(2)).try_cast("int")
     placing = {
         # A league of unknown standing is a country of its own, with one tier.
@@ -93,18 +91,40 @@ def _club_seasons(sides: DataFrame, leagues: DataFrame) -> DataFrame:
         "top_tier": F.col("tier").eqNullSafe(1),
         "year": start + F.when(start < STAGING_PIVOT, 2000).otherwise(1900),
     }
-    by_table = sides.withColumn("league", F.to_json(F.array("league_code", "season")))
-    pairing = ["league", "league_code", "season", "opponent", "venue"]
-    pairings = checkpointed(standings_totals(by_table, pairing))
-    respelled = rename_teams(pairings, usual_names(by_table), ["team", "opponent"])
-    located = checkpointed(with_league_details(respelled, leagues).withColumns(placing).dropna(subset="year"))
-    spells = located.groupBy(*_CLUB, "year", "tier").agg(
-        F.min("season").alias("season"),
-        F.bool_or("top_tier").alias("top_tier"),
-        F.count_distinct("opponent", "venue").alias("pairings"),
-        *sums("points", "goal_difference", "goals_for"),
-    )
-    main_tier = first_rows(spells, [*_CLUB, "year"], [F.desc("pairings"), "tier"], 1, "choice")
+    # The code's length tells where the season begins, whatever characters either holds.
+    table = F.concat_ws(":", F.coalesce(F.length("league_code"), F.lit(-1)), "league_code", "season")
+    side = ["season", "team", "opponent", "venue", *_FIGURES]
+    by_table = checkpointed(sides.select(table.alias("league"), "league_code", *side))
+    respelled = rename_teams(by_table, usual_names(by_table), ["team", "opponent"])
+    # Leagues without matches are left out, so that they do not keep the others from being broadcast.
+    codes = by_table.select("league_code").distinct()
+    archived = checkpointed(join_on(leagues, codes, ["league_code"], "left_semi"))
+    return checkpointed(with_league_details(respelled, archived).withColumns(placing).select(*placing, *side))
+
+
+def _spells(located: DataFrame) -> DataFrame:
+    """Each club's totals by year and tier, with its ``pairings``: the distinct opponents at either ground.
+
+    Those are counted apart, because a distinct count would carry all the totals along for each pairing.
+    """
+    spell = [*_CLUB, "year", "tier"]
+    grounds = F.bit_count(F.bit_or(by_venue(F.lit(1), F.lit(2)))).alias("pairings")
+    pairings = located.groupBy(*spell, "opponent").agg(grounds).groupBy(*spell).agg(*sums("pairings"))
+    totals = located.groupBy(*spell, "season", "top_tier").agg(*sums(*_FIGURES))
+    both = totals.unionByName(pairings, allowMissingColumns=True).groupBy(*spell)
+    return both.agg(
+        F.min("season").alias("season"), F.bool_or("top_tier").alias("top_tier"), *sums("pairings", *_FIGURES)
+    ).withColumnRenamed("goal_diff", "goal_difference")
+
+
+def _club_seasons(sides: DataFrame, leagues: DataFrame) -> DataFrame:
+    """Each club's division and ``rank`` among its ``teams``, by the ``year`` in which a season began.
+
+    A season is ``completed`` if every pairing has been played at both grounds. Archives have gaps, so half
+    of that is enough once a later season has begun.
+    """
+    located = _located_sides(sides, leagues)
+    main_tier = first_rows(_spells(located), [*_CLUB, "year"], [F.desc("pairings"), "tier"], 1, "choice")
     links = checkpointed(located.select(F.col("country").alias("graph"), "team", "opponent").distinct())
     in_pyramids = checkpointed(join_on(main_tier, connected_teams(links).toDF(*_CLUB, "pyramid"), _CLUB))
     sized = with_group_totals(in_pyramids, _DIVISION, F.median("pairings").alias("usual"))
