@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from touchline.functions.arithmetic import clamp
 from touchline.operators.history import OUTCOME_COUNTS, match_counts, with_team_figures
 from touchline.operators.marts import FORM_LENGTH
+from touchline.operators.skew import hot_keys
 from touchline.operators.staging import FIXTURE
+from touchline.session import shuffle_width
 from touchline.sources.scratch import checkpointed
 from touchline.sources.tables import literal_table
 
@@ -26,12 +28,49 @@ MAX_MARGIN = 5
 MIN_PROBABILITY = 1e-6
 
 _FORM = ("margin", "balance", "recent_margin")
+_SIGNS = {"home": 1, "away": -1}
 
 
 def fixtures_with_form(matches: DataFrame) -> DataFrame:
-    """Each distinct fixture with its counts of outcomes, and ``features`` from strictly earlier dates."""
+    """Each distinct fixture with its counts of outcomes, and ``features`` from strictly earlier dates.
+
+    Form never reaches across leagues, so a league of ordinary size is moved once and finished in its task.
+    Only the hot ones are spread out anew for each step.
+    """
+    results = matches.select(*FIXTURE, "home_goals", "away_goals", "result")
+    hot = hot_keys(results, ["league"])
+    ordinary, large = hot.separate(results)
+    together = ordinary.repartition(shuffle_width(matches.sparkSession), "league")
+    described = _with_form_in_place(_fixtures(together))
+    if hot:
+        fixtures = checkpointed(_fixtures(large))
+        joined = with_team_figures(fixtures, checkpointed(_daily_form(fixtures)), ["league", "match_date"])
+        described = described.union(joined.select(*described.columns))
+    features = F.array(*(f"{venue}_{figure}" for venue in _SIGNS for figure in _FORM))
+    return checkpointed(
+        described.select(*FIXTURE, *OUTCOME_COUNTS, array_to_vector(features).alias("features"))
+    )
+
+
+def _fixtures(matches: DataFrame) -> DataFrame:
     margin = clamp(F.col("home_goals") - F.col("away_goals"), -MAX_MARGIN, MAX_MARGIN)
-    fixtures = checkpointed(matches.groupBy(*FIXTURE).agg(*match_counts(), F.avg(margin).alias("margin")))
+    return matches.groupBy(*FIXTURE).agg(*match_counts(), F.avg(margin).alias("margin"))
+
+
+def _with_form_in_place(fixtures: DataFrame) -> DataFrame:
+    """Add both teams' form without a join, which would shuffle: each day carries its fixtures along."""
+    played = F.collect_list(F.struct("home_team", "away_team", "sign", *OUTCOME_COUNTS)).alias("played")
+    sides = _daily_form(fixtures, played).select("league", "match_date", *_FORM, F.inline("played"))
+    figures = (
+        F.max(F.when(F.col("sign") == sign, F.col(figure))).alias(f"{venue}_{figure}")
+        for venue, sign in _SIGNS.items()
+        for figure in _FORM
+    )
+    return sides.groupBy(*FIXTURE, *OUTCOME_COUNTS).agg(*figures)
+
+
+def _daily_form(fixtures: DataFrame, *carried: Column) -> DataFrame:
+    """Each team's form before every date on which it played, and the aggregates ``carried`` of that date."""
     balance = (F.col("home_wins") - F.col("away_wins")) / F.col("matches")
     sides = fixtures.withColumn("sign", F.explode(F.lit([1, -1])))
     team = F.when(F.col("sign") == 1, F.col("home_team")).otherwise(F.col("away_team"))
@@ -39,6 +78,7 @@ def fixtures_with_form(matches: DataFrame) -> DataFrame:
     days = sides.groupBy("league", "match_date", team.alias("team")).agg(
         F.avg(F.col("sign") * F.col("margin")).alias("margin"),
         F.avg(F.col("sign") * balance).alias("balance"),
+        *carried,
     )
     in_order = Window.partitionBy("league", "team").orderBy("match_date")
 
@@ -46,18 +86,13 @@ def fixtures_with_form(matches: DataFrame) -> DataFrame:
         frame = in_order.rowsBetween(since, -1)
         return F.coalesce(F.sum(figure).over(frame), F.lit(0.0)) / (F.count("*").over(frame) + PRIOR_MATCHES)
 
-    form = days.withColumns(
+    return days.withColumns(
         {
             "margin": mean_before("margin", Window.unboundedPreceding),
             "balance": mean_before("balance", Window.unboundedPreceding),
             "recent_margin": mean_before("margin", -FORM_LENGTH),
         }
     )
-    features = F.array(*(f"{venue}_{figure}" for venue in ("home", "away") for figure in _FORM))
-    described = with_team_figures(fixtures, checkpointed(form), ["league", "match_date"])
-    return checkpointed(
-        described.select(*FIXTURE, *OUTCOME_COUNTS, array_to_vector(features).alias("features"))
-    )
 
 
 def fit(fixtures: DataFrame) -> LogisticRegressionModel:
