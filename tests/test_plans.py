@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import frame, match
-from touchline.operators import drift, ingest, marts, ordering, page_views, reports, staging, validation
+from touchline.operators import audits, drift, ingest, marts, ordering, page_views, reports, staging, validation
 from touchline.operators.skew import lookup_join
 from touchline.plans import inputs
 from touchline.plans.dashboard import queries as dashboard
@@ -109,3 +109,10 @@ def test_recent_matches_are_dealt_anew_between_the_join_and_the_sort(spark, plan
     text = plan(page_views.recent_matches(page_views.page_view(spark, ["L1"]), matches))
     sorted_for_a_cut = re.findall(r"WindowGroupLimit \(\d+\)\n\W*Sort \(\d+\)\n\W*(\w+)", text)
     assert set(sorted_for_a_cut) == {"Exchange"}
+
+
+def test_only_repeated_match_keys_reach_the_distinct_counts(spark, plan):
+    raw = frame(spark, "raw_matches", [match("A", "B", 1, 0), match("A", "B", 2, 0), match("B", "A", 0, 0)])
+    repeats = audits.duplicate_match_ids(raw)
+    assert re.search(r"(?s)\) Filter\n[^\n]*\nCondition : [^\n]* > 1.*\) Expand\n", plan(repeats))
+    assert [tuple(row)[1:] for row in repeats.collect()] == [(2, 1, 2)]

@@ -1,13 +1,13 @@
 """Reports on faults in raw matches, which the marts take at face value. All take raw rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.calendar import season_code
 from touchline.functions.parsing import is_unreadable
 from touchline.operators.feed import MATCH_KEY, latest_updates
 from touchline.operators.ordering import hash_first
-from touchline.operators.skew import join_on
+from touchline.operators.skew import hot_keys, join_on
 from touchline.operators.staging import AWAY_WIN, DRAW, FIXTURE, HOME_WIN, RESULTS, stage
 
 SCORE = ("home_goals", "away_goals", "result")
@@ -33,7 +33,12 @@ def staging_rejects(raw: DataFrame) -> DataFrame:
 
 def duplicate_match_ids(raw: DataFrame) -> DataFrame:
     """The match keys that occur more than once, with the number of leagues and scores that they mix."""
-    per_key = stage(raw).groupBy("match_id")
+    rows = stage(raw).select(F.unhex("match_id").alias("digest"), "league", *SCORE)
+    ordinary, crowded = hot_keys(rows, ["digest"]).separate(rows)
+    # Distinct counts shuffle each row several times, so the keys that occur once are taken out first.
+    counted = ordinary.withColumn("copies", F.count("*").over(Window.partitionBy("digest")))
+    repeated = counted.where("copies > 1").drop("copies").union(crowded)
+    per_key = repeated.groupBy(F.lower(F.hex("digest")).alias("match_id"))
     figures = (
         F.count("*").alias("n_rows"),
         F.count_distinct("league").alias("n_leagues"),
