@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import frame, match
-from touchline.operators import audits, drift, ingest, marts, ordering, page_views, reports, staging, validation
+from touchline.operators import audits, drift, ingest, marts, ordering, page_views, reports, validation
 from touchline.operators.skew import lookup_join
+from touchline.operators.staging import enrich_matches
 from touchline.plans import inputs
 from touchline.plans.dashboard import queries as dashboard
 from touchline.sources.landing import download_lines
@@ -105,7 +106,7 @@ def test_the_standings_page_reads_only_the_selected_leagues(spark, sample_data,
 
 
 def test_recent_matches_are_dealt_anew_between_the_join_and_the_sort(spark, plan):
-    matches = staging.enrich_matches(frame(spark, "raw_matches", [match("A", "B", 1, 0)]))
+    matches = enrich_matches(frame(spark, "raw_matches", [match("A", "B", 1, 0)]))
     text = plan(page_views.recent_matches(page_views.page_view(spark, ["L1"]), matches))
     sorted_for_a_cut = re.findall(r"WindowGroupLimit \(\d+\)\n\W*Sort \(\d+\)\n\W*(\w+)", text)
     assert set(sorted_for_a_cut) == {"Exchange"}

@@ -94,3 +94,10 @@ def test_a_hot_key_that_is_not_listed_is_split_too(rows, monkeypatch):
     result = skew.with_group_totals(more, ["key"], F.count("*").alias("size"))
     assert result.count() == more.count()
     assert largest_share_of_one_task(result) < 0.4
+
+
+def test_sifting_clears_the_rows_of_other_keys(rows):
+    keys = [("hot",), (None,), ("none",)]
+    clear, suspects = skew.sift(rows, literal_table(rows.sparkSession, keys, "key string"))
+    assert_rows(suspects, [row for row in ROWS if row[:1] in keys])
+    assert_rows(clear, [row for row in ROWS if row[:1] not in keys])

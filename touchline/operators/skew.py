@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.arithmetic import sum_or_zero
 from touchline.functions.identifiers import quoted
 from touchline.session import broadcast_bytes, broadcasts_by_estimate, hot_key_rows, shuffle_width
+from touchline.sources.scratch import checkpointed
 from touchline.sources.tables import literal_table
 
 # Only this many of the largest keys are listed. If there are more, all others are cut like the last of them.
@@ -18,6 +19,9 @@ MAX_HOT_KEYS = 10_000
 # What a field takes in a broadcast table besides its text.
 _FIELD_BYTES = 24
 
+# The most 64-bit words in a bitmap of keys, so that it is always safe to broadcast.
+_BITMAP_WORDS = 2**20
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -85,6 +89,20 @@ def size_in_memory(rows: DataFrame) -> int:
     return rows.agg(sum_or_zero(F.octet_length(text) + _FIELD_BYTES * len(rows.columns))).first()[0]
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely have none of the ``keys``, and all others, without shuffling either.
+
+    Each key sets one bit of a bitmap, so the more keys there are, the more rows are suspected needlessly.
+    """
+    code = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(code, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    bitmap = checkpointed(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_clear = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) == 0
+    return marked.where(is_clear).drop(*bitmap.columns), marked.where(~is_clear).drop(*bitmap.columns)
+
+
 def join_on(
     left: DataFrame,
     right: DataFrame,

@@ -119,7 +119,8 @@ def broadcasts_by_estimate(spark: SparkSession) -> bool:
 
 def bucket_count(spark: SparkSession) -> int:
     """About how many buckets a table gets whose rows are replaced by key."""
-    return int(spark.conf.get(BUCKETS, str(max(shuffle_width(spark), 16))))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(BUCKETS, str(max(partitions, 16))))
 
 
 def task_rows(spark: SparkSession) -> int:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import date_sql
-from touchline.operators.skew import hot_keys, join_on, lookup_join, size_in_memory
+from touchline.operators.skew import hot_keys, join_on, lookup_join, sift, size_in_memory
 from touchline.session import broadcast_bytes, bucket_count
 from touchline.sources.warehouse import BUCKET, Warehouse
 
@@ -73,11 +73,15 @@ class KeyedTable:
     def _merge(
         self, warehouse: Warehouse, stored: DataFrame, rows: DataFrame, keys: DataFrame, touched: set[str]
     ) -> None:
-        """``replace`` for many keys. One shuffle takes each row both to its key and to its bucket."""
-        hot, key = hot_keys(stored, keys.columns), [*keys.columns, "_salt"]
-        slices = math.ceil((stored.count() + keys.count()) / (len(touched) * SLICE_ROWS))
+        """``replace`` for many keys. One shuffle takes a row both to its key and to its bucket.
+
+        Rows that the change cannot concern lie by bucket already, and are copied without a shuffle.
+        """
+        clear, suspects = sift(stored, keys.to(stored.select(*keys.columns).schema.toNullable()))
+        hot, key = hot_keys(suspects, keys.columns), [*keys.columns, "_salt"]
+        slices = math.ceil((suspects.count() + 2 * keys.count()) / (len(touched) * SLICE_ROWS))
         entries = (
-            hot.scatter(stored, "_salt")
+            hot.scatter(suspects, "_salt")
             .withColumn("_role", F.lit("old"))
             .union(hot.scatter(rows, "_salt").withColumn("_role", F.lit("new")))
             .unionByName(hot.replicate(keys, "_salt").withColumn("_role", F.lit("key")), True)
@@ -86,7 +90,8 @@ class KeyedTable:
         is_replaced = F.bool_or(F.col("_role") == "key").over(Window.partitionBy(BUCKET, "_slice", *key))
         marked = placed.repartition(BUCKET, "_slice").withColumn("_replaced", is_replaced)
         merged = marked.where("_role = 'new' OR NOT _replaced").drop("_salt", "_role", "_slice", "_replaced")
-        warehouse.replace_partitions(self.name, merged, BUCKET, touched)
+        whole = self._bucketed(warehouse, clear).union(merged)
+        warehouse.replace_partitions(self.name, whole, BUCKET, touched)
 
     def _write(self, warehouse: Warehouse, rows: DataFrame, replaced: set[str]) -> None:
         bucketed = self._bucketed(warehouse, rows)
