@@ -1,13 +1,16 @@
-"""Replacing more keys of a bucketed table than can be broadcast. All rows are made up for the tests."""
+"""Large loads and changes of a bucketed table. All rows are made up for the tests."""
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_rows
+from tests.tables import arrow_table, match
+from touchline.jobs import corrections
 from touchline.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from touchline.sources import keyed
-from touchline.sources.tables import literal_table
+from touchline.sources.tables import literal_table, read_table, table_path
 from touchline.sources.warehouse import Warehouse
 
 SCHEMA = "name string, payload int"
@@ -34,3 +37,27 @@ def test_a_large_change_moves_the_stored_rows_once(spark, target, monkeypatch, c
     table.replace(warehouse, literal_table(session, NEW, SCHEMA), literal_table(session, KEYS, "name string"))
     assert len(re.findall(r"\) Exchange\nInput .*payload", capsys.readouterr().out)) == 1
     assert_rows(table.read(warehouse), [row for row in OLD if row[:1] not in KEYS] + NEW)
+
+
+@pytest.mark.parametrize(
+    ("matches", "max_writer_rows", "shuffled"), [(400, 1000, False), (400, 100, True), (100, 1000, True)]
+)
+def test_results_that_fill_their_files_are_imported_without_a_shuffle(
+    spark, tmp_path, target, monkeypatch, capsys, matches, max_writer_rows, shuffled
+):
+    monkeypatch.setattr(keyed, "FILE_ROWS", 10, raising=False)
+    monkeypatch.setattr(keyed, "MAX_WRITER_ROWS", max_writer_rows, raising=False)
+    rows = arrow_table("raw_matches", (match(f"H{i % 90}", "A", 1, 0) for i in range(matches)))
+    pq.write_table(rows, table_path(tmp_path, "raw_matches"))
+    raw, write = read_table(spark, tmp_path, "raw_matches"), Warehouse.replace_partitions
+
+    def explained_write(warehouse, name, rows, *rest):
+        rows.explain()
+        write(warehouse, name, rows, *rest)
+
+    monkeypatch.setattr(Warehouse, "replace_partitions", explained_write)
+    warehouse = corrections.import_results(raw, target)
+    assert ("Exchange" in capsys.readouterr().out) == shuffled
+    table, one_team = keyed.KeyedTable.of_matches(corrections.RESULTS_TABLE), raw.where("hometeam = 'H7'")
+    assert_rows(table.read(warehouse).drop("update_id"), raw.collect())
+    assert table.near(warehouse, one_team).where("hometeam = 'H7'").count() == one_team.count()

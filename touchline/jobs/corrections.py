@@ -35,10 +35,10 @@ def import_results(raw: DataFrame, target: str, with_standings: bool = False) ->
     warehouse = Warehouse(raw.sparkSession, target)
     if RESULTS_TABLE in warehouse:
         return warehouse
-    tables = [(_RESULTS, raw.withColumn("update_id", F.lit(None).cast("long")))]
+    tables = [(_RESULTS.load, raw.withColumn("update_id", F.lit(None).cast("long")))]
     if with_standings:
-        tables.append((_STANDINGS, _standings(raw, rebuilt=False)))
-    concurrently(warehouse.spark, lambda table: table[0].create(warehouse, table[1]), tables)
+        tables.append((_STANDINGS.create, _standings(raw, rebuilt=False)))
+    concurrently(warehouse.spark, lambda table: table[0](warehouse, table[1]), tables)
     warehouse.commit()
     return warehouse
 

@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from touchline.functions.parsing import date_sql
 from touchline.operators.skew import hot_keys, join_on, lookup_join, sift, size_in_memory
 from touchline.session import broadcast_bytes, bucket_count
+from touchline.sources.task_sizes import task_sizes
 from touchline.sources.warehouse import BUCKET, Warehouse
 
 # A large change rewrites each bucket in slices of about this many rows.
 SLICE_ROWS = 200_000
 
+# A task that writes to every bucket should have this many rows for each, and may sort this many for that.
+FILE_ROWS = 10_000
+MAX_WRITER_ROWS = 2_000_000
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -54,6 +59,19 @@ class KeyedTable:
         """Make ``rows`` the whole table."""
         self._write(warehouse, rows, warehouse.partitions(self.name))
 
+    def load(self, warehouse: Warehouse, rows: DataFrame) -> None:
+        """``create`` for stored rows, which are not shuffled if each task can fill a file in every bucket.
+
+        Tasks are merged to that end, as long as they stay of bounded size and leave no core idle.
+        """
+        sizes, writer_rows = task_sizes(rows), FILE_ROWS * self._buckets(warehouse)
+        writers, cores = sizes.total // writer_rows, warehouse.spark.sparkContext.defaultParallelism
+        if writer_rows <= MAX_WRITER_ROWS and 0 < min(sizes.tasks, cores) <= writers:
+            in_place = self._bucketed(warehouse, rows).coalesce(writers)
+            warehouse.replace_partitions(self.name, in_place, BUCKET, warehouse.partitions(self.name))
+        else:
+            self.create(warehouse, rows)
+
     def replace(self, warehouse: Warehouse, rows: DataFrame, keys: DataFrame) -> None:
         """Put ``rows``, whose keys are among ``keys``, in the place of all stored rows of those keys.
 
@@ -108,9 +126,12 @@ class KeyedTable:
             return {bucket for bucket in warehouse.partitions(self.name) if bucket.split("-")[0] in names}
         return names
 
-    def _parts(self, warehouse: Warehouse) -> list[Column]:
+    def _buckets(self, warehouse: Warehouse) -> int:
         # The number is fixed with a warehouse's first such table.
-        buckets = warehouse.labels.setdefault("buckets", bucket_count(warehouse.spark))
+        return warehouse.labels.setdefault("buckets", bucket_count(warehouse.spark))
+
+    def _parts(self, warehouse: Warehouse) -> list[Column]:
+        buckets = self._buckets(warehouse)
         if self.day is None:
             return [F.pmod(F.xxhash64(*self.hashed), buckets)]
         side, week = math.isqrt(buckets), F.coalesce(F.weekofyear(F.expr(self.day)), F.lit(0))
