@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_rows
 from tests.tables import arrow_table, match
 from touchline.session import SCAN_BYTES, fit_tasks, shuffle_width
 from touchline.sources.catalog import parquet_relation
@@ -31,6 +32,21 @@ def test_a_scanning_task_gets_no_more_rows_from_a_larger_table(spark, tmp_path_f
     assert largest_task(16_000) < 1.5 * largest_task(4_000)
 
 
+@pytest.mark.parametrize("read", [read_table, by_sql_name])
+def test_a_larger_row_group_makes_more_tasks_of_the_same_rows(spark, tmp_path_factory, read):
+    def largest_task(matches):
+        session, folder = spark.newSession(), tmp_path_factory.mktemp("whole")
+        session.conf.set(SCAN_BYTES, "10000")
+        path = table_path(folder, "raw_matches")
+        twice = (match(f"H{i // 2:05}", f"A{i // 2:05}", 1, 0) for i in range(matches))
+        pq.write_table(arrow_table("raw_matches", twice), path, row_group_size=matches)
+        rows = read(session, folder, "raw_matches")
+        assert_rows(rows, spark.read.parquet(path).collect())
+        return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    assert largest_task(24_000) < 1.5 * largest_task(8_000)
+
+
 def test_shuffles_widen_with_the_table_and_are_merged_into_small_tasks(spark):
     session = spark.newSession()
     fit_tasks(session, 2**30)

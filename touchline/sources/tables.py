@@ -4,11 +4,13 @@ from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from touchline.session import fit_tasks
 from touchline.sources.folder import Folder
+from touchline.sources.task_sizes import dealing
 
 _MATCH_FIELDS = (
     "date_text string, kickoff string, hometeam string, awayteam string, "
@@ -55,8 +57,11 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table in tasks of bounded size. Its declared schema spares a job that would infer it."""
     path = table_path(data_dir, name)
-    fit_tasks(spark, Folder(spark, path).size())
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    fit_tasks(spark, size := Folder(spark, path).size())
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if dealt := dealing(rows, size):
+        return rows.withColumn("_run", F.expr(dealt.run)).repartition(dealt.tasks, "_run").drop("_run")
+    return rows
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
