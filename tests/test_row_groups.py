@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_rows
 from tests.tables import match, write_tables
 from touchline.plans.dashboard import queries as dashboard
+from touchline.plans.modelling import queries as modelling
 from touchline.plans.quality import queries as quality
 from touchline.session import SCAN_BYTES
 from touchline.sources.catalog import define_view, parquet_relation
@@ -15,6 +16,7 @@ from touchline.sources.tables import table_path
 QUERIES = [
     dashboard.dashboard_default_view,
     quality.mart_data_tests,
+    modelling.elo_ratings,
 ]
 
 
