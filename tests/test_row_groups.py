@@ -9,6 +9,7 @@ from tests.tables import match, write_tables
 from touchline.plans.dashboard import queries as dashboard
 from touchline.plans.modelling import queries as modelling
 from touchline.plans.quality import queries as quality
+from touchline.plans.upkeep import queries as upkeep
 from touchline.session import SCAN_BYTES
 from touchline.sources.catalog import define_view, parquet_relation
 from touchline.sources.tables import table_path
@@ -17,6 +18,7 @@ QUERIES = [
     dashboard.dashboard_default_view,
     quality.mart_data_tests,
     modelling.elo_ratings,
+    upkeep.season_rollover,
 ]
 
 
