@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.tables import match, write_tables
+from touchline.plans.analysis import queries as analysis
 from touchline.plans.dashboard import queries as dashboard
 from touchline.plans.modelling import queries as modelling
 from touchline.plans.quality import queries as quality
@@ -19,6 +20,7 @@ QUERIES = [
     quality.mart_data_tests,
     modelling.elo_ratings,
     upkeep.season_rollover,
+    analysis.title_race,
 ]
 
 
