@@ -21,6 +21,7 @@ QUERIES = [
     modelling.elo_ratings,
     upkeep.season_rollover,
     analysis.title_race,
+    quality.club_renames,
 ]
 
 
