@@ -8,6 +8,7 @@ from tests.compare import assert_rows
 from tests.tables import match, write_tables
 from touchline.plans.analysis import queries as analysis
 from touchline.plans.dashboard import queries as dashboard
+from touchline.plans.marts import queries as marts
 from touchline.plans.modelling import queries as modelling
 from touchline.plans.quality import queries as quality
 from touchline.plans.upkeep import queries as upkeep
@@ -22,6 +23,7 @@ QUERIES = [
     upkeep.season_rollover,
     analysis.title_race,
     quality.club_renames,
+    marts.team_form,
 ]
 
 
