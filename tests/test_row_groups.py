@@ -24,6 +24,7 @@ QUERIES = [
     analysis.title_race,
     quality.club_renames,
     marts.team_form,
+    marts.last_five_matches,
 ]
 
 
