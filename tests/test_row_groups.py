@@ -25,6 +25,7 @@ QUERIES = [
     quality.club_renames,
     marts.team_form,
     marts.last_five_matches,
+    quality.mart_test_failures,
 ]
 
 
