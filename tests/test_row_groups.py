@@ -26,6 +26,7 @@ QUERIES = [
     marts.team_form,
     marts.last_five_matches,
     quality.mart_test_failures,
+    upkeep.season_backfill,
 ]
 
 
