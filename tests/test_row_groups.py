@@ -27,6 +27,7 @@ QUERIES = [
     marts.last_five_matches,
     quality.mart_test_failures,
     upkeep.season_backfill,
+    analysis.pre_match_form,
 ]
 
 
