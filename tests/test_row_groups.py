@@ -28,6 +28,7 @@ QUERIES = [
     quality.mart_test_failures,
     upkeep.season_backfill,
     analysis.pre_match_form,
+    analysis.team_streaks,
 ]
 
 
