@@ -1,13 +1,16 @@
 """Large loads and changes of a bucketed table. All rows are made up for the tests."""
 
+import itertools
 import re
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
+from tests.reads import ReadCounter
 from tests.tables import arrow_table, match
 from touchline.jobs import corrections
+from touchline.operators import skew
 from touchline.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from touchline.sources import keyed
 from touchline.sources.tables import literal_table, read_table, table_path
@@ -39,6 +42,38 @@ def test_a_large_change_moves_the_stored_rows_once(spark, target, monkeypatch, c
     assert_rows(table.read(warehouse), [row for row in OLD if row[:1] not in KEYS] + NEW)
 
 
+def test_a_large_change_reads_the_stored_rows_only_twice(splitting_spark, target, monkeypatch):
+    warehouse, table = Warehouse(splitting_spark, target), keyed.KeyedTable("t", ["name"])
+    table.create(warehouse, literal_table(splitting_spark, OLD, SCHEMA))
+    keys = literal_table(splitting_spark, KEYS, "name string")
+    stored, reads, scan = table.near(warehouse, keys).count(), ReadCounter(splitting_spark), warehouse._scan
+    monkeypatch.setattr(warehouse, "_scan", lambda *args: reads.watch(scan(*args)))
+    table.replace(warehouse, literal_table(splitting_spark, NEW, SCHEMA), keys)
+    assert reads.rows == 2 * stored
+
+
+def test_large_changes_leave_odd_rows_in_the_buckets_of_their_keys(splitting_spark, target, monkeypatch):
+    # With a bitmap of one word, many rows are suspected needlessly and have to be put back.
+    monkeypatch.setattr(skew, "_BITMAP_WORDS", 1)
+    key, table = "name string, date_text string", keyed.KeyedTable.of_matches("t", ["name"])
+    names, dates = (None, "", "a", "b", "c", "d"), (None, "", "soon", "10/08/24", "17/08/24", "24/08/2024")
+    every_key, schema = list(itertools.product(names, dates)), f"{key}, payload int"
+    warehouse, held = Warehouse(splitting_spark, target), [(*one, 0) for one in every_key] * 2
+    table.create(warehouse, literal_table(splitting_spark, held, schema))
+    for changed in ([("unknown", None)], every_key[::2], every_key[::5]):
+        new = [(*one, None) for one in changed[1::2]]
+        table.replace(
+            warehouse,
+            literal_table(splitting_spark, new, schema),
+            literal_table(splitting_spark, changed, key),
+        )
+        held = [row for row in held if row[:2] not in changed] + new
+        assert_rows(table.read(warehouse), held)
+    for one in every_key[1::7]:
+        near = rows_of(table.near(warehouse, literal_table(splitting_spark, [one], key)))
+        assert [row for row in near if row[:2] == one] == [row for row in held if row[:2] == one]
+
+
 @pytest.mark.parametrize(
     ("matches", "max_writer_rows", "shuffled"), [(400, 1000, False), (400, 100, True), (100, 1000, True)]
 )

Stop rescanning stored results in incremental_standings

Symptom: incremental_standings read 25.0 million rows to apply 0.5 million updates to 2.6 million matches.
Evidence: A large merge scanned the stored results four times: to find hot keys, to count the rows it might replace, to shuffle those, and to copy the rest. It also counted the keys in a job of its own and worked out each stored row's bucket again.
Fix: Reuse what the merge already has. The rows it might replace are set aside once and measured there, keys are counted while their buckets are listed, and stored rows keep their bucket.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2121 -> 1403 s, shuffle 3.39 -> 3.07 GB, spill 0.00 -> 0.27 GB, read 6.16 -> 4.49 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 940 -> 906 MB; at 6 GB of input CPU 8311 -> 6481 s, shuffle 27.82 -> 25.75 GB, spill 0.81 -> 0.81 GB, read 37.18 -> 27.15 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1920 -> 1977 s, shuffle 3.47 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 4.52 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 940 -> 940 MB.

@@ -5,7 +5,7 @@ concern few weeks, so a change reads and rewrites only a few buckets.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from touchline.functions.parsing import date_sql
 from touchline.operators.skew import hot_keys, join_on, lookup_join, sift, size_in_memory
 from touchline.session import broadcast_bytes, bucket_count
+from touchline.sources.scratch import checkpointed
 from touchline.sources.task_sizes import task_sizes
 from touchline.sources.warehouse import BUCKET, Warehouse
 
@@ -79,39 +80,43 @@ class KeyedTable:
         """
         if self.name not in warehouse:
             self.create(warehouse, rows)
-        elif touched := self._touched(warehouse, keys):
-            stored = warehouse.read(self.name, touched)
-            rows = rows.to(stored.schema.toNullable())
+        elif touched := self._keys_by_bucket(warehouse, keys):
+            stored = warehouse.read_buckets(self.name, touched)
+            rows = rows.to(stored.drop(BUCKET).schema.toNullable())
             if size_in_memory(keys) <= broadcast_bytes(warehouse.spark):
-                kept = join_on(stored, keys, keys.columns, "left_anti", broadcast=True)
+                kept = join_on(stored.drop(BUCKET), keys, keys.columns, "left_anti", broadcast=True)
                 self._write(warehouse, kept.union(rows), touched)
             else:
                 self._merge(warehouse, stored, rows, keys, touched)
 
     def _merge(
-        self, warehouse: Warehouse, stored: DataFrame, rows: DataFrame, keys: DataFrame, touched: set[str]
+        self,
+        warehouse: Warehouse,
+        stored: DataFrame,
+        rows: DataFrame,
+        keys: DataFrame,
+        touched: Mapping[str, int],
     ) -> None:
         """``replace`` for many keys. One shuffle takes a row both to its key and to its bucket.
 
-        Rows that the change cannot concern lie by bucket already, and are copied without a shuffle.
+        Rows that the change cannot concern lie by bucket already, and are copied without a shuffle. The
+        others are set aside once, so that measuring them does not read the buckets again.
         """
         clear, suspects = sift(stored, keys.to(stored.select(*keys.columns).schema.toNullable()))
+        suspects = checkpointed(suspects)
         hot, key = hot_keys(suspects, keys.columns), [*keys.columns, "_salt"]
-        slices = math.ceil((suspects.count() + 2 * keys.count()) / (len(touched) * SLICE_ROWS))
-        entries = (
-            hot.scatter(suspects, "_salt")
-            .withColumn("_role", F.lit("old"))
-            .union(hot.scatter(rows, "_salt").withColumn("_role", F.lit("new")))
-            .unionByName(hot.replicate(keys, "_salt").withColumn("_role", F.lit("key")), True)
-        )
-        placed = self._bucketed(warehouse, entries).withColumn("_slice", F.pmod(F.hash(*key), F.lit(slices)))
+        slices = math.ceil((suspects.count() + 2 * sum(touched.values())) / (len(touched) * SLICE_ROWS))
+        old = hot.scatter(suspects, "_salt").withColumn("_role", F.lit("old"))
+        new = hot.scatter(rows, "_salt").withColumn("_role", F.lit("new"))
+        change = new.unionByName(hot.replicate(keys, "_salt").withColumn("_role", F.lit("key")), True)
+        entries = old.unionByName(self._bucketed(warehouse, change))
+        placed = entries.withColumn("_slice", F.pmod(F.hash(*key), F.lit(slices)))
         is_replaced = F.bool_or(F.col("_role") == "key").over(Window.partitionBy(BUCKET, "_slice", *key))
         marked = placed.repartition(BUCKET, "_slice").withColumn("_replaced", is_replaced)
         merged = marked.where("_role = 'new' OR NOT _replaced").drop("_salt", "_role", "_slice", "_replaced")
-        whole = self._bucketed(warehouse, clear).union(merged)
-        warehouse.replace_partitions(self.name, whole, BUCKET, touched)
+        warehouse.replace_partitions(self.name, clear.union(merged), BUCKET, touched)
 
-    def _write(self, warehouse: Warehouse, rows: DataFrame, replaced: set[str]) -> None:
+    def _write(self, warehouse: Warehouse, rows: DataFrame, replaced: Iterable[str]) -> None:
         bucketed = self._bucketed(warehouse, rows)
         warehouse.replace_partitions(self.name, bucketed.hint("rebalance", BUCKET), BUCKET, replaced)
 
@@ -120,12 +125,16 @@ class KeyedTable:
 
     def _touched(self, warehouse: Warehouse, keys: DataFrame, any_day: bool = False) -> set[str]:
         """The buckets of some keys; never more than the table's fixed number."""
-        parts = self._parts(warehouse)[: 1 if any_day else 2]
-        names = {name for (name,) in keys.select(F.concat_ws("-", *parts)).distinct().collect()}
+        names = set(self._keys_by_bucket(warehouse, keys, any_day))
         if any_day:
             return {bucket for bucket in warehouse.partitions(self.name) if bucket.split("-")[0] in names}
         return names
 
+    def _keys_by_bucket(self, warehouse: Warehouse, keys: DataFrame, any_day: bool = False) -> dict[str, int]:
+        """How many of the keys fall in each bucket, or under each hash if ``any_day``."""
+        parts = self._parts(warehouse)[: 1 if any_day else 2]
+        return dict(keys.groupBy(F.concat_ws("-", *parts)).count().collect())
+
     def _buckets(self, warehouse: Warehouse) -> int:
         # The number is fixed with a warehouse's first such table.
         return warehouse.labels.setdefault("buckets", bucket_count(warehouse.spark))

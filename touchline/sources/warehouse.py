@@ -102,6 +102,12 @@ class Warehouse:
         rows = self._scan(name, folders, StructType.fromJson(table.schema))
         return rows.fillna("", [table.partition_by]).drop(BUCKET) if table.partition_by else rows
 
+    def read_buckets(self, name: str, buckets: Container[str]) -> DataFrame:
+        """The rows of some buckets with their ``BUCKET``, for a writer that puts them back."""
+        table = self._table(name)
+        folders = [one for one in table.folders if _partition_value(one) in buckets]
+        return self._scan(name, folders, StructType.fromJson(table.schema)).fillna("", [BUCKET])
+
     def location(self, name: str) -> str:
         """The one folder of a table that was written whole, for readers that take a path."""
         table = self._table(name)
