@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_rows, rows_of
 from tests.reads import ReadCounter
-from tests.tables import arrow_table, match
+from tests.tables import arrow_table, frame, match, update
 from touchline.jobs import corrections
 from touchline.operators import skew
 from touchline.session import BROADCAST_BYTES, HOT_KEY_ROWS
@@ -52,6 +52,38 @@ def test_a_large_change_reads_the_stored_rows_only_twice(splitting_spark, target
     assert reads.rows == 2 * stored
 
 
+@pytest.mark.parametrize(("hot_rows", "max_hot_keys"), [(1000, 10), (4, 10), (4, 1)])
+def test_naming_the_emptied_keys_changes_no_row(spark, target, monkeypatch, hot_rows, max_hot_keys):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, "0")
+    session.conf.set(HOT_KEY_ROWS, hot_rows)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
+    warehouse, table = Warehouse(session, target), keyed.KeyedTable("t", ["name"])
+    table.create(warehouse, literal_table(session, OLD, SCHEMA))
+    keys, emptied = (literal_table(session, names, "name string") for names in (KEYS, [("n2",), (None,)]))
+    table.replace(warehouse, literal_table(session, NEW, SCHEMA), keys, emptied)
+    assert_rows(table.read(warehouse), [row for row in OLD if row[:1] not in KEYS] + NEW)
+
+
+def test_a_large_batch_shuffles_each_update_once(spark, target, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, "0")
+    raw = frame(session, "raw_matches", [match(home, "B", 1, 0) for home in ("A", "A", "C", None, None)])
+    corrections.import_results(raw, target)
+    shuffled, repartition = [], type(raw).repartition
+
+    def counted_repartition(rows, *by):
+        shuffled.append(rows.count())
+        return repartition(rows, *by)
+
+    monkeypatch.setattr(type(raw), "repartition", counted_repartition)
+    batch = [update(1, 1, "A", "B", 2, 0), update(2, 1, "C", "B", withdrawn=True), update(2, 1, "", "B")]
+    warehouse = corrections.merge_updates(frame(session, "result_feed", batch * 2), target)
+    merged = warehouse.read(corrections.RESULTS_TABLE).select("hometeam", "fthg", "update_id")
+    assert_rows(merged, [("A", "2", 1), ("", None, 2), (None, "1", None), (None, "1", None)])
+    assert shuffled == [raw.where("hometeam IN ('A', 'C')").count() + len(batch)]
+
+
 def test_large_changes_leave_odd_rows_in_the_buckets_of_their_keys(splitting_spark, target, monkeypatch):
     # With a bitmap of one word, many rows are suspected needlessly and have to be put back.
     monkeypatch.setattr(skew, "_BITMAP_WORDS", 1)

@@ -55,7 +55,7 @@ def merge_updates(updates: DataFrame, target: str) -> Warehouse:
     results = changes.where("NOT withdrawn").withColumn("extracted_at", utc_text("received_at"))
     unmatched = updates.where(~feed.names_a_match()).distinct()
     writes = [
-        (_RESULTS, results, changes.select(*MATCH_KEY)),
+        (_RESULTS, results, changes.select(*MATCH_KEY), changes.where("withdrawn").select(*MATCH_KEY)),
         (_APPLIED, changes.select(*MATCH_KEY, *UPDATE_ORDER), changes.select(*MATCH_KEY)),
         (_QUARANTINE, unmatched, unmatched.select("update_id")),
     ]

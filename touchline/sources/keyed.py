@@ -73,10 +73,13 @@ class KeyedTable:
         else:
             self.create(warehouse, rows)
 
-    def replace(self, warehouse: Warehouse, rows: DataFrame, keys: DataFrame) -> None:
+    def replace(
+        self, warehouse: Warehouse, rows: DataFrame, keys: DataFrame, emptied: DataFrame | None = None
+    ) -> None:
         """Put ``rows``, whose keys are among ``keys``, in the place of all stored rows of those keys.
 
         The table is created on first use. Later, those of its columns that ``rows`` lack become null.
+        Naming the keys that get no row as ``emptied`` spares a large change the shuffling of the other keys.
         """
         if self.name not in warehouse:
             self.create(warehouse, rows)
@@ -87,7 +90,7 @@ class KeyedTable:
                 kept = join_on(stored.drop(BUCKET), keys, keys.columns, "left_anti", broadcast=True)
                 self._write(warehouse, kept.union(rows), touched)
             else:
-                self._merge(warehouse, stored, rows, keys, touched)
+                self._merge(warehouse, stored, rows, keys, emptied, touched)
 
     def _merge(
         self,
@@ -95,6 +98,7 @@ class KeyedTable:
         stored: DataFrame,
         rows: DataFrame,
         keys: DataFrame,
+        emptied: DataFrame | None,
         touched: Mapping[str, int],
     ) -> None:
         """``replace`` for many keys. One shuffle takes a row both to its key and to its bucket.
@@ -108,10 +112,12 @@ class KeyedTable:
         slices = math.ceil((suspects.count() + 2 * sum(touched.values())) / (len(touched) * SLICE_ROWS))
         old = hot.scatter(suspects, "_salt").withColumn("_role", F.lit("old"))
         new = hot.scatter(rows, "_salt").withColumn("_role", F.lit("new"))
-        change = new.unionByName(hot.replicate(keys, "_salt").withColumn("_role", F.lit("key")), True)
+        # A new row displaces the old ones in its own piece of a key, so only emptied and hot keys need more.
+        markers = keys if emptied is None else emptied.unionByName(hot.separate(keys)[1])
+        change = new.unionByName(hot.replicate(markers, "_salt").withColumn("_role", F.lit("key")), True)
         entries = old.unionByName(self._bucketed(warehouse, change))
         placed = entries.withColumn("_slice", F.pmod(F.hash(*key), F.lit(slices)))
-        is_replaced = F.bool_or(F.col("_role") == "key").over(Window.partitionBy(BUCKET, "_slice", *key))
+        is_replaced = F.bool_or(F.col("_role") != "old").over(Window.partitionBy(BUCKET, "_slice", *key))
         marked = placed.repartition(BUCKET, "_slice").withColumn("_replaced", is_replaced)
         merged = marked.where("_role = 'new' OR NOT _replaced").drop("_salt", "_role", "_slice", "_replaced")
         warehouse.replace_partitions(self.name, clear.union(merged), BUCKET, touched)
